@@ -1,0 +1 @@
+SELECT DISTINCT day FROM series_flows

@@ -1,0 +1,2 @@
+-- uses: numbered_days
+SELECT * FROM numbered_days WHERE place <= 5
