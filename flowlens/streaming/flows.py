@@ -36,7 +36,11 @@ class DailyFlows(StreamJob):
         return flow_totals(self._book.flows(traces, self._typical), flow_day())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch_id, batch.withColumn("month", F.trunc("day", "month")), ["day"])
+        if self.days.applied(batch_id) is None:
+            self.days.upsert(batch_id, batch.withColumn("month", F.trunc("day", "month")), ["day"])
+        else:
+            # Spark only commits the state of a batch that is computed, even one whose rows are already stored.
+            batch.write.format("noop").mode("append").save()
 
     def result(self) -> DataFrame:
         return self.days.read().select("day", *eth_flows(), "flow_count")

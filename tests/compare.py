@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -50,5 +52,14 @@ def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
             if Path(table_path(data_dir, table)).exists():
                 database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
         result = database.sql(sql_definition(name))
+        expected = result.fetchall()
+        assert expected, "an empty result would prove nothing"
         assert frame.columns == list(result.columns)
-        assert_rows(frame, result.fetchall())
+        assert_rows(frame, expected)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
