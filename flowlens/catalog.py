@@ -12,7 +12,7 @@ import flowlens
 
 def _is_query(name: str, function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    required = [p.name for p in parameters if p.default is p.empty and p.kind is not p.VAR_KEYWORD]
     return required == ["spark", "data_dir"] and not name.startswith(("_", "read_"))
 
 
