@@ -1,4 +1,4 @@
-"""The command line: ``python -m flowlens refresh``, ``run`` and ``list``."""
+"""The command line: ``python -m flowlens refresh``, ``load``, ``run`` and ``list``."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from datetime import UTC, datetime, time
 from flowlens.catalog import ready_made_queries
 from flowlens.errors import InputError
 from flowlens.operators.flows import as_utc
+from flowlens.plans.analysis import analyse_csv_files
 from flowlens.plans.refresh import STAGES, refresh
 from flowlens.plans.settings import Settings
 from flowlens.session import create_session
@@ -34,6 +35,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
     print(f"Stages run: {', '.join(ran) or 'none, all were finished'}")
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    files = arguments.flows, arguments.prices, arguments.network
+    row_count = analyse_csv_files(create_session(arguments.master), *files, arguments.output, arguments.database)
+    print(f"Analysed {row_count} days into {arguments.output}")
+
+
 def _run(arguments: argparse.Namespace) -> None:
     query = ready_made_queries().get(arguments.query)
     if query is None:
@@ -55,9 +62,10 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
+    cluster = argparse.ArgumentParser(add_help=False)
+    cluster.add_argument("--master", help="a Spark master URL, unless spark-submit sets one")
+    job = argparse.ArgumentParser(add_help=False, parents=[cluster])
     job.add_argument("--input", required=True, help="the folder that holds the input tables")
-    job.add_argument("--master", help="a Spark master URL, unless spark-submit sets one")
     parser = argparse.ArgumentParser(prog="flowlens", description="Exchange-flow analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
@@ -74,6 +82,13 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--stages", nargs="+", choices=STAGES, default=list(STAGES), help="run these and what they need")
     full.add_argument("--force", action="store_true", help="redo finished stages too")
 
+    load = commands.add_parser("load", parents=[cluster], help="build the warehouse and reports from daily CSV files")
+    load.set_defaults(command=_load)
+    for feed in ("flows", "prices", "network"):
+        load.add_argument(f"--{feed}", required=True, help=f"a CSV file or folder of daily {feed} figures")
+    load.add_argument("--output", required=True, help="the folder for all outputs")
+    load.add_argument("--database", help="the catalog database to publish the warehouse in")
+
     single = commands.add_parser("run", parents=[job], help="run one ready-made query")
     single.set_defaults(command=_run)
     single.add_argument("query")

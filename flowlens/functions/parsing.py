@@ -28,6 +28,11 @@ def parse_day(text: Column) -> Column:
     return F.regexp_extract(text, _LEADING_DATE, 0).try_cast("date")
 
 
+def sql_text(value: str) -> str:
+    """A Python string as a Spark SQL literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def once(value: Column) -> Column:
     """Compute an expensive value once per row.
 

@@ -4,21 +4,25 @@ Ether has no serial numbers, so attribution is pro rata. What a wallet held the
 during a day form one pool, and everything it pays that day carries that pool's mix of origins. Hence value is
 conserved, and nothing is passed on before the day it arrived. What a wallet spends beyond its known receipts predates
 the data and belongs to no exchange.
+
+Within a day, wallets take turns in the order of their first payment to another private wallet, and ETH that reaches
+one after its turn joins the next day's pool. So ETH can't circle for ever, and following it always comes to an end.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.functions.amounts import to_eth, wei_sum
+from flowlens.functions.amounts import WEI_PER_ETH, to_eth, wei_sum
 from flowlens.operators.exchanges import AddressBook, value_transfers
-from flowlens.operators.flows import flow_day
-from flowlens.operators.joins import RepeatedJoin
+from flowlens.operators.flows import flow_day, one_per_trace
+from flowlens.operators.joins import RepeatedJoin, skew_join
 from flowlens.operators.series import in_day_order
 from flowlens.sources.scratch import ScratchTable, read_together
 from flowlens.sources.tables import read_table
 
 # What becomes of ETH that a wallet receives: it stays, goes to an exchange, to another private wallet, or to a service.
 _USES = ("held", "redeposited", "passed_on", "spent")
+_PAYMENT = ("from_address", "from_exchange", "from_private", "to_address", "use", "day")
 
 # Walks through a wallet's days, giving the fraction of each day's pool that stems from the arrivals.
 _POOL_FRACTIONS = """
@@ -33,38 +37,39 @@ _POOL_FRACTIONS = """
 
 
 def _daily_payments(traces: DataFrame, book: AddressBook) -> DataFrame:
-    """The wei paid per day from or to a private wallet, with its ``use``.
-
-    Two private wallets that pay each other on one day are netted, so ETH isn't followed back and forth between them.
-    """
-    transfers = book.annotate(value_transfers(traces)).where("from_labelled IS NULL OR to_labelled IS NULL")
+    """The wei paid per day from or to a private wallet, with its ``use`` and the ``first`` of those payments."""
     use = "CASE WHEN to_exchange IS NOT NULL THEN 'redeposited' WHEN to_labelled THEN 'spent' ELSE 'passed_on' END"
-    details = ("day", "from_exchange", "from_labelled", "use")
-
-    def turned(rows: DataFrame, condition: str) -> DataFrame:
-        return rows.selectExpr(
-            f"if({condition}, to_address, from_address) AS from_address",
-            f"if({condition}, from_address, to_address) AS to_address",
-            f"if({condition}, 0 - value_wei, value_wei) AS value_wei",
-            *details,
-        )
-
-    described = transfers.withColumns({"day": flow_day(), "use": F.expr(use)})
-    netted = (
-        turned(described, "from_labelled IS NULL AND to_labelled IS NULL AND from_address > to_address")
-        .groupBy("from_address", "to_address", *details)
-        .agg(F.sum("value_wei").alias("value_wei"))
+    return (
+        book.annotate(value_transfers(traces))
+        .where("from_labelled IS NULL OR to_labelled IS NULL")
+        .withColumns({"day": flow_day(), "use": F.expr(use), "from_private": F.col("from_labelled").isNull()})
+        .transform(one_per_trace, *_PAYMENT, "block_time", "value_wei")
+        .groupBy(*_PAYMENT)
+        .agg(F.sum("value_wei").alias("value_wei"), F.min("block_time").alias("first"))
     )
-    return turned(netted.where("value_wei != 0"), "value_wei < 0")
+
+
+def _with_arrival_days(daily_payments: DataFrame) -> ScratchTable:
+    """Add ``arrival_day``: the day of the payment, or the next if the receiver has already had its turn."""
+    is_private = F.expr("from_private AND use = 'passed_on'")
+    is_late = F.expr("to_turn IS NOT NULL AND (to_turn, to_address) < (from_turn, from_address)")
+    with ScratchTable(daily_payments) as payments:
+        private = payments.frame.where(is_private)
+        with ScratchTable(private.groupBy("from_address", "day").agg(F.min("first").alias("turn"))) as turns:
+            for end in ("from", "to"):
+                on = [f"{end}_address", "day"]
+                private = skew_join(private, turns.frame.toDF(*on, f"{end}_turn"), on, size=turns.size)
+            dated = private.select(*payments.schema.names, F.date_add("day", is_late.cast("int")).alias("arrival_day"))
+            return ScratchTable(dated.union(payments.frame.where(~is_private).withColumn("arrival_day", F.col("day"))))
 
 
 def _wallet_days(payments: DataFrame) -> DataFrame:
     """Each private wallet with the list of its active ``days``: one entry a day, however many payments it made."""
     entries = payments.selectExpr(
-        "day",
         "value_wei",
-        "stack(2, from_address, from_labelled IS NULL, use, to_address, use = 'passed_on', 'received')"
-        " AS (address, is_private, entry)",
+        """stack(2,
+                 from_address, from_private, day, use,
+                 to_address, use = 'passed_on', arrival_day, 'received') AS (address, is_private, day, entry)""",
     )
     so_far = in_day_order(["address"]).rowsBetween(Window.unboundedPreceding, 0)
     sent = F.expr("redeposited + passed_on + spent")
@@ -100,28 +105,25 @@ def _mixed_in(arrivals: DataFrame, wallets: DataFrame) -> ScratchTable:
     return ScratchTable(days, moving=F.expr("coalesce(sum(passed_on), 0)"))
 
 
-def attribute_withdrawals(traces: DataFrame, book: AddressBook, tolerance: float = 1e-9) -> DataFrame:
+def attribute_withdrawals(traces: DataFrame, book: AddressBook) -> DataFrame:
     """Per private wallet and exchange: the ETH of that origin it received, and what became of it.
 
-    ``book`` lists all labelled addresses. Each step follows the ETH one hop further, until what is still on the move
-    is less than ``tolerance`` of what left the first wallets.
+    ``book`` lists all labelled addresses. Each step follows the ETH one hop further, until less than one wei in all
+    is still on the move.
     """
-    with (
-        ScratchTable(_daily_payments(traces, book)) as payments,
-        ScratchTable(_wallet_days(payments.frame)) as wallets,
-    ):
-        paid = payments.frame.withColumn("eth", to_eth("value_wei"))
-        withdrawn = paid.where("from_exchange IS NOT NULL").selectExpr(
+    with _with_arrival_days(_daily_payments(traces, book)) as stored:
+        payments = stored.frame.withColumn("eth", to_eth("value_wei"))
+        withdrawn = payments.where("from_exchange IS NOT NULL").selectExpr(
             "to_address AS address", "from_exchange AS exchange", "day", "eth"
         )
-        onward = paid.where("from_labelled IS NULL AND use = 'passed_on'").selectExpr(
-            "from_address AS address", "day", "to_address", "eth"
+        onward = payments.where("from_private AND use = 'passed_on'").selectExpr(
+            "from_address AS address", "day", "to_address", "arrival_day", "eth"
         )
-        hops = [_mixed_in(withdrawn, wallets.frame)]
-        with RepeatedJoin(onward, ["address", "day"]) as payments_of:
-            while hops[-1].figures["moving"] > tolerance * hops[0].figures["moving"]:
+        with ScratchTable(_wallet_days(payments)) as wallets, RepeatedJoin(onward, ["address", "day"]) as payments_of:
+            hops = [_mixed_in(withdrawn, wallets.frame)]
+            while hops[-1].figures["moving"] * WEI_PER_ETH >= 1:
                 arrivals = payments_of(hops[-1].frame.where("passed_on > 0"), hops[-1].size).selectExpr(
-                    "to_address AS address", "exchange", "day", "eth * fraction AS eth"
+                    "to_address AS address", "exchange", "arrival_day AS day", "eth * fraction AS eth"
                 )
                 hops.append(_mixed_in(arrivals, wallets.frame))
     totals = read_together(hops).groupBy("address", "exchange")

@@ -1,13 +1,13 @@
 """Which addresses belong to centralized exchanges, and which traces cross the border of that set."""
 
-import re
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators.joins import HotKeys, measure, skew_join
+from flowlens.functions.parsing import once, sql_text
+from flowlens.operators.joins import HotKeys, skew_join
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import read_table
 
@@ -28,6 +28,7 @@ EXCHANGE_NAMES = (
     "okx",
 )
 
+_MAX_NAMES = 63
 _ENDS = ("from", "to")
 
 
@@ -41,29 +42,39 @@ def with_plain_addresses(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: plain(name) for name in columns})
 
 
+def _in_order(names: Sequence[str]) -> list[str]:
+    """The names as SQL literals, in alphabetical order. A set of names is a number with one bit for each of them."""
+    if not all(names) or not 0 < len(names) <= _MAX_NAMES:
+        raise ValueError(f"give 1 to {_MAX_NAMES} exchange names, none of them empty")
+    return [sql_text(name) for name in sorted({name.lower() for name in names})]
+
+
+def _with_name_bits(labels: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The labels that have an address, with the set of ``names`` that each contains in ``name_bits``."""
+    bits = " | ".join(f"if(contains(text, {name}), {1 << place}L, 0L)" for place, name in enumerate(_in_order(names)))
+    addressed = with_plain_addresses(labels.where("address IS NOT NULL"), "address")
+    return addressed.withColumn("text", once(F.lower("label_name"))).withColumn("name_bits", once(F.expr(bits)))
+
+
+def _per_address(labels: DataFrame, *figures: str) -> DataFrame:
+    return labels.groupBy("address").agg(*map(F.expr, ("bit_or(name_bits) AS name_bits", *figures)))
+
+
+def _first_name(names: Sequence[str]) -> str:
+    cases = " ".join(f"WHEN getbit(name_bits, {place}) = 1 THEN {name}" for place, name in enumerate(_in_order(names)))
+    return f"CASE {cases} END AS exchange"
+
+
 def matching_labels(labels: DataFrame, names: Sequence[str] = EXCHANGE_NAMES) -> DataFrame:
-    """The labels that have an address and contain any of ``names``, with the names found in ``exchanges``."""
-    if not names or not all(names):
-        raise ValueError("exchange names must not be empty")
-    pattern = "|".join(map(re.escape, sorted(name.lower() for name in names)))
-    text = F.lower("label_name")
-    # The lookahead consumes nothing, so names that overlap, as in "mexcoinbase", are all found.
-    found = F.regexp_extract_all(text, F.lit(f"(?=({pattern}))"), 1)
-    matching = labels.where(F.col("address").isNotNull() & text.rlike(pattern))
-    return with_plain_addresses(matching, "address").withColumn("exchanges", F.sort_array(F.array_distinct(found)))
+    """The labels that have an address and contain any of ``names``, with the first of those as ``exchange``."""
+    return _with_name_bits(labels, names).where("name_bits != 0").selectExpr(*labels.columns, _first_name(names))
 
 
 def label_summary(labels: DataFrame, names: Sequence[str] = EXCHANGE_NAMES) -> DataFrame:
     """One row per exchange address. If its labels name several exchanges, it goes to the alphabetically first."""
-    return (
-        matching_labels(labels, names)
-        .groupBy("address")
-        .agg(
-            F.expr("min(get(exchanges, 0)) AS exchange"),
-            F.expr("bigint(size(array_distinct(flatten(collect_set(exchanges))))) AS exchange_count"),
-            F.expr("count(*) AS label_rows"),
-            F.expr("min(added_at) AS known_since"),
-        )
+    matching = _with_name_bits(labels, names).where("name_bits != 0")
+    return _per_address(matching, "count(*) AS label_rows", "min(added_at) AS known_since").selectExpr(
+        "address", _first_name(names), "bigint(bit_count(name_bits)) AS exchange_count", "label_rows", "known_since"
     )
 
 
@@ -83,40 +94,34 @@ def value_transfers(traces: DataFrame) -> DataFrame:
     return paid.where("from_address != to_address")
 
 
+@dataclass(frozen=True)
 class AddressBook:
     """What is known about addresses, ready to be attached to both ends of traces.
 
-    ``entries`` has one row per lower-case ``address``, with its ``exchange`` or any other facts. The book grows with
-    the labels, so it is measured once and broadcast only if it fits; otherwise hot wallets are salted.
+    ``entries`` has one row per lower-case ``address``, with its ``exchange`` or any other facts, and takes ``size``
+    bytes. The book grows with the labels, so it is broadcast only if that size allows; else hot wallets are salted.
     """
 
-    def __init__(self, entries: DataFrame, size: int | None = None):
-        self.entries = entries
-        self._size = size
+    entries: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> "AddressBook":
+        """Work out the entries once, however many joins and batches will consult them, and measure them."""
+        table = ScratchTable(entries)
+        return cls(table.frame, table.size)
 
     @classmethod
     def of_exchanges(cls, labels: DataFrame, names: Sequence[str] = EXCHANGE_NAMES) -> "AddressBook":
         """The book of exchange addresses, each with its ``exchange``."""
-        first_name = F.expr("min(get(exchanges, 0)) AS exchange")
-        return cls(matching_labels(labels, names).groupBy("address").agg(first_name))
+        matching = _with_name_bits(labels, names).where("name_bits != 0")
+        return cls.of(_per_address(matching).selectExpr("address", _first_name(names)))
 
     @classmethod
     def of_all_labels(cls, labels: DataFrame, names: Sequence[str] = EXCHANGE_NAMES) -> "AddressBook":
         """The book of all ``labelled`` addresses, of which only some have an ``exchange``."""
-        named = with_plain_addresses(labels.where("address IS NOT NULL"), "address").select("address")
-        exchanges = matching_labels(labels, names).selectExpr("address", "get(exchanges, 0) AS exchange")
-        both = named.unionByName(exchanges, allowMissingColumns=True)
-        return cls(both.groupBy("address").agg(F.min("exchange").alias("exchange"), F.lit(True).alias("labelled")))
-
-    @cached_property
-    def size(self) -> int:
-        """The bytes that the entries take in memory."""
-        return measure(self.entries) if self._size is None else self._size
-
-    def stored(self) -> "AddressBook":
-        """The same book, written out once, for jobs that consult it batch after batch."""
-        table = ScratchTable(self.entries)
-        return AddressBook(table.frame, table.size)
+        addresses = _per_address(_with_name_bits(labels, names))
+        return cls.of(addresses.selectExpr("address", _first_name(names), "true AS labelled"))
 
     def annotate(self, traces: DataFrame, typical: DataFrame | None = None) -> DataFrame:
         """Lower-case both addresses, and add each fact as ``from_<fact>`` and ``to_<fact>``, null if unknown.
@@ -137,9 +142,8 @@ class AddressBook:
         column = f"{end}_address"
         known = with_plain_addresses(traces.where(F.col(column).isNotNull()), column)
         addresses = self.entries.select(F.col("address").alias(column))
-        return skew_join(known, addresses, [column], "left_semi" if listed else "left_anti", self.size).select(
-            *traces.columns
-        )
+        how = "left_semi" if listed else "left_anti"
+        return skew_join(known, addresses, [column], how, self.size).select(traces.columns)
 
     def flows(self, traces: DataFrame, typical: DataFrame | None = None) -> DataFrame:
         """The successful traces between an exchange ``wallet`` and an outside ``counterparty``, from one scan.
@@ -169,8 +173,7 @@ def read_exchange_book(spark: SparkSession, data_dir: str, names: Sequence[str]
 
 def exchange_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that make an address an exchange's, for checking accidental matches such as "Tollgate"."""
-    matching = matching_labels(read_table(spark, data_dir, "address_labels"))
-    return matching.selectExpr("address", "label_name", "added_at", "get(exchanges, 0) AS exchange")
+    return matching_labels(read_table(spark, data_dir, "address_labels"))
 
 
 def exchange_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from flowlens.operators.ordered import last_row
 from flowlens.operators.series import gas_used_ratio, in_day_order
 from flowlens.sources.blocks import BLOCK_FIELDS, decode_responses, valid_responses
 from flowlens.sources.scratch import ScratchTable
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import read_spread, read_table
 
 NOON = time(12)
 RESPONSE_ORDER = ("fetched_at", "response_id")
@@ -53,7 +53,7 @@ def block_table(index: DataFrame, responses: DataFrame) -> DataFrame:
 
 def read_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed blocks of a data folder."""
-    return block_table(read_table(spark, data_dir, "block_index"), read_table(spark, data_dir, "block_responses"))
+    return block_table(read_table(spark, data_dir, "block_index"), read_spread(spark, data_dir, "block_responses"))
 
 
 def chain_days(index: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ from flowlens.operators.ordered import first_row, last_row
 from flowlens.operators.series import VOLATILITY_ROWS, with_returns
 from flowlens.sources.candles import FETCH_ORDER, candles_in, page_entries
 from flowlens.sources.scratch import ScratchTable
-from flowlens.sources.tables import read_table
+from flowlens.sources.tables import read_spread
 
 # The market whose close is taken as the dollar price of ETH.
 ETH_SYMBOL = "ETHUSDT"
@@ -62,7 +62,7 @@ def page_coverage(entries: DataFrame) -> DataFrame:
 
 def read_candles(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
     """The candles of a data folder. With a ``symbol``, only its pages are parsed."""
-    pages = read_table(spark, data_dir, "candle_pages")
+    pages = read_spread(spark, data_dir, "candle_pages")
     return candles_in(page_entries(pages if symbol is None else pages.where(F.col("symbol") == symbol)))
 
 
@@ -74,5 +74,5 @@ def candles_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candle_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each page contributed to the price history, and where a stopped backfill has to pick up."""
-    entries = page_entries(read_table(spark, data_dir, "candle_pages")).drop("body")
+    entries = page_entries(read_spread(spark, data_dir, "candle_pages")).drop("body")
     return page_coverage(ScratchTable(entries).frame)

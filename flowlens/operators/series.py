@@ -95,12 +95,19 @@ def with_features(view: DataFrame, keys: Sequence[str] = (), **spike_rule: float
     return view
 
 
-def with_neighbours(days: DataFrame, keys: Sequence[str], column: str, reach: int) -> DataFrame:
-    """Add ``neighbours``, a map from each offset of up to ``reach`` calendar days either way to ``column`` then."""
+def by_offset(days: DataFrame, keys: Sequence[str], column: str, reach: int) -> DataFrame:
+    """Repeat each row for every ``offset_days`` up to ``reach`` either way, with ``column`` on that day as ``shifted``."""
     nearby = F.collect_list(F.struct("day", column)).over(calendar_days(keys, -reach, reach))
-    offsets = f"sequence({-reach}L, {reach}L)"
-    by_offset = f"map_from_arrays({offsets}, transform({offsets}, n -> neighbours[date_add(day, int(n))]))"
-    return days.withColumn("neighbours", F.map_from_entries(nearby)).withColumn("neighbours", F.expr(by_offset))
+    return (
+        days.withColumn("nearby", nearby)
+        .selectExpr(*days.columns, "nearby.day AS dates", f"nearby.{column} AS figures")
+        .selectExpr("*", f"explode(sequence({-reach}L, {reach}L)) AS offset_days")
+        .selectExpr(
+            *days.columns,
+            "offset_days",
+            "get(figures, int(array_position(dates, date_add(day, int(offset_days)))) - 1) AS shifted",
+        )
+    )
 
 
 def gas_used_ratio(used: str, limit: str) -> Column:

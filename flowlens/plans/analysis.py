@@ -1,5 +1,6 @@
 """Delivering the enriched series, the liquidity reports and the exploration tables, each as a CSV folder."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.errors import InputError
 from flowlens.operators.cleaning import present, with_numeric
 from flowlens.operators.series import SERIES, with_features
-from flowlens.plans.settings import ANALYSIS, EXPLORATION, Settings
-from flowlens.plans.warehouse import open_warehouse
+from flowlens.plans.feeds import FLOW_SCHEMA, NETWORK_SCHEMA, PRICE_SCHEMA
+from flowlens.plans.settings import ANALYSIS, EXPLORATION, WAREHOUSE, Settings
+from flowlens.plans.warehouse import Warehouse, open_warehouse
 from flowlens.reports.distributions import exploration_summary, first_days, price_chart, scatter_points
 from flowlens.reports.liquidity import correlations, extreme_days, health, read_filled_view, spike_days
 from flowlens.session import run_together
@@ -52,30 +54,41 @@ def exploration_tables(view: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _stored_view(spark: SparkSession, settings: Settings) -> ScratchTable:
-    """The warehouse view, joined once for all the tables that are drawn from it."""
-    view = ScratchTable(with_numeric(open_warehouse(spark, settings).table()))
-    if not view.rows:
-        view.discard()
-        raise InputError("the warehouse view has no rows")
-    return view
-
-
-def _deliver(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:
-    ordered = {name: rows.sortWithinPartitions(present(rows, _READING_ORDER)) for name, rows in tables.items()}
-    run_together(spark, *(partial(write_csv, rows, f"{folder}/{name}") for name, rows in ordered.items()))
+def deliver(warehouse: Warehouse, tables: Callable[[DataFrame], dict[str, DataFrame]], folder: str) -> None:
+    """Join the view once and write each table drawn from it. Fails if the warehouse is missing or empty."""
+    with ScratchTable(with_numeric(warehouse.table())) as view:
+        if not view.rows:
+            raise InputError("the warehouse view has no rows")
+        writes = [
+            partial(write_csv, rows.sortWithinPartitions(present(rows, _READING_ORDER)), f"{folder}/{name}")
+            for name, rows in tables(view.frame).items()
+        ]
+        run_together(view.frame.sparkSession, *writes)
 
 
 def analyse(spark: SparkSession, settings: Settings) -> None:
-    """Write the enriched series and the liquidity reports. Fails if the warehouse is missing or empty."""
-    with _stored_view(spark, settings) as view:
-        _deliver(spark, liquidity_tables(view.frame), settings.path(ANALYSIS))
+    """Write the enriched series and the liquidity reports of a refresh."""
+    deliver(open_warehouse(spark, settings), liquidity_tables, settings.path(ANALYSIS))
 
 
 def explore(spark: SparkSession, settings: Settings) -> None:
-    """Write the exploration tables. Fails if the warehouse is missing or empty."""
-    with _stored_view(spark, settings) as view:
-        _deliver(spark, exploration_tables(view.frame), settings.path(EXPLORATION))
+    """Write the exploration tables of a refresh."""
+    deliver(open_warehouse(spark, settings), exploration_tables, settings.path(EXPLORATION))
+
+
+def analyse_csv_files(
+    spark: SparkSession, flows: str, prices: str, network: str, output_dir: str, database: str | None = None
+) -> int:
+    """Build the warehouse and all reports from three daily CSV files made elsewhere; returns the view's row count."""
+    warehouse = Warehouse(spark, f"{output_dir}/{WAREHOUSE}", database)
+    row_count = warehouse.build(
+        read_csv(spark, flows, FLOW_SCHEMA),
+        read_csv(spark, prices, PRICE_SCHEMA),
+        read_csv(spark, network, NETWORK_SCHEMA),
+    )
+    deliver(warehouse, liquidity_tables, f"{output_dir}/{ANALYSIS}")
+    deliver(warehouse, exploration_tables, f"{output_dir}/{EXPLORATION}")
+    return row_count
 
 
 def series_features_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -76,7 +76,7 @@ def reclassified_days(traces: DataFrame, old_labels: DataFrame, new_labels: Data
         for side in ("inflow", "outflow")
     ]
     return (
-        AddressBook(entries)
+        AddressBook.of(entries)
         .annotate(settled(traces))
         .withColumns(directions)
         .where(~old.eqNullSafe(new))

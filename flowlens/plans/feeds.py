@@ -18,7 +18,7 @@ from flowlens.session import run_together
 from flowlens.sources.candles import candles_in, page_entries, rejected_pages
 from flowlens.sources.csv_files import read_csv, scan_csv, write_csv
 from flowlens.sources.scratch import ScratchTable
-from flowlens.sources.tables import read_table, replace_table
+from flowlens.sources.tables import read_spread, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,7 @@ def export_flows(spark: SparkSession, settings: Settings) -> None:
 
 def export_prices(spark: SparkSession, settings: Settings) -> None:
     """Write every symbol's daily prices, and set aside the pages that hold no candle array."""
-    pages = read_table(spark, settings.input_dir, "candle_pages")
+    pages = read_spread(spark, settings.input_dir, "candle_pages")
     rejected_path = settings.path(REJECTED, "candle_pages")
     with ScratchTable(page_entries(pages), unreadable=F.expr("count_if(NOT readable)")) as entries:
         run_together(

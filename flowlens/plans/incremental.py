@@ -24,7 +24,7 @@ from flowlens.sources.envelopes import parse_envelopes, rejected_envelopes, resu
 from flowlens.sources.json_bodies import without_accepted_bodies
 from flowlens.sources.merge_table import MergeTable, hash_bucket
 from flowlens.sources.scratch import ScratchTable, new_folder
-from flowlens.sources.tables import read_table, replace_table
+from flowlens.sources.tables import read_spread, read_table, replace_table
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ def arrival_batches(feed: DataFrame, arrived: str, grain: str) -> list[Batch]:
     """Split a feed into one batch per UTC week or month of arrival, oldest first.
 
     A batch's name includes its row count, so a period that was still filling up when it was merged is merged again.
+    The feed must therefore hold each period from its start; old periods may be dropped from it, but only whole.
     """
     micros = F.unix_micros(arrived)
     periods = feed.groupBy(utc_period(arrived, grain)).agg(F.count("*"), F.min(micros), F.max(micros))
@@ -173,7 +174,7 @@ class PriceHistory(History):
 def flows_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the daily flow history from monthly trace batches, with a stop after the first and a replay at the end."""
     output_dir = output_dir or new_folder(spark, "history")
-    book = read_exchange_book(spark, data_dir).stored()
+    book = read_exchange_book(spark, data_dir)
     batches = arrival_batches(read_table(spark, data_dir, "traces"), "ingested_at", "month")
     FlowHistory(spark, output_dir, book).catch_up(batches, stop_after=1)
     resumed = FlowHistory(spark, output_dir, book)
@@ -185,7 +186,7 @@ def flows_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: st
 def flow_results_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge saved query results, month by month and with a stop after the first, into one lasting history."""
     output_dir = output_dir or new_folder(spark, "history")
-    batches = arrival_batches(read_table(spark, data_dir, "result_envelopes"), "fetched_at", "month")
+    batches = arrival_batches(read_spread(spark, data_dir, "result_envelopes"), "fetched_at", "month")
     ResultHistory(spark, output_dir).catch_up(batches, stop_after=1)
     resumed = ResultHistory(spark, output_dir)
     resumed.catch_up(batches)
@@ -195,7 +196,7 @@ def flow_results_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 def price_history_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge candle pages, week by week and with a stop after the first, into the stored price table."""
     output_dir = output_dir or new_folder(spark, "history")
-    batches = arrival_batches(read_table(spark, data_dir, "candle_pages"), "fetched_at", "week")
+    batches = arrival_batches(read_spread(spark, data_dir, "candle_pages"), "fetched_at", "week")
     PriceHistory(spark, output_dir).catch_up(batches, stop_after=1)
     resumed = PriceHistory(spark, output_dir)
     resumed.catch_up(batches)

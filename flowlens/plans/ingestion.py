@@ -16,7 +16,7 @@ from flowlens.sources.envelopes import parse_envelopes, rejected_envelopes, resu
 from flowlens.sources.flow_files import file_lines
 from flowlens.sources.json_bodies import without_accepted_bodies
 from flowlens.sources.scratch import ScratchTable, new_folder
-from flowlens.sources.tables import read_table, replace_table
+from flowlens.sources.tables import read_spread, replace_table
 
 RESULT_SCHEMA = f"envelope_id bigint, row_pos bigint, query_id bigint, {FLOW_SCHEMA}"
 
@@ -25,7 +25,7 @@ def flow_results_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     """Archive saved query results, export their rows as daily flows, and return the export as read back."""
     output_dir = output_dir or new_folder(spark, "results")
     export = f"{output_dir}/result_rows"
-    envelopes = read_table(spark, data_dir, "result_envelopes")
+    envelopes = read_spread(spark, data_dir, "result_envelopes")
     archive_payloads(as_payloads(envelopes, "results"), f"{output_dir}/{ARCHIVE}")
     with ScratchTable(without_accepted_bodies(parse_envelopes(envelopes))) as parsed:
         run_together(
@@ -57,13 +57,13 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 
 def flow_files_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each delivered flow file on its own, before anything is loaded from it."""
-    return file_verdicts(file_lines(read_table(spark, data_dir, "flow_files")))
+    return file_verdicts(file_lines(read_spread(spark, data_dir, "flow_files")))
 
 
 def flow_files_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the lines with a valid day from all delivered flow files into one typed table, and return it."""
     output_dir = output_dir or new_folder(spark, "files")
-    with ScratchTable(file_lines(read_table(spark, data_dir, "flow_files"))) as lines:
+    with ScratchTable(file_lines(read_spread(spark, data_dir, "flow_files"))) as lines:
         usable = with_netflow(lines.frame.where("day IS NOT NULL").drop("file_fault", "line"))
         bad_lines = lines.frame.where("line_no IS NOT NULL AND day IS NULL").selectExpr(
             "file_id", "line_no", "coalesce(file_fault, 'invalid_day') AS reason", "line"
@@ -86,7 +86,7 @@ def blocks_decode(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def block_response_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set aside unusable block responses and list the blocks to fetch again. Returns why each was rejected."""
     output_dir = output_dir or new_folder(spark, "blocks")
-    responses = decode_responses(read_table(spark, data_dir, "block_responses"))
+    responses = decode_responses(read_spread(spark, data_dir, "block_responses"))
     with ScratchTable(without_accepted_bodies(responses)) as decoded:
         attempts = decoded.frame.groupBy("block_number").agg(
             F.expr("count(*) AS attempts"), F.expr("max(fetched_at) AS last_attempt"), F.expr("count(reason) AS failed")

@@ -10,7 +10,7 @@ from flowlens.session import run_together
 from flowlens.sources.scratch import new_folder
 from flowlens.sources.tables import read_table, replace_table, table_path
 
-_ADDRESS = r"^0[xX][0-9a-fA-F]{40}\z"
+_ADDRESS = r"^0[xX]\p{XDigit}{40}\z"
 
 
 def load_traces(traces: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:

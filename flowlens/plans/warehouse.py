@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowlens.errors import InputError
+from flowlens.functions.parsing import sql_text
 from flowlens.operators.cleaning import with_numeric
 from flowlens.operators.series import SERIES, VIEW_COLUMNS, read_feed, with_returns
 from flowlens.plans.feeds import FLOW_SCHEMA, NETWORK_SCHEMA, PRICE_SCHEMA, read_feed_csv
@@ -29,10 +30,6 @@ JOINED_VIEW = "v_cex_eth_macro_with_network"
 FACT_SCHEMAS = {FLOW_FACT: FLOW_SCHEMA, PRICE_FACT: PRICE_SCHEMA, NETWORK_FACT: NETWORK_SCHEMA}
 
 
-def _sql_text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """The facts kept in ``folder`` and published in a catalog ``database``, by default one named after the folder.
 
@@ -66,9 +63,9 @@ class Warehouse:
     def publish(self) -> None:
         """Enter the stored facts in the catalog, as external tables, and create or replace the view over them."""
         sql, database = self._spark.sql, self.database
-        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.folder)}")
+        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.folder)}")
         for fact in FACT_SCHEMAS:
-            table, location = f"{database}.{fact}", _sql_text(f"{self.folder}/{fact}")
+            table, location = f"{database}.{fact}", sql_text(f"{self.folder}/{fact}")
             if self._spark.catalog.tableExists(table):
                 sql(f"ALTER TABLE {table} SET LOCATION {location}")
             else:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.ordered import top_rows
 from flowlens.operators.series import SERIES, in_day_order, read_series_view
-from flowlens.reports.liquidity import by_metric
+from flowlens.reports.liquidity import by_metric, summarize_metrics
 
 HISTOGRAM_BINS = 20
 OUTFLOW_QUANTILE = 0.2
@@ -32,20 +32,12 @@ CONGESTION_METRICS = ("block_base_fee_gwei", "block_tx_count")
 
 def describe(view: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and interpolated quartiles of each metric."""
-    return (
-        by_metric(view, keys, SUMMARY_METRICS)
-        .groupBy(*keys, "metric")
-        .agg(
-            F.expr("count(value) AS n"),
-            F.expr("avg(value) AS mean"),
-            F.expr("stddev_samp(value) AS std"),
-            F.expr("percentile(value, array(0, 0.25, 0.5, 0.75, 1)) AS quantiles"),
-        )
-        .selectExpr(
-            "* EXCEPT (quantiles)",
-            *(f"quantiles[{i}] AS {name}" for i, name in enumerate(("minimum", "p25", "p50", "p75", "maximum"))),
-        )
+    figures = (
+        "count({0}) AS n, avg({0}) AS mean, stddev_samp({0}) AS std, "
+        "percentile({0}, array(0, 0.25, 0.5, 0.75, 1)) AS quantiles"
     )
+    quantiles = [f"quantiles[{i}] AS {name}" for i, name in enumerate(("minimum", "p25", "p50", "p75", "maximum"))]
+    return summarize_metrics(view, keys, SUMMARY_METRICS, figures).selectExpr("* EXCEPT (quantiles)", *quantiles)
 
 
 def histogram(view: DataFrame, keys: Sequence[str] = (), bins: int = HISTOGRAM_BINS) -> DataFrame:

@@ -93,7 +93,9 @@ def heavy_addresses(traces: DataFrame, book: AddressBook, min_share: float = 0.0
         return with_plain_addresses(known.selectExpr(f"'{name}' AS side", f"{column} AS address"), "address")
 
     sides = [side("sender", "from_address"), side("receiver", "to_address")]
-    frequent = reduce(DataFrame.union, (rows.freqItems(["address"], min_share / 2) for rows in sides))
+    # One task merges the summaries of all the others, so their number is kept from growing with the input.
+    tasks = int(traces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = reduce(DataFrame.union, (rows.coalesce(tasks).freqItems(["address"], min_share / 2) for rows in sides))
     candidates = ScratchTable(frequent.selectExpr("explode(address_freqItems) AS address").distinct())
     listed = skew_join(book.entries, candidates.frame, ["address"], "left_semi", candidates.size)
     named = candidates.frame.withColumn("candidate", F.col("address"))

@@ -153,7 +153,7 @@ def trace_outcomes(traces: DataFrame, book: AddressBook) -> DataFrame:
 
 def flows_as_known(traces: DataFrame, labels: DataFrame) -> DataFrame:
     """Daily flows in which an address only counts as an exchange's from the moment its label was published."""
-    book = AddressBook(label_summary(labels).select("address", "known_since"))
+    book = AddressBook.of(label_summary(labels).select("address", "known_since"))
     sender, receiver = (F.expr(f"({end}_known_since <= block_time) IS TRUE") for end in ("from", "to"))
     flows = book.annotate(settled(traces)).withColumn("direction", flow_direction(sender, receiver))
     return flow_totals(flows.where("direction IS NOT NULL"), flow_day()).select("day", *eth_flows(), "flow_count")

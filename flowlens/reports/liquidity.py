@@ -58,18 +58,16 @@ def by_metric(view: DataFrame, carried: Sequence[str], metrics: Sequence[str]) -
     return view.selectExpr(*carried, f"explode(cast(map({pairs}) AS map<string, double>)) AS (metric, value)")
 
 
+def summarize_metrics(view: DataFrame, keys: Sequence[str], metrics: Sequence[str], figures: str) -> DataFrame:
+    """One row per series and ``metric`` that the view has. ``figures`` lists SQL aggregates of the metric ``{0}``."""
+    rows = ", ".join(f"struct('{name}' AS metric, {figures.format(name)})" for name in present(view, metrics))
+    return view.groupBy(*keys).agg(F.expr(f"array({rows}) AS metrics")).selectExpr(*keys, "inline(metrics)")
+
+
 def health(view: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Row count, date range, and for each metric the number of rows that have it."""
-    return (
-        by_metric(view, [*keys, "day"], HEALTH_METRICS)
-        .groupBy(*keys, "metric")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-            F.count("value").alias("non_null_count"),
-        )
-    )
+    span = "count(*) AS row_count, min(day) AS first_day, max(day) AS last_day"
+    return summarize_metrics(view, keys, HEALTH_METRICS, span + ", count({0}) AS non_null_count")
 
 
 def extreme_days(view: DataFrame, keys: Sequence[str] = (), count: int = TOP_DAYS) -> DataFrame:

@@ -8,24 +8,23 @@ from pyspark.sql import functions as F
 from flowlens.functions.statistics import pair_count, pearson, share, varies
 from flowlens.operators.series import (
     SERIES,
+    by_offset,
     calendar_days,
     flow_imbalance,
     in_day_order,
     read_feed,
     read_series_days,
     read_series_view,
-    with_neighbours,
 )
 
 
 def shifted_correlations(days: DataFrame, keys: Sequence[str], max_lag: int = 7, min_pairs: int = 3) -> DataFrame:
     """Pearson's r of netflow with the return ``lag_days`` later. At a positive lag, netflow leads."""
-    netflow, later = F.col("netflow_eth"), F.col("later_return")
+    netflow, later = F.col("netflow_eth"), F.col("shifted")
     return (
-        with_neighbours(days, keys, "daily_return", max_lag)
+        by_offset(days, keys, "daily_return", max_lag)
         .where("in_flows")
-        .selectExpr(*keys, "netflow_eth", "explode(neighbours) AS (lag_days, later_return)")
-        .groupBy(*keys, "lag_days")
+        .groupBy(*keys, F.col("offset_days").alias("lag_days"))
         .agg(pair_count(netflow, later).alias("pairs"), pearson(netflow, later, min_pairs).alias("pearson_r"))
     )
 
@@ -43,9 +42,9 @@ def rolling_correlations(view: DataFrame, keys: Sequence[str], period: int = 30,
 def event_study(days: DataFrame, keys: Sequence[str], move: float = 0.05, reach: int = 5) -> DataFrame:
     """Flow imbalance on the days around returns larger than ``move``, pooled over all series."""
     return (
-        with_neighbours(days.withColumn("imbalance", flow_imbalance()), keys, "imbalance", reach)
+        by_offset(days.withColumn("imbalance", flow_imbalance()), keys, "imbalance", reach)
         .where(F.abs("daily_return") > move)
-        .selectExpr("if(daily_return > 0, 'up', 'down') AS move", "explode(neighbours) AS (offset_days, imbalance)")
+        .selectExpr("if(daily_return > 0, 'up', 'down') AS move", "offset_days", "shifted AS imbalance")
         .where("imbalance IS NOT NULL")
         .groupBy("move", "offset_days")
         .agg(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from flowlens.functions.parsing import once, parse_hex
 from flowlens.sources.json_bodies import with_loose_document
 
+# Transactions make up most of a body but are only counted, so none of their fields is declared.
 RESPONSE_SCHEMA = (
     "struct<error: variant, "
-    "result: struct<gasUsed: string, gasLimit: string, baseFeePerGas: variant, transactions: array<variant>>>"
+    "result: struct<gasUsed: string, gasLimit: string, baseFeePerGas: variant, transactions: array<struct<>>>>"
 )
 BLOCK_FIELDS = ("gas_used", "gas_limit", "base_fee_wei", "tx_count")
 

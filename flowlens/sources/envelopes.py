@@ -38,6 +38,16 @@ def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def result_objects(parsed: DataFrame) -> DataFrame:
+    """One row per object among the result rows, with all of its ``fields`` as text, in written order."""
+    return (
+        parsed.selectExpr("envelope_id", "query_id", "fetched_at", "posexplode(rows) AS (row_pos, entry)")
+        .where(F.col("entry").startswith("{"))
+        .withColumn("fields", F.from_json("entry", "map<string, string>"))
+        .drop("entry")
+    )
+
+
 def _first_amount(word: str) -> Column:
     return F.expr(f"get(filter(map_entries(fields), field -> contains(field.key, '{word}')), 0).value")
 
@@ -55,9 +65,7 @@ def result_rows(parsed: DataFrame) -> DataFrame:
         _first_amount("outflow").alias("outflow"),
     )
     return (
-        parsed.selectExpr("envelope_id", "query_id", "fetched_at", "posexplode(rows) AS (row_pos, entry)")
-        .where(F.col("entry").startswith("{"))
-        .withColumn("fields", F.from_json("entry", "map<string, string>"))
+        result_objects(parsed)
         .withColumn("cells", once(cells))
         .select(
             "envelope_id",

@@ -13,13 +13,14 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str) -> tuple[Any, Any]:
+    def locate(self, path: str) -> tuple[Any, Any]:
+        """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
         location = self._path(path)
         return location.getFileSystem(self._configuration), location
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def is_complete(self, folder: str) -> bool:
@@ -28,28 +29,28 @@ class Files:
 
     def qualified(self, path: str) -> str:
         """The path with its file system spelled out, so that a catalog can't resolve it against another folder."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.mkdirs(location)
 
     def rename(self, source: str, target: str) -> None:
         """Move a file or folder to a name that isn't taken."""
-        system, location = self._locate(source)
+        system, location = self.locate(source)
         if not system.rename(location, self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
     def write_record(self, path: str, record: dict[str, Any]) -> None:
         """Store a small JSON record."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.create(location, True)
         try:
             stream.write(json.dumps(record).encode())
@@ -58,7 +59,7 @@ class Files:
 
     def read_record(self, path: str) -> dict[str, Any] | None:
         """Load a small JSON record. One that a crash cut short counts as never written."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         if not system.exists(location):
             return None
         stream = system.open(location)
@@ -68,8 +69,3 @@ class Files:
             return None
         finally:
             stream.close()
-
-    def remove_scratch(self, folder: str) -> None:
-        """Remove a uniquely named scratch folder that this run wrote."""
-        system, location = self._locate(folder)
-        system.delete(location, True)

@@ -36,9 +36,14 @@ def with_document(rows: DataFrame, body: Column, schema: str, options: Mapping[s
 def with_loose_document(rows: DataFrame, body: Column, schema: str) -> DataFrame:
     """Add ``document``, the body read as ``schema``, in which only the parts of another type are null.
 
-    A field declared as ``variant`` is null when its key is absent, and not when its value is a JSON null.
+    Most bodies fit and are read in one pass that skips all undeclared content. Only the others are parsed in full, to
+    tell broken JSON from JSON of another shape. A field declared as ``variant`` is null when its key is absent, but
+    not when its value is a JSON null.
     """
-    return _unframed(rows, F.try_variant_get(F.try_parse_json(_framed(body)), "$", _frame_schema(schema)))
+    tried = with_document(rows, body, schema).withColumnRenamed("document", "fitted")
+    misfit = F.try_parse_json(_framed(F.when(F.col("fitted").isNull(), body)))
+    retried = _unframed(tried, F.try_variant_get(misfit, "$", _frame_schema(schema)))
+    return retried.withColumn("document", F.coalesce("fitted", "document")).drop("fitted")
 
 
 def without_accepted_bodies(parsed: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ class MergeTable:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._files = Files(spark)
+        self._staging = f"{path}/_staged"
         self._pending = f"{path}/_pending.json"
         self._files.make_folder(f"{path}/_batches")
 
@@ -64,7 +65,7 @@ class MergeTable:
             return []
         staged = ScratchTable(
             rows(self.read(partitions)).to(self._schema),
-            under=f"{self.path}/_staged",
+            under=self._staging,
             filled=F.collect_set(self._partition_name()),
         )
         filled = set(staged.figures["filled"])
@@ -72,7 +73,7 @@ class MergeTable:
             "batch": batch,
             "partitions": sorted(filled.union(partitions)),
             "emptied": [name for name in partitions if name not in filled and self._files.exists(self._folder(name))],
-            "staged": staged.path,
+            "staged": staged.path.removeprefix(self._staging),
         }
         self._files.write_record(self._pending, record)
         self._publish(record)
@@ -94,7 +95,7 @@ class MergeTable:
         return self.merge(batch, changes, lambda old, new: old.join(new, list(keys), "left_anti").unionByName(new))
 
     def _publish(self, record: dict) -> None:
-        staged = self._spark.read.schema(self._schema).parquet(record["staged"])
+        staged = self._spark.read.schema(self._schema).parquet(self._staging + record["staged"])
         writer = staged.hint("rebalance", self.partition).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
         # A dynamic overwrite leaves out partitions that get no rows, so those receive an empty file.

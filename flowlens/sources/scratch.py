@@ -66,8 +66,9 @@ class ScratchTable:
         self.frame = spark.read.schema(self.schema).parquet(self.path)
 
     def discard(self) -> None:
-        """Free the storage. Nothing that still reads ``frame`` may run afterwards."""
-        Files(self._spark).remove_scratch(self.path)
+        """Remove the folder that this table made. Nothing that still reads ``frame`` may run afterwards."""
+        system, own_folder = Files(self._spark).locate(self.path)
+        system.delete(own_folder, True)
 
     def __enter__(self) -> "ScratchTable":
         return self

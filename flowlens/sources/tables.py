@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "traces": (
@@ -34,6 +36,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table of raw bodies so that all cores take part in parsing it.
+
+    Bodies compress so well that one input split can hold minutes of work. A table with fewer splits than there are
+    cores is dealt out by its id column; a larger one isn't shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, rows.columns[0]) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def read_saved_files(spark: SparkSession, path: str, name: str, **columns: Column) -> DataFrame:
+    """Read responses that were saved one per file as rows of the input table ``name``, with their ``source_path``.
+
+    A file's modification time is its ``fetched_at``, and a hash of that and its path is its id. ``columns`` gives
+    whatever else the table needs, such as a symbol, and may derive it from ``source_path``.
+    """
+    schema = StructType.fromDDL(f"{SCHEMAS[name]}, source_path string")
+    files = spark.read.format("binaryFile").load(path).selectExpr(
+        f"xxhash64(path, modificationTime) AS {schema.names[0]}",
+        "modificationTime AS fetched_at",
+        "string(content) AS body",
+        "path AS source_path",
+    )
+    return files.withColumns(columns).select(*(F.col(field.name).cast(field.dataType) for field in schema))
+
+
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return it as stored.
 

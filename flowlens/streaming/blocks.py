@@ -178,4 +178,4 @@ def stream_block_congestion(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_flow_block_fees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay traces and block responses as two streams, and give each exchange flow its block's base fee."""
-    return replay(FlowFees(spark, read_exchange_book(spark, data_dir).stored(), output_dir), data_dir)
+    return replay(FlowFees(spark, read_exchange_book(spark, data_dir), output_dir), data_dir)

@@ -252,25 +252,25 @@ class WalletBalances(OncePerTrace):
 
 def stream_daily_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the trace feed into a live table of daily flows, the still open day included."""
-    book = read_exchange_book(spark, data_dir).stored()
+    book = read_exchange_book(spark, data_dir)
     return replay(DailyFlows(spark, book, read_table(spark, data_dir, "traces"), output_dir), data_dir)
 
 
 def stream_dedup_hourly_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the trace feed into hourly flows per exchange, in which late traces count and repeated ones don't."""
-    return replay(HourlyFlows(spark, read_exchange_book(spark, data_dir).stored(), output_dir), data_dir)
+    return replay(HourlyFlows(spark, read_exchange_book(spark, data_dir), output_dir), data_dir)
 
 
 def stream_outflow_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the trace feed into alerts: six hours with 50 ETH or more withdrawn, and over twice the deposits."""
-    return replay(OutflowAlerts(spark, read_exchange_book(spark, data_dir).stored(), output_dir), data_dir)
+    return replay(OutflowAlerts(spark, read_exchange_book(spark, data_dir), output_dir), data_dir)
 
 
 def stream_deposit_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the trace feed into deposit bursts, which show a large deposit even if it was made in small pieces."""
-    return replay(DepositSessions(spark, read_exchange_book(spark, data_dir).stored(), output_dir), data_dir)
+    return replay(DepositSessions(spark, read_exchange_book(spark, data_dir), output_dir), data_dir)
 
 
 def stream_wallet_balances(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the trace feed into the exact balance change of every exchange wallet."""
-    return replay(WalletBalances(spark, read_exchange_book(spark, data_dir).stored(), output_dir), data_dir)
+    return replay(WalletBalances(spark, read_exchange_book(spark, data_dir), output_dir), data_dir)

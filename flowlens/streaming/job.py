@@ -13,7 +13,7 @@ from flowlens.functions.dates import utc_period
 from flowlens.session import run_together
 from flowlens.sources.files import Files
 from flowlens.sources.scratch import new_folder
-from flowlens.sources.tables import SCHEMAS, read_table, table_path
+from flowlens.sources.tables import SCHEMAS, read_spread, read_table, table_path
 
 MAX_BATCH_BYTES = 64 * 2**30
 
@@ -82,10 +82,10 @@ def _split(spark: SparkSession, data_dir: str, name: str, folder: str, deliverie
     """Copy a table into one subfolder per delivery: by equal spans of arrival time, or else in no order at all."""
     if Files(spark).is_complete(folder):
         return
-    rows = read_table(spark, data_dir, name)
+    rows = read_spread(spark, data_dir, name)
     if name in _ARRIVAL:
         arrival = F.unix_seconds(_ARRIVAL[name])
-        first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+        first, last = read_table(spark, data_dir, name).agg(F.min(arrival), F.max(arrival)).first()
         delivery = F.floor((arrival - F.lit(first)) / (F.lit(last) - F.lit(first) + 1) * deliveries)
     else:
         delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))

@@ -12,7 +12,7 @@ from flowlens.graph.clusters import connected_components, counterparty_clusters
 from flowlens.graph.funding import funding_origin
 from flowlens.graph.rank import address_flow_rank
 from flowlens.graph.reach import exchange_hop_distance, withdrawal_trails
-from tests.brute_force import Chain
+from tests.brute_force import Chain, Transfer
 from tests.compare import assert_rows, rows_of
 from tests.tables import ETH, at, data_folder, frame, label, trace
 
@@ -65,49 +65,50 @@ def test_rank_equals_power_iteration(setting):
     assert_rows(address_flow_rank(*setting), [(a, a in chain.exchange, score) for a, score in scores.items()])
 
 
-def _attributed_day_by_day(chain: Chain) -> dict[tuple[str, str], np.ndarray]:
-    """Held, redeposited, passed on and spent ETH, by solving each day's mixing as one system of equations."""
+def _attributed_turn_by_turn(chain: Chain) -> dict[tuple[str, str], np.ndarray]:
+    """Held, redeposited, passed on and spent ETH, by playing through the days one wallet at a time."""
     exchanges = sorted(set(chain.exchange.values()))
-    days = defaultdict(Counter)
-    for t in chain.transfers:
-        days[t.time.date()][t.sender, t.receiver] += t.wei
-        if not {t.sender, t.receiver} & chain.labelled:
-            days[t.time.date()][t.receiver, t.sender] -= t.wei
+    days = defaultdict(lambda: defaultdict(list))
+    for t in set(chain.transfers):
+        days[t.time.date()][t.sender].append(t)
     balance, uses = Counter(), defaultdict(lambda: np.zeros((4, len(exchanges))))
+
+    def turn(payments: list[Transfer]) -> tuple:
+        private = [t.time for t in payments if t.receiver not in chain.labelled]
+        return payments[0].sender not in chain.labelled, not private, min(private, default=0), payments[0].sender
+
     for day in sorted(days):
-        payments = [(sender, receiver, wei) for (sender, receiver), wei in days[day].items() if wei > 0]
-        wallets = {w: i for i, w in enumerate({end for payment in payments for end in payment[:2]} - chain.labelled)}
-        sent = Counter()
-        for sender, receiver, wei in payments:
-            sent[sender] += wei
-            balance[receiver] += wei
-        pool = {w: max(balance[w], sent[w]) for w in wallets}
-        mixing, known = np.eye(len(wallets)), np.array([uses[w][0] for w in wallets])
-        for sender, receiver, wei in payments:
-            if receiver in wallets and sender in wallets:
-                mixing[wallets[receiver], wallets[sender]] -= wei / pool[sender]
-            elif receiver in wallets and sender in chain.exchange:
-                known[wallets[receiver], exchanges.index(chain.exchange[sender])] += wei / ETH
-        content = np.linalg.solve(mixing, known)
-        for sender, receiver, wei in payments:
-            if sender in wallets:
-                use = 1 if receiver in chain.exchange else 3 if receiver in chain.labelled else 2
-                uses[sender][use] += content[wallets[sender]] * (wei / pool[sender])
-        for w, i in wallets.items():
-            balance[w] = pool[w] - sent[w]
-            uses[w][0] = content[i] * (balance[w] / pool[w])
-    return {(w, exchange): table[:, i] for w, table in uses.items() for i, exchange in enumerate(exchanges)}
-
-
-def test_attribution_equals_solving_each_day_and_conserves_value(setting):
+        for payments in sorted(days[day].values(), key=turn):
+            sender, sent = payments[0].sender, sum(t.wei for t in payments)
+            pool = max(balance[sender], sent)
+            per_wei = uses[sender][0] / float(pool)
+            if sender in chain.labelled:
+                per_wei = np.array([name == chain.exchange.get(sender) for name in exchanges]) / 1e18
+            balance[sender], uses[sender][0] = pool - sent, per_wei * float(pool - sent)
+            for t in payments:
+                use = 1 if t.receiver in chain.exchange else 3 if t.receiver in chain.labelled else 2
+                uses[sender][use] += per_wei * float(t.wei)
+                uses[t.receiver][0] += per_wei * float(t.wei)
+                balance[t.receiver] += t.wei
+    return {(w, name): uses[w][:, i] for w in uses.keys() - chain.labelled for i, name in enumerate(exchanges)}
+
+
+def test_attribution_equals_playing_through_the_days_and_conserves_value(setting):
     chain = Chain(setting[1])
     actual = {row[:2]: row[3:] for row in rows_of(withdrawn_value_attribution(*setting))}
-    expected = _attributed_day_by_day(chain)
-    withdrawn = sum(t.wei for t in chain.transfers if t.sender in chain.exchange and t.receiver not in chain.labelled) / ETH
+    expected = _attributed_turn_by_turn(chain)
     assert actual.keys() <= expected.keys()
     for key, uses in expected.items():
-        assert actual.get(key, (0, 0, 0, 0)) == pytest.approx(tuple(uses), abs=1e-8 * withdrawn), key
-    assert sum(held + redeposited + spent for held, redeposited, _, spent in actual.values()) == pytest.approx(withdrawn)
+        assert actual.get(key, (0, 0, 0, 0)) == pytest.approx(tuple(uses), rel=1e-9, abs=1e-12), key
+    withdrawals = [t for t in set(chain.transfers) if t.sender in chain.exchange and t.receiver not in chain.labelled]
+    accounted = sum(held + redeposited + spent for held, redeposited, _, spent in actual.values())
+    assert accounted == pytest.approx(sum(t.wei for t in withdrawals) / ETH, rel=1e-9)
+
+
+def test_attribution_ends_when_a_huge_loan_circles_within_one_block(spark, tmp_path):
+    traces = [trace("k", "a"), *(trace(*pair, 10**6 * ETH) for pair in pairwise("acda"))]
+    attributed = withdrawn_value_attribution(spark, data_folder(tmp_path, traces=traces, address_labels=LABELS))
+    assert_rows(attributed.groupBy().sum("held_eth"), [(1.0,)])
 
 
 def test_attribution_mixes_origins_and_respects_time(spark, tmp_path):

@@ -22,7 +22,7 @@ _deliveries = count()
 
 @pytest.fixture(scope="module")
 def book(spark) -> AddressBook:
-    return AddressBook.of_exchanges(frame(spark, "address_labels", [label("k", "Kraken")])).stored()
+    return AddressBook.of_exchanges(frame(spark, "address_labels", [label("k", "Kraken")]))
 
 
 def deliver(job: StreamJob, *tables: list[tuple]) -> list[tuple]:
