@@ -24,7 +24,7 @@ def _numbered_graph(transfers: DataFrame) -> tuple[ScratchTable, ScratchTable]:
         senders = ends.groupBy("address").agg(F.sum("wei").alias("sent"))
         nodes = ScratchTable(senders.withColumn("node", F.monotonically_increasing_id()))
         numbered = AddressBook(nodes.frame, nodes.size).annotate(pairs.frame)
-        links = numbered.selectExpr("from_node AS node", "to_node AS target", "double(wei) / double(from_sent) AS share")
+        links = numbered.selectExpr("from_node AS node", "to_node AS target", "double(wei) / from_sent AS share")
         return nodes, ScratchTable(links.union(nodes.frame.selectExpr("node", "node", "0D")))
 
 

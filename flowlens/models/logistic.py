@@ -43,7 +43,8 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
 
 def quality(scored: DataFrame, score: str, label: str) -> dict[str, float | None]:
     """Row count, share of positives, mean score, Brier score and the exact area under the ROC curve."""
-    counts = scored.groupBy(F.col(score).alias("score")).agg(F.count("*").alias("count"), F.count_if(label).alias("hits"))
+    by_score = scored.groupBy(F.col(score).alias("score"))
+    counts = by_score.agg(F.count("*").alias("count"), F.count_if(label).alias("hits"))
     figures = with_ranks(counts, [], "score").selectExpr(
         "coalesce(sum(count), 0) AS rows",
         "sum(hits) / sum(count) AS positive_share",

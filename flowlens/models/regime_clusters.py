@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.functions.statistics import varies
 from flowlens.operators.series import SERIES, flow_imbalance, read_series_view
 from flowlens.sources.files import Files
 from flowlens.sources.scratch import ScratchTable, new_folder
@@ -52,7 +53,7 @@ def _fit(points: ScratchTable, keys: Sequence[str], regimes: int) -> dict:
 def cluster_regimes(view: DataFrame, keys: Sequence[str], model_path: str, regimes: int = 4) -> DataFrame:
     """Give every day that has all three measures a ``regime``, and save the model as JSON."""
     days = view.withColumn("imbalance", flow_imbalance()).select(*keys, "day", *MEASURES).dropna()
-    moments = {name: F.expr(f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))") for name in MEASURES}
+    moments = {name: F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in MEASURES}
     points = ScratchTable(days, **moments)
     model = _fit(points, keys, regimes)
     Files(view.sparkSession).write_record(model_path, model)
@@ -60,6 +61,6 @@ def cluster_regimes(view: DataFrame, keys: Sequence[str], model_path: str, regim
 
 
 def market_regime_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The days of all series sorted into four regimes, from 0 for the strongest outflow to 3 for the strongest inflow."""
+    """The days of all series in four regimes, from 0 for the strongest outflow to 3 for the strongest inflow."""
     model_path = f"{output_dir or new_folder(spark, 'models')}/regime_clusters.json"
     return cluster_regimes(read_series_view(spark, data_dir, "prices", "network"), SERIES, model_path)

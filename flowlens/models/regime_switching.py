@@ -89,7 +89,8 @@ def _expected_sums(sequences: DataFrame, model: Model) -> np.ndarray:
             known = ~np.isnan(smoothed.observations[:, -1])
             values, weights = smoothed.observations[known], smoothed.posterior[known]
             products = [(values.T * weight) @ values for weight in weights.T]
-            parts = smoothed.log_likelihood, smoothed.posterior[smoothed.starts].sum(axis=0), smoothed.switches, products
+            first = smoothed.posterior[smoothed.starts].sum(axis=0)
+            parts = smoothed.log_likelihood, first, smoothed.switches, products
             sums = np.concatenate([np.ravel(part) for part in parts])
             yield pd.DataFrame({"place": np.arange(len(sums)), "value": sums})
 
@@ -121,7 +122,8 @@ def fit_states(sequences: DataFrame, days: int, states: int, tolerance: float =
         if gain < tolerance:
             break
     order = np.argsort(model.variance, kind="stable")
-    return Model(model.initial[order], model.transition[order][:, order], model.coefficients[order], model.variance[order])
+    ordered = Model(*(part[order] for part in model))
+    return ordered._replace(transition=ordered.transition[:, order])
 
 
 def as_sequences(view: DataFrame, keys: Sequence[str]) -> DataFrame:

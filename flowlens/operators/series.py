@@ -96,7 +96,7 @@ def with_features(view: DataFrame, keys: Sequence[str] = (), **spike_rule: float
 
 
 def by_offset(days: DataFrame, keys: Sequence[str], column: str, reach: int) -> DataFrame:
-    """Repeat each row for every ``offset_days`` up to ``reach`` either way, with ``column`` on that day as ``shifted``."""
+    """Repeat each row for every ``offset_days`` within ``reach``, with ``column`` on that day as ``shifted``."""
     nearby = F.collect_list(F.struct("day", column)).over(calendar_days(keys, -reach, reach))
     return (
         days.withColumn("nearby", nearby)

@@ -5,7 +5,8 @@ WITH judged AS (
                OR regexp_full_match(lower(to_address), '0x[0-9a-f]{40}') IS FALSE AS broken
     FROM traces
 )
-SELECT (block_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS input_rows, count(*) FILTER (repeated) AS repeated_rows,
+SELECT (block_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS input_rows,
+       count(*) FILTER (repeated) AS repeated_rows,
        count(*) FILTER (NOT repeated AND broken) AS quarantined_rows,
        count(*) FILTER (NOT repeated AND NOT broken) AS stored_rows,
        coalesce(sum(value_wei) FILTER (NOT repeated AND NOT broken AND success), 0) AS moved_wei

@@ -8,4 +8,5 @@ WITH pairs AS (
 )
 SELECT a.* EXCLUDE (wei), a.wei / 1e18 AS total_eth, (a.wei - coalesce(b.wei, 0)) / 1e18 AS net_eth
 FROM pairs a
-LEFT JOIN pairs b ON a.month_start = b.month_start AND a.from_exchange = b.to_exchange AND a.to_exchange = b.from_exchange
+LEFT JOIN pairs b
+    ON a.month_start = b.month_start AND a.from_exchange = b.to_exchange AND a.to_exchange = b.from_exchange

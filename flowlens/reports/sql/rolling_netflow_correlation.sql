@@ -1,7 +1,8 @@
 -- uses: series_cells
 WITH periods AS (
     SELECT f.series_id, f.day, metric, count(*) AS pairs,
-           if(count(*) >= 10 AND min(x) < max(x) AND min(netflow_eth) < max(netflow_eth), corr(netflow_eth, x), NULL) AS r
+           CASE WHEN count(*) >= 10 AND min(x) < max(x) AND min(netflow_eth) < max(netflow_eth)
+                THEN corr(netflow_eth, x) END AS r
     FROM series_flows f
     JOIN series_cells c ON c.series_id = f.series_id AND c.day BETWEEN f.day - 29 AND f.day
     WHERE metric IN ('daily_return', 'block_base_fee_gwei') AND x IS NOT NULL AND netflow_eth IS NOT NULL

@@ -1,6 +1,7 @@
 -- uses: series_context
 WITH ranked AS (
-    SELECT *, 'outflow' AS side, row_number() OVER (PARTITION BY series_id ORDER BY netflow_eth NULLS LAST, day) AS place
+    SELECT *, 'outflow' AS side,
+           row_number() OVER (PARTITION BY series_id ORDER BY netflow_eth NULLS LAST, day) AS place
     FROM series_context
     UNION ALL
     SELECT *, 'inflow', row_number() OVER (PARTITION BY series_id ORDER BY netflow_eth DESC NULLS LAST, day)

@@ -1,5 +1,5 @@
 -- Each candle page with its entries, which are null unless the body is an array of arrays.
 SELECT page_id, symbol, fetched_at,
-       CASE WHEN len(list_filter(entries, lambda e: json_type(e) IS DISTINCT FROM 'ARRAY')) = 0 THEN entries END AS entries
+       if(len(list_filter(entries, lambda e: json_type(e) IS DISTINCT FROM 'ARRAY')) = 0, entries, NULL) AS entries
 FROM (SELECT *, CASE WHEN json_type(try_cast(body AS JSON)) = 'ARRAY' THEN json_extract(body, '$[*]') END AS entries
       FROM candle_pages)

@@ -87,7 +87,7 @@ class BlockCongestion(StreamJob):
         with ScratchTable(batch, low=F.min("block_number"), high=F.max("block_number")) as decoded:
             replace_table(rejected_responses(decoded.frame), f"{self.output_dir}/rejected/batch={batch_id}")
             nearby = self._index.where(F.col("block_number").between(decoded.figures["low"], decoded.figures["high"]))
-            arrived = last_valid_responses(decoded.frame).join(nearby, "block_number").withColumn("period", self.period())
+            arrived = last_valid_responses(decoded.frame).join(nearby.select("*", self.period()), "block_number")
             periods = self.blocks.merge(
                 batch_id, arrived, lambda old, new: last_row(old.unionByName(new), ["block_number"], RESPONSE_ORDER)
             )

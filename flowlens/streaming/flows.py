@@ -219,7 +219,9 @@ class WalletBalances(OncePerTrace):
         buckets: int = 16,
     ):
         super().__init__(spark, book, output_dir, grain)
-        schema = f"address string, exchange string, received_wei {WEI}, sent_wei {WEI}, last_active timestamp, bucket int"
+        schema = (
+            f"address string, exchange string, received_wei {WEI}, sent_wei {WEI}, last_active timestamp, bucket int"
+        )
         self.balances = MergeTable(spark, f"{self.output_dir}/wallet_balances", schema, partition="bucket")
         self._bucket = hash_bucket("address", buckets)
 
@@ -229,7 +231,7 @@ class WalletBalances(OncePerTrace):
     @staticmethod
     def _added_up(entries: DataFrame) -> DataFrame:
         """A sum that has outgrown 38 digits is null, and stays so."""
-        sums = [f"if(count({name}) = count(*), try_sum({name}), NULL) AS {name}" for name in ("received_wei", "sent_wei")]
+        sums = [f"if(count({wei}) = count(*), try_sum({wei}), NULL) AS {wei}" for wei in ("received_wei", "sent_wei")]
         return entries.groupBy("address", "exchange", "bucket").agg(
             *map(F.expr, sums), F.max("last_active").alias("last_active")
         )

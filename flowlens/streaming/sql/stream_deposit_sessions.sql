@@ -1,7 +1,8 @@
 -- uses: distinct_flows
 WITH deposits AS (
     SELECT counterparty, block_time, wei,
-           epoch_us(block_time) - lag(epoch_us(block_time)) OVER (PARTITION BY counterparty ORDER BY block_time) AS pause
+           epoch_us(block_time)
+               - lag(epoch_us(block_time)) OVER (PARTITION BY counterparty ORDER BY block_time) AS pause
     FROM distinct_flows
     WHERE direction = 'inflow'
 )

@@ -2,13 +2,14 @@
 
 import json
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import pairwise
 
 from tests.tables import ETH, at, block_body, candle, label, on, trace
 
 _NAN, _INF = float("nan"), float("inf")
 _TICK = timedelta(microseconds=1)
+_BUSY_DAYS = ["03-31", "04-01", "04-30", "05-01", "05-02", "05-04", "05-05", "05-18", "05-30", "05-31", "06-01"]
 
 
 def _address(number: int) -> str:
@@ -34,12 +35,11 @@ def _labels() -> list[tuple]:
     ]
 
 
-def _moment(rng: random.Random):
+def _moment(rng: random.Random) -> datetime:
     """Instants on a half-hour grid around the turns of weeks and months, give or take a microsecond."""
-    day = rng.choice(["03-31", "04-01", "04-30", "05-01", "05-02", "05-04", "05-05", "05-18", "05-30", "05-31", "06-01"])
-    return at(day) + timedelta(minutes=30 * rng.choice([0, 1, 2, 3, 23, 24, 25, 45, 46, 47])) + _TICK * rng.choice(
-        [0, 0, 0, 1, -1]
-    )
+    day = at(rng.choice(_BUSY_DAYS))
+    half_hours = rng.choice([0, 1, 2, 3, 23, 24, 25, 45, 46, 47])
+    return day + timedelta(minutes=30 * half_hours) + _TICK * rng.choice([0, 0, 0, 1, -1])
 
 
 def _traces(rng: random.Random) -> list[tuple]:
@@ -99,7 +99,8 @@ def _blocks(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         for _ in range(260)
     ]
     responses = [
-        (number, rng.choice([7, *rng.sample(range(130), 4)]), _moment(rng), body) for number, body in enumerate(bad + good)
+        (number, rng.choice([7, *rng.sample(range(130), 4)]), _moment(rng), body)
+        for number, body in enumerate(bad + good)
     ]
     return index, responses
 
@@ -125,20 +126,24 @@ def _pages(rng: random.Random) -> list[tuple]:
 def _envelopes(rng: random.Random) -> list[tuple]:
     def row() -> object:
         day = str(on("03-30") + timedelta(rng.choice([0, 1, 2, 30, 31, 32])))
-        dates = [day, f"{day} 00:00:00.000 UTC", f"{day}T23:00:00-05:00"] * 3 + ["2025-02-30", "2025-4-1", None, 20250401]
+        dates = [day, f"{day} 00:00:00.000 UTC", f"{day}T23:00:00-05:00"] * 3
+        dates += ["2025-02-30", "2025-4-1", None, 20250401]
         amounts = [rng.uniform(0, 99), "12.5", 7, "1e3", -1e-7] * 3 + [None, True, "n/a", "nan", "1e999", [1], {"a": 1}]
         names = ["day", "day", "date", "block_date", "Day", "eth_inflow", "inflow_count", "outflow", "INFLOW", "note"]
         pools = {"note": ["None of it's \"True\"", "{'rows': [None]}", "back\\slash\x01", "é🐋"]}
-        fields = {name: rng.choice(pools.get(name, amounts if "flow" in name else dates)) for name in rng.sample(names, 6)}
+        chosen = rng.sample(names, 6)
+        fields = {name: rng.choice(pools.get(name, amounts if "flow" in name else dates)) for name in chosen}
         return rng.choice([fields] * 15 + [None, 5, [fields], {}, json.dumps(fields)])
 
     def body() -> str:
         envelope = {"done": rng.random() < 0.5, "next": None, "result": {"rows": [row() for _ in range(8)], "n": 8}}
         return rng.choice([json.dumps, repr])(envelope)
 
-    broken = [None, "", "[]", "{}", "{'result': None}", "{'result': 'x'}", "{'result': {'rows': {'day': '2025-04-01'}}}"]
+    broken = [None, "", "[]", "{}", "{'result': None}", "{'result': 'x'}"]
+    broken += ["{'result': {'rows': {'day': '2025-04-01'}}}"]
     broken += [body()[:-1], body()[:-9], body() + "}", body() + " x", f"[{body()}]", "{'result': {'rows': []}}"]
-    broken += ["{'result': {'rows': [{'day': str(1)}]}}", "{'result': {'rows': [{'day': '2025-04-01'}]}, 'x': Nonesuch}"]
+    broken += ["{'result': {'rows': [{'day': str(1)}]}}"]
+    broken += ["{'result': {'rows': [{'day': '2025-04-01'}]}, 'x': Nonesuch}"]
     fetched = ["04-30 23:59:59.999999", "05-01", "05-01", "04-29 09:00", "03-31"]
     bodies = broken + [body() for _ in range(30)]
     return [(number, rng.randrange(3), at(rng.choice(fetched)), text) for number, text in enumerate(bodies)]

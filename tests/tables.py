@@ -52,7 +52,7 @@ def label(address: str | None, name: str | None, added: str = "01-01") -> tuple:
 
 def block_body(**fields: object) -> str:
     """A block response: half full, at 2 gwei, with two transactions. A field given as ``...`` is left out."""
-    result = {"gasUsed": "0x32", "gasLimit": "0x64", "baseFeePerGas": hex(2 * 10**9), "transactions": [{}, {}], **fields}
+    result = {"gasUsed": "0x32", "gasLimit": "0x64", "baseFeePerGas": hex(2 * 10**9), "transactions": [{}, {}]} | fields
     return json.dumps({"result": {name: value for name, value in result.items() if value is not ...}})
 
 

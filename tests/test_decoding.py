@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import parse_day, parse_hex, parse_number
 from flowlens.plans.incremental import flow_results_upsert
-from flowlens.plans.ingestion import block_response_quarantine, flow_files_load, flow_files_validation, flow_results_ingest
+from flowlens.plans.ingestion import (
+    block_response_quarantine,
+    flow_files_load,
+    flow_files_validation,
+    flow_results_ingest,
+)
+from flowlens.sources.envelopes import parse_envelopes, result_objects, result_rows
+from flowlens.sources.tables import read_saved_files
 from tests.awkward import BAD_BLOCK_BODIES
 from tests.compare import assert_rows, rows_of
 from tests.tables import at, block_body, data_folder, frame, load, on
@@ -75,8 +82,11 @@ def test_result_rows_are_archived_quarantined_and_exported(setting, tmp_path):
 
 
 def test_result_history_prefers_complete_days_and_then_later_runs(setting):
+    def is_complete(envelope: dict, day: date) -> bool:
+        return (envelope["fetched_at"].date() - day).days not in (0, 30)
+
     candidates = sorted(
-        ((e["fetched_at"].date() - day).days not in (0, 30), e["fetched_at"], e["envelope_id"], place, e["query_id"], day, flows)
+        (is_complete(e, day), e["fetched_at"], e["envelope_id"], place, e["query_id"], day, flows)
         for e in load(setting[1], "result_envelopes")
         for place, day, *flows in _result_rows(e)
         if day
@@ -119,6 +129,14 @@ def test_each_flow_file_gets_its_own_verdict(setting):
     assert_rows(flow_files_validation(*setting), expected)
 
 
+def test_a_response_saved_as_a_file_is_read_like_any_other(spark, tmp_path):
+    row = {"day": "2025-04-02 00:00:00.000 UTC", "eth_outflow": 4.0, "eth_inflow": 7.5, "note": "révisé"}
+    (tmp_path / "run.json").write_text(repr({"finished": True, "result": {"rows": [row]}}), encoding="utf-8")
+    parsed = parse_envelopes(read_saved_files(spark, f"{tmp_path}/*.json", "result_envelopes", query_id=F.lit(7)))
+    assert rows_of(result_rows(parsed), "query_id", "day", "netflow_eth") == [(7, on("04-02"), 3.5)]
+    assert rows_of(result_objects(parsed), "fields.note") == [("révisé",)]
+
+
 def test_very_long_bodies_are_read_whole(spark, tmp_path):
     note = 'None, "True" and\\ ' * 20_000
     rows = [{"day": "2025-04-01", "inflow": 1, "outflow": None}] * 30_000 + [{"note": note, "inflow": 5}]
@@ -146,11 +164,12 @@ def test_block_responses_are_rejected_for_the_first_reason_that_applies(spark, t
 
 
 def _parsed(spark, parser, cases: dict) -> dict:
-    return dict(frame(spark, "text string", [(text,) for text in cases]).select("text", parser(F.col("text"))).collect())
+    return dict(frame(spark, "text string", list(zip(cases))).select("text", parser(F.col("text"))).collect())
 
 
 def test_numbers(spark):
-    cases = {"1e3": 1000.0, " -.5 ": -0.5, "7.": 7.0} | dict.fromkeys(["nan", "inf", "1e999", "1d", "1,2", "1\n", "", None])
+    cases = {"1e3": 1000.0, " -.5 ": -0.5, "7.": 7.0}
+    cases |= dict.fromkeys(["nan", "inf", "1e999", "1d", "1,2", "1\n", "", None])
     assert _parsed(spark, parse_number, cases) == cases
 
 

@@ -39,7 +39,8 @@ def test_only_successful_traces_across_the_border_count(spark):
     traces = [
         trace("0x1", "0xaa", 10 * ETH),
         trace("0xBB", "0x1", 4 * ETH),
-        *(trace(*ends) for ends in [("0xaa", "0xbb"), ("0xaa", "0xaa"), ("0x1", "0x2"), ("0xaa", None), (None, "0xaa")]),
+        *(trace(*ends) for ends in [("0xaa", "0xbb"), ("0xaa", "0xaa"), ("0x1", "0x2")]),
+        *(trace(*ends) for ends in [("0xaa", None), (None, "0xaa")]),
         *(trace("0x1", "0xaa", success=outcome) for outcome in (False, None)),
     ]
     labels = [*LABELS, *LABELS, label(None, "okx")]
@@ -47,7 +48,7 @@ def test_only_successful_traces_across_the_border_count(spark):
 
 
 def test_a_day_needs_a_flow_but_no_value(spark):
-    traces = [trace("0x1", "0xaa", 0, "05-02"), trace("0xaa", "0x1", None, "05-03"), trace("0xaa", "0xbb", ETH, "05-04")]
+    traces = [trace("0x1", "0xaa", 0, "05-02"), trace("0xaa", "0x1", None, "05-03"), trace("0xaa", "0xbb")]
     assert rows_of(_daily(spark, traces)) == [(on("05-02"), 0.0, 0.0, 0.0), (on("05-03"), 0.0, 0.0, 0.0)]
 
 
@@ -94,5 +95,6 @@ def test_reversing_all_traces_negates_netflow_whatever_the_partitioning(spark, a
 def test_a_keyed_run_equals_separate_runs(spark, awkward_dir):
     traces = read_table(spark, awkward_dir, "traces").withColumn("chain", F.expr("trace_id % 2"))
     labels = read_table(spark, awkward_dir, "address_labels")
-    apart = [(n, *row) for n in (0, 1) for row in rows_of(daily_flows(traces.where(f"chain = {n}"), labels, REPORT_AS_OF))]
+    runs = {chain: daily_flows(traces.where(f"chain = {chain}"), labels, REPORT_AS_OF) for chain in (0, 1)}
+    apart = [(chain, *row) for chain, days in runs.items() for row in rows_of(days)]
     assert rows_of(daily_flows(traces, labels, REPORT_AS_OF, keys=["chain"])) == apart

@@ -43,7 +43,7 @@ def test_clusters_equal_repeated_merging(setting):
             merged = cluster[t.sender] | cluster[t.receiver]
             cluster.update(dict.fromkeys(merged, merged))
     expected = [
-        (address, min(group), len(group), *(sum(side[member] for member in group) / ETH for side in (deposited, withdrawn)))
+        (address, min(group), len(group), *(sum(side[a] for a in group) / ETH for side in (deposited, withdrawn)))
         for address, group in cluster.items()
     ]
     assert_rows(counterparty_clusters(*setting), expected)
@@ -159,7 +159,7 @@ def test_hop_distance_has_no_depth_limit(spark, tmp_path):
 def test_a_funding_chain_of_a_thousand_is_followed_to_its_root(spark, tmp_path):
     path = ["k", *(f"w{n}" for n in range(1000))]
     folder = data_folder(tmp_path, traces=[trace(*pair) for pair in pairwise([*path, "k"])], address_labels=LABELS)
-    expected = [(address, funder, "k", depth, "kraken") for depth, (funder, address) in enumerate(pairwise([None, *path]))]
+    expected = [(wallet, funder, "k", n, "kraken") for n, (funder, wallet) in enumerate(pairwise([None, *path]))]
     assert_rows(funding_origin(spark, folder), expected)
 
 

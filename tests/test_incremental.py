@@ -104,19 +104,22 @@ def test_archiving_again_adds_only_new_payloads(spark, tmp_path):
         folder = data_folder(tmp_path / f"in{len(bodies)}", block_responses=responses, **others)
         return rows_of(raw_payload_archive(spark, folder, str(tmp_path)), "source", "payload_id", "body_bytes")
 
-    assert archive(" é\r\n", None) == archive(" é\r\n", None) == [("blocks", 0, 5), ("blocks", 1, None), ("candles", 0, 2)]
+    for _ in range(2):
+        assert archive(" é\r\n", None) == [("blocks", 0, 5), ("blocks", 1, None), ("candles", 0, 2)]
     assert len(archive(" é\r\n", None, " é\r\n")) == 4
 
 
 def test_the_trace_store_quarantines_with_reasons_and_is_pruned_by_day(spark, tmp_path):
     good = "0x" + "aB" * 20
-    kept = [trace(good, None, 9 * 10**37, "05-01"), trace(good, good, 9 * 10**37, "05-01"), trace(good, good, 5, "03-01")]
+    huge = 9 * 10**37
+    kept = [trace(good, None, huge, "05-01"), trace(good, good, huge, "05-01"), trace(good, good, 5, "03-01")]
     broken = [trace(good, good, success=None), trace(good, good, None), trace(good, good, -1), trace(None, good + "\n")]
     folder = data_folder(tmp_path / "in", traces=2 * (kept + broken))
     for _ in range(2):
         counts = rows_of(trace_store_load(spark, folder, f"{tmp_path}/store"))
         assert counts == [(on("03-01"), 2, 1, 0, 1, 5), (on("05-01"), 4, 2, 0, 2, None), (on("05-10"), 8, 4, 4, 0, 0)]
-    reasons = [reason for _, reason in rows_of(spark.read.parquet(f"{tmp_path}/store/rejected/traces"), "trace_id", "reason")]
+    quarantine = spark.read.parquet(f"{tmp_path}/store/rejected/traces")
+    reasons = [reason for _, reason in rows_of(quarantine, "trace_id", "reason")]
     assert reasons == ["unknown_outcome", "missing_value", "negative_value", "malformed_address"]
     recent = in_lookback(read_table(spark, f"{tmp_path}/store", "traces"), at("05-02"))
     assert rows_of(recent, "from_address") == [(good.lower(),)] * 2

@@ -50,7 +50,8 @@ def test_regression_equals_least_squares(setting):
 
 def test_collinear_regressors_have_no_fit(spark):
     netflows = [0.1 * n * n for n in range(15)]
-    view = daily(spark, netflow_eth=netflows, block_base_fee_gwei=[3 * x + 0.7 for x in netflows], daily_return=netflows)
+    fees = [3 * netflow + 0.7 for netflow in netflows]
+    view = daily(spark, netflow_eth=netflows, block_base_fee_gwei=fees, daily_return=netflows)
     assert_rows(regress_returns(view, []), [(14, None, None, None, None)])
 
 
@@ -74,7 +75,8 @@ def test_spike_forecast_beats_chance_on_held_out_days(spark, sample_dir, tmp_pat
 def test_spike_forecast_ignores_later_days(spark, awkward_dir, tmp_path):
     view = read_series_view(spark, awkward_dir, "prices", "network")
     full = forecast_spikes(view, SERIES, HOLDOUT_START, f"{tmp_path}/full")
-    cut = forecast_spikes(view.where(F.col("day") < on("05-10")).repartition(3), SERIES, HOLDOUT_START, f"{tmp_path}/cut")
+    shorter = view.where(F.col("day") < on("05-10")).repartition(3)
+    cut = forecast_spikes(shorter, SERIES, HOLDOUT_START, f"{tmp_path}/cut")
     assert set() < set(rows_of(cut)) < set(rows_of(full.where("probability BETWEEN 0 AND 1")))
 
 
@@ -107,7 +109,8 @@ def test_inflow_forecast_beats_the_last_value_without_seeing_the_week(spark, sam
     scaled = forecast.join(history.groupBy("series_id").agg(F.avg("eth_inflow").alias("scale")), "series_id")
     own, naive = scaled.selectExpr(*(f"avg(abs({x}_eth - actual_eth) / scale)" for x in ("forecast", "naive"))).first()
     assert own < 0.7 * naive
-    assert_rows(forecast_inflows(history, SERIES, FORECAST_START).drop("actual_eth"), rows_of(forecast.drop("actual_eth")))
+    blind = forecast_inflows(history, SERIES, FORECAST_START)
+    assert_rows(blind.drop("actual_eth"), rows_of(forecast.drop("actual_eth")))
 
 
 def test_regimes_are_compact_ordered_and_saved(setting, tmp_path):
@@ -163,7 +166,8 @@ def test_state_probabilities_equal_a_sum_over_all_state_paths(spark):
         for path in product((0, 1), repeat=len(x)):
             error, variance = y - effects[path, 0] - effects[path, 1] * x, model.variance[list(path)]
             fit = np.nanprod(np.exp(-(error**2) / 2 / variance) / np.sqrt(variance))
-            chances[range(len(x)), path] += model.initial[path[0]] * math.prod(transition[s] for s in pairwise(path)) * fit
+            prior = model.initial[path[0]] * math.prod(transition[step] for step in pairwise(path))
+            chances[range(len(x)), path] += prior * fit
         expected += [(number, day, s, chances[n, s] / chances[n].sum()) for n, day in enumerate(days) for s in (0, 1)]
     arrays = ", ".join(f"{name} array<double>" for name in ("intercept", "imbalance", "congestion", "target"))
     result = state_probabilities(frame(spark, f"series_id bigint, day array<date>, {arrays}", rows), SERIES, model)

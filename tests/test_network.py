@@ -32,7 +32,8 @@ def test_sampling_can_follow_a_local_clock_through_daylight_saving(spark):
 
 
 def test_chains_are_sampled_apart(spark):
-    index = frame(spark, "chain int, block_number bigint, block_time timestamp", [(1, 5, at("05-01")), (2, 5, at("05-03"))])
+    blocks = [(1, 5, at("05-01")), (2, 5, at("05-03"))]
+    index = frame(spark, "chain int, block_number bigint, block_time timestamp", blocks)
     schema = "chain int, response_id bigint, block_number bigint, fetched_at timestamp, body string"
     responses = frame(spark, schema, [(n, n, 5, at("05-03"), block_body(gasUsed=hex(n))) for n in (1, 2)])
     days = frame(spark, "chain int, day date", [(1, on("05-02")), (2, on("05-02")), (2, on("05-03"))])
@@ -54,7 +55,8 @@ def test_no_older_block_stands_in_for_an_unreadable_one(spark):
         (3, block_body(baseFeePerGas="0xzz")),
         (5, block_body(gasLimit="0x0", baseFeePerGas=..., transactions=None)),
     ]
-    responses = frame(spark, "block_responses", [(n, block, at("05-06"), body) for n, (block, body) in enumerate(bodies)])
+    rows = [(number, block, at("05-06"), body) for number, (block, body) in enumerate(bodies)]
+    responses = frame(spark, "block_responses", rows)
     samples = network_sample(index, responses, _days(spark, "05-01", "05-02", "05-03", "05-04", "05-05"))
     figures = rows_of(samples, "day", "status", "block_tx_count", "block_gas_used_ratio", "block_base_fee_gwei")
     assert [row[1:] for row in figures] == [

@@ -7,6 +7,7 @@ import pytest
 
 from flowlens.cli import main
 from flowlens.errors import InputError
+from flowlens.operators.network import SAMPLE_COLUMNS
 from flowlens.plans.analysis import analyse
 from flowlens.plans.feeds import export_network_sample
 from flowlens.plans.refresh import STAGES, read_enriched, refresh
@@ -29,7 +30,11 @@ def settings(spark, tmp_path) -> Settings:
         tmp_path / "in",
         traces=[trace("a", "k", 3 * ETH, "05-02 09:00"), trace("k", "a", ETH, "05-04 09:00")],
         address_labels=[label("k", "Kraken")],
-        candle_pages=[page(1, "ETHUSDT", "05-06", closes), page(2, "OTHER", "05-06", closes), (3, "X", 0, at("05-06"), "")],
+        candle_pages=[
+            page(1, "ETHUSDT", "05-06", closes),
+            page(2, "OTHER", "05-06", closes),
+            (3, "OTHER", 0, at("05-06"), ""),
+        ],
         block_index=[(1, at("05-02 11:00")), (2, at("05-04 11:00"))],
         block_responses=[(1, 1, at("05-05"), block_body())],
     )
@@ -43,7 +48,8 @@ def test_a_refresh_delivers_every_output_and_reports_what_it_skipped(spark, sett
     assert rows_of(spark.table(f"liquidity.{NETWORK_FACT}"), "block_gas_used", "block_gas_limit") == [(50, 100)]
     assert rows_of(spark.read.parquet(settings.path("rejected/network_days"))) == [(on("05-04"), 2, "no_response")]
     assert rows_of(spark.read.parquet(settings.path("rejected/candle_pages")), "page_id") == [(3,)]
-    delivered = {file.parent.name for name in ("analysis", "exploration") for file in data_files(tmp_path / "out" / name)}
+    reports = data_files(tmp_path / "out/analysis") | data_files(tmp_path / "out/exploration")
+    delivered = {file.parent.name for file in reports}
     assert delivered == {
         *("enriched_series", "health", "extreme_days", "correlations", "fee_spikes"),
         *("summary", "preview", "scatter_points", "price_chart"),
@@ -107,6 +113,18 @@ def test_a_warehouse_is_found_again_by_a_catalog_that_never_knew_it(spark, tmp_p
     assert rows_of(Warehouse(spark, f"{tmp_path}/it's a copy").table(), "netflow_eth", "price_usd") == [(1.0, None)]
 
 
+def test_daily_files_made_elsewhere_give_the_same_analysis(spark, settings, tmp_path):
+    files = {
+        "flows": "day,eth_inflow,eth_outflow,netflow_eth\n2025-05-02,3,0,3\n2025-05-04,0,1,-1\n",
+        "prices": "rolling_vol_7d,day,price_usd,daily_return\nnan,2025-05-02,20,1\n,2025-05-04,15,-0.5\n",
+        "network": f"{','.join(SAMPLE_COLUMNS)}\n2025-05-02,1,2,50,100,0.5,2\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert main(["load", *(f"--{name}={tmp_path / name}" for name in files), "--output", settings.output_dir]) == 0
+    assert_rows(read_enriched(spark, settings), ENRICHED)
+
+
 def test_the_command_line(spark, settings, tmp_path, capsys):
     folders = ["--input", settings.input_dir, "--output", settings.output_dir]
     command = ["refresh", *folders, "--as-of", "2025-05-03", "--stages", "flows"]

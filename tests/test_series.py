@@ -101,7 +101,8 @@ def test_reports_skip_the_columns_that_a_view_lacks(spark):
     tables = liquidity_tables(view)
     assert "fee_spikes" not in tables
     assert tables["extreme_days"].columns == ["side", "place", "day", "netflow_eth", "daily_return"]
-    assert rows_of(tables["health"]) == [(name, 2, on("05-01"), on("05-02"), 2) for name in ("daily_return", "netflow_eth")]
+    complete = (2, on("05-01"), on("05-02"), 2)
+    assert rows_of(tables["health"]) == [("daily_return", *complete), ("netflow_eth", *complete)]
     assert rows_of(tables["correlations"]) == [("daily_return", 2, -1.0), ("next_day_return", 1, None)]
     assert liquidity_tables(view.drop("daily_return"))["correlations"].isEmpty()
 

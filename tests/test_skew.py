@@ -69,4 +69,5 @@ def test_values_are_carried_across_slices_but_not_across_keys(strained_spark):
     for key, place, value in rows:
         latest[key] = value or latest[key]
         expected.append((key, place, latest[key]))
-    assert_rows(carry_forward(frame(strained_spark, "key string, place int, x int", rows), "key", ["place"], "x"), expected)
+    table = frame(strained_spark, "key string, place int, x int", rows)
+    assert_rows(carry_forward(table, "key", ["place"], "x"), expected)

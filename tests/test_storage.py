@@ -29,7 +29,8 @@ def test_a_batch_counts_once_and_leaves_other_partitions_unwritten(spark, tmp_pa
     untouched = data_files(tmp_path / "part=1")
     for _ in range(2):
         _add(spark, tmp_path, "second", (2, "b", 5), (3, "c", 5))
-    assert rows_of(spark.read.parquet(str(tmp_path)), "part", "name", "total") == [(1, "a", 1), (2, "b", 6), (3, "c", 5)]
+    as_plain_parquet = spark.read.parquet(str(tmp_path))
+    assert rows_of(as_plain_parquet, "part", "name", "total") == [(1, "a", 1), (2, "b", 6), (3, "c", 5)]
     assert data_files(tmp_path / "part=1") == untouched
     assert not data_files(tmp_path / "_staged")
 

@@ -111,7 +111,8 @@ def test_a_corrected_response_replaces_its_block_even_after_a_crash(spark, tmp_p
 
 def test_a_backfilled_page_never_displaces_newer_closes(spark, tmp_path):
     job = LatestPrices(spark, str(tmp_path))
-    assert deliver(job, [page(2, "A", "05-06", {"05-05": 30, "05-06": None})]) == [("A", on("05-05"), 30.0, None, None, None)]
+    first = deliver(job, [page(2, "A", "05-06", {"05-05": 30, "05-06": None})])
+    assert first == [("A", on("05-05"), 30.0, None, None, None)]
     backfill = [page(1, "A", "05-05", {"05-05": 1}), page(3, "A", "05-07", {"05-01": 9, "05-02": 20})]
     latest = deliver(job, [*backfill, (4, "A", 0, at("05-08"), "{}")])
     assert latest == [("A", on("05-05"), 30.0, on("05-02"), 20.0, 0.5)]
