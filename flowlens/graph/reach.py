@@ -1,65 +1,45 @@
 """Searching outwards from the exchanges: who can reach one, and whom their withdrawals can reach."""
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.graph.search import PathRules, least_costs
 from flowlens.operators.exchanges import AddressBook, read_exchange_book, value_transfers
-from flowlens.operators.joins import RepeatedJoin, fits_broadcast
-from flowlens.operators.ordered import first_row
 from flowlens.session import run_together
-from flowlens.sources.scratch import ScratchTable, read_together
+from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import read_table
 
-_STEPS_BEFORE_COMPACTION = 16
-
-
-def _improvements(offers: ScratchTable, known: DataFrame, keys: list[str], cost: Sequence[str]) -> DataFrame:
-    """The offers that beat all known ones. When they are few, the known rows are only scanned, never shuffled."""
-    if fits_broadcast(known.sparkSession, offers.size):
-        known = known.join(F.broadcast(offers.frame.select(keys)), keys, "left_semi")
-    rivals = known.withColumn("is_new", F.lit(False)).unionByName(offers.frame.withColumn("is_new", F.lit(True)))
-    return first_row(rivals, keys, [*cost, "is_new"]).where("is_new").drop("is_new")
-
-
-def least_costs(
-    seeds: DataFrame, extend: Callable[[DataFrame, int], DataFrame], keys: list[str], cost: Sequence[str]
-) -> DataFrame:
-    """The least ``cost`` at which each key can be reached from ``seeds``, along paths of any length.
-
-    ``extend`` takes the rows whose cost has just improved, and a bound on their bytes, and offers their successors.
-    Each step stores only its own offers, so its cost follows the size of the frontier.
-    """
-    steps = [ScratchTable(first_row(seeds, keys, cost))]
-    while steps[-1].rows:
-        *earlier, offers = steps
-        if len(earlier) >= _STEPS_BEFORE_COMPACTION:
-            compacted = ScratchTable(first_row(read_together(earlier), keys, cost))
-            for table in earlier:
-                table.discard()
-            earlier = [compacted]
-        frontier = _improvements(offers, read_together(earlier), keys, cost) if earlier else offers.frame
-        steps = [*earlier, offers, ScratchTable(first_row(extend(frontier, offers.size), keys, cost))]
-    return first_row(read_together(steps), keys, cost)
+# Links run against the transfers, from receiver to sender, and have a ``length`` in hops.
+_FEWEST_HOPS = PathRules(
+    keys=["address"],
+    cost=["hops", "exchange"],
+    follow=lambda joined: joined.selectExpr("next_address AS address", "hops + length AS hops", "exchange"),
+    concatenate=lambda links: links.selectExpr("before.address", "next_address", "before.length + length AS length"),
+)
+
+# Links run with the transfers. One can only be taken by ETH that is there when it ``departs``.
+_EARLIEST_ARRIVAL = PathRules(
+    keys=["exchange", "address"],
+    cost=["first_arrival"],
+    follow=lambda joined: joined.where("first_arrival <= departs").selectExpr(
+        "exchange", "next_address AS address", "arrives AS first_arrival"
+    ),
+    concatenate=lambda links: links.where("before.arrives <= departs").selectExpr(
+        "before.address", "next_address", "before.departs", "arrives"
+    ),
+)
 
 
 def hops_to_exchange(traces: DataFrame, book: AddressBook) -> DataFrame:
     """The fewest transfers that lead from each outside address to an exchange, and the first such exchange by name."""
     outgoing = book.annotate(value_transfers(traces)).where("from_exchange IS NULL")
-    links = outgoing.selectExpr("from_address", "if(to_exchange IS NULL, to_address, NULL) AS address", "to_exchange")
-    with (
-        ScratchTable(links.distinct()) as stored,
-        RepeatedJoin(stored.frame.where("address IS NOT NULL").drop("to_exchange"), ["address"]) as payers_of,
-    ):
-        depositors = stored.frame.where("to_exchange IS NOT NULL")
+    payees = outgoing.selectExpr("from_address", "if(to_exchange IS NULL, to_address, NULL) AS payee", "to_exchange")
+    with ScratchTable(payees.distinct()) as stored:
+        deposits, payments = stored.frame.where("payee IS NULL"), stored.frame.where("payee IS NOT NULL")
         return least_costs(
-            depositors.selectExpr("from_address AS address", "1L AS hops", "to_exchange AS exchange"),
-            lambda reached, size: payers_of(reached, size).selectExpr(
-                "from_address AS address", "hops + 1 AS hops", "exchange"
-            ),
-            keys=["address"],
-            cost=["hops", "exchange"],
+            deposits.selectExpr("from_address AS address", "1L AS hops", "to_exchange AS exchange"),
+            payments.selectExpr("payee AS address", "from_address AS next_address", "1L AS length"),
+            _FEWEST_HOPS,
         )
 
 
@@ -69,24 +49,21 @@ def earliest_arrivals(traces: DataFrame, book: AddressBook) -> DataFrame:
     ``book`` lists all labelled addresses. A wallet can only pass on what has already arrived, so a longer trail may
     be earlier than a shorter one and open up payments that the shorter one missed.
     """
-    keys = ["exchange", "address"]
+    keys = list(_EARLIEST_ARRIVAL.keys)
     received = book.annotate(value_transfers(traces)).where("to_labelled IS NULL")
     withdrawals = received.where("from_exchange IS NOT NULL").groupBy(
         F.col("from_exchange").alias("exchange"), F.col("to_address").alias("address")
     )
-    payments = received.where("from_labelled IS NULL").selectExpr("from_address AS address", "to_address", "block_time")
-    direct, onward = run_together(
+    payments = received.where("from_labelled IS NULL").selectExpr(
+        "from_address AS address", "to_address AS next_address", "block_time AS departs"
+    )
+    direct, links = run_together(
         traces.sparkSession,
         lambda: ScratchTable(withdrawals.agg(F.min("block_time").alias("first_arrival"))),
         lambda: ScratchTable(payments.distinct()),
     )
-    with onward, RepeatedJoin(onward.frame, ["address"]) as payments_of:
-
-        def pass_on(reached: DataFrame, size: int) -> DataFrame:
-            later = payments_of(reached, size).where("block_time >= first_arrival")
-            return later.selectExpr("exchange", "to_address AS address", "block_time AS first_arrival")
-
-        arrivals = least_costs(direct.frame, pass_on, keys, cost=["first_arrival"])
+    with links:
+        arrivals = least_costs(direct.frame, links.frame.withColumn("arrives", F.col("departs")), _EARLIEST_ARRIVAL)
     return arrivals.join(direct.frame.selectExpr(*keys, "true AS direct"), keys, "left").fillna(False, ["direct"])
 
 

@@ -13,6 +13,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batches and iterations repeat their plans, whose compiled code doesn't fit the default cache of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -23,7 +23,7 @@ from flowlens.sources.json_bodies import without_accepted_bodies
 from flowlens.sources.merge_table import MergeTable
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import read_table, replace_table
-from flowlens.streaming.job import StreamJob, replay
+from flowlens.streaming.job import DAILY_STATE_PARTITIONS, StreamJob, replay
 from flowlens.streaming.ledger import Ledger
 
 
@@ -36,6 +36,7 @@ class NoonBlocks(StreamJob):
 
     inputs = ("block_index",)
     output_mode = "complete"
+    state_partitions = DAILY_STATE_PARTITIONS
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)

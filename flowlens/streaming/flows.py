@@ -9,9 +9,10 @@ from flowlens.functions.amounts import WEI, to_eth, wei_sum
 from flowlens.functions.dates import HOUR, add_seconds, utc_hour
 from flowlens.operators.exchanges import AddressBook, read_exchange_book
 from flowlens.operators.flows import eth_flows, eth_sides, flow_day, flow_totals, side_sums
+from flowlens.operators.joins import fits_broadcast
 from flowlens.sources.merge_table import MergeTable, hash_bucket
 from flowlens.sources.tables import read_table
-from flowlens.streaming.job import StreamJob, replay
+from flowlens.streaming.job import DAILY_STATE_PARTITIONS, StreamJob, replay
 from flowlens.streaming.ledger import Ledger
 
 
@@ -31,6 +32,8 @@ class DailyFlows(StreamJob):
         self.days = MergeTable(spark, f"{self.output_dir}/daily_flows", schema, partition="month")
         self._book = book
         self._typical = typical
+        if fits_broadcast(spark, book.size):
+            self.state_partitions = DAILY_STATE_PARTITIONS
 
     def transform(self, traces: DataFrame) -> DataFrame:
         return flow_totals(self._book.flows(traces, self._typical), flow_day())

@@ -1,9 +1,11 @@
 """What all streaming jobs share: how they are started, and how stored history is replayed through them."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, nullcontext
 from datetime import date, timedelta
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,22 +18,40 @@ from flowlens.sources.scratch import new_folder
 from flowlens.sources.tables import SCHEMAS, read_spread, read_table, table_path
 
 MAX_BATCH_BYTES = 64 * 2**30
+DAILY_STATE_PARTITIONS = 4
 
+_STARTING = Lock()
 _DAYS_PER_PERIOD = {"day": 1, "week": 7}
 
 # The column that tells when each table's rows arrived. Block announcements don't say.
 _ARRIVAL = {"traces": "ingested_at", "block_responses": "fetched_at", "candle_pages": "fetched_at"}
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Set the shuffle partitions while a stream starts, which is when it takes its own copy of the settings."""
+    with _STARTING:
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", count)
+        try:
+            yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 class StreamJob(ABC):
     """A job that follows the files arriving for its ``inputs`` and keeps tables in ``output_dir`` current.
 
     Dated tables are partitioned by ``grain``, "week" or "day". The checkpoint lies beside them, so a job made anew
     for the same folder resumes where the last one stopped. ``apply`` may be given a batch twice and counts it once.
+
+    Spark commits one state store per shuffle partition in every batch, however empty. A job whose stream shuffles
+    only a row per day from each task therefore names a small number of ``state_partitions``.
     """
 
     inputs: tuple[str, ...]
     output_mode = "append"
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None, grain: str = "week"):
         if grain not in _DAYS_PER_PERIOD:
@@ -59,14 +79,15 @@ class StreamJob(ABC):
             self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(inbox_dir, name))
             for name in self.inputs
         ]
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
             .foreachBatch(self.apply)
-            .start()
         )
+        with _shuffle_partitions(self.spark, self.state_partitions) if self.state_partitions else nullcontext():
+            return writer.start()
 
     def period(self, instant: Column | str = "block_time") -> Column:
         """``period``, the partition that an instant belongs to."""

@@ -2,11 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from itertools import pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from flowlens.graph import search
 from flowlens.graph.attribution import withdrawn_value_attribution
 from flowlens.graph.clusters import connected_components, counterparty_clusters
 from flowlens.graph.funding import funding_origin
@@ -156,6 +159,19 @@ def test_hop_distance_has_no_depth_limit(spark, tmp_path):
     assert_rows(distances, [(f"w{n}", n, "kraken") for n in range(1, 41)])
 
 
+def test_a_chain_of_a_thousand_wallets_is_crossed_in_few_steps(spark, tmp_path):
+    path = ["k", *(f"w{n}" for n in range(1000)), "b"]
+    times = [at("05-01") + timedelta(minutes=n // 2) for n in range(1001)]
+    traces = [trace(*pair, time=time) for pair, time in zip(pairwise(path), times)]
+    # This payment comes before the ETH does, so the trail ends here while the path to an exchange goes on.
+    traces[700] = trace(path[700], path[701], time="04-01")
+    folder = data_folder(tmp_path, traces=traces, address_labels=LABELS)
+    with patch.object(search, "ScratchTable", wraps=search.ScratchTable) as tables_written:
+        assert_rows(exchange_hop_distance(spark, folder), [(f"w{n}", 1000 - n, "binance") for n in range(1000)])
+        assert_rows(withdrawal_trails(spark, folder), [("kraken", f"w{n}", times[n], n == 0) for n in range(700)])
+    assert tables_written.call_count < 100
+
+
 def test_a_funding_chain_of_a_thousand_is_followed_to_its_root(spark, tmp_path):
     path = ["k", *(f"w{n}" for n in range(1000))]
     folder = data_folder(tmp_path, traces=[trace(*pair) for pair in pairwise([*path, "k"])], address_labels=LABELS)
@@ -168,7 +184,4 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     groups = defaultdict(set)
     for node, leader in rows_of(connected_components(frame(spark, "x string, y string", links)).frame):
         groups[leader].add(node)
-    assert sorted(({node[0] for node in group}, len(group)) for group in groups.values()) in (
-        [({"c"}, 3001), ({"s"}, 3001)],
-        [({"s"}, 3001), ({"c"}, 3001)],
-    )
+    assert sorted(groups.values(), key=min) == [set().union(*links[:3000]), set().union(*links[3000:])]
