@@ -52,27 +52,40 @@ def connected_components(links: DataFrame) -> ScratchTable:
     return components
 
 
+def _private_dealings(traces: DataFrame, book: AddressBook) -> DataFrame:
+    """Each unlabelled ``node`` with every unlabelled ``payee``, and on a row without one its exchange flows."""
+    return (
+        book.annotate(value_transfers(traces))
+        .where("from_labelled IS NULL OR to_labelled IS NULL")
+        .groupBy(
+            F.expr("if(from_labelled, to_address, from_address) AS node"),
+            F.expr("if(from_labelled OR to_labelled, NULL, to_address) AS payee"),
+        )
+        .agg(
+            wei_sum("value_wei", F.col("to_exchange").isNotNull()).alias("deposited"),
+            wei_sum("value_wei", F.col("from_exchange").isNotNull()).alias("withdrawn"),
+        )
+    )
+
+
 def wallet_clusters(traces: DataFrame, book: AddressBook) -> DataFrame:
     """Each unlabelled address with its cluster, named after its smallest member, and that cluster's exchange flows.
 
     ``book`` lists all labelled addresses. They are services, which would join up all of their customers.
     """
-    transfers = book.annotate(value_transfers(traces))
-    wallets = (
-        transfers.selectExpr(
-            """stack(2,
-                     from_address, from_labelled, if(to_exchange IS NULL, NULL, value_wei), NULL,
-                     to_address, to_labelled, NULL, if(from_exchange IS NULL, NULL, value_wei))
-               AS (node, labelled, deposited, withdrawn)"""
-        )
-        .where("labelled IS NULL")
-        .groupBy("node")
-        .agg(wei_sum("deposited").alias("deposited"), wei_sum("withdrawn").alias("withdrawn"))
-    )
-    links = transfers.where("from_labelled IS NULL AND to_labelled IS NULL").select("from_address", "to_address")
-    with connected_components(links) as components:
-        led = wallets.join(components.frame, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-        members = ScratchTable(led).frame
+    with (
+        ScratchTable(_private_dealings(traces, book)) as dealings,
+        connected_components(dealings.frame.select("node", "payee")) as components,
+    ):
+        members = ScratchTable(
+            dealings.frame.unionByName(components.frame, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(
+                F.expr("coalesce(max(leader), node) AS leader"),
+                wei_sum("deposited").alias("deposited"),
+                wei_sum("withdrawn").alias("withdrawn"),
+            )
+        ).frame
     clusters = members.groupBy("leader").agg(
         F.min("node").alias("cluster_id"),
         F.count("*").alias("cluster_size"),

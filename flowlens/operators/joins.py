@@ -41,17 +41,17 @@ class HotKeys:
         self._keys = keys
 
     @cached_property
-    def _hashes(self) -> list[int]:
+    def _hashes(self) -> list[str]:
         sample = self._keys.sample(_SAMPLE_FRACTION, seed=0)
         counts = sample.groupBy(F.xxhash64(*sample.columns).alias("key")).count()
-        return [row.key for row in counts.orderBy(F.desc("count"), "key").take(_HOT_KEYS)]
+        return [f"{row.key}L" for row in counts.orderBy(F.desc("count"), "key").take(_HOT_KEYS)]
 
     @cached_property
     def _salts(self) -> int:
         return int(self._keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def _is_hot(self, on: Sequence[str]) -> Column:
-        return F.xxhash64(*on).isin(self._hashes)
+        return F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(self._hashes) or 'NULL'})")
 
     def deal(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Salt hot rows by the partition they come from, which spreads even equal rows and is the same on a retry."""

@@ -15,21 +15,23 @@ ALL_EXCHANGES = "all"
 def period_totals(flows: DataFrame) -> DataFrame:
     """Flows and exact distinct counterparties per period, for each exchange and for all together.
 
-    Flows are reduced to one row per counterparty, exchange and week before they fan out to the six summaries.
+    Flows are first reduced to one row per counterparty, exchange and week. Those few rows of a counterparty are
+    brought together before they fan out to the six summaries, so the fanned-out rows are never shuffled.
     """
     periods = ", ".join(f"'{grain}', {grain}" for grain in GRAINS)
+    summary = ("grain", "period_start", "exchange")
+    sums = [F.sum(name).alias(name) for name in ("inflow_wei", "outflow_wei")]
     return (
         flows.groupBy("exchange", "counterparty", *(utc_period("block_time", grain).alias(grain) for grain in GRAINS))
         .agg(*side_sums())
+        .repartition("counterparty")
         .selectExpr("*", f"stack({len(GRAINS)}, {periods}) AS (grain, period_start)")
         .withColumn("exchange", F.explode(F.array("exchange", F.lit(ALL_EXCHANGES))))
-        .groupBy("grain", "period_start", "exchange")
-        .agg(
-            F.sum("inflow_wei").alias("inflow_wei"),
-            F.sum("outflow_wei").alias("outflow_wei"),
-            F.count_distinct("counterparty").alias("counterparties"),
-        )
-        .select("grain", "period_start", "exchange", *eth_flows(), "counterparties")
+        .groupBy(*summary, "counterparty")
+        .agg(*sums)
+        .groupBy(*summary)
+        .agg(*sums, F.count("*").alias("counterparties"))
+        .select(*summary, *eth_flows(), "counterparties")
     )
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import logging
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ JOINED_VIEW = "v_cex_eth_macro_with_network"
 
 FACT_SCHEMAS = {FLOW_FACT: FLOW_SCHEMA, PRICE_FACT: PRICE_SCHEMA, NETWORK_FACT: NETWORK_SCHEMA}
 
+# Stages that run side by side may both find the view missing.
+_PUBLISHING = Lock()
+
 
 class Warehouse:
     """The facts kept in ``folder`` and published in a catalog ``database``, by default one named after the folder.
@@ -49,7 +53,10 @@ class Warehouse:
 
     def replace_fact(self, fact: str, rows: DataFrame) -> DataFrame:
         """Overwrite one fact table with its columns of ``rows``, and return it as stored."""
-        return replace_table(with_numeric(rows).to(self._schema(fact)), f"{self.folder}/{fact}")
+        stored = replace_table(with_numeric(rows).to(self._schema(fact)), f"{self.folder}/{fact}")
+        if self._spark.catalog.tableExists(f"{self.database}.{fact}"):
+            self._spark.catalog.refreshTable(f"{self.database}.{fact}")
+        return stored
 
     def build(self, flows: DataFrame, prices: DataFrame, network: DataFrame) -> int:
         """Replace all three facts, publish the view, and return its row count."""
@@ -73,21 +80,27 @@ class Warehouse:
         keys = [field.name for field in self._key_fields]
         same_day = ", ".join([*keys, "day"])
         sql(f"""
-            CREATE OR REPLACE VIEW {database}.{JOINED_VIEW} AS
+            CREATE OR REPLACE VIEW {database}.{JOINED_VIEW} COMMENT {sql_text(self.folder)} AS
             SELECT {", ".join([*keys, *VIEW_COLUMNS])}
             FROM {database}.{FLOW_FACT}
             LEFT JOIN {database}.{NETWORK_FACT} USING ({same_day})
             LEFT JOIN {database}.{PRICE_FACT} USING ({same_day})
         """)
 
+    def _is_published(self) -> bool:
+        """Whether the catalog has the view, and it is over this folder rather than that of another warehouse."""
+        catalog, view = self._spark.catalog, f"{self.database}.{JOINED_VIEW}"
+        return catalog.tableExists(view) and catalog.getTable(view).description == self.folder
+
     def table(self, name: str = JOINED_VIEW) -> DataFrame:
         """The view or one of the facts. A catalog that doesn't outlive its session is filled in again."""
         files = Files(self._spark)
         missing = [fact for fact in FACT_SCHEMAS if not files.is_complete(f"{self.folder}/{fact}")]
         if missing:
             raise InputError(f"the warehouse at {self.folder} lacks {missing}; build it first")
-        if not self._spark.catalog.tableExists(f"{self.database}.{JOINED_VIEW}"):
-            self.publish()
+        with _PUBLISHING:
+            if not self._is_published():
+                self.publish()
         return self._spark.table(f"{self.database}.{name}")
 
 

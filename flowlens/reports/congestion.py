@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.amounts import to_eth
 from flowlens.functions.dates import utc_hour
 from flowlens.operators.flows import eth_flows, flow_day, flow_totals, read_flows
-from flowlens.operators.joins import skew_join
+from flowlens.operators.joins import HotKeys, skew_join
 from flowlens.operators.network import base_fee_gwei, chain_days, network_sample, read_blocks
 from flowlens.operators.ordered import ranked_median, with_ranks
 from flowlens.sources.scratch import ScratchTable
@@ -69,11 +69,11 @@ def fee_bands(blocks: DataFrame, bands: int = 5) -> DataFrame:
     return blocks.select("block_number", band.cast("bigint").alias("fee_band"))
 
 
-def band_totals(flows: DataFrame, banded_blocks: DataFrame) -> DataFrame:
+def band_totals(flows: DataFrame, banded_blocks: DataFrame, busy_blocks: HotKeys | None = None) -> DataFrame:
     """Number, sum and exact median of the flows in each fee band. Flows in unknown blocks get band 0."""
     keys = ["fee_band", "direction"]
     amounts = (
-        skew_join(flows.select("block_number", "direction", "value_wei"), banded_blocks, ["block_number"])
+        skew_join(flows, banded_blocks, ["block_number"], hot=busy_blocks)
         .groupBy(F.zeroifnull("fee_band").alias("fee_band"), "direction", F.zeroifnull("value_wei").alias("wei"))
         .count()
     )
@@ -103,4 +103,5 @@ def noon_sample_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 def flows_by_fee_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether deposits and withdrawals get fewer or larger in expensive blocks."""
     fees = ScratchTable(read_blocks(spark, data_dir).select("block_number", "base_fee_wei")).frame
-    return band_totals(read_flows(spark, data_dir), fee_bands(fees))
+    busy_blocks = HotKeys(read_table(spark, data_dir, "traces").select("block_number"))
+    return band_totals(read_flows(spark, data_dir), fee_bands(fees), busy_blocks)

@@ -12,7 +12,7 @@ from flowlens.plans.analysis import analyse
 from flowlens.plans.feeds import export_network_sample
 from flowlens.plans.refresh import STAGES, read_enriched, refresh
 from flowlens.plans.settings import Settings
-from flowlens.plans.warehouse import FACT_SCHEMAS, JOINED_VIEW, NETWORK_FACT, Warehouse, open_warehouse
+from flowlens.plans.warehouse import FACT_SCHEMAS, FLOW_FACT, JOINED_VIEW, NETWORK_FACT, Warehouse, open_warehouse
 from tests.compare import assert_rows, rows_of
 from tests.faults import Crash, crash_on, data_files
 from tests.tables import ETH, at, block_body, data_folder, frame, label, on, page, trace
@@ -105,10 +105,22 @@ def test_analysis_refuses_a_missing_or_empty_warehouse(spark, settings):
         analyse(spark, settings)
 
 
-def test_a_warehouse_is_found_again_by_a_catalog_that_never_knew_it(spark, tmp_path):
+def _facts(spark, netflow: float) -> list:
     flows, *context = FACT_SCHEMAS.values()
-    facts = [frame(spark, flows, [(on("05-01"), 2.0, 1.0, 1.0)]), *(frame(spark, schema, []) for schema in context)]
-    assert Warehouse(spark, f"{tmp_path}/first").build(*facts) == 1
+    return [frame(spark, flows, [(on("05-01"), netflow, 0.0, netflow)]), *(frame(spark, fact, []) for fact in context)]
+
+
+def test_the_view_follows_its_own_folder_and_its_latest_facts(spark, tmp_path):
+    first, second = (Warehouse(spark, f"{tmp_path}/{name}", database="shared") for name in ("first", "second"))
+    first.build(*_facts(spark, 1.0))
+    second.build(*_facts(spark, 2.0))
+    assert rows_of(first.table(), "netflow_eth") == [(1.0,)]
+    first.replace_fact(FLOW_FACT, _facts(spark, 3.0)[0])
+    assert rows_of(first.table(), "netflow_eth") == [(3.0,)]
+
+
+def test_a_warehouse_is_found_again_by_a_catalog_that_never_knew_it(spark, tmp_path):
+    assert Warehouse(spark, f"{tmp_path}/first").build(*_facts(spark, 1.0)) == 1
     shutil.copytree(tmp_path / "first", tmp_path / "it's a copy")
     assert rows_of(Warehouse(spark, f"{tmp_path}/it's a copy").table(), "netflow_eth", "price_usd") == [(1.0, None)]
 
