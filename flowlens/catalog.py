@@ -99,6 +99,7 @@ _QUERIES_BY_MODULE = {
         "peak_outflow_24h",
     ],
     "reports.liquidity": ["health_check", "top_netflow_days", "netflow_correlations", "fee_spike_days"],
+    "reports.quality": ["accidental_label_flows", "close_revisions", "chain_stalls"],
     "reports.risk": ["price_risk_profile"],
     "reports.signals": [
         "feed_calendar_gaps",

@@ -1,4 +1,4 @@
-"""The command line: ``python -m flowlens refresh``, ``load``, ``run`` and ``list``."""
+"""The command line: ``python -m flowlens refresh``, ``load``, ``show``, ``run`` and ``list``."""
 
 import argparse
 import inspect
@@ -12,11 +12,13 @@ from flowlens.errors import InputError
 from flowlens.operators.flows import as_utc
 from flowlens.plans.analysis import analyse_csv_files
 from flowlens.plans.refresh import STAGES, refresh
-from flowlens.plans.settings import Settings
+from flowlens.plans.settings import ANALYSIS, Settings
 from flowlens.session import create_session
-from flowlens.sources.csv_files import write_csv
+from flowlens.sources.csv_files import scan_csv, write_csv
 from flowlens.sources.tables import replace_table
 
+_MAIN_REPORTS = [f"{ANALYSIS}/{name}" for name in ("health", "extreme_days", "correlations", "fee_spikes")]
+
 
 def _refresh(arguments: argparse.Namespace) -> None:
     settings = Settings(
@@ -41,6 +43,13 @@ def _load(arguments: argparse.Namespace) -> None:
     print(f"Analysed {row_count} days into {arguments.output}")
 
 
+def _show(arguments: argparse.Namespace) -> None:
+    spark = create_session(arguments.master)
+    for report in arguments.reports:
+        print(report)
+        scan_csv(spark, f"{arguments.output}/{report}").show(arguments.rows, truncate=False)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     query = ready_made_queries().get(arguments.query)
     if query is None:
@@ -89,6 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="the folder for all outputs")
     load.add_argument("--database", help="the catalog database to publish the warehouse in")
 
+    show = commands.add_parser("show", parents=[cluster], help="print reports that a refresh or load has written")
+    show.set_defaults(command=_show)
+    show.add_argument("reports", nargs="*", default=_MAIN_REPORTS, help="CSV folders within the output folder")
+    show.add_argument("--output", required=True, help="the folder of the refresh or load")
+    show.add_argument("--rows", type=int, default=120, help="how many rows of each report to show")
+
     single = commands.add_parser("run", parents=[job], help="run one ready-made query")
     single.set_defaults(command=_run)
     single.add_argument("query")

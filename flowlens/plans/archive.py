@@ -1,5 +1,6 @@
 """The archive of raw service responses, from which any parsed table can be traced back or rebuilt."""
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,9 @@ def archive_payloads(payloads: DataFrame, path: str) -> None:
         months = payloads.agg(F.collect_set("fetch_month")).first()[0]
         archived = read_archive(spark, path).where(F.col("fetch_month").isin(months))
         payloads = payloads.join(archived, ["source", "payload_id"], "left_anti")
-    payloads.hint("rebalance", *_PARTITION).write.mode("append").partitionBy(*_PARTITION).parquet(path)
+    writer = payloads.hint("rebalance", *_PARTITION).write.mode("append").partitionBy(*_PARTITION)
+    # Appends share one folder of pending files per attempt number, and would also commit what a killed run left there.
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30)).parquet(path)
 
 
 def manifest(archive: DataFrame) -> DataFrame:

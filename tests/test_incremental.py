@@ -1,5 +1,6 @@
 """Stored histories end up the same however their batches come, and rewrite only what changed."""
 
+import shutil
 from dataclasses import replace
 from datetime import timedelta
 
@@ -109,6 +110,14 @@ def test_archiving_again_adds_only_new_payloads(spark, tmp_path):
     assert len(archive(" é\r\n", None, " é\r\n")) == 4
 
 
+def test_what_a_killed_archive_run_left_uncommitted_is_not_adopted(spark, tiny_dir, tmp_path):
+    expected = rows_of(raw_payload_archive(spark, tiny_dir, f"{tmp_path}/whole"))
+    # This is where a task that finished keeps its files until the job commits.
+    leftover = tmp_path / "killed/archive/_temporary/0/task_202505010000_0000_m_000000/source=blocks"
+    shutil.copytree(tmp_path / "whole/archive/source=blocks", leftover)
+    assert rows_of(raw_payload_archive(spark, tiny_dir, f"{tmp_path}/killed")) == expected
+
+
 def test_the_trace_store_quarantines_with_reasons_and_is_pruned_by_day(spark, tmp_path):
     good = "0x" + "aB" * 20
     huge = 9 * 10**37

@@ -125,7 +125,7 @@ def test_a_warehouse_is_found_again_by_a_catalog_that_never_knew_it(spark, tmp_p
     assert rows_of(Warehouse(spark, f"{tmp_path}/it's a copy").table(), "netflow_eth", "price_usd") == [(1.0, None)]
 
 
-def test_daily_files_made_elsewhere_give_the_same_analysis(spark, settings, tmp_path):
+def test_daily_files_made_elsewhere_give_the_same_analysis(spark, settings, tmp_path, capsys):
     files = {
         "flows": "day,eth_inflow,eth_outflow,netflow_eth\n2025-05-02,3,0,3\n2025-05-04,0,1,-1\n",
         "prices": "rolling_vol_7d,day,price_usd,daily_return\nnan,2025-05-02,20,1\n,2025-05-04,15,-0.5\n",
@@ -135,6 +135,8 @@ def test_daily_files_made_elsewhere_give_the_same_analysis(spark, settings, tmp_
         (tmp_path / name).write_text(text)
     assert main(["load", *(f"--{name}={tmp_path / name}" for name in files), "--output", settings.output_dir]) == 0
     assert_rows(read_enriched(spark, settings), ENRICHED)
+    assert main(["show", "--output", settings.output_dir]) == 0
+    assert "pearson_r" in capsys.readouterr().out
 
 
 def test_the_command_line(spark, settings, tmp_path, capsys):
