@@ -42,25 +42,30 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ScratchTable(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())).frame
 
 
+def with_running_sums(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_so_far``, the group's sum through each row, and ``<column>_total``, its sum in all.
+
+    No two rows of a group may be equal in ``order``.
+    """
+    sliced, slice_key = _sorted_slices(rows, [*keys, order]), [*keys, "_slice"]
+    group = Window.partitionBy(*keys)
+    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy(slice_key).agg(
+        *(F.sum(F.sum(name)).over(earlier_slices).alias(f"{name}_so_far") for name in columns),
+        *(F.sum(F.sum(name)).over(group).alias(f"{name}_total") for name in columns),
+    )
+    in_slice = Window.partitionBy(slice_key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {f"{name}_so_far": F.zeroifnull(f"{name}_so_far") + F.sum(name).over(in_slice) for name in columns}
+    return sliced.join(offsets, slice_key).withColumns(sums).drop("_slice")
+
+
 def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rank the rows of a frequency table: one row per group and distinct ``value``, with its ``count``.
 
     Adds ``below``, the number of the group's observations with a smaller value, and ``total``, the number of all.
     """
-    sliced = _sorted_slices(counts, [*keys, value])
-    slices = Window.partitionBy(*keys)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum("count").alias("count"))
-        .select(
-            *keys,
-            "_slice",
-            (F.sum("count").over(slices.orderBy("_slice")) - F.col("count")).alias("below"),
-            F.sum("count").over(slices).alias("total"),
-        )
-    )
-    within_slice = F.sum("count").over(Window.partitionBy(*keys, "_slice").orderBy(value)) - F.col("count")
-    return sliced.join(offsets, [*keys, "_slice"]).withColumn("below", F.col("below") + within_slice).drop("_slice")
+    summed = with_running_sums(counts, keys, value, ["count"])
+    return summed.selectExpr(*counts.columns, "count_so_far - count AS below", "count_total AS total")
 
 
 def ranked_median(value: Column) -> Column:

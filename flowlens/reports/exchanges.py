@@ -1,17 +1,17 @@
 """Flows by exchange and period, and audits of what the headline figures leave out.
 
-Every report first reduces the traces with an aggregate. The windows that follow see one row per exchange and period,
-or per exchange and block within a day, however busy an exchange is.
+Every report first reduces the traces with an aggregate. The windows that follow see one row per exchange and day or
+month, however busy an exchange is.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.amounts import to_eth, unbounded_eth_sum, wei_sum
-from flowlens.functions.dates import DAY, MICROS_PER_SECOND, each_day, utc_period
+from flowlens.functions.dates import DAY, add_seconds, each_day, utc_period
 from flowlens.operators.exchanges import AddressBook, flow_direction, label_summary, read_exchange_book, settled
 from flowlens.operators.flows import eth_flows, eth_sides, flow_day, flow_totals, read_flows, side_sums
-from flowlens.operators.ordered import first_row
+from flowlens.operators.ordered import first_row, with_running_sums
 from flowlens.operators.prices import ETH_SYMBOL, first_closes, read_candles
 from flowlens.operators.series import in_day_order
 from flowlens.sources.tables import read_table
@@ -65,29 +65,22 @@ def reserve_curve(flows: DataFrame) -> DataFrame:
 def worst_period(flows: DataFrame, seconds: int = DAY) -> DataFrame:
     """For each exchange, the period of that length, ending on one of its flows, with the greatest net outflow.
 
-    Time is cut into spans of the period's length. A flow joins the running totals of its own span at its instant. In
-    the next span it is there from the start and leaves one period later. Each span can thus be summed on its own, in
-    one pass, and no task sees an exchange's whole history.
+    The flows of an instant enter the running sums then and leave them one period later, so the sums at any instant
+    are those of the period that ends with it.
     """
-    length = seconds * MICROS_PER_SECOND
     totals = ("inflow_wei", "outflow_wei", "flow_count")
-    # The default frame includes all rows of the same instant, so whatever leaves then is already gone.
-    so_far = Window.partitionBy("exchange", "span").orderBy("instant")
-    periods = (
+    changes = (
         flow_totals(flows, "exchange", "block_time")
-        .selectExpr("*", "unix_micros(block_time) AS micros", f"micros - pmod(micros, {length}) AS own_span")
-        .selectExpr(
-            "exchange",
-            "block_time",
-            *totals,
-            f"""stack(3,
-                      own_span, micros, 1, true,
-                      own_span + {length}, micros, 1, false,
-                      own_span + {length}, micros + {length}, -1, false) AS (span, instant, sign, ends_period)""",
-        )
-        .withColumns({name: F.sum(F.col(name) * F.col("sign")).over(so_far) for name in totals})
-        .where("ends_period")
-        .selectExpr("exchange", "inflow_wei - outflow_wei AS net", "block_time AS period_end", *totals)
+        .withColumn("leaves", add_seconds("block_time", seconds))
+        .selectExpr("exchange", *totals, "stack(2, block_time, 1, leaves, -1) AS (period_end, sign)")
+        .groupBy("exchange", "period_end")
+        .agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in totals), F.expr("bool_or(sign = 1) AS has_flow"))
+    )
+    periods = (
+        with_running_sums(changes, ["exchange"], "period_end", totals)
+        .where("has_flow")
+        .selectExpr("exchange", "period_end", *(f"{name}_so_far AS {name}" for name in totals))
+        .withColumn("net", F.expr("inflow_wei - outflow_wei"))
     )
     net_outflow = to_eth(F.expr("outflow_wei - inflow_wei")).alias("net_outflow_eth")
     worst = first_row(periods, ["exchange"], ["net", "period_end"])

@@ -109,20 +109,32 @@ class BlockCongestion(StreamJob):
         return self.days.read().drop("period")
 
 
-def timely_fees(blocks: DataFrame, responses: DataFrame, patience: int) -> DataFrame:
-    """The base fee of each block, from its last response fetched within ``patience`` seconds of ``block_time``."""
-    in_time = F.col("fetched_at").between(F.col("block_time"), add_seconds("block_time", patience))
-    offers = responses.select("block_number", *RESPONSE_ORDER, "base_fee_gwei")
-    matched = skew_join(offers, blocks, ["block_number"], "inner").where(in_time)
-    return last_row(matched, ["block_number", "block_time"], RESPONSE_ORDER).drop(*RESPONSE_ORDER)
+def with_timely_fees(flows: DataFrame, responses: DataFrame, patience: int) -> DataFrame:
+    """Add ``base_fee_gwei`` from the block's last response fetched within ``patience`` seconds of ``block_time``.
+
+    Each flow looks back from its deadline to the nearest response, so a block with many of both never pairs them all.
+    """
+    deadlines = flows.withColumns({"moment": add_seconds("block_time", patience), "is_flow": F.lit(True)})
+    quotes = responses.selectExpr(
+        "block_number",
+        "response_id",
+        "fetched_at AS moment",
+        "false AS is_flow",
+        "struct(fetched_at, base_fee_gwei) AS quote",
+    )
+    events = deadlines.unionByName(quotes, allowMissingColumns=True)
+    return (
+        carry_forward(events, "block_number", ["moment", "is_flow", "response_id", "trace_id"], "quote")
+        .where("is_flow")
+        .selectExpr(*flows.columns, "if(quote.fetched_at >= block_time, quote.base_fee_gwei, NULL) AS base_fee_gwei")
+    )
 
 
 class FlowFees(StreamJob):
     """Every exchange flow with the base fee of its block, whichever of the two arrives first.
 
-    A stream-stream outer join needs a watermark and would lose late rows. Instead, both sides are stored by period,
-    and the periods that a batch touches are matched again. Responses are reduced to one per block before they meet
-    the flows, so a block with many of both never multiplies them.
+    A stream-stream outer join needs a watermark and would lose late rows. Instead, both sides are stored by period.
+    A batch matches its new flows, and matches again the stored ones from the time that its responses can serve.
     """
 
     PATIENCE_SECONDS = HOUR
@@ -147,19 +159,24 @@ class FlowFees(StreamJob):
         return transfers.unionByName(fees, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        oldest_served = self.period(add_seconds("fetched_at", -self.PATIENCE_SECONDS)).cast("string")
-        touched = {"own": F.expr("collect_set(string(period))"), "served": F.collect_set(oldest_served)}
-        with ScratchTable(batch, **touched) as arrived:
-            self._fees.admit(batch_id, arrived.frame.where("response_id IS NOT NULL"), arrived.figures["own"])
-            periods = sorted({*arrived.figures["own"], *arrived.figures["served"]})
-            block = ["block_number", "block_time"]
+        oldest_served = add_seconds("fetched_at", -self.PATIENCE_SECONDS)
+        with ScratchTable(
+            batch,
+            own_periods=F.expr("collect_set(string(period))"),
+            served_periods=F.collect_set(self.period(oldest_served).cast("string")),
+            served_from=F.min(F.unix_micros(oldest_served)),
+        ) as arrived:
+            figures = arrived.figures
+            self._fees.admit(batch_id, arrived.frame.where("response_id IS NOT NULL"), figures["own_periods"])
+            periods = sorted({*figures["own_periods"], *figures["served_periods"]})
+            is_served = (F.unix_micros("block_time") >= figures["served_from"]).eqNullSafe(True)
 
             def rematched(stored: DataFrame) -> DataFrame:
-                known = stored.drop("base_fee_gwei")
-                flows = known.union(self._book.flows(arrived.frame).select(known.columns)).distinct()
-                blocks = known.select(block).union(arrived.frame.select(block)).distinct()
-                fees = timely_fees(blocks, self._fees.read(self.widened(periods, 1)), self.PATIENCE_SECONDS)
-                return skew_join(flows, fees, block)
+                again = stored.where(is_served).drop("base_fee_gwei")
+                delivered = self._book.flows(arrived.frame).select(again.columns).distinct()
+                unmatched = again.unionByName(delivered.join(stored, "trace_id", "left_anti"))
+                matched = with_timely_fees(unmatched, self._fees.read(self.widened(periods, 1)), self.PATIENCE_SECONDS)
+                return stored.where(~is_served).unionByName(matched)
 
             self.flows.replace(batch_id, periods, rematched)
 

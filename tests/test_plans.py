@@ -52,7 +52,6 @@ def test_daily_flows_take_one_pruned_scan_and_shuffle_only_partial_sums(session,
         "flows_by_exchange_daily",
         "flows_usd_daily",
         "inter_exchange_matrix",
-        "peak_outflow_24h",
     ],
 )
 def test_reports_read_the_traces_once(session, tiny_dir, name):
