@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from flowlens.functions.dates import HOUR, add_seconds, each_day, utc_day
 from flowlens.operators.exchanges import AddressBook, read_exchange_book, settled
 from flowlens.operators.flows import flow_day
-from flowlens.operators.joins import skew_join
 from flowlens.operators.network import (
     NOON,
     RESPONSE_ORDER,
@@ -17,7 +16,7 @@ from flowlens.operators.network import (
     sampling_day,
     with_block_metrics,
 )
-from flowlens.operators.ordered import last_row
+from flowlens.operators.ordered import carry_forward, last_row
 from flowlens.sources.blocks import decode_responses, rejected_responses, valid_responses
 from flowlens.sources.json_bodies import without_accepted_bodies
 from flowlens.sources.merge_table import MergeTable
