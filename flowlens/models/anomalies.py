@@ -1,26 +1,34 @@
-"""Unusual episodes at an exchange, judged against what is usual for that exchange at that time of day.
+"""Unusual episodes at an exchange, judged against that exchange's own history.
 
-The traces are first reduced to one row per exchange and hour, so every window here is bounded by the calendar.
+Two things can be unusual: the amount moved in a single hour, as in a theft or a migration, and the number of customers
+over half a day, as in a run, no hour of which need stand out. Both are scored in robust standard deviations. The traces
+are first reduced to one row per exchange and hour, so every window here is bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.amounts import to_eth, wei_sum
-from flowlens.functions.dates import HOUR, add_seconds, utc_hour
+from flowlens.functions.dates import DAY, HOUR, add_seconds, seconds_between, utc_hour
 from flowlens.operators.exchanges import AddressBook, read_exchange_book, value_transfers
 from flowlens.operators.flows import one_per_trace
 from flowlens.reports.liquidity import by_metric
 from flowlens.sources.tables import read_table
 
-SIGNALS = ("eth_inflow", "eth_outflow", "eth_internal", "deposits", "withdrawals")
+AMOUNTS = ("eth_inflow", "eth_outflow", "eth_internal")
+COUNTS = ("deposits", "withdrawals")
+SIGNALS = (*AMOUNTS, *COUNTS)
 
+# Counts are added up over this many hours on either side of the hour that is judged.
+_CROWD_REACH = 6
+# A signal with fewer hours of history isn't judged.
+_MIN_HOURS = 24
 # The distance from the median to the 90th percentile of a normal distribution, in standard deviations.
 _NORMAL_P90 = 1.2816
-# The least spread, on a log scale, that a signal is credited with, so that a steady one doesn't flag every ripple.
-_MIN_SPREAD = 0.35
-# How many observations of an hour of the day it takes for half of its own level to be believed.
-_HOUR_PRIOR = 20
+# The least spread that the logarithm of an amount is credited with, so that a steady one doesn't flag every ripple.
+_MIN_LOG_SPREAD = 0.35
+
+_HOUR_KEY = ["exchange", "hour_start"]
 
 
 def hourly_activity(traces: DataFrame, book: AddressBook) -> DataFrame:
@@ -45,39 +53,73 @@ def hourly_activity(traces: DataFrame, book: AddressBook) -> DataFrame:
     )
 
 
-def score_hours(hours: DataFrame, min_hours: int = 24) -> DataFrame:
-    """Give each hour the ``score`` of its most unusual ``signal``, and that signal's ``usual`` value.
+def _with_idle_hours(hours: DataFrame) -> DataFrame:
+    """Insert a row of zeros for each hour without transfers between an exchange's first and last."""
+    following = F.lead("hour_start").over(Window.partitionBy("exchange").orderBy("hour_start"))
+    idle_hours = F.zeroifnull((seconds_between("hour_start", following) / HOUR).cast("int") - 1)
+    return (
+        hours.withColumn("idle_hours", idle_hours)
+        .withColumn("later", F.expr("explode(sequence(0, idle_hours))"))
+        .withColumn("hour_start", add_seconds("hour_start", F.col("later").cast("bigint") * HOUR))
+        .selectExpr(*_HOUR_KEY, *(f"if(later = 0, {name}, 0) AS {name}" for name in (*SIGNALS, "largest_withdrawal")))
+    )
 
-    A score counts robust standard deviations above the usual level on a log scale. Level and spread are quantiles of
-    the hours in which the signal occurs at all, so the episodes being looked for don't inflate them. A signal seen in
-    fewer than ``min_hours`` hours isn't judged.
-    """
+
+def _standardized(signals: DataFrame, residual: Column, min_spread: float) -> DataFrame:
+    """Add ``score``. Centre and spread are quantiles, so the episodes being looked for don't inflate them."""
     history = Window.partitionBy("exchange", "metric")
-    same_hour = Window.partitionBy("exchange", "metric", F.pmod(F.unix_seconds("hour_start"), 24 * HOUR))
-    level = F.median("size").over(history)
-    trust = F.count("*").over(same_hour) / (F.count("*").over(same_hour) + _HOUR_PRIOR)
-    excess = F.col("size") - F.col("expected")
-    spread = F.greatest(F.percentile(excess, 0.9).over(history) / _NORMAL_P90, F.lit(_MIN_SPREAD))
+    centre, high = (F.percentile("residual", [0.5, 0.9]).over(history)[place] for place in (0, 1))
+    score = (F.col("residual") - centre) / F.greatest((high - centre) / _NORMAL_P90, F.lit(min_spread))
+    is_known = F.count("*").over(history) >= _MIN_HOURS
+    return signals.withColumn("residual", residual).withColumn("score", F.when(is_known, score))
+
+
+def _amount_scores(hours: DataFrame) -> DataFrame:
+    """Each amount against the median of the hours that have one, on a log scale."""
+    usual = F.median("value").over(Window.partitionBy("exchange", "metric"))
+    amounts = by_metric(hours, hours.columns, AMOUNTS).where("value > 0")
+    compared = amounts.withColumns({"observed": F.col("value"), "usual": usual})
+    return _standardized(compared, F.expr("ln(observed / usual)"), _MIN_LOG_SPREAD)
+
+
+def _crowd_scores(hours: DataFrame) -> DataFrame:
+    """The count around each hour against what those hours of the day usually bring.
+
+    Twice the square root of a Poisson count has a spread of 1, so that is the least spread that chance alone explains.
+    An hour that is no busier than usual gets no score, whatever happens around it.
+    """
+    same_hour = Window.partitionBy("exchange", "metric", F.pmod(F.unix_seconds("hour_start"), DAY))
+    around = Window.partitionBy("exchange", "metric").orderBy("hour_start").rowsBetween(-_CROWD_REACH, _CROWD_REACH)
+    compared = (
+        by_metric(hours, hours.columns, COUNTS)
+        .withColumn("rate", F.avg("value").over(same_hour))
+        .withColumns({"observed": F.sum("value").over(around), "usual": F.sum("rate").over(around)})
+    )
+    scored = _standardized(compared, F.expr("2 * (sqrt(observed) - sqrt(usual))"), min_spread=1.0)
+    return scored.withColumn("score", F.expr("if(value > rate, score, NULL)")).drop("rate")
+
+
+def score_hours(activity: DataFrame) -> DataFrame:
+    """Give every hour its ``peak``: the highest ``score``, its ``signal``, and what was ``observed`` and ``usual``."""
+    hours = _with_idle_hours(activity)
     return (
-        by_metric(hours, hours.columns, SIGNALS)
-        .where("value > 0")
-        .withColumn("size", F.log("value"))
-        .withColumn("expected", level + trust * (F.median("size").over(same_hour) - level))
-        .withColumn("score", F.when(F.count("*").over(history) >= min_hours, excess / spread))
+        _amount_scores(hours)
+        .unionByName(_crowd_scores(hours))
         .groupBy(hours.columns)
-        .agg(F.expr("max(struct(score, metric AS signal, value AS observed, exp(expected) AS usual)) AS peak"))
-        .select(*hours.columns, "peak.*")
+        .agg(F.expr("max(struct(score, metric AS signal, observed, usual)) AS peak"))
     )
 
 
-def episodes(scored: DataFrame, threshold: float = 3.0, pause_hours: int = 2) -> DataFrame:
-    """Join the hours that reach ``threshold`` into episodes, bridging short pauses, and name the ``kind`` of each.
+def episodes(scored: DataFrame, threshold: float = 3.5, pause_hours: int = _CROWD_REACH) -> DataFrame:
+    """Join the hours that reach ``threshold`` into episodes, short pauses included, and name the ``kind`` of each.
 
-    A "migration" moves ETH between exchange wallets and a "deposit_surge" brings it in. Of the outflows, a "drain" is
-    mostly one transfer, as in a theft, and a "run" is many.
+    A "run" is a crowd of withdrawals, while a "drain" is mostly one, as in a theft. A "migration" moves ETH between
+    exchange wallets, and a "deposit_surge" brings it in.
     """
     in_order = Window.partitionBy("exchange").orderBy("hour_start")
-    resumes = add_seconds(F.lag("hour_start").over(in_order), (pause_hours + 1) * HOUR)
+    unusual_hour = F.when(F.col("peak.score") >= threshold, F.unix_seconds("hour_start") / HOUR)
+    before = F.max(unusual_hour).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(unusual_hour).over(in_order.rowsBetween(0, pause_hours))
     kind = """
         CASE WHEN peak.signal = 'eth_internal' THEN 'migration'
              WHEN peak.signal IN ('eth_inflow', 'deposits') THEN 'deposit_surge'
@@ -85,16 +127,15 @@ def episodes(scored: DataFrame, threshold: float = 3.0, pause_hours: int = 2) ->
              ELSE 'run' END AS kind
     """
     return (
-        scored.where(F.col("score") >= threshold)
-        .withColumn("is_new", F.col("hour_start") > resumes)
-        .withColumn("episode", F.count_if("is_new").over(in_order))
+        scored.withColumn("continues", (after - before <= pause_hours + 1).eqNullSafe(True))
+        .where(F.col("continues") | unusual_hour.isNotNull())
+        .withColumn("episode", F.count_if(~F.col("continues")).over(in_order))
         .groupBy("exchange", "episode")
         .agg(
             F.min("hour_start").alias("episode_start"),
             add_seconds(F.max("hour_start"), HOUR).alias("episode_end"),
-            F.count("*").alias("unusual_hours"),
-            F.expr("max(struct(score, signal, observed, usual)) AS peak"),
-            F.max("largest_withdrawal").alias("largest_withdrawal"),
+            F.count(unusual_hour).alias("unusual_hours"),
+            *(F.max(name).alias(name) for name in ("peak", "largest_withdrawal")),
             *(F.sum(name).alias(name) for name in SIGNALS),
         )
         .selectExpr("exchange", "episode_start", "episode_end", kind, "unusual_hours", "peak.*", *SIGNALS)

@@ -151,7 +151,8 @@ def as_sequences(view: DataFrame, keys: Sequence[str]) -> DataFrame:
 def state_probabilities(sequences: DataFrame, keys: Sequence[str], model: Model) -> DataFrame:
     """One row per day and ``state``, with that state's effect of imbalance on the target and its noise.
 
-    ``probability`` draws on the whole series. ``forecast_probability`` uses only the returns known on the day itself.
+    ``probability`` draws on the whole series. ``forecast_probability`` weighs only the returns known on the day itself,
+    though under a model that was fitted to all days.
     """
 
     @F.pandas_udf("array<double>")

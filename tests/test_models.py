@@ -154,6 +154,18 @@ def test_planted_episodes_are_found_and_named(spark, tmp_path):
     ]
 
 
+def test_a_slow_run_is_found_in_noisy_traffic_with_a_daily_rhythm(spark, tmp_path):
+    rng, start, traces = np.random.default_rng(0), at("04-01"), []
+    for hour in range(40 * 24):
+        rate = (6 if 8 <= hour % 24 < 20 else 1) * (2.5 if 20 * 24 <= hour < 22 * 24 else 1)
+        sizes = rng.lognormal(size=rng.poisson(rate))
+        traces += [trace("hot", "someone", int(size * ETH), start + timedelta(hours=hour)) for size in sizes]
+    found = flow_anomaly_detection(spark, data_folder(tmp_path, traces=traces, address_labels=[label("hot", "Kraken")]))
+    runs = rows_of(found.where("kind = 'run'"), "episode_start", "episode_end")
+    assert all(at("04-20 18:00") <= first and last <= at("04-23 06:00") for first, last in runs)
+    assert sum((last - first for first, last in runs), timedelta()) >= timedelta(hours=36)
+
+
 def test_state_probabilities_equal_a_sum_over_all_state_paths(spark):
     transition, effects = np.array([[0.9, 0.1], [0.3, 0.7]]), np.array([[0.0, 2.0, 0.0], [0.5, -1.0, 0.0]])
     model = Model(np.array([0.6, 0.4]), transition, effects, np.array([0.5, 3.0]))
