@@ -44,16 +44,16 @@ def with_plain_addresses(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _in_order(names: Sequence[str]) -> list[str]:
     """The names as SQL literals, in alphabetical order. A set of names is a number with one bit for each of them."""
-    if not all(names) or not 0 < len(names) <= _MAX_NAMES:
-        raise ValueError(f"give 1 to {_MAX_NAMES} exchange names, none of them empty")
+    if isinstance(names, str) or not all(names) or not 0 < len(names) <= _MAX_NAMES:
+        raise ValueError(f"give a list of 1 to {_MAX_NAMES} exchange names, none of them empty")
     return [sql_text(name) for name in sorted({name.lower() for name in names})]
 
 
 def _with_name_bits(labels: DataFrame, names: Sequence[str]) -> DataFrame:
     """The labels that have an address, with the set of ``names`` that each contains in ``name_bits``."""
-    bits = " | ".join(f"if(contains(text, {name}), {1 << place}L, 0L)" for place, name in enumerate(_in_order(names)))
+    bits = " | ".join(f"if(contains(_text, {name}), {1 << place}L, 0L)" for place, name in enumerate(_in_order(names)))
     addressed = with_plain_addresses(labels.where("address IS NOT NULL"), "address")
-    return addressed.withColumn("text", once(F.lower("label_name"))).withColumn("name_bits", once(F.expr(bits)))
+    return addressed.withColumn("_text", once(F.lower("label_name"))).withColumn("name_bits", once(F.expr(bits)))
 
 
 def _per_address(labels: DataFrame, *figures: str) -> DataFrame:

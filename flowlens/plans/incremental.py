@@ -21,17 +21,19 @@ from flowlens.operators.series import with_returns
 from flowlens.plans.settings import REJECTED
 from flowlens.sources.candles import candles_in, page_entries
 from flowlens.sources.envelopes import parse_envelopes, rejected_envelopes, result_rows
+from flowlens.sources.files import Files
 from flowlens.sources.json_bodies import without_accepted_bodies
-from flowlens.sources.merge_table import MergeTable, hash_bucket
+from flowlens.sources.merge_table import MergeTable
 from flowlens.sources.scratch import ScratchTable, new_folder
 from flowlens.sources.tables import read_spread, read_table, replace_table
 
 
 @dataclass(frozen=True)
 class Batch:
-    """The rows that arrived in the period from ``start``."""
+    """The rows that arrived in the week or month from ``start``."""
 
     name: str
+    grain: str
     start: date
     rows: DataFrame
 
@@ -48,7 +50,7 @@ def arrival_batches(feed: DataFrame, arrived: str, grain: str) -> list[Batch]:
     def between(first: int, last: int) -> DataFrame:
         return feed.where(f"{arrived} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
 
-    return [Batch(f"{start}-{count}", start, between(*span)) for start, count, *span in sorted(periods.collect())]
+    return [Batch(f"{start}-{rows}", grain, start, between(*span)) for start, rows, *span in sorted(periods.collect())]
 
 
 class History(ABC):
@@ -86,8 +88,11 @@ class FlowHistory(History):
         schema = f"day date, {totals}, last_batch date, parts array<struct<batch date, {totals}>>"
         self.table = MergeTable(spark, f"{output_dir}/flow_history", schema, partition="day")
         self._book = book
+        self._files = Files(spark)
 
     def merge(self, batch: Batch) -> None:
+        self._files.pin(self.table.path, "grain", batch.grain)
+
         def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             other_parts = stored.select("day", F.inline("parts")).where(F.col("batch") != batch.start)
             return (
@@ -146,16 +151,16 @@ class PriceHistory(History):
     """The latest close per symbol and day, with returns and volatility, partitioned by a hash of the symbol.
 
     A changed close reaches as far forward as missing closes carry it, so the returns of each symbol in a batch are
-    derived anew. Other symbols' rows are left as they are. Keep ``buckets`` the same for the life of a table.
+    derived anew. Other symbols' rows are left as they are.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, output_dir: str, buckets: int | None = None):
         schema = (
             "symbol string, day date, fetched_at timestamp, page_id bigint, candle_pos bigint, price_usd double, "
             "daily_return double, rolling_vol_7d double, bucket int"
         )
         self.table = MergeTable(spark, f"{output_dir}/price_history", schema, partition="bucket")
-        self._bucket = hash_bucket("symbol", buckets)
+        self._bucket = self.table.hash_bucket("symbol", buckets)
 
     def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         symbols = arrived.select("symbol").distinct()

@@ -18,7 +18,6 @@ from flowlens.plans.settings import FLOW_CSV, NETWORK_CSV, PRICE_CSV, WAREHOUSE,
 from flowlens.session import run_together
 from flowlens.sources.files import Files
 from flowlens.sources.scratch import new_folder
-from flowlens.sources.tables import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -37,51 +36,74 @@ _PUBLISHING = Lock()
 class Warehouse:
     """The facts kept in ``folder`` and published in a catalog ``database``, by default one named after the folder.
 
-    ``key_schema`` declares the columns that tell series apart, such as ``"series_id bigint"``.
+    ``key_schema`` declares the columns that tell series apart, such as ``"series_id bigint"``. The facts of many
+    series are bucketed and sorted alike, so the view joins them without a shuffle. The first build fixes the number of
+    ``buckets``, by default at the session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, database: str | None = None, key_schema: str = ""):
-        self.folder = Files(spark).qualified(folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str | None = None,
+        key_schema: str = "",
+        buckets: int | None = None,
+    ):
+        self._spark = spark
+        self._files = Files(spark)
+        self.folder = self._files.qualified(folder)
         self.database = database or f"flowlens_{hashlib.sha256(self.folder.encode()).hexdigest()[:12]}"
         if not self.database.isidentifier():
             raise ValueError(f"{self.database!r} is not a plain database name")
-        self._spark = spark
         self._key_fields = StructType.fromDDL(key_schema).fields if key_schema else []
+        self._keys = [field.name for field in self._key_fields]
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._buckets = self._files.pin(self.folder, "buckets", buckets, partitions) if self._keys else None
 
     def _schema(self, fact: str) -> StructType:
         return StructType([*self._key_fields, *StructType.fromDDL(FACT_SCHEMAS[fact])])
 
+    def _register(self, fact: str) -> None:
+        """Enter a fact's folder in the catalog as an external table. Replacing such an entry touches no file."""
+        sql, catalog, table = self._spark.sql, self._spark.catalog, f"{self.database}.{fact}"
+        sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.folder)}")
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise InputError(f"{table} exists and is not a warehouse fact; choose another database")
+            sql(f"DROP TABLE {table}")
+        row_key = ", ".join([*self._keys, "day"])
+        layout = f"CLUSTERED BY ({row_key}) SORTED BY ({row_key}) INTO {self._buckets} BUCKETS" if self._buckets else ""
+        location = sql_text(f"{self.folder}/{fact}")
+        sql(f"CREATE TABLE {table} ({self._schema(fact).toDDL()}) USING parquet {layout} LOCATION {location}")
+
+    def _overwrite(self, fact: str, rows: DataFrame) -> None:
+        typed = with_numeric(rows).to(self._schema(fact))
+        arranged = typed.repartition(self._buckets, *self._keys, "day") if self._buckets else typed
+        arranged.write.insertInto(f"{self.database}.{fact}", overwrite=True)
+
     def replace_fact(self, fact: str, rows: DataFrame) -> DataFrame:
         """Overwrite one fact table with its columns of ``rows``, and return it as stored."""
-        stored = replace_table(with_numeric(rows).to(self._schema(fact)), f"{self.folder}/{fact}")
-        if self._spark.catalog.tableExists(f"{self.database}.{fact}"):
-            self._spark.catalog.refreshTable(f"{self.database}.{fact}")
-        return stored
+        self._register(fact)
+        self._overwrite(fact, rows)
+        return self._spark.table(f"{self.database}.{fact}")
 
     def build(self, flows: DataFrame, prices: DataFrame, network: DataFrame) -> int:
-        """Replace all three facts, publish the view, and return its row count."""
+        """Replace all three facts and the view over them, and return the view's row count."""
         facts = {FLOW_FACT: flows, PRICE_FACT: prices, NETWORK_FACT: network}
-        run_together(self._spark, *(partial(self.replace_fact, fact, rows) for fact, rows in facts.items()))
         self.publish()
+        run_together(self._spark, *(partial(self._overwrite, fact, rows) for fact, rows in facts.items()))
         row_count = self.table(JOINED_VIEW).count()
         log.info("%s.%s has %d rows", self.database, JOINED_VIEW, row_count)
         return row_count
 
     def publish(self) -> None:
-        """Enter the stored facts in the catalog, as external tables, and create or replace the view over them."""
-        sql, database = self._spark.sql, self.database
-        sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_text(self.folder)}")
+        """Enter the facts in the catalog, and create or replace the view over them."""
         for fact in FACT_SCHEMAS:
-            table, location = f"{database}.{fact}", sql_text(f"{self.folder}/{fact}")
-            if self._spark.catalog.tableExists(table):
-                sql(f"ALTER TABLE {table} SET LOCATION {location}")
-            else:
-                sql(f"CREATE TABLE {table} ({self._schema(fact).toDDL()}) USING parquet LOCATION {location}")
-        keys = [field.name for field in self._key_fields]
-        same_day = ", ".join([*keys, "day"])
-        sql(f"""
+            self._register(fact)
+        database, same_day = self.database, ", ".join([*self._keys, "day"])
+        self._spark.sql(f"""
             CREATE OR REPLACE VIEW {database}.{JOINED_VIEW} COMMENT {sql_text(self.folder)} AS
-            SELECT {", ".join([*keys, *VIEW_COLUMNS])}
+            SELECT {", ".join([*self._keys, *VIEW_COLUMNS])}
             FROM {database}.{FLOW_FACT}
             LEFT JOIN {database}.{NETWORK_FACT} USING ({same_day})
             LEFT JOIN {database}.{PRICE_FACT} USING ({same_day})
@@ -94,8 +116,7 @@ class Warehouse:
 
     def table(self, name: str = JOINED_VIEW) -> DataFrame:
         """The view or one of the facts. A catalog that doesn't outlive its session is filled in again."""
-        files = Files(self._spark)
-        missing = [fact for fact in FACT_SCHEMAS if not files.is_complete(f"{self.folder}/{fact}")]
+        missing = [fact for fact in FACT_SCHEMAS if not self._files.is_complete(f"{self.folder}/{fact}")]
         if missing:
             raise InputError(f"the warehouse at {self.folder} lacks {missing}; build it first")
         with _PUBLISHING:

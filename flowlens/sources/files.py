@@ -5,6 +5,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from flowlens.errors import InputError
+
 
 class Files:
     """File operations through the session's Hadoop configuration."""
@@ -69,3 +71,17 @@ class Files:
             return None
         finally:
             stream.close()
+
+    def pin(self, folder: str, setting: str, wanted: Any, default: Any = None) -> Any:
+        """A setting that decides where rows lie in ``folder``, and so must keep the value of the folder's first use.
+
+        Returns that value. Wanting another raises, since rows would be looked for in the wrong place.
+        """
+        path = f"{folder}/_{setting}.json"
+        record = self.read_record(path)
+        if record is None:
+            record = {setting: default if wanted is None else wanted}
+            self.write_record(path, record)
+        if wanted not in (None, record[setting]):
+            raise InputError(f"{folder} was written with {setting} {record[setting]!r}, not {wanted!r}")
+        return record[setting]

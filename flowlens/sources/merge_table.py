@@ -9,10 +9,7 @@ from pyspark.sql.types import StructType
 from flowlens.sources.files import Files
 from flowlens.sources.scratch import ScratchTable
 
-
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition value for tables that have no date to be partitioned by."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+DEFAULT_BUCKETS = 16
 
 
 class MergeTable:
@@ -33,6 +30,11 @@ class MergeTable:
         self._pending = f"{path}/_pending.json"
         self._files.make_folder(f"{path}/_batches")
 
+    def hash_bucket(self, key: str, buckets: int | None = None) -> Column:
+        """The partition value of a table that has no date to be partitioned by. Its first use fixes ``buckets``."""
+        count = self._files.pin(self.path, "buckets", buckets, DEFAULT_BUCKETS)
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or only those of the given partitions."""
         rows = self._spark.read.schema(self._schema).parquet(self.path).selectExpr(*self._schema.names)

@@ -10,7 +10,7 @@ from flowlens.functions.dates import HOUR, add_seconds, utc_hour
 from flowlens.operators.exchanges import AddressBook, read_exchange_book
 from flowlens.operators.flows import eth_flows, eth_sides, flow_day, flow_totals, side_sums
 from flowlens.operators.joins import fits_broadcast
-from flowlens.sources.merge_table import MergeTable, hash_bucket
+from flowlens.sources.merge_table import MergeTable
 from flowlens.sources.tables import read_table
 from flowlens.streaming.job import DAILY_STATE_PARTITIONS, StreamJob, replay
 from flowlens.streaming.ledger import Ledger
@@ -209,7 +209,7 @@ class DepositSessions(OncePerTrace):
 
 
 class WalletBalances(OncePerTrace):
-    """What every exchange wallet has received and sent, to the wei. Keep ``buckets`` the same for a table's life."""
+    """What every exchange wallet has received and sent, to the wei, partitioned by a hash of its address."""
 
     ledger_columns = "from_address string, from_exchange string, to_address string, to_exchange string"
 
@@ -219,14 +219,14 @@ class WalletBalances(OncePerTrace):
         book: AddressBook,
         output_dir: str | None = None,
         grain: str = "week",
-        buckets: int = 16,
+        buckets: int | None = None,
     ):
         super().__init__(spark, book, output_dir, grain)
         schema = (
             f"address string, exchange string, received_wei {WEI}, sent_wei {WEI}, last_active timestamp, bucket int"
         )
         self.balances = MergeTable(spark, f"{self.output_dir}/wallet_balances", schema, partition="bucket")
-        self._bucket = hash_bucket("address", buckets)
+        self._bucket = self.balances.hash_bucket("address", buckets)
 
     def relevant(self, traces: DataFrame) -> DataFrame:
         return self.book.annotate(traces).where("from_exchange IS NOT NULL OR to_exchange IS NOT NULL")

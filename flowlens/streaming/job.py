@@ -58,7 +58,7 @@ class StreamJob(ABC):
             raise ValueError(f"grain must be one of {list(_DAYS_PER_PERIOD)}")
         self.spark = spark
         self.output_dir = output_dir or new_folder(spark, "stream")
-        self.grain = grain
+        self.grain = Files(spark).pin(self.output_dir, "grain", grain)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:

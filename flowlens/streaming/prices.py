@@ -6,28 +6,28 @@ from pyspark.sql import functions as F
 from flowlens.operators.ordered import top_rows
 from flowlens.operators.prices import last_closes
 from flowlens.sources.candles import candles_in, page_entries, rejected_pages
-from flowlens.sources.merge_table import MergeTable, hash_bucket
+from flowlens.sources.merge_table import MergeTable
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import replace_table
 from flowlens.streaming.job import StreamJob, replay
 
 
 class LatestPrices(StreamJob):
-    """The two newest closes of every symbol. Keep ``buckets`` the same for the life of a table.
+    """The two newest closes of every symbol.
 
     A day that has dropped out of the newest two can never return, so two rows per symbol are all that is kept.
     """
 
     inputs = ("candle_pages",)
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, buckets: int = 16):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None, buckets: int | None = None):
         super().__init__(spark, output_dir)
         schema = (
             "symbol string, place bigint, day date, price_usd double, fetched_at timestamp, page_id bigint, "
             "candle_pos bigint, bucket int"
         )
         self.closes = MergeTable(spark, f"{self.output_dir}/latest_closes", schema, partition="bucket")
-        self._bucket = hash_bucket("symbol", buckets)
+        self._bucket = self.closes.hash_bucket("symbol", buckets)
 
     def _newest_two(self, candles: DataFrame) -> DataFrame:
         return top_rows(last_closes(candles), ["symbol"], [F.desc("day")], 2).withColumn("bucket", self._bucket)

@@ -81,6 +81,10 @@ def test_series_reports_shuffle_each_row_once(session, tiny_dir, name):
     assert _executed(QUERIES[name](session, tiny_dir)).count("Exchange") == 1
 
 
+def test_the_view_of_many_series_joins_without_a_shuffle(strained_spark, tiny_dir):
+    assert "Exchange" not in _executed(QUERIES["series_warehouse_build"](strained_spark, tiny_dir))
+
+
 def test_each_body_is_parsed_once_and_only_if_needed(session, tiny_dir):
     assert _executed(read_blocks(session, tiny_dir)).count("from_json") == 1
     prices = _executed(daily_prices(read_candles(session, tiny_dir, ETH_SYMBOL)))

@@ -12,7 +12,15 @@ from flowlens.plans.analysis import analyse
 from flowlens.plans.feeds import export_network_sample
 from flowlens.plans.refresh import STAGES, read_enriched, refresh
 from flowlens.plans.settings import Settings
-from flowlens.plans.warehouse import FACT_SCHEMAS, FLOW_FACT, JOINED_VIEW, NETWORK_FACT, Warehouse, open_warehouse
+from flowlens.plans.warehouse import (
+    FACT_SCHEMAS,
+    FLOW_FACT,
+    JOINED_VIEW,
+    NETWORK_FACT,
+    Warehouse,
+    open_warehouse,
+    series_warehouse_build,
+)
 from tests.compare import assert_rows, rows_of
 from tests.faults import Crash, crash_on, data_files
 from tests.tables import ETH, at, block_body, data_folder, frame, label, on, page, trace
@@ -57,7 +65,7 @@ def test_a_refresh_delivers_every_output_and_reports_what_it_skipped(spark, sett
 
 
 def test_only_unfinished_or_outdated_stages_run_again(spark, settings, tmp_path):
-    with crash_on(Warehouse, "publish"), pytest.raises(Crash):
+    with crash_on(Warehouse, "_overwrite", call=2), pytest.raises(Crash):
         refresh(spark, settings, ["analysis"])
     assert not (tmp_path / "out/analysis").exists()
     feeds = data_files(tmp_path / "out/daily")
@@ -125,6 +133,21 @@ def test_a_warehouse_is_found_again_by_a_catalog_that_never_knew_it(spark, tmp_p
     assert rows_of(Warehouse(spark, f"{tmp_path}/it's a copy").table(), "netflow_eth", "price_usd") == [(1.0, None)]
 
 
+def test_a_second_series_build_leaves_only_its_own_rows(spark, strained_spark, tiny_dir, tmp_path):
+    series_warehouse_build(spark, tiny_dir, str(tmp_path))
+    feeds = {"series_flows": [(7, on("05-01"), 3.0, 1.0)], "series_prices": [(7, on("05-01"), 9.0)]}
+    view = series_warehouse_build(strained_spark, data_folder(tmp_path, series_network=[], **feeds), str(tmp_path))
+    assert rows_of(view, "series_id", "netflow_eth", "price_usd") == [(7, 2.0, 9.0)]
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE occupied LOCATION '{tmp_path}/occupied'")
+    spark.range(1).write.saveAsTable(f"occupied.{FLOW_FACT}")
+    with pytest.raises(InputError, match="choose another database"):
+        Warehouse(spark, str(tmp_path), database="occupied").build(*_facts(spark, 1.0))
+    assert rows_of(spark.table(f"occupied.{FLOW_FACT}")) == [(0,)]
+
+
 def test_daily_files_made_elsewhere_give_the_same_analysis(spark, settings, tmp_path, capsys):
     files = {
         "flows": "day,eth_inflow,eth_outflow,netflow_eth\n2025-05-02,3,0,3\n2025-05-04,0,1,-1\n",

@@ -59,6 +59,14 @@ def test_a_partition_can_be_emptied(spark, tmp_path):
     assert rows_of(table.read()) == [(2, "b", 1)]
 
 
+def test_a_table_keeps_the_buckets_of_its_first_use(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path), SCHEMA, "part")
+    table.hash_bucket("id", 2)
+    assert rows_of(spark.range(99).select(table.hash_bucket("id")).distinct()) == [(0,), (1,)]
+    with pytest.raises(InputError, match="buckets 2, not 3"):
+        table.hash_bucket("id", 3)
+
+
 def test_scratch_tables_go_where_the_session_says(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
