@@ -88,7 +88,7 @@ def _wallet_days(payments: DataFrame) -> DataFrame:
     )
 
 
-def _mixed_in(arrivals: DataFrame, wallets: DataFrame) -> ScratchTable:
+def _mixed_in(arrivals: DataFrame, wallets_of: RepeatedJoin) -> ScratchTable:
     """Follow newly arrived ETH through the later days of the wallets that received it."""
     by_wallet = (
         arrivals.groupBy("address", "exchange", "day")
@@ -96,13 +96,14 @@ def _mixed_in(arrivals: DataFrame, wallets: DataFrame) -> ScratchTable:
         .groupBy("address", "exchange")
         .agg(F.expr("map_from_entries(collect_list(struct(day, eth))) AS arrivals"))
     )
-    days = (
-        by_wallet.join(wallets, "address")
-        .selectExpr("address", "exchange", f"inline(arrays_zip(days, {_POOL_FRACTIONS})) AS (d, fraction)")
-        .where("fraction > 0")
-        .selectExpr("address", "exchange", "d.day", "fraction", *(f"fraction * d.{use} AS {use}" for use in _USES))
-    )
-    return ScratchTable(days, moving=F.expr("coalesce(sum(passed_on), 0)"))
+    with ScratchTable(by_wallet) as arrived:
+        days = (
+            wallets_of(arrived.frame, arrived.size)
+            .selectExpr("address", "exchange", f"inline(arrays_zip(days, {_POOL_FRACTIONS})) AS (d, fraction)")
+            .where("fraction > 0")
+            .selectExpr("address", "exchange", "d.day", "fraction", *(f"fraction * d.{use} AS {use}" for use in _USES))
+        )
+        return ScratchTable(days, moving=F.expr("coalesce(sum(passed_on), 0)"))
 
 
 def attribute_withdrawals(traces: DataFrame, book: AddressBook) -> DataFrame:
@@ -119,13 +120,17 @@ def attribute_withdrawals(traces: DataFrame, book: AddressBook) -> DataFrame:
         onward = payments.where("from_private AND use = 'passed_on'").selectExpr(
             "from_address AS address", "day", "to_address", "arrival_day", "eth"
         )
-        with ScratchTable(_wallet_days(payments)) as wallets, RepeatedJoin(onward, ["address", "day"]) as payments_of:
-            hops = [_mixed_in(withdrawn, wallets.frame)]
+        with (
+            ScratchTable(_wallet_days(payments)) as wallets,
+            RepeatedJoin(wallets.frame, ["address"]) as wallets_of,
+            RepeatedJoin(onward, ["address", "day"]) as payments_of,
+        ):
+            hops = [_mixed_in(withdrawn, wallets_of)]
             while hops[-1].figures["moving"] * WEI_PER_ETH >= 1:
                 arrivals = payments_of(hops[-1].frame.where("passed_on > 0"), hops[-1].size).selectExpr(
                     "to_address AS address", "exchange", "arrival_day AS day", "eth * fraction AS eth"
                 )
-                hops.append(_mixed_in(arrivals, wallets.frame))
+                hops.append(_mixed_in(arrivals, wallets_of))
     totals = read_together(hops).groupBy("address", "exchange")
     uses = [f"{use}_eth" for use in _USES]
     return totals.agg(*(F.expr(f"coalesce(sum({use}), 0) AS {use}_eth") for use in _USES)).selectExpr(

@@ -9,17 +9,29 @@ from flowlens.operators.joins import HotKeys, skew_join
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import read_table
 
+_JUMPS = 2
+
 
 def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
     ends = links.where(f"{one} != {other}").select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     return ends.distinct()
 
 
-def _leaders(links: DataFrame, level: int) -> DataFrame:
-    """For each ``node``, the ``leader`` with the least hash among itself and its neighbours."""
+def _followed(leaders: DataFrame, onward: DataFrame, size: int) -> DataFrame:
+    """Replace each ``leader`` that is a node in ``onward``, a table of ``size`` bytes, by its own leader there."""
+    joined = skew_join(leaders, onward.toDF("leader", "next_leader"), ["leader"], size=size)
+    return joined.selectExpr("node", "coalesce(next_leader, leader) AS leader")
+
+
+def _leaders(links: DataFrame, level: int) -> ScratchTable:
+    """Each ``node`` picks the least hash among itself and its neighbours. Its ``leader`` is a few picks further on."""
     ranks = [F.struct(F.xxhash64(end, F.lit(level)).alias("hash"), F.col(end).alias("node")) for end in "ab"]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranks).alias("rank"))
-    return offers.groupBy("node").agg(F.min("rank")["node"].alias("leader"))
+    with ScratchTable(offers.groupBy("node").agg(F.min("rank")["node"].alias("leader"))) as picks:
+        leaders = picks.frame
+        for _ in range(_JUMPS):
+            leaders = _followed(leaders, picks.frame, picks.size)
+        return ScratchTable(leaders)
 
 
 def _contracted(links: DataFrame, leaders: ScratchTable) -> DataFrame:
@@ -40,12 +52,11 @@ def connected_components(links: DataFrame) -> ScratchTable:
     levels = []
     while remaining.rows or not levels:
         with remaining as current:
-            levels.append(ScratchTable(_leaders(current.frame, len(levels))))
+            levels.append(_leaders(current.frame, len(levels)))
             remaining = ScratchTable(_contracted(current.frame, levels[-1]))
     resolved = levels[-1].frame
     for level, above in zip(levels[-2::-1], levels[::-1]):
-        followed = skew_join(level.frame, resolved.toDF("leader", "final"), ["leader"], size=above.size)
-        resolved = followed.selectExpr("node", "coalesce(final, leader) AS leader")
+        resolved = _followed(level.frame, resolved, above.size)
     components = ScratchTable(resolved)
     for table in (remaining, *levels):
         table.discard()

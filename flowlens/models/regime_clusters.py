@@ -14,6 +14,7 @@ from flowlens.sources.scratch import ScratchTable, new_folder
 
 MEASURES = ("imbalance", "rolling_vol_7d", "block_gas_used_ratio")
 
+_MIN_TASKS = 8
 _ROWS_PER_TASK = 500_000
 _SIGNIFICANT_DIGITS = 10
 
@@ -41,7 +42,7 @@ def _fit(points: ScratchTable, keys: Sequence[str], regimes: int) -> dict:
     if not points.rows:
         return {**model, "centres": [[0.0] * len(MEASURES)]}
     # K-means draws its starting centres partition by partition, so the layout must follow from the rows alone.
-    laid_out = points.frame.repartition(points.rows // _ROWS_PER_TASK + 1, *keys, "day")
+    laid_out = points.frame.repartition(max(_MIN_TASKS, points.rows // _ROWS_PER_TASK), *keys, "day")
     vectors = laid_out.sortWithinPartitions(*keys, "day").select(array_to_vector(F.array(_scaled(model))).alias("x"))
     fitted = KMeans(k=regimes, featuresCol="x", seed=0, maxIter=100, tol=5e-3).fit(vectors)
     model["centres"] = [[_steady(x) for x in centre] for centre in fitted.clusterCenters()]

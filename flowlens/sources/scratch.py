@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from flowlens.errors import InputError
 from flowlens.sources.files import Files
@@ -35,15 +35,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/flowlens/{purpose}-{uuid.uuid4().hex}"
 
 
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes: a fixed allowance, plus its content if that varies in length."""
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, StructType):
+        content = " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)})"
+    elif isinstance(kind, (StringType, BinaryType)):
+        content = f"octet_length({value})"
+    else:
+        return f"{_BYTES_PER_FIELD}L"
+    return f"{_BYTES_PER_FIELD}L + coalesce({content}, 0)"
+
+
 def total_bytes(schema: StructType) -> Column:
     """An aggregate that measures, on the generous side, how much memory rows of this schema take."""
-    size = F.lit(_BYTES_PER_FIELD * len(schema)).cast("bigint")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, (StructType, ArrayType, MapType)):
-            size += F.zeroifnull(F.octet_length(F.to_json(field.name)))
-    return F.coalesce(F.sum(size), F.lit(0))
+    return F.expr(f"coalesce(sum({' + '.join(_bytes_of(f'`{field.name}`', field.dataType) for field in schema)}), 0)")
 
 
 class ScratchTable:

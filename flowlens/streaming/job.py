@@ -103,10 +103,11 @@ def _split(spark: SparkSession, data_dir: str, name: str, folder: str, deliverie
     """Copy a table into one subfolder per delivery: by equal spans of arrival time, or else in no order at all."""
     if Files(spark).is_complete(folder):
         return
-    rows = read_spread(spark, data_dir, name)
+    table = read_table(spark, data_dir, name)
+    rows = read_spread(spark, data_dir, name) if "body" in table.columns else table
     if name in _ARRIVAL:
         arrival = F.unix_seconds(_ARRIVAL[name])
-        first, last = read_table(spark, data_dir, name).agg(F.min(arrival), F.max(arrival)).first()
+        first, last = table.agg(F.min(arrival), F.max(arrival)).first()
         delivery = F.floor((arrival - F.lit(first)) / (F.lit(last) - F.lit(first) + 1) * deliveries)
     else:
         delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries))

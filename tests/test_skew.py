@@ -45,6 +45,14 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark):
     assert "Broadcast" not in plan_of(skew_join(rows, table, ["key"]))
 
 
+def test_measuring_counts_text_however_deeply_it_is_nested(spark):
+    def size(length: int) -> int:
+        text = f"repeat('é', {length})"
+        return measure(spark.range(10).selectExpr(f"{text} AS a", f"map(1, array(struct({text} AS c), NULL)) AS b"))
+
+    assert size(1000) - size(0) == 10 * 2 * 2000
+
+
 def test_a_repeated_join_serves_one_table_after_another(strained_spark):
     rows, table = _skewed(strained_spark)
     with RepeatedJoin(rows, ["key"]) as join:
