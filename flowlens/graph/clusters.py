@@ -9,28 +9,30 @@ from flowlens.operators.joins import HotKeys, skew_join
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import read_table
 
-_JUMPS = 2
-
 
 def _undirected(links: DataFrame, one: str, other: str) -> DataFrame:
     ends = links.where(f"{one} != {other}").select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
     return ends.distinct()
 
 
-def _followed(leaders: DataFrame, onward: DataFrame, size: int) -> DataFrame:
-    """Replace each ``leader`` that is a node in ``onward``, a table of ``size`` bytes, by its own leader there."""
+def _followed(leaders: DataFrame, onward: DataFrame, size: int, choice: str) -> DataFrame:
+    """Look up each ``leader``'s own ``next_leader`` in ``onward``, a table of ``size`` bytes, and take ``choice``."""
     joined = skew_join(leaders, onward.toDF("leader", "next_leader"), ["leader"], size=size)
-    return joined.selectExpr("node", "coalesce(next_leader, leader) AS leader")
+    return joined.selectExpr("node", f"{choice} AS leader")
 
 
 def _leaders(links: DataFrame, level: int) -> ScratchTable:
-    """Each ``node`` picks the least hash among itself and its neighbours. Its ``leader`` is a few picks further on."""
-    ranks = [F.struct(F.xxhash64(end, F.lit(level)).alias("hash"), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranks).alias("rank"))
-    with ScratchTable(offers.groupBy("node").agg(F.min("rank")["node"].alias("leader"))) as picks:
+    """Give each ``node`` a nearby ``leader``.
+
+    Every node picks its neighbour with the least hash. Following the picks soon ends at two nodes that picked each
+    other, and the smaller of those leads all who got that far.
+    """
+    neighbours = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    pick = F.expr(f"min_by(other, struct(xxhash64(other, {level}), other)) AS leader")
+    with ScratchTable(neighbours.groupBy("node").agg(pick)) as picks:
         leaders = picks.frame
-        for _ in range(_JUMPS):
-            leaders = _followed(leaders, picks.frame, picks.size)
+        for choice in ("next_leader", "next_leader", "least(leader, next_leader)"):
+            leaders = _followed(leaders, picks.frame, picks.size, choice)
         return ScratchTable(leaders)
 
 
@@ -44,9 +46,9 @@ def _contracted(links: DataFrame, leaders: ScratchTable) -> DataFrame:
 def connected_components(links: DataFrame) -> ScratchTable:
     """For each ``node`` of a two-column table of links, a ``leader`` that it shares with just its own component.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020). Every level merges nodes into neighbours and so
-    removes a constant share of them in expectation. The number of levels is logarithmic even for a long chain, and
-    no level gathers a component or a neighbourhood in one place.
+    This is Borůvka's contraction with random weights. Every level merges nodes with their neighbours and so removes
+    most of them. The number of levels is logarithmic even for a long chain, a hub and its spokes merge in one, and no
+    level gathers a component or a neighbourhood in one place.
     """
     remaining = ScratchTable(_undirected(links, *links.columns))
     levels = []
@@ -56,7 +58,7 @@ def connected_components(links: DataFrame) -> ScratchTable:
             remaining = ScratchTable(_contracted(current.frame, levels[-1]))
     resolved = levels[-1].frame
     for level, above in zip(levels[-2::-1], levels[::-1]):
-        resolved = _followed(level.frame, resolved, above.size)
+        resolved = _followed(level.frame, resolved, above.size, "coalesce(next_leader, leader)")
     components = ScratchTable(resolved)
     for table in (remaining, *levels):
         table.discard()
