@@ -45,17 +45,22 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
-    """The frame has the columns and rows that the SQL definition gives on the same tables."""
+def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows that DuckDB gives for a statement over the tables of a data folder."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             if Path(table_path(data_dir, table)).exists():
                 database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{table_path(data_dir, table)}'")
-        result = database.sql(sql_definition(name))
-        expected = result.fetchall()
-        assert expected, "an empty result would prove nothing"
-        assert frame.columns == list(result.columns)
-        assert_rows(frame, expected)
+        result = database.sql(statement)
+        return list(result.columns), result.fetchall()
+
+
+def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
+    """The frame has the columns and rows that the SQL definition gives on the same tables."""
+    columns, expected = run_sql(sql_definition(name), data_dir)
+    assert expected, "an empty result would prove nothing"
+    assert frame.columns == columns
+    assert_rows(frame, expected)
 
 
 def plan_of(frame: DataFrame) -> str:
