@@ -120,9 +120,7 @@ def flow_imbalance() -> Column:
     return F.expr("if(eth_inflow + eth_outflow > 0, try_divide(netflow_eth, eth_inflow + eth_outflow), NULL)")
 
 
-def with_context(
-    flows: DataFrame, network: DataFrame, prices: DataFrame, keys: Sequence[str] = ()
-) -> DataFrame:
+def with_context(flows: DataFrame, network: DataFrame, prices: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Join three finished fact tables: every flow day, with the network sample and price of that day if any."""
     on = [*keys, "day"]
     joined = flows.join(network, on, "left").join(prices, on, "left")
