@@ -50,6 +50,7 @@ def arrival_batches(feed: DataFrame, arrived: str, grain: str) -> list[Batch]:
     def between(first: int, last: int) -> DataFrame:
         return feed.where(f"{arrived} BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
 
+    # Only one summary row per period is fetched; the batches themselves are filters that reach the scan.
     return [Batch(f"{start}-{rows}", grain, start, between(*span)) for start, rows, *span in sorted(periods.collect())]
 
 

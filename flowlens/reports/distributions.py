@@ -51,14 +51,20 @@ def histogram(view: DataFrame, keys: Sequence[str] = (), bins: int = HISTOGRAM_B
         return f"if({number} = {bins}, high, low + (high - low) * ({number}) / {bins})"
 
     whole = Window.partitionBy(*keys, "metric")
-    # The quotient can be off by one for a value on an edge, so the edges themselves have the last word.
+    # The guess counts the bins below a value. It can be off by one on an edge, so the edges have the last word.
     guess = f"least(floor(try_divide((value - low) * {bins}, high - low)), {bins - 1})"
-    corrected = f"guess + 1 - int(value < {edge('guess')}) + int(guess < {bins - 1} AND value >= {edge('guess + 1')})"
+    bin_number = f"""
+        CASE WHEN value IS NULL THEN NULL
+             WHEN low = high THEN {bins // 2 + 1}
+             WHEN value < {edge("guess")} THEN guess
+             WHEN value >= {edge("guess + 1")} THEN least(guess + 2, {bins})
+             ELSE guess + 1 END
+    """
     return (
         by_metric(view, keys, HISTOGRAM_METRICS)
         .withColumns({"low": F.min("value").over(whole), "high": F.max("value").over(whole)})
         .withColumn("guess", F.expr(guess))
-        .withColumn("bin", F.expr(f"if(low = high AND value IS NOT NULL, {bins // 2 + 1}, {corrected})"))
+        .withColumn("bin", F.expr(bin_number))
         .groupBy(*keys, "metric")
         .agg(
             F.expr("min(if(low = high, low - 0.5, low)) AS low"),
