@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
+import tempfile
 from collections.abc import Sequence
 from datetime import UTC, datetime, time
 
@@ -15,6 +16,7 @@ from flowlens.plans.refresh import STAGES, refresh
 from flowlens.plans.settings import ANALYSIS, Settings
 from flowlens.session import create_session
 from flowlens.sources.csv_files import scan_csv, write_csv
+from flowlens.sources.scratch import use_when_local
 from flowlens.sources.tables import replace_table
 
 _MAIN_REPORTS = [f"{ANALYSIS}/{name}" for name in ("health", "extreme_days", "correlations", "fee_spikes")]
@@ -120,6 +122,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("flowlens").setLevel(logging.INFO)
+    use_when_local(tempfile.gettempdir())
     try:
         arguments.command(arguments)
     except InputError as error:

@@ -16,7 +16,7 @@ BROADCAST_SETTING = "spark.flowlens.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 _SAMPLE_FRACTION = 0.01
-_HOT_KEYS = 200
+_HOT_KEYS_PER_TASK = 4
 
 
 def measure(table: DataFrame) -> int:
@@ -32,36 +32,47 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
 
 
 class HotKeys:
-    """The most frequent rows of ``keys``, looked for only when a join has to be salted.
+    """The rows of ``keys`` that would each fill a quarter of a task, looked for only when a join has to be salted.
 
-    They are read off a sample. That only steers where rows are sent: a key that it misses is joined unsalted.
+    There are at most four per shuffle partition. They are read off a sample, which only steers where rows are sent:
+    a key that it misses is joined unsalted.
     """
 
     def __init__(self, keys: DataFrame):
         self._keys = keys
 
     @cached_property
-    def _hashes(self) -> list[str]:
-        sample = self._keys.sample(_SAMPLE_FRACTION, seed=0)
-        counts = sample.groupBy(F.xxhash64(*sample.columns).alias("key")).count()
-        return [f"{row.key}L" for row in counts.orderBy(F.desc("count"), "key").take(_HOT_KEYS)]
+    def hashes(self) -> list[int]:
+        """The ``xxhash64`` of each hot key."""
+        sample = self._keys.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*self._keys.columns).alias("key"))
+        most = _HOT_KEYS_PER_TASK * self._salts
+        counts = sample.rollup("key").count().where("count > 1")
+        top = dict(counts.orderBy(F.desc("count"), "key").take(most + 1))
+        sampled = top.pop(None, 0)
+        return [key for key, count in top.items() if count * most >= sampled]
 
     @cached_property
     def _salts(self) -> int:
         return int(self._keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def _is_hot(self, on: Sequence[str]) -> Column:
-        return F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(self._hashes) or 'NULL'})")
+    def is_hot(self, on: Sequence[str]) -> Column:
+        """Whether the columns ``on`` hold a hot key."""
+        listed = ", ".join(f"{key}L" for key in self.hashes)
+        return F.expr(f"xxhash64({', '.join(on)}) IN ({listed})") if listed else F.lit(False)
 
     def deal(self, rows: DataFrame, on: Sequence[str]) -> DataFrame:
         """Salt hot rows by the partition they come from, which spreads even equal rows and is the same on a retry."""
-        return rows.withColumn("_salt", F.when(self._is_hot(on), F.spark_partition_id() % self._salts).otherwise(0))
+        return rows.withColumn("_salt", F.when(self.is_hot(on), F.spark_partition_id() % self._salts).otherwise(0))
 
     def copy(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
         """Repeat the table rows of hot keys once for every salt."""
-        last_salt = F.when(self._is_hot(on), self._salts - 1).otherwise(0)
+        last_salt = F.when(self.is_hot(on), self._salts - 1).otherwise(0)
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
 
+    def join(self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """The salted join of the skewed ``rows`` with a ``table`` that has few rows per key."""
+        return self.deal(rows, on).join(self.copy(table, on), [*on, "_salt"], how).drop("_salt")
+
 
 def skew_join(
     rows: DataFrame,
@@ -78,8 +89,7 @@ def skew_join(
     """
     if fits_broadcast(rows.sparkSession, measure(table) if size is None else size):
         return rows.join(F.broadcast(table), list(on), how)
-    hot = hot or HotKeys(rows.select(*on))
-    return hot.deal(rows, on).join(hot.copy(table, on), [*on, "_salt"], how).drop("_salt")
+    return (hot or HotKeys(rows.select(*on))).join(rows, table, on, how)
 
 
 class RepeatedJoin:

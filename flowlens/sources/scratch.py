@@ -3,7 +3,6 @@
 Writing a result out cuts its lineage, outlives any executor, and tells the next step exactly how large it is.
 """
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 from typing import Any
@@ -17,17 +16,24 @@ from flowlens.sources.files import Files
 
 _BYTES_PER_FIELD = 24
 
+_local_folder: str | None = None
+
+
+def use_when_local(folder: str) -> None:
+    """Name the scratch folder for sessions that run on this machine alone and have no ``spark.checkpoint.dir``."""
+    global _local_folder
+    _local_folder = folder
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session without one gets a temporary folder."""
+    """The session's checkpoint folder. The library never picks one itself."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not folder and context.master.partition("[")[0] == "local":
+        folder = _local_folder
+    if not folder:
         raise InputError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flowlens-"))
-    return context.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,7 +49,9 @@ def _bytes_of(value: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         content = " + ".join(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif isinstance(kind, ArrayType):
-        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_of('item', kind.elementType)})"
+        item = _bytes_of("item", kind.elementType)
+        one_by_one = f"aggregate({value}, 0L, (total, item) -> total + {item})"
+        content = one_by_one if "item" in item else f"array_size({value}) * ({item})"
     elif isinstance(kind, (StringType, BinaryType)):
         content = f"octet_length({value})"
     else:
