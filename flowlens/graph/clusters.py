@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.amounts import to_eth, wei_sum
 from flowlens.operators.exchanges import AddressBook, value_transfers
 from flowlens.operators.joins import HotKeys, skew_join
-from flowlens.sources.scratch import ScratchTable
+from flowlens.sources.scratch import ScratchTable, in_full_files
 from flowlens.sources.tables import read_table
 
 
@@ -21,19 +21,19 @@ def _followed(leaders: DataFrame, onward: DataFrame, size: int, choice: str) ->
     return joined.selectExpr("node", f"{choice} AS leader")
 
 
-def _leaders(links: DataFrame, level: int) -> ScratchTable:
+def _leaders(links: ScratchTable, level: int) -> ScratchTable:
     """Give each ``node`` a nearby ``leader``.
 
     Every node picks its neighbour with the least hash. Following the picks soon ends at two nodes that picked each
     other, and the smaller of those leads all who got that far.
     """
-    neighbours = links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+    neighbours = links.frame.selectExpr("stack(2, a, b, b, a) AS (node, other)")
     pick = F.expr(f"min_by(other, struct(xxhash64(other, {level}), other)) AS leader")
-    with ScratchTable(neighbours.groupBy("node").agg(pick)) as picks:
+    with ScratchTable(in_full_files(neighbours.groupBy("node").agg(pick), links.rows)) as picks:
         leaders = picks.frame
         for choice in ("next_leader", "next_leader", "least(leader, next_leader)"):
             leaders = _followed(leaders, picks.frame, picks.size, choice)
-        return ScratchTable(leaders)
+        return ScratchTable(in_full_files(leaders, picks.rows))
 
 
 def _contracted(links: DataFrame, leaders: ScratchTable) -> DataFrame:
@@ -54,8 +54,8 @@ def connected_components(links: DataFrame) -> ScratchTable:
     levels = []
     while remaining.rows or not levels:
         with remaining as current:
-            levels.append(_leaders(current.frame, len(levels)))
-            remaining = ScratchTable(_contracted(current.frame, levels[-1]))
+            levels.append(_leaders(current, len(levels)))
+            remaining = ScratchTable(in_full_files(_contracted(current.frame, levels[-1]), current.rows))
     resolved = levels[-1].frame
     for level, above in zip(levels[-2::-1], levels[::-1]):
         resolved = _followed(level.frame, resolved, above.size, "coalesce(next_leader, leader)")
@@ -105,7 +105,8 @@ def wallet_clusters(traces: DataFrame, book: AddressBook) -> DataFrame:
         to_eth(F.sum("deposited")).alias("cluster_inflow_eth"),
         to_eth(F.sum("withdrawn")).alias("cluster_outflow_eth"),
     )
-    return skew_join(members.selectExpr("node AS address", "leader"), clusters, ["leader"], "inner").drop("leader")
+    totals, addresses = ScratchTable(clusters), members.selectExpr("node AS address", "leader")
+    return skew_join(addresses, totals.frame, ["leader"], "inner", totals.size).drop("leader")
 
 
 def counterparty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

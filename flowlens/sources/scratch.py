@@ -4,7 +4,9 @@ Writing a result out cuts its lineage, outlives any executor, and tells the next
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,8 +17,10 @@ from flowlens.errors import InputError
 from flowlens.sources.files import Files
 
 _BYTES_PER_FIELD = 24
+_NARROW_ROWS_PER_FILE = 1_000_000
 
 _local_folder: str | None = None
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def use_when_local(folder: str) -> None:
@@ -64,6 +68,11 @@ def total_bytes(schema: StructType) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(_bytes_of(f'`{field.name}`', field.dataType) for field in schema)}), 0)")
 
 
+def in_full_files(frame: DataFrame, rows: int) -> DataFrame:
+    """Keep about so many narrow ``rows`` from being written as one tiny file per shuffle partition."""
+    return frame.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, rows // _NARROW_ROWS_PER_FILE))
+
+
 class ScratchTable:
     """A DataFrame written to a new folder of its own, with figures gathered by the same job.
 
@@ -82,6 +91,8 @@ class ScratchTable:
         self.rows: int = self.figures.pop("_rows")
         self.size: int = self.figures.pop("_size")
         self.frame = spark.read.schema(self.schema).parquet(self.path)
+        if not under and (scope := _scope.get()):
+            scope.enter_context(self)
 
     def discard(self) -> None:
         """Remove the folder that this table made. Nothing that still reads ``frame`` may run afterwards."""
@@ -95,6 +106,14 @@ class ScratchTable:
         self.discard()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, at the end of the block, the tables that this thread made in the shared folder during it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def read_together(tables: Sequence[ScratchTable]) -> DataFrame:
     """The rows of several scratch tables of one schema, as a single scan."""
     first = tables[0]
