@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.documents import Columns, map_texts, stored, text_digest, whole_text
 from flowlens.operators.joins import HotKeys
-from flowlens.sources.scratch import ScratchTable
+from flowlens.sources.scratch import ScratchTable, in_full_files
 
 
 def with_group_totals(rows: DataFrame, key: str, hot: HotKeys | None = None, **totals: Column) -> DataFrame:
@@ -40,7 +40,7 @@ class Corpus:
         profiled = map_texts(docs, profile, schema, keep=["doc_id", text_digest()])
         self._rows = stored(profiled.withColumn("text_no", F.monotonically_increasing_id()))
         self.rows = self._rows.frame
-        self._classes = stored(
+        self._classes = self.store(
             self.rows.groupBy("digest").agg(
                 F.min("text_no").alias("text_no"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
             )
@@ -48,6 +48,10 @@ class Corpus:
         self.classes = self._classes.frame
         self._copied = HotKeys(self.rows.select("digest"))
 
+    def store(self, rows: DataFrame, **aggregates: Column) -> ScratchTable:
+        """Store a step that has only a few narrow rows per document."""
+        return stored(in_full_files(rows, self._rows.rows), **aggregates)
+
     def profiles(self, *columns: str) -> DataFrame:
         """``classes`` with these columns of the profile."""
         return self.classes.join(self.rows.select("text_no", *columns), "text_no")

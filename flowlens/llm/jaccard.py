@@ -179,21 +179,21 @@ def _tiles_across_blocks(members: DataFrame, tile_texts: int) -> DataFrame:
 
 def _grouped_texts(corpus: Corpus, similarity: Similarity, tile_texts: int) -> ScratchTable:
     """The ``digest`` and smallest ``doc_id`` of each distinct text, with a number for its ``group``."""
-    with stored(_buckets(corpus)) as buckets:
+    with corpus.store(_buckets(corpus)) as buckets:
         counted = with_group_totals(buckets.frame, "bucket", texts=F.count("*"))
         layout = {"blocks": _blocks(F.col("texts"), tile_texts), "group": F.col("text_no")}
-        members = stored(counted.withColumns(layout), most_blocks=F.max("blocks"))
+        members = corpus.store(counted.withColumns(layout), most_blocks=F.max("blocks"))
     with members, _linked_groups(corpus, _tiles_within_blocks(members.frame), similarity) as leaders:
-        texts = stored(_regrouped(corpus.classes.selectExpr("digest", "doc_id", "text_no AS group"), leaders))
+        texts = corpus.store(_regrouped(corpus.classes.selectExpr("digest", "doc_id", "text_no AS group"), leaders))
         if members.figures["most_blocks"] in (None, 1):
             return texts
-        with stored(_regrouped(members.frame.where("blocks > 1"), leaders)) as crowded:
-            tiles = stored(_tiles_across_blocks(crowded.frame, tile_texts))
+        with corpus.store(_regrouped(members.frame.where("blocks > 1"), leaders)) as crowded:
+            tiles = corpus.store(_tiles_across_blocks(crowded.frame, tile_texts))
     with tiles:
         if not tiles.rows:
             return texts
         with texts, _linked_groups(corpus, tiles.frame, similarity) as leaders:
-            return stored(_regrouped(texts.frame, leaders, HotKeys(texts.frame.select("group"))))
+            return corpus.store(_regrouped(texts.frame, leaders, HotKeys(texts.frame.select("group"))))
 
 
 class NearDuplicates:
@@ -218,7 +218,8 @@ class NearDuplicates:
         ):
             led = with_group_totals(texts.frame, "group", first=F.min(F.struct(*id_order(), "digest")))
             findings = led.selectExpr("digest", "first.doc_id AS first_id", "digest = first.digest AS leads")
-            self._rows = stored(corpus.attach(findings, corpus.rows.select("doc_id", "digest", "n_shingles"))).frame
+            rows = corpus.rows.select("doc_id", "digest", "n_shingles")
+            self._rows = corpus.store(corpus.attach(findings, rows)).frame
         crowding.destroy()
         self._docs = docs
 
