@@ -3,3 +3,7 @@
 
 class InputError(RuntimeError):
     """A job's input is missing, half-written or holds nothing to work on."""
+
+
+class ConvergenceError(RuntimeError):
+    """A model was still changing when its passes ran out."""

@@ -21,10 +21,10 @@ SIGNALS = (*AMOUNTS, *COUNTS)
 
 # Counts are added up over this many hours on either side of the hour that is judged.
 _CROWD_REACH = 6
-# A signal with fewer hours of history isn't judged.
-_MIN_HOURS = 24
-# The distance from the median to the 90th percentile of a normal distribution, in standard deviations.
-_NORMAL_P90 = 1.2816
+# In an amount's baseline, all amounts of the exchange together weigh as much as this many of its own other hours.
+_POOLED_HOURS = 4
+# The distances from the median to the 75th and 90th percentiles of a normal distribution, in standard deviations.
+_NORMAL_P75, _NORMAL_P90 = 0.6745, 1.2816
 # The least spread that the logarithm of an amount is credited with, so that a steady one doesn't flag every ripple.
 _MIN_LOG_SPREAD = 0.35
 
@@ -33,7 +33,7 @@ _HOUR_KEY = ["exchange", "hour_start"]
 
 def hourly_activity(traces: DataFrame, book: AddressBook) -> DataFrame:
     """The ``SIGNALS`` and the largest withdrawal per exchange and hour. Internal ETH is booked on its sender."""
-    transfers = book.annotate(value_transfers(traces)).withColumns(
+    transfers = book.annotate(book.screen(value_transfers(traces))).withColumns(
         {
             "exchange": F.coalesce("from_exchange", "to_exchange"),
             "kind": F.expr("if(from_exchange IS NULL, 'inflow', if(to_exchange IS NULL, 'outflow', 'internal'))"),
@@ -65,21 +65,34 @@ def _with_idle_hours(hours: DataFrame) -> DataFrame:
     )
 
 
-def _standardized(signals: DataFrame, residual: Column, min_spread: float) -> DataFrame:
-    """Add ``score``. Centre and spread are quantiles, so the episodes being looked for don't inflate them."""
-    history = Window.partitionBy("exchange", "metric")
-    centre, high = (F.percentile("residual", [0.5, 0.9]).over(history)[place] for place in (0, 1))
-    score = (F.col("residual") - centre) / F.greatest((high - centre) / _NORMAL_P90, F.lit(min_spread))
-    is_known = F.count("*").over(history) >= _MIN_HOURS
-    return signals.withColumn("residual", residual).withColumn("score", F.when(is_known, score))
+def _with_baseline(signals: DataFrame, name: str, *keys: str) -> DataFrame:
+    """Add a struct with the ``centre`` and ``spread`` of the exchange's ``level``, and over how many ``hours``.
+
+    Both come from quantiles that are rounded down, so the episodes being looked for don't inflate them, even in a
+    history of a few hours. The upper quartile bounds the spread in case they reach below the 90th percentile.
+    """
+    history = Window.partitionBy("exchange", *keys)
+    centre, p75, p90 = (F.max(F.expr(f"if(rank <= {q}, level, NULL)")).over(history) for q in (0.5, 0.75, 0.9))
+    spread = F.least((p90 - centre) / _NORMAL_P90, 2 * (p75 - centre) / _NORMAL_P75)
+    baseline = F.struct(centre.alias("centre"), spread.alias("spread"), F.count("*").over(history).alias("hours"))
+    return signals.withColumn("rank", F.percent_rank().over(history.orderBy("level"))).withColumn(name, baseline)
 
 
 def _amount_scores(hours: DataFrame) -> DataFrame:
-    """Each amount against the median of the hours that have one, on a log scale."""
-    usual = F.median("value").over(Window.partitionBy("exchange", "metric"))
-    amounts = by_metric(hours, hours.columns, AMOUNTS).where("value > 0")
-    compared = amounts.withColumns({"observed": F.col("value"), "usual": usual})
-    return _standardized(compared, F.expr("ln(observed / usual)"), _MIN_LOG_SPREAD)
+    """Each amount against the hours that have one, on a log scale.
+
+    The fewer those are, the more the baseline leans on all amounts of the exchange. A first-ever migration is thus
+    judged against the exchange's deposits and withdrawals.
+    """
+    amounts = by_metric(hours, hours.columns, AMOUNTS).where("value > 0").withColumn("level", F.log("value"))
+    trust = F.expr(f"(own.hours - 1) / (own.hours - 1 + {_POOLED_HOURS})")
+    blended = {x: trust * F.col(f"own.{x}") + (1 - trust) * F.col(f"pooled.{x}") for x in ("centre", "spread")}
+    score = f"(level - centre) / greatest(spread, {_MIN_LOG_SPREAD}) AS score"
+    return (
+        _with_baseline(_with_baseline(amounts, "own", "metric"), "pooled")
+        .withColumns(blended)
+        .selectExpr(*hours.columns, "metric", "value AS observed", "exp(centre) AS usual", score)
+    )
 
 
 def _crowd_scores(hours: DataFrame) -> DataFrame:
@@ -95,8 +108,9 @@ def _crowd_scores(hours: DataFrame) -> DataFrame:
         .withColumn("rate", F.avg("value").over(same_hour))
         .withColumns({"observed": F.sum("value").over(around), "usual": F.sum("rate").over(around)})
     )
-    scored = _standardized(compared, F.expr("2 * (sqrt(observed) - sqrt(usual))"), min_spread=1.0)
-    return scored.withColumn("score", F.expr("if(value > rate, score, NULL)")).drop("rate")
+    levels = compared.withColumn("level", F.expr("2 * (sqrt(observed) - sqrt(usual))"))
+    score = "if(value > rate, (level - own.centre) / greatest(own.spread, 1), NULL) AS score"
+    return _with_baseline(levels, "own", "metric").selectExpr(*hours.columns, "metric", "observed", "usual", score)
 
 
 def score_hours(activity: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowlens.errors import ConvergenceError
 from flowlens.operators.ordered import with_ranks
 from flowlens.session import run_together
 from flowlens.sources.files import Files
@@ -25,7 +26,7 @@ def clipped(value: Column, limit: float) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.coalesce(value / limit, F.lit(0.0))))
 
 
-def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+def fit(examples: DataFrame, features: Sequence[str], label: str, max_passes: int = 100) -> PipelineModel:
     """Fit by reweighted least squares, which takes a handful of passes and has no random start.
 
     One neutral example of each class is added as a prior, so that data with one class or none still gives a model.
@@ -35,9 +36,11 @@ def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineMod
     rows = examples.selectExpr(*features, f"double({label}) AS label").union(prior)
     vectors = assembler.transform(rows).select("features", "label").cache()
     try:
-        regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY).fit(vectors)
+        regression = GeneralizedLinearRegression(family="binomial", regParam=_PENALTY, maxIter=max_passes).fit(vectors)
     finally:
         vectors.unpersist()
+    if regression.summary.numIterations >= max_passes:
+        raise ConvergenceError(f"the coefficients were still changing after {max_passes} passes")
     return PipelineModel([assembler, regression])
 
 

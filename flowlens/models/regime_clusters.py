@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.errors import ConvergenceError
 from flowlens.functions.statistics import varies
 from flowlens.operators.series import SERIES, flow_imbalance, read_series_view
 from flowlens.sources.files import Files
@@ -36,28 +37,33 @@ def nearest_regime(model: dict) -> Column:
     return F.array_position(distances, F.array_min(distances)) - 1
 
 
-def _fit(points: ScratchTable, keys: Sequence[str], regimes: int) -> dict:
+def _fit(points: ScratchTable, keys: Sequence[str], regimes: int, max_passes: int) -> dict:
     """The ``scaling`` of each measure, and the scaled ``centres`` by ascending mean imbalance of their days."""
     model = {"scaling": {name: [_steady(x or 0.0) for x in points.figures[name]] for name in MEASURES}}
     if not points.rows:
-        return {**model, "centres": [[0.0] * len(MEASURES)]}
+        return {**model, "centres": [[0.0] * len(MEASURES)], "passes": 0, "converged": True}
     # K-means draws its starting centres partition by partition, so the layout must follow from the rows alone.
     laid_out = points.frame.repartition(max(_MIN_TASKS, points.rows // _ROWS_PER_TASK), *keys, "day")
     vectors = laid_out.sortWithinPartitions(*keys, "day").select(array_to_vector(F.array(_scaled(model))).alias("x"))
-    fitted = KMeans(k=regimes, featuresCol="x", seed=0, maxIter=100, tol=5e-3).fit(vectors)
+    fitted = KMeans(k=regimes, featuresCol="x", seed=0, maxIter=max_passes, tol=5e-3).fit(vectors)
+    model.update(passes=fitted.summary.numIter, converged=fitted.summary.numIter < max_passes)
     model["centres"] = [[_steady(x) for x in centre] for centre in fitted.clusterCenters()]
     means = points.frame.groupBy(nearest_regime(model).alias("centre")).agg(F.avg("imbalance").alias("imbalance"))
     in_order = sorted(means.collect(), key=lambda row: (row.imbalance, row.centre))
     return {**model, "centres": [model["centres"][row.centre] for row in in_order]}
 
 
-def cluster_regimes(view: DataFrame, keys: Sequence[str], model_path: str, regimes: int = 4) -> DataFrame:
-    """Give every day that has all three measures a ``regime``, and save the model as JSON."""
+def cluster_regimes(
+    view: DataFrame, keys: Sequence[str], model_path: str, regimes: int = 4, max_passes: int = 500
+) -> DataFrame:
+    """Give every day that has all three measures a ``regime``, and save the model. An unconverged fit raises."""
     days = view.withColumn("imbalance", flow_imbalance()).select(*keys, "day", *MEASURES).dropna()
     moments = {name: F.array(F.avg(name), F.when(varies(F.col(name)), F.stddev_pop(name))) for name in MEASURES}
     points = ScratchTable(days, **moments)
-    model = _fit(points, keys, regimes)
+    model = _fit(points, keys, regimes, max_passes)
     Files(view.sparkSession).write_record(model_path, model)
+    if not model["converged"]:
+        raise ConvergenceError(f"the centres were still moving after {max_passes} passes; see {model_path}")
     return points.frame.withColumn("regime", nearest_regime(model))
 
 

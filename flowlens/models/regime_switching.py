@@ -1,11 +1,13 @@
 """A Markov-switching regression (Hamilton, 1989) of next-day return on flow imbalance and congestion.
 
 The market is in one of a few hidden states, each with its own coefficients and noise, and moves between them as a
-Markov chain. One model is fitted to all series by expectation maximization. In each pass the executors smooth their
-series and return only sums, from which the next parameters follow.
+Markov chain. The noise follows Student's t distribution, so that an extreme return counts as a sign of turbulence but
+can't found a state of its own. One model is fitted to all series by expectation maximization. In each pass the
+executors smooth their series and return only sums, from which the next parameters follow.
 """
 
 import logging
+import math
 import sys
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -16,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.errors import ConvergenceError
+from flowlens.functions.parsing import finite
 from flowlens.models.logistic import clipped
 from flowlens.operators.series import SERIES, flow_imbalance, read_series_view, with_next_day_return
 from flowlens.sources.files import Files
@@ -28,8 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REGRESSORS = ("intercept", "imbalance", "congestion")
 
-# Returns beyond this many times a series' median move are cut back, so that one bad price can't found a state.
-_MAX_MOVE = 10.0
+DEGREES_OF_FREEDOM = 4
+
+_DENSITY_AT_ZERO = math.gamma((DEGREES_OF_FREEDOM + 1) / 2) / math.gamma(DEGREES_OF_FREEDOM / 2) / math.sqrt(math.pi)
 _RIDGE = 1e-3
 _MIN_VARIANCE = 0.01
 
@@ -44,10 +49,14 @@ class Model(NamedTuple):
 
 
 class _Smoothed(NamedTuple):
-    """What one batch of series says under a model. Days of all series lie end to end."""
+    """What one batch of series says under a model. Days of all series lie end to end.
+
+    A day's ``influence`` on a state's regression falls as its error grows.
+    """
 
     observations: np.ndarray
     starts: np.ndarray
+    influence: np.ndarray
     predicted: np.ndarray
     posterior: np.ndarray
     switches: np.ndarray
@@ -60,7 +69,10 @@ def _smooth(series: pd.DataFrame, model: Model) -> _Smoothed:
     starts = np.cumsum(lengths) - lengths
     observations = np.column_stack([np.concatenate(series[name].to_list()) for name in (*REGRESSORS, "target")])
     errors = observations[:, -1:] - observations[:, :-1] @ model.coefficients.T
-    density = np.exp(-(errors**2) / (2 * model.variance)) / np.sqrt(2 * np.pi * model.variance)
+    width = np.sqrt(DEGREES_OF_FREEDOM * model.variance)
+    closeness = width / np.hypot(width, errors)
+    density = _DENSITY_AT_ZERO / width * closeness ** (DEGREES_OF_FREEDOM + 1)
+    influence = (1 + 1 / DEGREES_OF_FREEDOM) * closeness**2
     # A day without a return favours no state.
     likelihood = np.nan_to_num(density, nan=1.0) + np.finfo(float).tiny
     rows_by_step = [starts[lengths > step] + step for step in range(lengths.max())]
@@ -77,7 +89,7 @@ def _smooth(series: pd.DataFrame, model: Model) -> _Smoothed:
         switches += model.transition * (filtered[rows - 1].T @ surprise)
         posterior[rows - 1] = filtered[rows - 1] * (surprise @ model.transition.T)
     log_likelihood = np.log((predicted * likelihood).sum(axis=1)).sum()
-    return _Smoothed(observations, starts, predicted, posterior, switches, log_likelihood)
+    return _Smoothed(observations, starts, influence, predicted, posterior, switches, log_likelihood)
 
 
 def _expected_sums(sequences: DataFrame, model: Model) -> np.ndarray:
@@ -87,7 +99,7 @@ def _expected_sums(sequences: DataFrame, model: Model) -> np.ndarray:
         for series in batches:
             smoothed = _smooth(series, model)
             known = ~np.isnan(smoothed.observations[:, -1])
-            values, weights = smoothed.observations[known], smoothed.posterior[known]
+            values, weights = smoothed.observations[known], (smoothed.posterior * smoothed.influence)[known]
             products = [(values.T * weight) @ values for weight in weights.T]
             first = smoothed.posterior[smoothed.starts].sum(axis=0)
             parts = smoothed.log_likelihood, first, smoothed.switches, products
@@ -110,20 +122,24 @@ def _maximize(sums: np.ndarray, states: int) -> Model:
     return Model(first / first.sum(), transition, coefficients, np.maximum(variance, _MIN_VARIANCE))
 
 
-def fit_states(sequences: DataFrame, days: int, states: int, tolerance: float = 2e-5, max_passes: int = 100) -> Model:
-    """Fit until a pass gains less than ``tolerance`` in log-likelihood per day. States are ordered by their noise."""
+def fit_states(
+    sequences: DataFrame, days: int, states: int, max_passes: int, tolerance: float = 2e-5
+) -> tuple[Model, int, bool]:
+    """Fit until a pass gains less than ``tolerance`` in log-likelihood per day.
+
+    Returns the model with its states ordered by their noise, the number of passes, and whether it got that far.
+    """
     stay = 0.9 * np.eye(states) + 0.1 / states
     model = Model(np.full(states, 1 / states), stay, np.zeros((states, len(REGRESSORS))), np.geomspace(1, 6, states))
-    reached = -np.inf
-    for _ in range(max_passes if days else 0):
+    reached, passes, converged = -np.inf, 0, not days
+    while not converged and passes < max_passes:
         sums = _expected_sums(sequences, model)
         model, gain, reached = _maximize(sums, states), sums[0] / days - reached, sums[0] / days
+        passes, converged = passes + 1, bool(gain < tolerance)
         log.info("log-likelihood per day: %.6f", reached)
-        if gain < tolerance:
-            break
     order = np.argsort(model.variance, kind="stable")
     ordered = Model(*(part[order] for part in model))
-    return ordered._replace(transition=ordered.transition[:, order])
+    return ordered._replace(transition=ordered.transition[:, order]), passes, converged
 
 
 def as_sequences(view: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -137,7 +153,7 @@ def as_sequences(view: DataFrame, keys: Sequence[str]) -> DataFrame:
         "intercept": F.lit(1.0),
         "imbalance": clipped(flow_imbalance(), 1),
         "congestion": clipped(F.col("block_gas_used_ratio") - 0.5, 0.5),
-        "target": F.when(scaled.isNotNull(), clipped(scaled, _MAX_MOVE) * _MAX_MOVE).otherwise(float("nan")),
+        "target": F.coalesce(finite(scaled), F.lit(math.nan)),
     }
     return (
         with_next_day_return(view, keys)
@@ -183,12 +199,16 @@ def state_probabilities(sequences: DataFrame, keys: Sequence[str], model: Model)
     )
 
 
-def switching_regimes(view: DataFrame, keys: Sequence[str], model_path: str, states: int = 2) -> DataFrame:
-    """Fit the model, save it as JSON, and return each day's state probabilities."""
+def switching_regimes(
+    view: DataFrame, keys: Sequence[str], model_path: str, states: int = 2, max_passes: int = 500
+) -> DataFrame:
+    """Fit the model, save it as JSON, and return each day's state probabilities. An unconverged fit raises."""
     sequences = ScratchTable(as_sequences(view, keys), days=F.sum(F.size("day")))
-    model = fit_states(sequences.frame, sequences.figures["days"] or 0, states)
+    model, passes, converged = fit_states(sequences.frame, sequences.figures["days"] or 0, states, max_passes)
     record = {"regressors": REGRESSORS, **{name: values.tolist() for name, values in model._asdict().items()}}
-    Files(view.sparkSession).write_record(model_path, record)
+    Files(view.sparkSession).write_record(model_path, record | {"passes": passes, "converged": converged})
+    if not converged:
+        raise ConvergenceError(f"the states were still changing after {passes} passes; see {model_path}")
     return state_probabilities(sequences.frame, keys, model)
 
 

@@ -30,7 +30,7 @@ def _pair_ends(pairs: DataFrame) -> DataFrame:
 def behaviour(pairs: DataFrame) -> DataFrame:
     """One row of numeric features per ``address``, from the ``transfers`` and ``wei`` between each pair."""
     ends = _pair_ends(pairs)
-    reach = ends.groupBy(F.col("address").alias("partner")).agg(F.expr("ln(count(*)) AS reach"))
+    reach = ScratchTable(ends.groupBy(F.col("address").alias("partner")).agg(F.expr("ln(count(*)) AS reach")))
     features = []
     for side, on_side in _SIDES.items():
         features += [
@@ -43,7 +43,7 @@ def behaviour(pairs: DataFrame) -> DataFrame:
             ),
         ]
     return (
-        skew_join(ends, reach, ["partner"], "inner")
+        skew_join(ends, reach.frame, ["partner"], "inner", reach.size)
         .groupBy("address")
         .agg(*features, F.expr("double(count_if(is_sent) = 1) AS has_one_payee"))
         .selectExpr(

@@ -11,11 +11,18 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from flowlens.errors import ConvergenceError
 from flowlens.models.anomalies import flow_anomaly_detection
 from flowlens.models.fee_spikes import HOLDOUT_START, fee_spike_forecast, forecast_spikes
 from flowlens.models.inflow import FORECAST_START, exchange_inflow_forecast, forecast_inflows
-from flowlens.models.regime_clusters import MEASURES, market_regime_clusters, nearest_regime
-from flowlens.models.regime_switching import Model, regime_switching_model, state_probabilities, switching_regimes
+from flowlens.models.regime_clusters import MEASURES, cluster_regimes, market_regime_clusters, nearest_regime
+from flowlens.models.regime_switching import (
+    Model,
+    as_sequences,
+    regime_switching_model,
+    state_probabilities,
+    switching_regimes,
+)
 from flowlens.models.returns import next_day_return_regression, regress_returns
 from flowlens.models.wallets import classify_wallets, exchange_wallet_classifier
 from flowlens.operators.exchanges import AddressBook
@@ -154,6 +161,27 @@ def test_planted_episodes_are_found_and_named(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("earlier_migrations", [0, 1, 22])
+def test_rare_episodes_are_found_however_little_history_they_have(spark, tmp_path, earlier_migrations):
+    hours = [at("05-01") + timedelta(hours=hour) for hour in range(100)]
+    traces = [trace("someone", "hot", (1 + n % 3) * ETH, hour) for n, hour in enumerate(hours)]
+    traces += [trace("hot", "cold", ETH, hour) for hour in hours[:earlier_migrations]]
+    traces += [trace("someone", "quiet", eth * ETH, f"05-0{eth}") for eth in (1, 2, 3)]
+    traces += [trace("hot", "cold", 10**6 * ETH, "05-04"), trace("quiet", "thief", 900 * ETH, "05-09")]
+    labels = [label("hot", "Kraken"), label("cold", "Kraken vault"), label("quiet", "Gemini")]
+    found = flow_anomaly_detection(spark, data_folder(tmp_path, traces=traces, address_labels=labels))
+    expected = [("gemini", at("05-09"), "drain"), ("kraken", at("05-04"), "migration")]
+    assert rows_of(found, "exchange", "episode_start", "kind") == expected
+
+
+@pytest.mark.parametrize("fit", [cluster_regimes, switching_regimes])
+def test_a_fit_that_runs_out_of_passes_says_so(spark, tiny_dir, tmp_path, fit):
+    with pytest.raises(ConvergenceError):
+        fit(read_series_view(spark, tiny_dir, "prices", "network"), SERIES, f"{tmp_path}/model.json", max_passes=2)
+    saved = json.loads((tmp_path / "model.json").read_text())
+    assert (saved["passes"], saved["converged"]) == (2, False)
+
+
 def test_a_slow_run_is_found_in_noisy_traffic_with_a_daily_rhythm(spark, tmp_path):
     rng, start, traces = np.random.default_rng(0), at("04-01"), []
     for hour in range(40 * 24):
@@ -177,7 +205,7 @@ def test_state_probabilities_equal_a_sum_over_all_state_paths(spark):
         chances = np.zeros((len(x), 2))
         for path in product((0, 1), repeat=len(x)):
             error, variance = y - effects[path, 0] - effects[path, 1] * x, model.variance[list(path)]
-            fit = np.nanprod(np.exp(-(error**2) / 2 / variance) / np.sqrt(variance))
+            fit = np.nanprod((1 + error**2 / 4 / variance) ** -2.5 / np.sqrt(variance))
             prior = model.initial[path[0]] * math.prod(transition[step] for step in pairwise(path))
             chances[range(len(x)), path] += prior * fit
         expected += [(number, day, s, chances[n, s] / chances[n].sum()) for n, day in enumerate(days) for s in (0, 1)]
@@ -187,7 +215,8 @@ def test_state_probabilities_equal_a_sum_over_all_state_paths(spark):
     assert actual == [(*key, pytest.approx(chance, abs=1e-8)) for *key, chance in expected]
 
 
-def test_planted_states_are_recovered(spark, tmp_path):
+@pytest.mark.parametrize("bad_price", [False, True])
+def test_planted_states_are_recovered(spark, tmp_path, bad_price):
     rng, rows, truth = np.random.default_rng(0), [], {}
     for series in range(12):
         state, next_return = series % 2, None
@@ -197,8 +226,11 @@ def test_planted_states_are_recovered(spark, tmp_path):
             truth[series, day] = state
             next_return = rng.normal([-0.02, 0.02][state] * imbalance, [0.005, 0.03][state])
             state ^= rng.random() < 0.04
+    if bad_price:
+        rows[70] = (*rows[70][:-1], 1e9)
     measures = ("eth_inflow", "eth_outflow", "netflow_eth", "block_gas_used_ratio", "daily_return")
     view = frame(spark, "series_id bigint, day date, " + ", ".join(f"{name} double" for name in measures), rows)
+    assert as_sequences(view, SERIES).where("exists(target, x -> x BETWEEN 1e10 AND 1e12)").count() == bad_price
     result = switching_regimes(view, SERIES, f"{tmp_path}/model.json")
     likeliest = rows_of(result.where("probability > 0.5"), "series_id", "day", "state")
     assert np.mean([truth[series, day] == state for series, day, state in likeliest]) > 0.93
