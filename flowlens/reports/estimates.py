@@ -1,7 +1,7 @@
 """Estimates from summaries of bounded size, where exact answers would shuffle every address or every amount."""
 
+import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from flowlens.sources.tables import read_table, replace_table
 SKETCH_BITS = 14
 
 _QUANTILE_ACCURACY = 10_000
+# The summaries of all tasks are first merged in this many groups.
+_MERGE_GROUPS = 256
 
 
 def _counterparty_sketch() -> Column:
@@ -87,20 +89,21 @@ def heavy_addresses(traces: DataFrame, book: AddressBook, min_share: float = 0.0
     A Misra-Gries summary names a few hundred candidates per side, among them every address that qualifies. A second
     scan counts only those, so the long tail of addresses is never shuffled.
     """
-
-    def side(name: str, column: str) -> DataFrame:
-        known = traces.where(f"success AND {column} IS NOT NULL")
-        return with_plain_addresses(known.selectExpr(f"'{name}' AS side", f"{column} AS address"), "address")
-
-    sides = [side("sender", "from_address"), side("receiver", "to_address")]
-    # One task merges the summaries of all the others, so their number is kept from growing with the input.
-    tasks = int(traces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = reduce(DataFrame.union, (rows.coalesce(tasks).freqItems(["address"], min_share / 2) for rows in sides))
-    candidates = ScratchTable(frequent.selectExpr("explode(address_freqItems) AS address").distinct())
+    ends = "stack(2, 'sender', from_address, 'receiver', to_address) AS (side, address)"
+    sides = with_plain_addresses(traces.where("success").selectExpr(ends).where("address IS NOT NULL"), "address")
+    count = math.ceil(2 / min_share)
+    frequent = (
+        sides.withColumn("part", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("side", "part")
+        .agg(F.expr(f"approx_top_k_accumulate(address, {4 * count}) AS summary"))
+        .groupBy("side")
+        .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {4 * count}), {count}) AS top"))
+    )
+    candidates = ScratchTable(frequent.selectExpr("explode(top.item) AS address").distinct())
     listed = skew_join(book.entries, candidates.frame, ["address"], "left_semi", candidates.size)
     named = candidates.frame.withColumn("candidate", F.col("address"))
     return (
-        skew_join(reduce(DataFrame.union, sides), named, ["address"], size=2 * candidates.size)
+        skew_join(sides, named, ["address"], size=2 * candidates.size)
         .groupBy("side", F.col("candidate").alias("address"))
         .agg(F.count("*").alias("trace_count"))
         .withColumn("share", F.col("trace_count") / F.sum("trace_count").over(Window.partitionBy("side")))
@@ -129,7 +132,9 @@ def priority_sample(flows: DataFrame, size: int = 400, seed: int = 0) -> DataFra
     group = Window.partitionBy(*keys)
     threshold = F.max(F.when(F.col("place") > size, F.col("priority"))).over(group)
     not_drawn = to_eth(F.col("total_wei") - F.sum("value_wei").over(group))
-    portion = F.coalesce(F.try_divide("uplift", F.sum("uplift").over(group)), F.lit(1 / size))
+    # Doubles are added in a fixed order, or their last digits would depend on how the rows arrive.
+    in_order = group.orderBy("place").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    portion = F.coalesce(F.try_divide("uplift", F.sum("uplift").over(in_order)), F.lit(1 / size))
     return (
         top_rows(population, keys, [F.desc("priority"), "trace_id"], size + 1)
         .withColumn("uplift", F.greatest(threshold - F.col("amount_eth"), F.lit(0.0)))

@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.operators.exchanges import read_exchange_book
+from flowlens.operators.flows import read_flows
 from flowlens.reports.estimates import (
     approx_daily_counterparties,
     approx_heavy_addresses,
@@ -13,6 +15,8 @@ from flowlens.reports.estimates import (
     approx_transfer_size_quantiles,
     counterparty_estimates,
     daily_sketches,
+    heavy_addresses,
+    priority_sample,
     trailing_counterparties,
     weighted_flow_sample,
 )
@@ -83,6 +87,19 @@ def test_heavy_addresses(setting):
     assert rows_of(approx_heavy_addresses(*setting)) == expected
 
 
+def test_a_barely_heavy_address_is_found_in_a_long_tail(spark, tiny_dir):
+    ends = "string(if(id % 200 = 7, -1, id)) AS from_address", "string(if(id < 1999, -2, id)) AS to_address"
+    traces = spark.range(400_000, numPartitions=9).selectExpr("true AS success", *ends)
+    assert rows_of(heavy_addresses(traces, read_exchange_book(spark, tiny_dir))) == [("sender", "-1", 2000, False)]
+
+
+def test_weighted_sample_does_not_depend_on_row_order_or_partitions(spark, strained_spark, sample_dir):
+    expected = rows_of(weighted_flow_sample(spark, sample_dir))
+    for seed, session in enumerate((spark, strained_spark)):
+        shuffled = read_flows(session, sample_dir).repartition(5 + seed, F.xxhash64("trace_id", F.lit(seed)))
+        assert rows_of(priority_sample(shuffled)) == expected
+
+
 def test_weighted_sample_is_repeatable_and_adds_up(setting):
     flows = {flow for flow in Chain(setting[1]).flows if flow.wei > 0}
     sample = rows_of(weighted_flow_sample(*setting))
