@@ -7,8 +7,13 @@ the data and belongs to no exchange.
 
 Within a day, wallets take turns in the order of their first payment to another private wallet, and ETH that reaches
 one after its turn joins the next day's pool. So ETH can't circle for ever, and following it always comes to an end.
+
+Most ETH comes to rest within a few hops. What doesn't is in a peel chain, where each wallet hands nearly everything on
+in one main payment. Those payments are composed by doubling, so that a chain of any length is crossed in a single step.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +21,7 @@ from flowlens.functions.amounts import WEI_PER_ETH, to_eth, wei_sum
 from flowlens.operators.exchanges import AddressBook, value_transfers
 from flowlens.operators.flows import flow_day, one_per_trace
 from flowlens.operators.joins import RepeatedJoin, skew_join
+from flowlens.operators.ordered import last_row
 from flowlens.operators.series import in_day_order
 from flowlens.sources.scratch import ScratchTable, read_together
 from flowlens.sources.tables import read_table
@@ -23,6 +29,8 @@ from flowlens.sources.tables import read_table
 # What becomes of ETH that a wallet receives: it stays, goes to an exchange, to another private wallet, or to a service.
 _USES = ("held", "redeposited", "passed_on", "spent")
 _PAYMENT = ("from_address", "from_exchange", "from_private", "to_address", "use", "day")
+_ARRIVAL = ("address", "exchange", "day")
+_PLAIN_HOPS = 12
 
 # Walks through a wallet's days, giving the fraction of each day's pool that stems from the arrivals.
 _POOL_FRACTIONS = """
@@ -35,6 +43,14 @@ _POOL_FRACTIONS = """
         state -> state.fractions)
 """
 
+# The share of what arrives on the day ``d`` that is still there on the day of the ``main`` payment, and leaves with it.
+_MAIN_SHARE = """
+    aggregate(
+        filter(days, x -> x.day BETWEEN d.day AND main.day),
+        1D,
+        (share, x) -> share * if(x.day = main.day, main.eth, x.balance) / x.pool)
+"""
+
 
 def _daily_payments(traces: DataFrame, book: AddressBook) -> DataFrame:
     """The wei paid per day from or to a private wallet, with its ``use`` and the ``first`` of those payments."""
@@ -106,11 +122,67 @@ def _mixed_in(arrivals: DataFrame, wallets_of: RepeatedJoin) -> ScratchTable:
         return ScratchTable(days, moving=F.expr("coalesce(sum(passed_on), 0)"))
 
 
+def _is_moving(hop: ScratchTable) -> bool:
+    return hop.figures["moving"] * WEI_PER_ETH >= 1
+
+
+def _paid_on(hop: ScratchTable, payments_of: RepeatedJoin) -> DataFrame:
+    """Where and when the ETH that a hop's wallets pass on arrives."""
+    paid = payments_of(hop.frame.where("passed_on > 0"), hop.size)
+    return paid.selectExpr("to_address AS address", "exchange", "arrival_day AS day", "eth * fraction AS eth")
+
+
+def _leaps(wallets: DataFrame, main: DataFrame, scope: ExitStack) -> list[ScratchTable]:
+    """Where 1, 2, 4, 8, ... main payments lead from each wallet and day, and what ``share`` of the ETH gets there."""
+    leaps = (
+        wallets.join(main.selectExpr("address", "struct(*) AS main"), "address")
+        .selectExpr("*", "explode(filter(days, d -> d.day <= main.day)) AS d")
+        .selectExpr("address", "d.day", "main.to_address", "main.arrival_day", f"{_MAIN_SHARE} AS share")
+    )
+    levels = []
+    while (level := scope.enter_context(ScratchTable(leaps.where("share > 0")))).rows:
+        levels.append(level)
+        onward = level.frame.selectExpr("address AS to_address", "day AS arrival_day", "struct(*) AS next")
+        leaps = skew_join(level.frame, onward, ["to_address", "arrival_day"], "inner", 2 * level.size).selectExpr(
+            "address", "day", "next.to_address", "next.arrival_day", "share * next.share AS share"
+        )
+    return levels
+
+
+def _along_main_payments(arrivals: DataFrame, levels: list[ScratchTable]) -> DataFrame:
+    """Add all arrivals that follow by main payments alone. Each number of them is one sum of powers of two."""
+    both = "stack(2, address, day, eth, to_address, arrival_day, eth * share) AS (address, day, eth)"
+    for level in levels:
+        summed = arrivals.groupBy(*_ARRIVAL).agg(F.sum("eth").alias("eth"))
+        arrivals = summed.join(level.frame, ["address", "day"], "left").selectExpr("exchange", both).where("eth > 0")
+    return arrivals
+
+
+def _follow_chains(arrivals: DataFrame, wallets: DataFrame, onward: DataFrame) -> list[ScratchTable]:
+    """Follow ETH to its end, each step along whole chains, among the wallets and payments that it can still reach."""
+    with ExitStack() as scope:
+        frontier = scope.enter_context(ScratchTable(arrivals, first_day=F.min("day")))
+        later = onward.where(F.col("day") >= frontier.figures["first_day"])
+        reachable = frontier.frame.select("address").union(later.select("to_address")).distinct()
+        wallets, later = (
+            scope.enter_context(ScratchTable(rows.join(reachable, "address", "left_semi"))) for rows in (wallets, later)
+        )
+        main = scope.enter_context(ScratchTable(last_row(later.frame, ["address"], ["eth"]))).frame
+        levels = _leaps(wallets.frame, main, scope)
+        lesser = later.frame.join(main, ["address", "day", "to_address"], "left_anti")
+        others = scope.enter_context(ScratchTable(lesser))
+        wallets_of = scope.enter_context(RepeatedJoin(wallets.frame, ["address"]))
+        others_of = scope.enter_context(RepeatedJoin(others.frame, ["address", "day"]))
+        steps = [_mixed_in(_along_main_payments(frontier.frame, levels), wallets_of)]
+        while _is_moving(steps[-1]):
+            steps.append(_mixed_in(_along_main_payments(_paid_on(steps[-1], others_of), levels), wallets_of))
+    return steps
+
+
 def attribute_withdrawals(traces: DataFrame, book: AddressBook) -> DataFrame:
     """Per private wallet and exchange: the ETH of that origin it received, and what became of it.
 
-    ``book`` lists all labelled addresses. Each step follows the ETH one hop further, until less than one wei in all
-    is still on the move.
+    ``book`` lists all labelled addresses. The ETH is followed until less than one wei in all is still on the move.
     """
     with _with_arrival_days(_daily_payments(traces, book)) as stored:
         payments = stored.frame.withColumn("eth", to_eth("value_wei"))
@@ -126,11 +198,10 @@ def attribute_withdrawals(traces: DataFrame, book: AddressBook) -> DataFrame:
             RepeatedJoin(onward, ["address", "day"]) as payments_of,
         ):
             hops = [_mixed_in(withdrawn, wallets_of)]
-            while hops[-1].figures["moving"] * WEI_PER_ETH >= 1:
-                arrivals = payments_of(hops[-1].frame.where("passed_on > 0"), hops[-1].size).selectExpr(
-                    "to_address AS address", "exchange", "arrival_day AS day", "eth * fraction AS eth"
-                )
-                hops.append(_mixed_in(arrivals, wallets_of))
+            while _is_moving(hops[-1]) and len(hops) < _PLAIN_HOPS:
+                hops.append(_mixed_in(_paid_on(hops[-1], payments_of), wallets_of))
+            if _is_moving(hops[-1]):
+                hops += _follow_chains(_paid_on(hops[-1], payments_of), wallets.frame, onward)
     totals = read_together(hops).groupBy("address", "exchange")
     uses = [f"{use}_eth" for use in _USES]
     return totals.agg(*(F.expr(f"coalesce(sum({use}), 0) AS {use}_eth") for use in _USES)).selectExpr(

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from flowlens.graph import search
+from flowlens.graph import attribution, search
 from flowlens.graph.attribution import withdrawn_value_attribution
 from flowlens.graph.clusters import connected_components, counterparty_clusters
 from flowlens.graph.funding import funding_origin
@@ -96,7 +96,9 @@ def _attributed_turn_by_turn(chain: Chain) -> dict[tuple[str, str], np.ndarray]:
     return {(w, name): uses[w][:, i] for w in uses.keys() - chain.labelled for i, name in enumerate(exchanges)}
 
 
-def test_attribution_equals_playing_through_the_days_and_conserves_value(setting):
+@pytest.mark.parametrize("plain_hops", [1, 1000])
+def test_attribution_equals_playing_through_the_days_and_conserves_value(setting, monkeypatch, plain_hops):
+    monkeypatch.setattr(attribution, "_PLAIN_HOPS", plain_hops)
     chain = Chain(setting[1])
     actual = {row[:2]: row[3:] for row in rows_of(withdrawn_value_attribution(*setting))}
     expected = _attributed_turn_by_turn(chain)
@@ -172,6 +174,19 @@ def test_a_chain_of_a_thousand_wallets_is_crossed_in_few_steps(spark, tmp_path):
     assert tables_written.call_count < 100
 
 
+def test_attribution_crosses_a_peel_chain_of_a_thousand_in_few_steps(spark, tmp_path):
+    path, traces = ["k", *(f"w{n}" for n in range(1000))], []
+    for n, (sender, receiver) in enumerate(pairwise(path)):
+        time = at("05-01") + timedelta(minutes=10 * n)
+        traces += [trace(sender, receiver, (1000 - n) * ETH, time)]
+        traces += [trace(receiver, f"peel{n}", ETH, time + timedelta(seconds=1))]
+    with patch.object(attribution, "ScratchTable", wraps=attribution.ScratchTable) as tables_written:
+        attributed = withdrawn_value_attribution(spark, data_folder(tmp_path, traces=traces, address_labels=LABELS))
+    relays = [(f"w{n}", "kraken", 1000.0 - n, 0.0, 0.0, 1000.0 - n, 0.0) for n in range(1000)]
+    assert_rows(attributed, relays + [(f"peel{n}", "kraken", 1.0, 1.0, 0.0, 0.0, 0.0) for n in range(1000)])
+    assert tables_written.call_count < 100
+
+
 def test_a_funding_chain_of_a_thousand_is_followed_to_its_root(spark, tmp_path):
     path = ["k", *(f"w{n}" for n in range(1000))]
     folder = data_folder(tmp_path, traces=[trace(*pair) for pair in pairwise([*path, "k"])], address_labels=LABELS)
