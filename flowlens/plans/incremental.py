@@ -15,6 +15,7 @@ from flowlens.functions.amounts import WEI
 from flowlens.functions.dates import utc_day, utc_period
 from flowlens.operators.exchanges import AddressBook, read_exchange_book
 from flowlens.operators.flows import LOOKBACK_DAYS, eth_flows, flow_day, flow_totals
+from flowlens.operators.joins import skew_join
 from flowlens.operators.ordered import last_row
 from flowlens.operators.prices import last_closes
 from flowlens.operators.series import with_returns
@@ -23,7 +24,7 @@ from flowlens.sources.candles import candles_in, page_entries
 from flowlens.sources.envelopes import parse_envelopes, rejected_envelopes, result_rows
 from flowlens.sources.files import Files
 from flowlens.sources.json_bodies import without_accepted_bodies
-from flowlens.sources.merge_table import MergeTable
+from flowlens.sources.merge_table import LayeredTable, MergeTable
 from flowlens.sources.scratch import ScratchTable, new_folder
 from flowlens.sources.tables import read_spread, read_table, replace_table
 
@@ -57,7 +58,7 @@ def arrival_batches(feed: DataFrame, arrived: str, grain: str) -> list[Batch]:
 class History(ABC):
     """A stored ``table`` that is kept up with a feed."""
 
-    table: MergeTable
+    table: MergeTable | LayeredTable
 
     @abstractmethod
     def merge(self, batch: Batch) -> None:
@@ -149,29 +150,28 @@ class ResultHistory(History):
 
 
 class PriceHistory(History):
-    """The latest close per symbol and day, with returns and volatility, partitioned by a hash of the symbol.
+    """The latest close per symbol and day, with returns and volatility.
 
     A changed close reaches as far forward as missing closes carry it, so the returns of each symbol in a batch are
-    derived anew. Other symbols' rows are left as they are.
+    derived anew. Only the days that come out differently are written.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, output_dir: str):
         schema = (
             "symbol string, day date, fetched_at timestamp, page_id bigint, candle_pos bigint, price_usd double, "
-            "daily_return double, rolling_vol_7d double, bucket int"
+            "daily_return double, rolling_vol_7d double"
         )
-        self.table = MergeTable(spark, f"{output_dir}/price_history", schema, partition="bucket")
-        self._bucket = self.table.hash_bucket("symbol", buckets)
-
-    def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        symbols = arrived.select("symbol").distinct()
-        closes = stored.join(symbols, "symbol", "left_semi").unionByName(arrived, allowMissingColumns=True)
-        repaired = with_returns(last_closes(closes), ["symbol"]).withColumn("bucket", self._bucket)
-        return stored.join(symbols, "symbol", "left_anti").unionByName(repaired)
+        path = f"{output_dir}/price_history"
+        self.table = LayeredTable(spark, path, schema, lambda rows: last_row(rows, ["symbol", "day"], ["layer"]))
 
     def merge(self, batch: Batch) -> None:
-        closes = last_closes(candles_in(page_entries(batch.rows)))
-        self.table.merge(batch.name, closes.withColumn("bucket", self._bucket), self._combine)
+        if self.table.applied(batch.name) is not None:
+            return
+        with ScratchTable(last_closes(candles_in(page_entries(batch.rows)))) as arrived:
+            symbols = arrived.frame.select("symbol").distinct()
+            stored = self.table.read(lambda rows: skew_join(rows, symbols, ["symbol"], "left_semi", arrived.size))
+            closes = last_closes(stored.unionByName(arrived.frame, allowMissingColumns=True))
+            self.table.upsert(batch.name, with_returns(closes, ["symbol"]).select(stored.columns).subtract(stored))
 
     def read(self) -> DataFrame:
         return self.table.read().select("symbol", "day", "page_id", "price_usd", "daily_return", "rolling_vol_7d")

@@ -5,19 +5,28 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.exchanges import with_plain_addresses
 from flowlens.operators.flows import flow_day
+from flowlens.operators.joins import skew_join
 from flowlens.plans.settings import REJECTED
 from flowlens.session import run_together
-from flowlens.sources.scratch import new_folder
+from flowlens.sources.scratch import ScratchTable, new_folder
 from flowlens.sources.tables import read_table, replace_table, table_path
 
 _ADDRESS = r"^0[xX]\p{XDigit}{40}\z"
+_ROWS_PER_SLICE = 1_000_000
 
 
-def load_traces(traces: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def delivered_days(traces: DataFrame) -> ScratchTable:
+    """The ``input_rows`` of each ``day``, counted from a single column of the feed."""
+    return ScratchTable(traces.groupBy(flow_day()).agg(F.count("*").alias("input_rows")))
+
+
+def load_traces(traces: DataFrame, days: ScratchTable, output_dir: str) -> tuple[DataFrame, DataFrame]:
     """Replace the trace store and its quarantine, and return both as stored.
 
     Each trace is kept once, with the number of its ``deliveries``. The store is laid out as an input table, so the
     output folder can serve as the source of traces for any other job.
+
+    One shuffle both merges repeats and gathers days. ``days`` tells into how many slices each day must be cut for it.
     """
     reason = (
         F.when(F.col("success").isNull(), "unknown_outcome")
@@ -25,31 +34,36 @@ def load_traces(traces: DataFrame, output_dir: str) -> tuple[DataFrame, DataFram
         .when(F.col("value_wei") < 0, "negative_value")
         .when(~F.col("from_address").rlike(_ADDRESS) | ~F.col("to_address").rlike(_ADDRESS), "malformed_address")
     )
-
-    def once_each(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(rows.columns).agg(F.count("*").alias("deliveries")).withColumn("day", flow_day())
-
-    accepted = with_plain_addresses(once_each(traces.where(reason.isNull())), "from_address", "to_address")
-    rejected = once_each(traces.withColumn("reason", reason).where("reason IS NOT NULL"))
-    stored, quarantined = run_together(
-        traces.sparkSession,
-        lambda: replace_table(accepted, table_path(output_dir, "traces"), partition_by=["day"]),
-        lambda: replace_table(rejected, f"{output_dir}/{REJECTED}/traces"),
+    own_slice = F.pmod(F.xxhash64("trace_id"), F.ceil(F.col("input_rows") / _ROWS_PER_SLICE))
+    dated = traces.withColumn("day", flow_day())
+    once_each = (
+        skew_join(dated, days.frame, ["day"], "inner", days.size)
+        .withColumn("slice", own_slice)
+        .repartition("day", "slice")
+        .groupBy(*dated.columns, "slice")
+        .agg(F.count("*").alias("deliveries"))
+        .select(*dated.drop("day").columns, reason.alias("reason"), "deliveries", "day")
     )
+    with ScratchTable(once_each.sortWithinPartitions(F.isnull("reason"), "day")) as classified:
+        accepted = with_plain_addresses(classified.frame.where("reason IS NULL"), "from_address", "to_address")
+        stored, quarantined = run_together(
+            traces.sparkSession,
+            lambda: replace_table(accepted.drop("reason"), table_path(output_dir, "traces"), ["day"], arranged=True),
+            lambda: replace_table(classified.frame.where("reason IS NOT NULL"), f"{output_dir}/{REJECTED}/traces"),
+        )
     return stored, quarantined
 
 
-def reconcile(traces: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+def reconcile(days: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per day, the rows of the feed beside what the two written tables hold, and the wei that stored traces moved."""
-    delivered = traces.select(flow_day(), F.lit("input").alias("place"))
     kept = stored.selectExpr("day", "'stored' AS place", "deliveries", "if(success, value_wei, NULL) AS moved")
     set_aside = quarantined.selectExpr("day", "'quarantined' AS place", "deliveries")
     return (
-        delivered.unionByName(kept, allowMissingColumns=True)
+        days.unionByName(kept, allowMissingColumns=True)
         .unionByName(set_aside, allowMissingColumns=True)
         .groupBy("day")
         .agg(
-            F.expr("count_if(place = 'input') AS input_rows"),
+            F.expr("sum(input_rows) AS input_rows"),
             F.expr("coalesce(sum(deliveries - 1), 0) AS repeated_rows"),
             F.expr("count_if(place = 'quarantined') AS quarantined_rows"),
             F.expr("count_if(place = 'stored') AS stored_rows"),
@@ -61,4 +75,5 @@ def reconcile(traces: DataFrame, stored: DataFrame, quarantined: DataFrame) -> D
 def trace_store_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the trace feed into the store, and return the daily proof that every row is accounted for."""
     traces = read_table(spark, data_dir, "traces")
-    return reconcile(traces, *load_traces(traces, output_dir or new_folder(spark, "traces")))
+    days = delivered_days(traces)
+    return reconcile(days.frame, *load_traces(traces, days, output_dir or new_folder(spark, "traces")))

@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 from flowlens.sources.files import Files
 from flowlens.sources.scratch import ScratchTable
 
-DEFAULT_BUCKETS = 16
-
 
 class MergeTable:
     """A plain partitioned Parquet folder of which each named batch rewrites only the partitions it touches.
@@ -30,11 +28,6 @@ class MergeTable:
         self._pending = f"{path}/_pending.json"
         self._files.make_folder(f"{path}/_batches")
 
-    def hash_bucket(self, key: str, buckets: int | None = None) -> Column:
-        """The partition value of a table that has no date to be partitioned by. Its first use fixes ``buckets``."""
-        count = self._files.pin(self.path, "buckets", buckets, DEFAULT_BUCKETS)
-        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
-
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, or only those of the given partitions."""
         rows = self._spark.read.schema(self._schema).parquet(self.path).selectExpr(*self._schema.names)
@@ -113,3 +106,41 @@ class MergeTable:
 
     def _record_path(self, batch: str | int) -> str:
         return f"{self.path}/_batches/{batch}.json"
+
+
+class LayeredTable:
+    """A keyed table with no date to be partitioned by, to which each named batch adds only its own rows.
+
+    They form a new ``layer``. ``combine`` reduces the rows of any adjacent layers to current ones, higher layers being
+    newer, and is applied on reading. A batch also absorbs the layers below it that are at most twice its size. So there
+    are only logarithmically many layers, and a large one is rewritten only once half as many rows have come again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
+        self._layers = MergeTable(spark, path, f"{schema}, layer int", partition="layer")
+        self._combine = combine
+
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those of the keys that ``only`` lets through."""
+        return self._combine(only(self._layers.read())).drop("layer")
+
+    def applied(self, batch: str | int) -> list[str] | None:
+        """The layers that a batch wrote, or None if it is still to be applied."""
+        return self._layers.applied(batch)
+
+    def upsert(self, batch: str | int, changes: DataFrame) -> None:
+        """Add a batch, unless it is on record."""
+        if self.applied(batch) is not None:
+            return
+        sizes = dict(self._layers.read().groupBy("layer").count().collect())
+        with ScratchTable(changes) as arrived:
+            target, rows = len(sizes), arrived.rows
+            while target and sizes[target - 1] <= 2 * rows:
+                target, rows = target - 1, rows + sizes[target - 1]
+
+            def merged(older: DataFrame) -> DataFrame:
+                newest = arrived.frame.withColumn("layer", F.lit(len(sizes)))
+                return self._combine(older.unionByName(newest)).withColumn("layer", F.lit(target))
+
+            replaced = range(target, max(len(sizes), target + 1)) if rows else []
+            self._layers.replace(batch, list(map(str, replaced)), merged)

@@ -16,6 +16,7 @@ SCHEMAS = {
     "block_responses": "response_id bigint, block_number bigint, fetched_at timestamp, body string",
     "candle_pages": "page_id bigint, symbol string, page_no bigint, fetched_at timestamp, body string",
     "result_envelopes": "envelope_id bigint, query_id bigint, fetched_at timestamp, body string",
+    "opening_balances": "entry_id bigint, address string, balance_wei decimal(38,0)",
     "flow_files": "file_id bigint, body string",
     "series_flows": "series_id bigint, day date, eth_inflow double, eth_outflow double",
     "series_prices": "series_id bigint, day date, price_usd double",
@@ -62,12 +63,13 @@ def read_saved_files(spark: SparkSession, path: str, name: str, **columns: Colum
     return files.withColumns(columns).select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False) -> DataFrame:
     """Overwrite a Parquet table and return it as stored.
 
-    Rebalancing writes a small partition as one file and still splits a large one over many tasks.
+    Unless the rows are already ``arranged`` by partition, they are rebalanced. That writes a small partition as one
+    file and still splits a large one over many tasks.
     """
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    balanced = rows.hint("rebalance", *partition_by) if partition_by and not arranged else rows
+    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)

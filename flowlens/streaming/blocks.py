@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.dates import HOUR, add_seconds, each_day, utc_day
 from flowlens.operators.exchanges import AddressBook, read_exchange_book, settled
 from flowlens.operators.flows import flow_day
+from flowlens.operators.joins import skew_join
 from flowlens.operators.network import (
     NOON,
     RESPONSE_ORDER,
@@ -133,7 +134,8 @@ class FlowFees(StreamJob):
     """Every exchange flow with the base fee of its block, whichever of the two arrives first.
 
     A stream-stream outer join needs a watermark and would lose late rows. Instead, both sides are stored by period.
-    A batch matches its new flows, and matches again the stored ones from the time that its responses can serve.
+    A batch matches its new flows, and matches again the stored ones of the blocks that got a response. It rewrites
+    only the periods that hold such a flow.
     """
 
     PATIENCE_SECONDS = HOUR
@@ -158,26 +160,30 @@ class FlowFees(StreamJob):
         return transfers.unionByName(fees, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        oldest_served = add_seconds("fetched_at", -self.PATIENCE_SECONDS)
-        with ScratchTable(
-            batch,
-            own_periods=F.expr("collect_set(string(period))"),
-            served_periods=F.collect_set(self.period(oldest_served).cast("string")),
-            served_from=F.min(F.unix_micros(oldest_served)),
-        ) as arrived:
-            figures = arrived.figures
-            self._fees.admit(batch_id, arrived.frame.where("response_id IS NOT NULL"), figures["own_periods"])
-            periods = sorted({*figures["own_periods"], *figures["served_periods"]})
-            is_served = (F.unix_micros("block_time") >= figures["served_from"]).eqNullSafe(True)
-
-            def rematched(stored: DataFrame) -> DataFrame:
-                again = stored.where(is_served).drop("base_fee_gwei")
-                delivered = self._book.flows(arrived.frame).select(again.columns).distinct()
-                unmatched = again.unionByName(delivered.join(stored, "trace_id", "left_anti"))
-                matched = with_timely_fees(unmatched, self._fees.read(self.widened(periods, 1)), self.PATIENCE_SECONDS)
-                return stored.where(~is_served).unionByName(matched)
-
-            self.flows.replace(batch_id, periods, rematched)
+        if self.flows.applied(batch_id) is not None:
+            return
+        oldest_served = self.period(add_seconds("fetched_at", -self.PATIENCE_SECONDS)).cast("string")
+        arrived = ScratchTable(batch, own=F.expr("collect_set(string(period))"), served=F.collect_set(oldest_served))
+        periods = sorted({*arrived.figures["own"], *arrived.figures["served"]})
+        answers = self._fees.admit(batch_id, arrived.frame.where("response_id IS NOT NULL"), arrived.figures["own"])
+
+        def of_blocks(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+            numbers = ScratchTable(wanted.select("block_number").distinct())
+            return skew_join(rows, numbers.frame, ["block_number"], "left_semi", numbers.size)
+
+        stored = self.flows.read(periods).drop("base_fee_gwei")
+        delivered = self._book.flows(arrived.frame).select(stored.columns).distinct()
+        due = ScratchTable(
+            of_blocks(stored, answers).unionByName(delivered.join(stored, "trace_id", "left_anti")),
+            periods=F.expr("collect_set(string(period))"),
+        )
+
+        def rematched(before: DataFrame) -> DataFrame:
+            fees = of_blocks(self._fees.read(self.widened(due.figures["periods"], 1)), due.frame)
+            matched = with_timely_fees(due.frame, fees, self.PATIENCE_SECONDS)
+            return before.join(due.frame, "trace_id", "left_anti").unionByName(matched)
+
+        self.flows.replace(batch_id, due.figures["periods"], rematched)
 
     def result(self) -> DataFrame:
         return self.flows.read().select("trace_id", "block_number", "direction", "base_fee_gwei")

@@ -9,8 +9,9 @@ from flowlens.functions.amounts import WEI, to_eth, wei_sum
 from flowlens.functions.dates import HOUR, add_seconds, utc_hour
 from flowlens.operators.exchanges import AddressBook, read_exchange_book
 from flowlens.operators.flows import eth_flows, eth_sides, flow_day, flow_totals, side_sums
-from flowlens.operators.joins import fits_broadcast
-from flowlens.sources.merge_table import MergeTable
+from flowlens.operators.joins import fits_broadcast, skew_join
+from flowlens.sources.merge_table import LayeredTable, MergeTable
+from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import read_table
 from flowlens.streaming.job import DAILY_STATE_PARTITIONS, StreamJob, replay
 from flowlens.streaming.ledger import Ledger
@@ -145,7 +146,11 @@ class OutflowAlerts(HourlyFlows):
 
 
 def join_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Fuse each counterparty's partial sessions wherever they overlap or lie at most ``gap_seconds`` apart."""
+    """Fuse each counterparty's partial sessions wherever they overlap or lie at most ``gap_seconds`` apart.
+
+    Stored sessions have a ``period``, and new pieces have none. Only sessions that hold a new piece are returned, each
+    with the stored ones that it ``replaces``.
+    """
     in_order = Window.partitionBy("counterparty").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -157,8 +162,11 @@ def join_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
             F.expr("max(session_end) AS session_end"),
             F.expr("sum(deposits) AS deposits"),
             F.expr("sum(inflow_wei) AS inflow_wei"),
+            F.expr("collect_list(struct(period, session_start)) FILTER (WHERE period IS NOT NULL) AS replaces"),
+            F.expr("bool_or(period IS NULL) AS has_news"),
         )
-        .drop("session")
+        .where("has_news")
+        .drop("session", "has_news")
     )
 
 
@@ -166,7 +174,8 @@ class DepositSessions(OncePerTrace):
     """Bursts of deposits by one address, partitioned by the period in which they end.
 
     The deposits within one slot of the gap's length always share a session, so they are added up first. Even the
-    busiest address then has at most 48 pieces a day to be put in order.
+    busiest address then has at most 48 pieces a day to be put in order. A batch rewrites only the periods of the
+    sessions that it changes.
     """
 
     GAP_SECONDS = 30 * 60
@@ -194,50 +203,52 @@ class DepositSessions(OncePerTrace):
             )
             .drop("slot")
         )
+        if self.sessions.applied(batch_id) is not None:
+            return
+        arrived = ScratchTable(pieces, last=F.max(F.unix_micros("session_end")))
+        both = self._within_reach(arrived, periods).unionByName(arrived.frame, allowMissingColumns=True)
+        changed = ScratchTable(
+            join_sessions(both, self.GAP_SECONDS).withColumn("period", self.period("session_end")),
+            periods=F.expr("array_distinct(flatten(collect_set(array_union(replaces.period, array(period)))))"),
+        )
 
         def combine(stored: DataFrame) -> DataFrame:
-            joined = join_sessions(stored.drop("period").unionByName(pieces), self.GAP_SECONDS)
-            return joined.withColumn("period", self.period("session_end"))
+            replaced = changed.frame.select("counterparty", F.inline("replaces"))
+            return stored.join(replaced, replaced.columns, "left_anti").unionByName(changed.frame.drop("replaces"))
+
+        self.sessions.replace(batch_id, sorted(map(str, changed.figures["periods"])), combine)
 
-        # A deposit can extend a session that ended just before it, or fall into one that ended any time later.
+    def _within_reach(self, pieces: ScratchTable, periods: list[str]) -> DataFrame:
+        """The stored sessions of the pieces' counterparties that neither ended before them nor began after them."""
         earliest = min(self.widened(periods, -1))
-        within_reach = {period for period in self.sessions.partitions() if period >= earliest}
-        self.sessions.replace(batch_id, sorted(within_reach.union(periods)), combine)
+        ended_since = self.sessions.read([period for period in self.sessions.partitions() if period >= earliest])
+        latest = add_seconds(F.timestamp_micros(F.lit(pieces.figures["last"] or 0)), self.GAP_SECONDS)
+        overlapping = ended_since.where(F.col("session_start") <= latest)
+        depositors = pieces.frame.select("counterparty").distinct()
+        return skew_join(overlapping, depositors, ["counterparty"], "left_semi", pieces.size)
 
     def result(self) -> DataFrame:
         return self.sessions.read().withColumn("eth_inflow", to_eth("inflow_wei")).drop("inflow_wei", "period")
 
 
 class WalletBalances(OncePerTrace):
-    """What every exchange wallet has received and sent, to the wei, partitioned by a hash of its address."""
+    """What every exchange wallet has received and sent, to the wei. A batch writes only the wallets that it changes."""
 
     ledger_columns = "from_address string, from_exchange string, to_address string, to_exchange string"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        book: AddressBook,
-        output_dir: str | None = None,
-        grain: str = "week",
-        buckets: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, book: AddressBook, output_dir: str | None = None, grain: str = "week"):
         super().__init__(spark, book, output_dir, grain)
-        schema = (
-            f"address string, exchange string, received_wei {WEI}, sent_wei {WEI}, last_active timestamp, bucket int"
-        )
-        self.balances = MergeTable(spark, f"{self.output_dir}/wallet_balances", schema, partition="bucket")
-        self._bucket = self.balances.hash_bucket("address", buckets)
+        schema = f"address string, exchange string, received_wei {WEI}, sent_wei {WEI}, last_active timestamp"
+        self.balances = LayeredTable(spark, f"{self.output_dir}/wallet_balances", schema, self._added_up)
 
     def relevant(self, traces: DataFrame) -> DataFrame:
-        return self.book.annotate(traces).where("from_exchange IS NOT NULL OR to_exchange IS NOT NULL")
+        return self.book.annotate(self.book.screen(traces)).where("coalesce(from_exchange, to_exchange) IS NOT NULL")
 
     @staticmethod
     def _added_up(entries: DataFrame) -> DataFrame:
         """A sum that has outgrown 38 digits is null, and stays so."""
         sums = [f"if(count({wei}) = count(*), try_sum({wei}), NULL) AS {wei}" for wei in ("received_wei", "sent_wei")]
-        return entries.groupBy("address", "exchange", "bucket").agg(
-            *map(F.expr, sums), F.max("last_active").alias("last_active")
-        )
+        return entries.groupBy("address", "exchange").agg(*map(F.expr, sums), F.max("last_active").alias("last_active"))
 
     def absorb(self, fresh: DataFrame, periods: list[str], batch_id: int) -> None:
         entries = fresh.selectExpr(
@@ -247,8 +258,7 @@ class WalletBalances(OncePerTrace):
                       from_address, from_exchange, 0::{WEI}, coalesce(value_wei, 0))
                 AS (address, exchange, received_wei, sent_wei)""",
         )
-        changes = self._added_up(entries.where("exchange IS NOT NULL").withColumn("bucket", self._bucket))
-        self.balances.merge(batch_id, changes, lambda old, new: self._added_up(old.unionByName(new)))
+        self.balances.upsert(batch_id, self._added_up(entries.where("exchange IS NOT NULL")))
 
     def result(self) -> DataFrame:
         net = "try_subtract(received_wei, sent_wei) AS net_wei"

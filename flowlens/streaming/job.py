@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowlens.functions.dates import utc_period
 from flowlens.session import run_together
 from flowlens.sources.files import Files
-from flowlens.sources.scratch import new_folder
+from flowlens.sources.scratch import new_folder, scratch_scope
 from flowlens.sources.tables import SCHEMAS, read_spread, read_table, table_path
 
 MAX_BATCH_BYTES = 64 * 2**30
@@ -44,6 +44,7 @@ class StreamJob(ABC):
 
     Dated tables are partitioned by ``grain``, "week" or "day". The checkpoint lies beside them, so a job made anew
     for the same folder resumes where the last one stopped. ``apply`` may be given a batch twice and counts it once.
+    Any scratch tables that it makes are discarded when the batch ends.
 
     Spark commits one state store per shuffle partition in every batch, however empty. A job whose stream shuffles
     only a row per day from each task therefore names a small number of ``state_partitions``.
@@ -84,7 +85,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(self.apply)
+            .foreachBatch(scratch_scope()(self.apply))
         )
         with _shuffle_partitions(self.spark, self.state_partitions) if self.state_partitions else nullcontext():
             return writer.start()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowlens.operators.ordered import top_rows
 from flowlens.operators.prices import last_closes
 from flowlens.sources.candles import candles_in, page_entries, rejected_pages
-from flowlens.sources.merge_table import MergeTable
+from flowlens.sources.merge_table import LayeredTable
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import replace_table
 from flowlens.streaming.job import StreamJob, replay
@@ -20,17 +20,17 @@ class LatestPrices(StreamJob):
 
     inputs = ("candle_pages",)
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, output_dir: str | None = None):
         super().__init__(spark, output_dir)
         schema = (
             "symbol string, place bigint, day date, price_usd double, fetched_at timestamp, page_id bigint, "
-            "candle_pos bigint, bucket int"
+            "candle_pos bigint"
         )
-        self.closes = MergeTable(spark, f"{self.output_dir}/latest_closes", schema, partition="bucket")
-        self._bucket = self.closes.hash_bucket("symbol", buckets)
+        self.closes = LayeredTable(spark, f"{self.output_dir}/latest_closes", schema, self._newest_two)
 
-    def _newest_two(self, candles: DataFrame) -> DataFrame:
-        return top_rows(last_closes(candles), ["symbol"], [F.desc("day")], 2).withColumn("bucket", self._bucket)
+    @staticmethod
+    def _newest_two(candles: DataFrame) -> DataFrame:
+        return top_rows(last_closes(candles), ["symbol"], [F.desc("day")], 2)
 
     def transform(self, pages: DataFrame) -> DataFrame:
         return page_entries(pages)
@@ -38,8 +38,7 @@ class LatestPrices(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with ScratchTable(batch) as entries:
             replace_table(rejected_pages(entries.frame), f"{self.output_dir}/rejected/batch={batch_id}")
-            arrived = self._newest_two(candles_in(entries.frame).where("price_usd IS NOT NULL"))
-            self.closes.merge(batch_id, arrived, lambda old, new: self._newest_two(old.unionByName(new)))
+            self.closes.upsert(batch_id, self._newest_two(candles_in(entries.frame).where("price_usd IS NOT NULL")))
 
     def result(self) -> DataFrame:
         columns = [

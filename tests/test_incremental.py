@@ -58,12 +58,24 @@ def test_a_finished_close_repairs_the_returns_after_it(spark, tmp_path):
     ]
     batches = arrival_batches(frame(spark, "candle_pages", pages), "fetched_at", "week")
     for name, order in (("forwards", batches), ("backwards", _backwards_and_again(batches))):
-        history = PriceHistory(spark, f"{tmp_path}/{name}", buckets=1)
+        history = PriceHistory(spark, f"{tmp_path}/{name}")
         history.catch_up(order)
         returns = [row[2] for row in rows_of(history.read(), "symbol", "day", "daily_return")]
         assert returns == [None, 1.0, 0.0, 0.5] + [None, 0.25]
 
 
+def test_a_new_close_is_all_that_its_batch_writes(spark, tmp_path):
+    closes = {on("01-01") + timedelta(n): 10 + n % 3 for n in range(50)}
+    pages = [page(1, "A", "05-02", closes), page(2, "B", "05-02", closes), page(3, "A", "05-06", {"05-05": 12})]
+    batches = arrival_batches(frame(spark, "candle_pages", pages), "fetched_at", "week")
+    history = PriceHistory(spark, str(tmp_path))
+    history.catch_up(batches, stop_after=1)
+    before = data_files(tmp_path)
+    history.catch_up(batches)
+    assert before < data_files(tmp_path) and history.read().count() == 101
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - before)).count() == 1
+
+
 def test_a_backfill_retries_only_failed_days_and_days_with_new_responses(spark, tmp_path):
     index = frame(spark, "block_index", [(n, at(f"05-0{n} 11:00")) for n in (1, 2, 3, 4)])
     first = [(1, 1, at("05-05"), block_body()), (2, 2, at("05-05"), block_body()), (3, 3, at("05-05"), "{}")]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.errors import InputError
 from flowlens.sources.files import Files
-from flowlens.sources.merge_table import MergeTable
+from flowlens.sources.merge_table import LayeredTable, MergeTable
 from flowlens.sources.scratch import ScratchTable, shared_folder
 from tests.compare import rows_of
 from tests.faults import Crash, crash_on, data_files
@@ -59,12 +59,30 @@ def test_a_partition_can_be_emptied(spark, tmp_path):
     assert rows_of(table.read()) == [(2, "b", 1)]
 
 
-def test_a_table_keeps_the_buckets_of_its_first_use(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, "part")
-    table.hash_bucket("id", 2)
-    assert rows_of(spark.range(99).select(table.hash_bucket("id")).distinct()) == [(0,), (1,)]
+def test_a_folder_keeps_the_layout_of_its_first_use(spark, tmp_path):
+    files = Files(spark)
+    assert [files.pin(str(tmp_path), "buckets", wanted, default=16) for wanted in (2, None)] == [2, 2]
     with pytest.raises(InputError, match="buckets 2, not 3"):
-        table.hash_bucket("id", 3)
+        files.pin(str(tmp_path), "buckets", 3)
+
+
+def test_small_batches_leave_a_large_layer_alone_and_count_once_through_a_crash(spark, tmp_path):
+    def add(batch: int, keys: int) -> None:
+        table.upsert(batch, spark.range(keys).selectExpr("id", "1L AS total"))
+
+    total = F.sum("total").alias("total")
+    table = LayeredTable(spark, str(tmp_path), "id bigint, total bigint", lambda rows: rows.groupBy("id").agg(total))
+    add(0, 100)
+    untouched = data_files(tmp_path / "layer=0")
+    for batch, keys in enumerate([9, 1, 0, 1], 1):
+        add(batch, keys)
+    assert data_files(tmp_path / "layer=0") == untouched
+    assert rows_of(spark.read.parquet(str(tmp_path)).groupBy("layer").count()) == [(0, 100), (1, 9), (2, 1)]
+    with crash_on(Files, "rename"), pytest.raises(Crash):
+        add(5, 50)
+    add(5, 50)
+    assert rows_of(spark.read.parquet(str(tmp_path)).groupBy("layer").count()) == [(0, 100)]
+    assert [total for _, total in rows_of(table.read())] == [5] + [3] * 8 + [2] * 41 + [1] * 50
 
 
 def test_scratch_tables_go_where_the_session_says(spark, tmp_path):

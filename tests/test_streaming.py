@@ -1,6 +1,8 @@
 """Streaming jobs, delivery by delivery: late rows, redelivered rows, and crashes in the middle of a batch."""
 
+from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from flowlens.operators.exchanges import AddressBook
 from flowlens.sources.files import Files
 from flowlens.sources.merge_table import MergeTable
+from flowlens.sources.scratch import shared_folder
 from flowlens.sources.tables import table_path
 from flowlens.streaming.blocks import BlockCongestion, FlowFees, NoonBlocks
 from flowlens.streaming.flows import DailyFlows, DepositSessions, HourlyFlows, OutflowAlerts, WalletBalances
@@ -34,6 +37,15 @@ def deliver(job: StreamJob, *tables: list[tuple]) -> list[tuple]:
     return rows_of(job.result())
 
 
+def rows_written(job: StreamJob, table: str, *tables: list[tuple]) -> int:
+    """How many rows of one of its tables a job writes for a delivery. It must leave no scratch table behind."""
+    folder, scratch = Path(job.output_dir, table), Path(shared_folder(job.spark), "flowlens")
+    before, scratch_before = data_files(folder), set(scratch.iterdir())
+    deliver(job, *tables)
+    assert set(scratch.iterdir()) == scratch_before
+    return job.spark.read.parquet(*map(str, data_files(folder) - before)).count()
+
+
 def test_daily_flows_survive_a_crash_and_count_very_late_rows(spark, book, tmp_path):
     job = DailyFlows(spark, book, frame(spark, "traces", []), str(tmp_path))
     deliver(job, [trace("a", "k", ETH, "01-01"), trace("a", "k", ETH, "05-01")])
@@ -73,6 +85,32 @@ def test_a_late_deposit_fuses_two_sessions(spark, book, tmp_path):
     ]
 
 
+def test_a_late_deposit_rewrites_only_the_period_of_its_session(spark, book, tmp_path):
+    job = DepositSessions(spark, book, str(tmp_path), "day")
+    marathon = [trace("a", "k", ETH, at("03-01") + timedelta(minutes=30 * n)) for n in range(150)]
+    deliver(job, marathon + [trace(name, "k", ETH, f"03-0{day} 09:00") for name in "ac" for day in (2, 3, 5, 6)])
+    assert rows_written(job, "deposit_sessions", [trace("a", "k", ETH, "03-01 00:10")]) == 1
+    assert rows_of(job.result())[0] == ("a", at("03-01"), at("03-04 02:30"), 153, 153.0)
+
+
+def test_a_late_response_rewrites_only_the_period_of_its_block(spark, book, tmp_path):
+    job = FlowFees(spark, book, str(tmp_path), "day")
+    deliver(job, [trace("a", "k", time=f"03-0{day} 23:30", block=day) for day in range(1, 6)], [])
+    responses = [(1, 1, at("03-02 00:10"), block_body()), (2, 99, at("03-04 12:00"), block_body())]
+    assert rows_written(job, "flow_fees", [], responses) == 1
+    assert [fee for *_, fee in rows_of(job.result())] == [2.0, None, None, None, None]
+
+
+def test_a_small_batch_writes_only_its_own_wallets_and_symbols(spark, tmp_path):
+    wallets = [f"k{n}" for n in range(100)]
+    book = AddressBook.of_exchanges(frame(spark, "address_labels", [label(wallet, "Kraken") for wallet in wallets]))
+    balances, prices = WalletBalances(spark, book, f"{tmp_path}/balances"), LatestPrices(spark, f"{tmp_path}/prices")
+    deliver(balances, [trace("a", wallet) for wallet in wallets])
+    deliver(prices, [page(n, f"S{n}", "05-06", {"05-05": 30}) for n in range(100)])
+    assert rows_written(balances, "wallet_balances", [trace("k7", "a")]) == 1
+    assert rows_written(prices, "latest_closes", [page(100, "S7", "05-07", {"05-06": 33})]) == 1
+
+
 def test_balances_are_exact_and_stay_null_once_too_large(spark, book, tmp_path):
     job = WalletBalances(spark, book, str(tmp_path))
     first = [trace("k", "k", 7), trace(None, "k", 9 * 10**37 + 1), trace("k", "a", None, "05-11")]
