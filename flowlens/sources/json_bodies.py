@@ -1,36 +1,61 @@
 """Parsing response bodies that must be exactly one JSON document.
 
 Spark's JSON readers stop after the first value and ignore what follows, and ``from_json`` keeps the part of a document
-that it read before an error. Each body is therefore parsed inside a frame whose closing field is only reached if the
-body is whole and alone.
+that it read before an error. Each body is therefore parsed as the first of two entries in a list. The second is a seal
+that no body can contain, so it is found in that place only if the body is whole and alone.
 """
 
+import uuid
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from flowlens.functions.parsing import once
 
+SEAL = f"s{uuid.uuid4().hex[:15]}"
 
-def _framed(body: Column) -> Column:
-    return F.concat(F.lit('{"documents":['), body, F.lit('],"closed":true}'))
 
+class _Seal(NamedTuple):
+    """A ``json`` value of the SQL type ``schema``, and the SQL ``path`` from ``{}`` to where it holds the seal."""
 
-def _frame_schema(schema: str) -> str:
-    return f"struct<documents: array<{schema}>, closed: boolean, damage: string>"
+    schema: str
+    json: str
+    path: str
 
 
-def _unframed(rows: DataFrame, frame: Column) -> DataFrame:
-    whole = "document.closed AND document.damage IS NULL AND size(document.documents) = 1"
+def _seal_of(kind: DataType) -> _Seal:
+    """A seal that can stand in one list with documents of this type."""
+    if isinstance(kind, ArrayType):
+        inner = _seal_of(kind.elementType)
+        return _Seal(f"array<{inner.schema}>", f"[{inner.json}]", inner.path.format("get({}, 0)"))
+    if isinstance(kind, StructType):
+        return _Seal(StructType([*kind]).add(SEAL, "string").simpleString(), f'{{"{SEAL}":"{SEAL}"}}', f"{{}}.{SEAL}")
+    return _Seal("string", f'"{SEAL}"', "{}")
+
+
+def _framed(body: Column, seal: _Seal) -> Column:
+    return F.concat(F.lit(f'{{"{SEAL}":['), body, F.lit(f",{seal.json}]}}"))
+
+
+def _frame_schema(seal: _Seal) -> str:
+    return f"struct<{SEAL}: array<{seal.schema}>, damage: string>"
+
+
+def _unframed(rows: DataFrame, frame: Column, seal: _Seal) -> DataFrame:
+    entries = f"document.{SEAL}"
+    whole = f"document.damage IS NULL AND {seal.path.format(f'get({entries}, 1)')} = '{SEAL}'"
     parsed = rows.withColumn("document", once(frame))
-    return parsed.withColumn("document", F.expr(f"CASE WHEN {whole} THEN get(document.documents, 0) END"))
+    return parsed.withColumn("document", F.expr(f"CASE WHEN {whole} THEN get({entries}, 0) END"))
 
 
 def with_document(rows: DataFrame, body: Column, schema: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Add ``document``, the body read as ``schema``. It is null unless the whole body fits the schema."""
-    settings = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "damage", **(options or {})}
-    return _unframed(rows, F.from_json(_framed(body), _frame_schema(schema), settings))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
+    seal = _seal_of(DataType.fromDDL(schema))
+    return _unframed(rows, F.from_json(_framed(body, seal), _frame_schema(seal), {**strict, **(options or {})}), seal)
 
 
 def with_loose_document(rows: DataFrame, body: Column, schema: str) -> DataFrame:
@@ -41,8 +66,9 @@ def with_loose_document(rows: DataFrame, body: Column, schema: str) -> DataFrame
     not when its value is a JSON null.
     """
     tried = with_document(rows, body, schema).withColumnRenamed("document", "fitted")
-    misfit = F.try_parse_json(_framed(F.when(F.col("fitted").isNull(), body)))
-    retried = _unframed(tried, F.try_variant_get(misfit, "$", _frame_schema(schema)))
+    seal = _seal_of(DataType.fromDDL(schema))
+    misfit = F.try_parse_json(_framed(F.when(F.col("fitted").isNull(), body), seal))
+    retried = _unframed(tried, F.try_variant_get(misfit, "$", _frame_schema(seal)), seal)
     return retried.withColumn("document", F.coalesce("fitted", "document")).drop("fitted")
 
 

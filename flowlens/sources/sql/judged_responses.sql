@@ -1,6 +1,10 @@
 -- Each block response with its decoded fields and the reason, if any, why it is unusable.
 WITH documents AS (
-    SELECT * EXCLUDE (body), try_cast(body AS JSON) AS doc FROM block_responses
+    -- DuckDB would take a bare NaN or Infinity for JSON.
+    SELECT * EXCLUDE (body),
+           CASE WHEN NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')
+                THEN try_cast(body AS JSON) END AS doc
+    FROM block_responses
 ), numbers AS (
     SELECT *, list_transform(
         [doc ->> '$.result.gasUsed', doc ->> '$.result.gasLimit',
