@@ -1,13 +1,14 @@
 """Which addresses belong to centralized exchanges, and which traces cross the border of that set."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import once, sql_text
-from flowlens.operators.joins import HotKeys, skew_join
+from flowlens.operators.joins import HotKeys, broadcast_limit, fits_broadcast, skew_join
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import read_table
 
@@ -28,8 +29,16 @@ EXCHANGE_NAMES = (
     "okx",
 )
 
-_MAX_NAMES = 63
+# A session setting that replaces those words in every query: any ``Exchanges``, written as JSON.
+EXCHANGES_SETTING = "spark.flowlens.exchanges"
+
+# Plain words, or each exchange's name with a regular expression to be sought in the lower-case label.
+Exchanges = Sequence[str] | Mapping[str, str]
+
 _ENDS = ("from", "to")
+# The filter of a large book takes a word, broadcast as a row of 48 bytes, for about four of its entries.
+_FILTER_ROW_BYTES = 48
+_BOOK_BYTES_PER_WORD = 400
 
 
 def with_plain_addresses(rows: DataFrame, *columns: str) -> DataFrame:
@@ -42,42 +51,59 @@ def with_plain_addresses(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: plain(name) for name in columns})
 
 
-def _in_order(names: Sequence[str]) -> list[str]:
-    """The names as SQL literals, in alphabetical order. A set of names is a number with one bit for each of them."""
-    if isinstance(names, str) or not all(names) or not 0 < len(names) <= _MAX_NAMES:
-        raise ValueError(f"give a list of 1 to {_MAX_NAMES} exchange names, none of them empty")
-    return [sql_text(name) for name in sorted({name.lower() for name in names})]
+def session_exchanges(spark: SparkSession, default: Exchanges = EXCHANGE_NAMES) -> Exchanges:
+    """The exchanges that apply wherever none are passed: those of ``EXCHANGES_SETTING``, if that is set."""
+    setting = spark.conf.get(EXCHANGES_SETTING, None)
+    return json.loads(setting) if setting else default
 
 
-def _with_name_bits(labels: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The labels that have an address, with the set of ``names`` that each contains in ``name_bits``."""
-    bits = " | ".join(f"if(contains(_text, {name}), {1 << place}L, 0L)" for place, name in enumerate(_in_order(names)))
-    addressed = with_plain_addresses(labels.where("address IS NOT NULL"), "address")
-    return addressed.withColumn("_text", once(F.lower("label_name"))).withColumn("name_bits", once(F.expr(bits)))
+def _label_tests(names: Exchanges) -> dict[str, str]:
+    """For each exchange in alphabetical order, the SQL condition on a label's lower-case ``_text``."""
+    if isinstance(names, str) or not names or not all(names):
+        raise ValueError("give one or more exchange names, none of them empty")
+    if isinstance(names, Mapping):
+        return {name: f"regexp_like(_text, {sql_text(names[name])})" for name in sorted(names)}
+    return {name: f"contains(_text, {sql_text(name)})" for name in sorted(map(str.lower, names))}
 
 
-def _per_address(labels: DataFrame, *figures: str) -> DataFrame:
-    return labels.groupBy("address").agg(*map(F.expr, ("bit_or(name_bits) AS name_bits", *figures)))
+def _with_matches(labels: DataFrame, names: Exchanges | None) -> DataFrame:
+    """The labels that have an address, with all exchanges that each ``matches`` and the first as its ``exchange``."""
+    tests = _label_tests(session_exchanges(labels.sparkSession) if names is None else names)
+    cases = [f"WHEN {test} THEN {sql_text(name)}" for name, test in tests.items()]
+    return (
+        with_plain_addresses(labels.where("address IS NOT NULL"), "address")
+        .withColumn("_text", once(F.lower("label_name")))
+        .withColumn("exchange", once(F.expr(f"CASE {' '.join(cases)} END")))
+        .withColumn("matches", F.expr(f"array_compact(array({', '.join(f'CASE {case} END' for case in cases)}))"))
+    )
 
 
-def _first_name(names: Sequence[str]) -> str:
-    cases = " ".join(f"WHEN getbit(name_bits, {place}) = 1 THEN {name}" for place, name in enumerate(_in_order(names)))
-    return f"CASE {cases} END AS exchange"
+def matching_labels(labels: DataFrame, names: Exchanges | None = None) -> DataFrame:
+    """The labels that have an address and match any of ``names``, with the first of those as ``exchange``."""
+    return _with_matches(labels, names).where("exchange IS NOT NULL").select(*labels.columns, "exchange")
 
 
-def matching_labels(labels: DataFrame, names: Sequence[str] = EXCHANGE_NAMES) -> DataFrame:
-    """The labels that have an address and contain any of ``names``, with the first of those as ``exchange``."""
-    return _with_name_bits(labels, names).where("name_bits != 0").selectExpr(*labels.columns, _first_name(names))
+def _per_address(labels: DataFrame, *figures: str) -> DataFrame:
+    return labels.groupBy("address").agg(*map(F.expr, ("min(exchange) AS exchange", *figures)))
 
 
-def label_summary(labels: DataFrame, names: Sequence[str] = EXCHANGE_NAMES) -> DataFrame:
+def label_summary(labels: DataFrame, names: Exchanges | None = None) -> DataFrame:
     """One row per exchange address. If its labels name several exchanges, it goes to the alphabetically first."""
-    matching = _with_name_bits(labels, names).where("name_bits != 0")
-    return _per_address(matching, "count(*) AS label_rows", "min(added_at) AS known_since").selectExpr(
-        "address", _first_name(names), "bigint(bit_count(name_bits)) AS exchange_count", "label_rows", "known_since"
+    return _per_address(
+        _with_matches(labels, names).where("exchange IS NOT NULL"),
+        "bigint(size(array_distinct(flatten(collect_set(matches))))) AS exchange_count",
+        "count(*) AS label_rows",
+        "min(added_at) AS known_since",
     )
 
 
+def _filter_place(address: str, words: int) -> tuple[Column, Column]:
+    """The word of a blocked Bloom filter that stands for an address, and the four bits that it sets there."""
+    hashed = f"xxhash64({address})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in range(0, 24, 6))
+    return F.expr(f"shiftrightunsigned({hashed}, 24) % {words}"), F.expr(bits)
+
+
 def flow_direction(from_inside: Column, to_inside: Column) -> Column:
     """The word "inflow" if only the receiver is an exchange address, "outflow" if only the sender is, else null."""
     return F.when(to_inside & ~from_inside, "inflow").when(from_inside & ~to_inside, "outflow")
@@ -112,16 +138,33 @@ class AddressBook:
         return cls(table.frame, table.size)
 
     @classmethod
-    def of_exchanges(cls, labels: DataFrame, names: Sequence[str] = EXCHANGE_NAMES) -> "AddressBook":
+    def of_exchanges(cls, labels: DataFrame, names: Exchanges | None = None) -> "AddressBook":
         """The book of exchange addresses, each with its ``exchange``."""
-        matching = _with_name_bits(labels, names).where("name_bits != 0")
-        return cls.of(_per_address(matching).selectExpr("address", _first_name(names)))
+        return cls.of(_per_address(matching_labels(labels, names)))
 
     @classmethod
-    def of_all_labels(cls, labels: DataFrame, names: Sequence[str] = EXCHANGE_NAMES) -> "AddressBook":
+    def of_all_labels(cls, labels: DataFrame, names: Exchanges | None = None) -> "AddressBook":
         """The book of all ``labelled`` addresses, of which only some have an ``exchange``."""
-        addresses = _per_address(_with_name_bits(labels, names))
-        return cls.of(addresses.selectExpr("address", _first_name(names), "true AS labelled"))
+        return cls.of(_per_address(_with_matches(labels, names)).withColumn("labelled", F.lit(True)))
+
+    def screen(self, traces: DataFrame) -> DataFrame:
+        """Drop most traces that touch no listed address, and no others, if the book is too large to broadcast.
+
+        That spares them its shuffles. They are told by a Bloom filter, which is sized to fit the broadcast limit.
+        """
+        spark = traces.sparkSession
+        words = min(self.size // _BOOK_BYTES_PER_WORD, broadcast_limit(spark) // _FILTER_ROW_BYTES)
+        if fits_broadcast(spark, self.size) or words < 1:
+            return traces
+        word, bits = _filter_place("address", words)
+        bloom = self.entries.groupBy(word).agg(F.bit_or(bits))
+        probed, hits = with_plain_addresses(traces, "from_address", "to_address"), F.lit(False)
+        for end in _ENDS:
+            word, bits = _filter_place(f"{end}_address", words)
+            listed = F.broadcast(bloom.toDF(f"_{end}_word", f"_{end}_bits"))
+            probed = probed.withColumn(f"_{end}_word", word).join(listed, f"_{end}_word", "left")
+            hits |= F.col(f"_{end}_bits").bitwiseAND(bits) == bits
+        return probed.where(hits).select(traces.columns)
 
     def annotate(self, traces: DataFrame, typical: DataFrame | None = None) -> DataFrame:
         """Lower-case both addresses, and add each fact as ``from_<fact>`` and ``to_<fact>``, null if unknown.
@@ -153,7 +196,7 @@ class AddressBook:
         """
         direction = flow_direction(F.col("from_exchange").isNotNull(), F.col("to_exchange").isNotNull())
         return (
-            self.annotate(settled(traces), typical)
+            self.annotate(self.screen(settled(traces)), typical)
             .withColumn("direction", direction)
             .where("direction IS NOT NULL")
             .selectExpr(
@@ -166,7 +209,7 @@ class AddressBook:
         )
 
 
-def read_exchange_book(spark: SparkSession, data_dir: str, names: Sequence[str] = EXCHANGE_NAMES) -> AddressBook:
+def read_exchange_book(spark: SparkSession, data_dir: str, names: Exchanges | None = None) -> AddressBook:
     """The exchange addresses of a data folder."""
     return AddressBook.of_exchanges(read_table(spark, data_dir, "address_labels"), names)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.amounts import to_eth, wei_sum
 from flowlens.functions.dates import utc_day
-from flowlens.operators.exchanges import EXCHANGE_NAMES, AddressBook, read_exchange_book
+from flowlens.operators.exchanges import AddressBook, Exchanges, read_exchange_book
 from flowlens.sources.tables import read_table
 
 LOOKBACK_DAYS = 30
@@ -70,7 +70,7 @@ def daily_flows(
     labels: DataFrame,
     as_of: datetime | None = None,
     lookback_days: int = LOOKBACK_DAYS,
-    names: Sequence[str] = EXCHANGE_NAMES,
+    names: Exchanges | None = None,
     keys: Sequence[str] = (),
 ) -> DataFrame:
     """Inflow, outflow and netflow of all exchanges together, for each day of the lookback that has a flow.

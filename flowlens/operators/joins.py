@@ -24,11 +24,16 @@ def measure(table: DataFrame) -> int:
     return table.agg(total_bytes(table.schema)).first()[0]
 
 
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes may be sent to every executor. A session that turned broadcasts off gets none."""
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes may be sent to every executor. It is negative in a session that turned broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return False
-    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return -1
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes may be sent to every executor."""
+    return size <= broadcast_limit(spark)
 
 
 class HotKeys:

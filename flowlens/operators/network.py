@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.amounts import WEI_PER_GWEI
 from flowlens.functions.dates import at_time, each_day, seconds_between, utc_day
+from flowlens.operators.joins import skew_join
 from flowlens.operators.ordered import last_row
 from flowlens.operators.series import gas_used_ratio, in_day_order
 from flowlens.sources.blocks import BLOCK_FIELDS, decode_responses, valid_responses
@@ -114,10 +115,15 @@ def with_sample_details(samples: DataFrame, responses: DataFrame, keys: Sequence
     """Add each sampled block's figures, and a ``status`` that is "sampled" or says why there are none.
 
     The sampled block numbers, at most one per day, go into the scan as a filter. Parquet skips the other blocks by
-    their statistics, and their bodies are never parsed.
+    their statistics, and their bodies are never parsed. With ``keys`` there are many per day, so a join picks them.
     """
-    stored = ScratchTable(samples, numbers=F.collect_set("sample_block_number"))
-    asked = decode_responses(responses.where(F.col("block_number").isin(stored.figures["numbers"])))
+    if keys:
+        stored = ScratchTable(samples)
+        numbers = stored.frame.selectExpr(*keys, "sample_block_number AS block_number").distinct()
+        asked = decode_responses(skew_join(responses, numbers, [*keys, "block_number"], "left_semi", stored.size))
+    else:
+        stored = ScratchTable(samples, numbers=F.collect_set("sample_block_number"))
+        asked = decode_responses(responses.where(F.col("block_number").isin(stored.figures["numbers"])))
     best = last_row(
         asked.selectExpr(
             *keys, "block_number AS sample_block_number", "reason IS NULL AS valid", *RESPONSE_ORDER, *BLOCK_FIELDS

@@ -59,6 +59,16 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: str, columns:
     return sliced.join(offsets, slice_key).withColumns(sums).drop("_slice")
 
 
+def with_earlier_maximum(rows: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
+    """Add ``<column>_before``, the greatest value on the group's earlier rows. No two may be equal in ``order``."""
+    sliced, slice_key, name = _sorted_slices(rows, [*keys, order]), [*keys, "_slice"], f"{column}_before"
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    handed_over = sliced.groupBy(slice_key).agg(F.max(F.max(column)).over(earlier_slices).alias(name))
+    in_slice = Window.partitionBy(slice_key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    greatest = F.greatest(name, F.max(column).over(in_slice))
+    return sliced.join(handed_over, slice_key).withColumn(name, greatest).drop("_slice")
+
+
 def with_ranks(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rank the rows of a frequency table: one row per group and distinct ``value``, with its ``count``.
 
@@ -77,18 +87,16 @@ def ranked_median(value: Column) -> Column:
     return (value_at("(total - 1) div 2") + value_at("total div 2")) / 2
 
 
-def carry_forward(rows: DataFrame, key: str, order: Sequence[str], column: str) -> DataFrame:
-    """Fill each null in ``column`` with the latest earlier value of the same ``key``: the core of an as-of join."""
+def carry_forward(rows: DataFrame, key: str, order: Sequence[str], *columns: str) -> DataFrame:
+    """Fill each null in ``columns`` with the latest earlier value of the same ``key``: the core of an as-of join."""
     sliced = _sorted_slices(rows, [key, *order])
-    # Only the last value in a slice can be of use to later slices, so the hand-over has one row per slice.
-    closing = F.max(F.when(F.col(column).isNotNull(), F.struct(key, *order, column)))
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    handed_over = (
-        sliced.groupBy("_slice")
-        .agg(closing.alias("_closing"))
-        .select("_slice", F.max("_closing").over(earlier_slices).alias("_opening"))
-    )
     so_far = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    opening = F.when(F.col("_opening")[key] == F.col(key), F.col("_opening")[column])
-    filled = F.coalesce(F.last(column, ignorenulls=True).over(so_far), opening)
-    return sliced.join(handed_over, "_slice").withColumn(column, filled).drop("_slice", "_opening")
+    openings, filled = [], {}
+    for column in columns:
+        # Only the last value in a slice can be of use to later slices, so the hand-over has one row per slice.
+        closing = F.max(F.when(F.col(column).isNotNull(), F.struct(key, *order, column)))
+        openings.append(F.max(closing).over(earlier_slices).alias(f"_{column}"))
+        opening = F.when(F.col(f"_{column}")[key] == F.col(key), F.col(f"_{column}")[column])
+        filled[column] = F.coalesce(F.last(column, ignorenulls=True).over(so_far), opening)
+    return sliced.join(sliced.groupBy("_slice").agg(*openings), "_slice").withColumns(filled).select(rows.columns)

@@ -60,10 +60,15 @@ def page_coverage(entries: DataFrame) -> DataFrame:
     )
 
 
+def read_pages(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
+    """The candle pages of a data folder. A ``symbol`` reaches the scan as a filter."""
+    pages = read_spread(spark, data_dir, "candle_pages")
+    return pages if symbol is None else pages.where(F.col("symbol") == symbol)
+
+
 def read_candles(spark: SparkSession, data_dir: str, symbol: str | None = None) -> DataFrame:
     """The candles of a data folder. With a ``symbol``, only its pages are parsed."""
-    pages = read_spread(spark, data_dir, "candle_pages")
-    return candles_in(page_entries(pages if symbol is None else pages.where(F.col("symbol") == symbol)))
+    return candles_in(page_entries(read_pages(spark, data_dir, symbol)))
 
 
 def candles_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,21 @@
 """The three daily feeds, each from raw inputs to a CSV folder: exchange flows, prices and network samples."""
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.errors import InputError
 from flowlens.operators.cleaning import distinct_days
-from flowlens.operators.exchanges import EXCHANGE_NAMES
-from flowlens.operators.flows import LOOKBACK_DAYS, REPORT_AS_OF, daily_flows
+from flowlens.operators.flows import daily_flows
 from flowlens.operators.network import SAMPLE_COLUMNS, network_sample
-from flowlens.operators.prices import daily_prices
+from flowlens.operators.prices import daily_prices, read_pages
 from flowlens.plans.settings import FLOW_CSV, NETWORK_CSV, PRICE_CSV, REJECTED, Settings, report_settings
 from flowlens.session import run_together
 from flowlens.sources.candles import candles_in, page_entries, rejected_pages
 from flowlens.sources.csv_files import read_csv, scan_csv, write_csv
 from flowlens.sources.scratch import ScratchTable
-from flowlens.sources.tables import read_spread, read_table, replace_table
+from flowlens.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +41,8 @@ def export_flows(spark: SparkSession, settings: Settings) -> None:
 
 
 def export_prices(spark: SparkSession, settings: Settings) -> None:
-    """Write every symbol's daily prices, and set aside the pages that hold no candle array."""
-    pages = read_spread(spark, settings.input_dir, "candle_pages")
+    """Write the daily prices of one symbol or of all, and set aside their pages that hold no candle array."""
+    pages = read_pages(spark, settings.input_dir, None if settings.all_symbols else settings.symbol)
     rejected_path = settings.path(REJECTED, "candle_pages")
     with ScratchTable(page_entries(pages), unreadable=F.expr("count_if(NOT readable)")) as entries:
         run_together(
@@ -75,18 +72,9 @@ def export_network_sample(spark: SparkSession, settings: Settings) -> None:
         log.warning("%d of %d days could not be sampled; see %s", dropped, outcome.rows, dropped_path)
 
 
-def exchange_flows_daily(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: datetime = REPORT_AS_OF,
-    lookback_days: int = LOOKBACK_DAYS,
-    exchange_names: Sequence[str] = EXCHANGE_NAMES,
-) -> DataFrame:
+def exchange_flows_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
     """The ETH that entered and left exchanges on each of the last 30 days, as exported to CSV."""
-    settings = report_settings(
-        spark, data_dir, output_dir, as_of, lookback_days=lookback_days, exchange_names=tuple(exchange_names)
-    )
+    settings = report_settings(spark, data_dir, output_dir, **options)
     export_flows(spark, settings)
     return read_feed_csv(spark, settings, FLOW_CSV)
 

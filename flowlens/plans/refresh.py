@@ -145,21 +145,21 @@ def output_totals(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
     """Export the three feeds, load them into the warehouse, and return its view of flows, network and price."""
-    settings = report_settings(spark, data_dir, output_dir, **options)
+    settings = report_settings(spark, data_dir, output_dir, all_symbols=False, **options)
     refresh(spark, settings, ["warehouse"], force=True)
     return open_warehouse(spark, settings).table()
 
 
 def liquidity_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
     """Go from raw inputs to the liquidity reports, and return the exported daily series that they rest on."""
-    settings = report_settings(spark, data_dir, output_dir, **options)
+    settings = report_settings(spark, data_dir, output_dir, all_symbols=False, **options)
     refresh(spark, settings, ["analysis"], force=True)
     return read_enriched(spark, settings)
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
     """Go from raw inputs to the exploration tables, and return the statistics, histograms and cohort means."""
-    settings = report_settings(spark, data_dir, output_dir, **options)
+    settings = report_settings(spark, data_dir, output_dir, all_symbols=False, **options)
     refresh(spark, settings, ["exploration"], force=True)
     return read_csv(spark, settings.path(EXPLORATION, SUMMARY), SUMMARY_SCHEMA)
 

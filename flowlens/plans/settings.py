@@ -5,7 +5,7 @@ from datetime import datetime, time
 
 from pyspark.sql import SparkSession
 
-from flowlens.operators.exchanges import EXCHANGE_NAMES
+from flowlens.operators.exchanges import EXCHANGE_NAMES, Exchanges, session_exchanges
 from flowlens.operators.flows import LOOKBACK_DAYS, REPORT_AS_OF
 from flowlens.operators.network import NOON
 from flowlens.operators.prices import ETH_SYMBOL
@@ -23,17 +23,21 @@ REJECTED = "rejected"
 
 @dataclass(frozen=True)
 class Settings:
-    """The folders and parameters that all stages of one refresh share."""
+    """The folders and parameters that all stages of one refresh share.
+
+    The warehouse needs only the prices of ``symbol``. Without ``all_symbols``, no other market's pages are read.
+    """
 
     input_dir: str
     output_dir: str
     as_of: datetime
     lookback_days: int = LOOKBACK_DAYS
-    exchange_names: tuple[str, ...] = EXCHANGE_NAMES
+    exchange_names: Exchanges = EXCHANGE_NAMES
     symbol: str = ETH_SYMBOL
     sample_time: time = NOON
     sample_zone: str = "UTC"
     database: str | None = None
+    all_symbols: bool = True
 
     def path(self, *parts: str) -> str:
         """A path within the output folder."""
@@ -44,4 +48,5 @@ def report_settings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = REPORT_AS_OF, **options
 ) -> Settings:
     """The settings of a ready-made report. Without an ``output_dir``, it writes to a new shared folder."""
+    options.setdefault("exchange_names", session_exchanges(spark))
     return Settings(data_dir, output_dir or new_folder(spark, "refresh"), as_of, **options)

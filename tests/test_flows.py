@@ -1,16 +1,20 @@
 """What counts as an exchange address and as a flow."""
 
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowlens.catalog import ready_made_queries
 from flowlens.functions.amounts import unbounded_eth_sum
-from flowlens.operators.exchanges import label_summary
+from flowlens.operators.exchanges import EXCHANGE_NAMES, EXCHANGES_SETTING, label_summary, read_exchange_book
 from flowlens.operators.flows import REPORT_AS_OF, daily_flows
+from flowlens.operators.joins import BROADCAST_SETTING
+from flowlens.plans.label_patterns import label_pattern_flows
 from flowlens.sources.tables import read_table
 from tests.compare import assert_rows, rows_of
-from tests.tables import ETH, at, frame, label, on, trace
+from tests.tables import ETH, at, data_folder, frame, label, on, trace
 
 LABELS = [label("0xAA", "Binance 14"), label("0xbb", "kraken hot wallet")]
 
@@ -78,6 +82,41 @@ def test_other_exchange_names_are_taken_literally(spark):
         _daily(spark, traces, names=[])
 
 
+def test_hundreds_of_exchanges_can_be_named(spark):
+    names = [f"venue{number:03}" for number in range(200)]
+    labels = frame(spark, "address_labels", [label("0xa", "Venue199 or Venue070"), label("0xa", "venue199")])
+    assert rows_of(label_summary(labels, names)) == [("0xa", "venue070", 2, 2, at("01-01"))]
+
+
+@pytest.mark.parametrize(
+    ("name", "amount"),
+    [("exchange_flows_daily", "eth_inflow"), ("whale_transfers", "amount_eth"), ("flows_point_in_time", "eth_inflow")],
+)
+def test_the_patterns_of_a_session_reach_its_queries(spark, tmp_path, name, amount):
+    session = spark.newSession()
+    session.conf.set(EXCHANGES_SETTING, json.dumps({"gate": r"\bgate\b"}))
+    labels, traces = [label("g", "Gate.io"), label("t", "Tollgate")], [trace("a", "g"), trace("a", "t", 5 * ETH)]
+    result = ready_made_queries()[name](session, data_folder(tmp_path, traces=traces, address_labels=labels))
+    assert rows_of(result, amount) == [(1.0,)]
+
+
+def test_the_plain_words_as_patterns_change_nothing(setting):
+    plain = rows_of(ready_made_queries()["flows_by_exchange_daily"](*setting))
+    compared = label_pattern_flows(*setting, patterns={name: name for name in EXCHANGE_NAMES})
+    assert rows_of(compared) == [(*row[:5], 0.0) for row in plain]
+
+
+def test_a_book_too_large_to_broadcast_screens_out_unrelated_traces_and_no_others(spark, sample_dir):
+    session = spark.newSession()
+    book, traces = read_exchange_book(session, sample_dir), read_table(session, sample_dir, "traces")
+    expected = rows_of(book.flows(traces))
+    session.conf.set(BROADCAST_SETTING, book.size // 4)
+    unrelated = "from_exchange IS NULL AND to_exchange IS NULL"
+    before, after = (book.annotate(rows).where(unrelated).count() for rows in (traces, book.screen(traces)))
+    assert after < before / 20
+    assert rows_of(book.flows(traces)) == expected
+
+
 def test_binary_addresses_match_text_labels(spark):
     traces = frame(spark, "traces", [trace("01", "aa")])
     binary = traces.withColumns({end: F.unhex(end) for end in ("from_address", "to_address")})

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators.joins import BROADCAST_SETTING, RepeatedJoin, measure, skew_join
+from flowlens.operators.joins import BROADCAST_SETTING, HotKeys, RepeatedJoin, measure, skew_join
 from flowlens.operators.ordered import carry_forward, ranked_median, with_ranks
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.tables import frame
@@ -35,6 +35,14 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, hot_key):
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3_500
 
 
+def test_as_many_keys_are_hot_as_would_crowd_a_task(spark):
+    session = spark.newSession()
+    keys = session.range(3_000_000).selectExpr("if(id % 2 = 0, id % 600, id) AS key")
+    for partitions, hot in ((8, 0), (1000, 300)):
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        assert len(HotKeys(keys).hashes) == hot
+
+
 def test_a_table_is_broadcast_only_up_to_the_limit(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
