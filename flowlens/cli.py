@@ -1,17 +1,23 @@
-"""The command line: ``python -m flowlens refresh``, ``load``, ``show``, ``run`` and ``list``."""
+"""The command line: ``python -m flowlens refresh``, ``load``, ``ingest``, ``show``, ``run`` and ``list``."""
 
 import argparse
 import inspect
+import json
 import logging
+import re
 import sys
 import tempfile
 from collections.abc import Sequence
 from datetime import UTC, datetime, time
 
+from pyspark.sql import SparkSession
+
 from flowlens.catalog import ready_made_queries
 from flowlens.errors import InputError
+from flowlens.operators.exchanges import EXCHANGES_SETTING, Exchanges, session_exchanges
 from flowlens.operators.flows import as_utc
 from flowlens.plans.analysis import analyse_csv_files
+from flowlens.plans.ingestion import SAVED_FLOWS, load_saved_responses
 from flowlens.plans.refresh import STAGES, refresh
 from flowlens.plans.settings import ANALYSIS, Settings
 from flowlens.session import create_session
@@ -22,20 +28,38 @@ from flowlens.sources.tables import replace_table
 _MAIN_REPORTS = [f"{ANALYSIS}/{name}" for name in ("health", "extreme_days", "correlations", "fee_spikes")]
 
 
+def _exchanges(entries: Sequence[str]) -> Exchanges:
+    """Plain words, or names with patterns if any entry is ``name=pattern``."""
+    if not any("=" in entry for entry in entries):
+        return tuple(entries)
+    parts = (entry.partition("=") for entry in entries)
+    return {name.lower(): pattern or re.escape(name.lower()) for name, _, pattern in parts}
+
+
+def _job_session(arguments: argparse.Namespace) -> SparkSession:
+    spark = create_session(arguments.master)
+    if arguments.exchanges:
+        spark = spark.newSession()
+        spark.conf.set(EXCHANGES_SETTING, json.dumps(_exchanges(arguments.exchanges)))
+    return spark
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
+    spark = _job_session(arguments)
     settings = Settings(
         arguments.input,
         arguments.output,
         as_utc(arguments.as_of or datetime.now(UTC).replace(microsecond=0)),
         arguments.lookback_days,
-        tuple(arguments.exchanges),
+        session_exchanges(spark),
         arguments.symbol,
         arguments.sample_time,
         arguments.sample_zone,
         arguments.database,
+        arguments.all_symbols,
     )
     print(f"Refreshing as of {settings.as_of.isoformat()}")
-    ran = refresh(create_session(arguments.master), settings, arguments.stages, arguments.force)
+    ran = refresh(spark, settings, arguments.stages, arguments.force)
     print(f"Stages run: {', '.join(ran) or 'none, all were finished'}")
 
 
@@ -45,6 +69,13 @@ def _load(arguments: argparse.Namespace) -> None:
     print(f"Analysed {row_count} days into {arguments.output}")
 
 
+def _ingest(arguments: argparse.Namespace) -> None:
+    files = load_saved_responses(create_session(arguments.master), arguments.responses, arguments.output)
+    write_csv(files, f"{arguments.output}/saved_files")
+    files.where("status = 'rejected'").select("source_path", "status").show(truncate=False)
+    print(f"Wrote {arguments.output}/{SAVED_FLOWS}, and an account of each file to {arguments.output}/saved_files")
+
+
 def _show(arguments: argparse.Namespace) -> None:
     spark = create_session(arguments.master)
     for report in arguments.reports:
@@ -58,7 +89,7 @@ def _run(arguments: argparse.Namespace) -> None:
         raise InputError(f"there is no query {arguments.query}; the list command shows them all")
     keeps_tables = "output_dir" in inspect.signature(query).parameters
     options = {"output_dir": arguments.output} if keeps_tables else {}
-    result = query(create_session(arguments.master), arguments.input, **options)
+    result = query(_job_session(arguments), arguments.input, **options)
     if arguments.output is None:
         result.show(arguments.rows, truncate=False)
         return
@@ -77,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     cluster.add_argument("--master", help="a Spark master URL, unless spark-submit sets one")
     job = argparse.ArgumentParser(add_help=False, parents=[cluster])
     job.add_argument("--input", required=True, help="the folder that holds the input tables")
+    job.add_argument("--exchanges", nargs="+", help="words that mark exchange labels, or entries name=regex")
     parser = argparse.ArgumentParser(prog="flowlens", description="Exchange-flow analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
@@ -85,8 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--output", required=True, help="the folder for all outputs")
     full.add_argument("--as-of", type=datetime.fromisoformat, help="end of the lookback; repeat it to resume a run")
     full.add_argument("--lookback-days", type=int, default=Settings.lookback_days)
-    full.add_argument("--exchanges", nargs="+", default=Settings.exchange_names, help="words that mark exchange labels")
     full.add_argument("--symbol", default=Settings.symbol, help="the market that prices ETH")
+    full.add_argument("--all-symbols", action="store_true", help="also export the prices of all other markets")
     full.add_argument("--sample-time", type=time.fromisoformat, default=Settings.sample_time)
     full.add_argument("--sample-zone", default=Settings.sample_zone)
     full.add_argument("--database", help="the catalog database to publish the warehouse in")
@@ -100,6 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--output", required=True, help="the folder for all outputs")
     load.add_argument("--database", help="the catalog database to publish the warehouse in")
 
+    ingest = commands.add_parser("ingest", parents=[cluster], help="turn saved query results into a flow CSV")
+    ingest.set_defaults(command=_ingest)
+    ingest.add_argument("--responses", required=True, help="a saved response file, or a folder of them")
+    ingest.add_argument("--output", required=True, help="the folder for all outputs")
+
     show = commands.add_parser("show", parents=[cluster], help="print reports that a refresh or load has written")
     show.set_defaults(command=_show)
     show.add_argument("reports", nargs="*", default=_MAIN_REPORTS, help="CSV folders within the output folder")

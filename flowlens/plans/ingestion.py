@@ -12,13 +12,14 @@ from flowlens.plans.settings import REJECTED
 from flowlens.session import run_together
 from flowlens.sources.blocks import decode_responses, rejected_responses
 from flowlens.sources.csv_files import read_csv, write_csv
-from flowlens.sources.envelopes import parse_envelopes, rejected_envelopes, result_rows
+from flowlens.sources.envelopes import extra_columns, parse_envelopes, rejected_envelopes, result_rows
 from flowlens.sources.flow_files import file_lines
 from flowlens.sources.json_bodies import without_accepted_bodies
 from flowlens.sources.scratch import ScratchTable, new_folder
-from flowlens.sources.tables import read_spread, replace_table
+from flowlens.sources.tables import read_saved_files, read_spread, replace_table
 
 RESULT_SCHEMA = f"envelope_id bigint, row_pos bigint, query_id bigint, {FLOW_SCHEMA}"
+SAVED_FLOWS = "saved_flows"
 
 
 def flow_results_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -36,6 +37,47 @@ def flow_results_ingest(spark: SparkSession, data_dir: str, output_dir: str | No
     return read_csv(spark, export, RESULT_SCHEMA)
 
 
+def flow_result_extra_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all columns of saved query results besides day, inflow and outflow in a side table, and return it."""
+    extras = extra_columns(read_spread(spark, data_dir, "result_envelopes"))
+    return replace_table(extras, f"{output_dir or new_folder(spark, 'results')}/result_extra_columns")
+
+
+def load_saved_responses(spark: SparkSession, path: str, output_dir: str) -> DataFrame:
+    """Turn a saved query result, or a folder of them, into a flow CSV, and account for each file by what that holds.
+
+    A file named ``<query_id>_<envelope_id>.json`` gets those ids, and any other null ones. The rejected files are also
+    listed by path under ``rejected``. Spark passes over files of no bytes.
+    """
+    query_id, envelope_id = (
+        F.regexp_extract("source_path", r"/(-?\d+)_(-?\d+)\.json$", group).try_cast("bigint") for group in (1, 2)
+    )
+    export = f"{output_dir}/{SAVED_FLOWS}"
+    saved = read_saved_files(spark, path, "result_envelopes", query_id=query_id, envelope_id=envelope_id)
+    files = ScratchTable(parse_envelopes(saved.withColumn("file_bytes", F.octet_length("body"))).drop("body")).frame
+    rows = result_rows(files.withColumn("envelope_id", F.col("source_path")))
+    run_together(
+        spark,
+        lambda: write_csv(rows.withColumnRenamed("envelope_id", "source_path").drop("query_id", "fetched_at"), export),
+        lambda: write_csv(rejected_envelopes(files).select("source_path", "reason"), f"{output_dir}/{REJECTED}/files"),
+    )
+    # No field of the export holds a line break, so it can be read in splits.
+    exported = read_csv(spark, export, f"source_path string, {FLOW_SCHEMA}", single_line=True)
+    totals = exported.groupBy("source_path").agg(
+        F.count("*").alias("csv_rows"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        *(F.sum(name).alias(name) for name in ("eth_inflow", "eth_outflow")),
+    )
+    return files.join(totals, "source_path", "left").select(
+        *("source_path", "envelope_id", "query_id"),
+        F.col("file_bytes").cast("bigint"),
+        F.expr("if(reason IS NULL, 'loaded', 'rejected') AS status"),
+        F.zeroifnull("csv_rows").alias("csv_rows"),
+        *("first_day", "last_day", "eth_inflow", "eth_outflow"),
+    )
+
+
 def file_verdicts(lines: DataFrame) -> DataFrame:
     """One row per delivered file: its line and day counts, its date range, and whether it can be loaded."""
     return (

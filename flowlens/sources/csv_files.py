@@ -33,10 +33,14 @@ def scan_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_li
     return spark.read.options(**_DIALECT, **options).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the declared columns by name, in whatever order the file has them. Unreadable cells become null."""
+def read_csv(spark: SparkSession, path: str, schema: str, single_line: bool = False) -> DataFrame:
+    """Read the declared columns by name, in whatever order the file has them. Unreadable cells become null.
+
+    Text may hold line breaks, which keeps files from being split, unless each row is known to be a ``single_line``.
+    """
     fields = StructType.fromDDL(schema)
-    text = scan_csv(spark, path, multi_line=any(isinstance(field.dataType, StringType) for field in fields))
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    text = scan_csv(spark, path, multi_line=has_text and not single_line)
     missing = [name for name in fields.names if name not in text.columns]
     if missing:
         raise InputError(f"{path} lacks the columns {missing}; it has {text.columns}")

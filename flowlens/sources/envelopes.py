@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import once, parse_day, parse_number
-from flowlens.sources.json_bodies import with_document
+from flowlens.sources.json_bodies import SEAL, with_document
 
 ENVELOPE_SCHEMA = "struct<result: struct<rows: array<string>>>"
 
@@ -13,8 +13,26 @@ DAY_NAMES = ("day", "date", "block_date")
 
 _QUOTED = r""" "(?:[^"\\]++|\\.)*+" | '(?:[^'\\]++|\\.)*+' """
 # Each match starts where the last one ended and steps over whole strings, so words inside text are never touched.
-_BARE_CONSTANT = rf"""(?sx) \G ((?: [^"'TFN]++ | {_QUOTED} | (?!True|False|None)[TFN] )*+) (?:True|False|None)"""
+_UP_TO_BARE_WORD = rf"""(?sx) \G ((?: [^"'TFN]++ | {_QUOTED} | (?!%(word)s)[TFN] )*+) (?:%(word)s)"""
 _BRACE_OPENING_TEXT = r"""(["'])\{"""
+_QUOTE_AND_TEXT = r"""(?s)(["'])((?:[^"'\\]++|\\.|(?!\1).)*+\1)"""
+_HEX_ESCAPE = r"(?<!\\)((?:\\\\)*+)\\x(?=\p{XDigit}{2})"
+_PYTHON_SPELLING = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
+_DAY_KEY = f"get(filter(array{DAY_NAMES}, name -> map_contains_key(fields, name)), 0)"
+
+# The type of a JSON value from its text, in which every string begins with the seal.
+_VALUE_TYPE = f"""
+    CASE WHEN value IS NULL THEN 'null'
+         WHEN startswith(value, '{SEAL}') THEN 'string'
+         WHEN value IN ('true', 'false') THEN 'boolean'
+         WHEN startswith(value, '[') THEN 'array'
+         WHEN startswith(value, '{{') THEN 'object'
+         ELSE 'number' END
+"""
+
+
+def _respelled(body: Column, word: str, replacement: str) -> Column:
+    return F.regexp_replace(body, _UP_TO_BARE_WORD % {"word": word}, f"$1{replacement}")
 
 
 def _as_json(body: Column) -> Column:
@@ -23,13 +41,12 @@ def _as_json(body: Column) -> Column:
     Rows are extracted as raw text, in which a string that spells an object would look like one. A leading space
     keeps the two apart.
     """
-    return F.regexp_replace(F.regexp_replace(body, _BARE_CONSTANT, "$1null"), _BRACE_OPENING_TEXT, "$1 {")
+    return F.regexp_replace(_respelled(body, "True|False|None", "null"), _BRACE_OPENING_TEXT, "$1 {")
 
 
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Add ``rows``, the raw entries of ``result.rows``, and the ``reason`` if a body has no such list."""
-    options = {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true"}
-    return with_document(envelopes, _as_json(F.col("body")), ENVELOPE_SCHEMA, options).selectExpr(
+    return with_document(envelopes, _as_json(F.col("body")), ENVELOPE_SCHEMA, _PYTHON_SPELLING).selectExpr(
         *envelopes.columns,
         "document.result.rows AS rows",
         """CASE WHEN body IS NULL THEN 'no_body'
@@ -48,8 +65,13 @@ def result_objects(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _first_amount(word: str) -> Column:
-    return F.expr(f"get(filter(map_entries(fields), field -> contains(field.key, '{word}')), 0).value")
+def _first_field(word: str) -> Column:
+    return F.expr(f"get(filter(map_entries(fields), field -> contains(field.key, '{word}')), 0)")
+
+
+def _day_text() -> Column:
+    choices = " ".join(f"WHEN map_contains_key(fields, '{name}') THEN fields['{name}']" for name in DAY_NAMES)
+    return F.expr(f"CASE {choices} END")
 
 
 def result_rows(parsed: DataFrame) -> DataFrame:
@@ -58,11 +80,10 @@ def result_rows(parsed: DataFrame) -> DataFrame:
     The date is read from the most preferred of ``DAY_NAMES`` that the object has. Each amount comes from the first
     key, in written order, that contains "inflow" or "outflow".
     """
-    choices = " ".join(f"WHEN map_contains_key(fields, '{name}') THEN fields['{name}']" for name in DAY_NAMES)
     cells = F.struct(
-        F.expr(f"CASE {choices} END").alias("day"),
-        _first_amount("inflow").alias("inflow"),
-        _first_amount("outflow").alias("outflow"),
+        _day_text().alias("day"),
+        _first_field("inflow")["value"].alias("inflow"),
+        _first_field("outflow")["value"].alias("outflow"),
     )
     return (
         result_objects(parsed)
@@ -80,6 +101,42 @@ def result_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
+def extra_columns(envelopes: DataFrame) -> DataFrame:
+    """One row for each key of a result row that ``result_rows`` doesn't read, with its type and its last value.
+
+    Spark hands over any value as text. Every string is therefore marked before parsing and unmarked afterwards, which
+    tells ``"7"`` from ``7``.
+    """
+
+    def unmarked(text: str) -> Column:
+        return F.replace(F.col(text), F.lit(SEAL))
+
+    body = F.regexp_replace(F.regexp_replace("body", _HEX_ESCAPE, r"$1\\u00"), _QUOTE_AND_TEXT, f"$1{SEAL}$2")
+    for word, replacement in (("True", "true"), ("False", "false"), ("None", "null")):
+        body = _respelled(body, word, replacement)
+    schema = f"struct<{SEAL}result: struct<{SEAL}rows: array<string>>>"
+    used = F.array_compact(F.array(F.expr(_DAY_KEY), _first_field("inflow")["key"], _first_field("outflow")["key"]))
+    last_of_each = "filter(marked, (field, i) -> NOT array_contains(slice(marked.key, i + 2, size(marked)), field.key))"
+    kind = F.col("value_type")
+    return (
+        with_document(envelopes, body, schema, _PYTHON_SPELLING)
+        .selectExpr("envelope_id", "query_id", f"posexplode(document.{SEAL}result.{SEAL}rows) AS (row_pos, entry)")
+        .where(F.col("entry").startswith("{"))
+        .withColumn("fields", once(F.from_json(unmarked("entry"), "map<string, string>")))
+        .withColumn("marked", once(F.map_entries(F.from_json("entry", "map<string, string>"))))
+        .withColumns({"day": parse_day(_day_text()), "used": used})
+        .selectExpr("envelope_id", "bigint(row_pos) AS row_pos", "query_id", "day", "used", f"inline({last_of_each})")
+        .withColumns({"column_name": unmarked("key"), "value_type": F.expr(_VALUE_TYPE)})
+        .where("NOT array_contains(used, column_name)")
+        .select(
+            *("envelope_id", "row_pos", "column_name", "query_id", "day", "value_type"),
+            F.when(kind.isin("string", "boolean"), unmarked("value")).alias("text_value"),
+            F.when(kind == "number", parse_number(F.col("value"))).alias("number_value"),
+            F.when(kind.isin("array", "object"), unmarked("value")).alias("nested_json"),
+        )
+    )
+
+
 def rejected_envelopes(parsed: DataFrame) -> DataFrame:
     """The envelopes without a list of result rows, with their reasons and unchanged bodies."""
     return parsed.where("reason IS NOT NULL").drop("rows")

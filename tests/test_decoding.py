@@ -7,18 +7,22 @@ import json
 import math
 import re
 from datetime import date
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from flowlens.cli import main
 from flowlens.functions.parsing import parse_day, parse_hex, parse_number
 from flowlens.plans.incremental import flow_results_upsert
 from flowlens.plans.ingestion import (
     block_response_quarantine,
     flow_files_load,
     flow_files_validation,
+    flow_result_extra_columns,
     flow_results_ingest,
 )
-from flowlens.sources.envelopes import parse_envelopes, result_objects, result_rows
+from flowlens.sources.csv_files import scan_csv
+from flowlens.sources.envelopes import extra_columns, parse_envelopes, result_objects, result_rows
 from flowlens.sources.tables import read_saved_files
 from tests.awkward import BAD_BLOCK_BODIES
 from tests.compare import assert_rows, rows_of
@@ -45,7 +49,7 @@ def _flows(day: object, inflow: object, outflow: object) -> tuple:
 
 
 def _result_list(body: str | None) -> list | None:
-    for read in (json.loads, ast.literal_eval):
+    for read in (partial(json.loads, parse_constant=int), ast.literal_eval):
         try:
             rows = read(body)["result"]["rows"]
             return rows if isinstance(rows, list) else None
@@ -81,6 +85,70 @@ def test_result_rows_are_archived_quarantined_and_exported(setting, tmp_path):
     assert rows_of(rejected, "envelope_id", "body") == [row for row in bodies if _result_list(row[1]) is None]
 
 
+def _extra_fields(row: dict) -> list[tuple]:
+    used = [next((key for key in ("day", "date", "block_date") if key in row), None)]
+    used += [next((key for key in row if word in key), None) for word in ("inflow", "outflow")]
+    kinds = {str: "string", int: "number", float: "number", bool: "boolean", list: "array", dict: "object"}
+    return [
+        (
+            key,
+            _day(row.get(used[0])),
+            kind := kinds.get(type(value), "null"),
+            {"string": value, "boolean": json.dumps(value)}.get(kind),
+            _number(value) if kind == "number" else None,
+            value if kind in ("array", "object") else None,
+        )
+        for key, value in sorted(row.items())
+        if key not in used
+    ]
+
+
+def test_no_column_of_a_result_row_is_lost(setting):
+    expected = [
+        (envelope["envelope_id"], place, key, envelope["query_id"], *field)
+        for envelope in sorted(load(setting[1], "result_envelopes"), key=lambda envelope: envelope["envelope_id"])
+        for place, row in enumerate(_result_list(envelope["body"]) or [])
+        if isinstance(row, dict)
+        for key, *field in _extra_fields(row)
+    ]
+    extras = rows_of(flow_result_extra_columns(*setting))
+    assert [(*row, nested and json.loads(nested)) for *row, nested in extras] == expected
+
+
+def test_extra_columns_keep_their_types_and_the_last_of_two_values(spark):
+    row = r"""{'a': 1, 'b': "7", 'c': 'true', 'd': True, 'e': '{"x": None}', 'f': {'x': [None, "it's"]}, 'a': 1e999}"""
+    envelopes = frame(spark, "result_envelopes", [(1, 1, at("05-01"), f"{{'result': {{'rows': [{row}]}}}}")])
+    assert rows_of(extra_columns(envelopes).drop("envelope_id", "row_pos", "query_id", "day")) == [
+        ("a", "number", None, None, None),
+        ("b", "string", "7", None, None),
+        ("c", "string", "true", None, None),
+        ("d", "boolean", "true", None, None),
+        ("e", "string", '{"x": None}', None, None),
+        ("f", "object", None, None, """{"x":[null,"it's"]}"""),
+    ]
+
+
+def test_one_command_turns_saved_responses_into_the_flow_csv(spark, tmp_path):
+    saved, output = tmp_path / "saved", tmp_path / "out"
+    rows = [{"day": "2025-04-02 00:00:00.000 UTC", "eth_inflow": 7.5, "eth_outflow": 4}, {"date": "2025-04-01"}]
+    bodies = {"3_1.json": json.dumps({"result": {"rows": rows}}, indent=1), "3_2.json": "{'result': {'rows': []}}"}
+    saved.mkdir()
+    for name, body in (bodies | {"é.json": "{'result': é"}).items():
+        (saved / name).write_text(body, encoding="utf-8")
+    for responses in (saved / "3_1.json", saved):
+        assert main(["ingest", "--responses", str(responses), "--output", str(output)]) == 0
+        assert rows_of(scan_csv(spark, f"{output}/saved_flows")) == [
+            (f"file:{saved}/3_1.json", "0", "2025-04-02", "7.5", "4.0", "3.5"),
+            (f"file:{saved}/3_1.json", "1", "2025-04-01", None, None, None),
+        ]
+    assert rows_of(scan_csv(spark, f"{output}/saved_files").drop("source_path")) == [
+        ("1", "3", str(len(bodies["3_1.json"])), "loaded", "2", "2025-04-01", "2025-04-02", "7.5", "4.0"),
+        ("2", "3", "24", "loaded", "0", None, None, None, None),
+        (None, None, "13", "rejected", "0", None, None, None, None),
+    ]
+    assert rows_of(scan_csv(spark, f"{output}/rejected/files")) == [(f"file:{saved}/é.json", "unreadable")]
+
+
 def test_result_history_prefers_complete_days_and_then_later_runs(setting):
     def is_complete(envelope: dict, day: date) -> bool:
         return (envelope["fetched_at"].date() - day).days not in (0, 30)

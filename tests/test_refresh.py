@@ -171,6 +171,8 @@ def test_the_command_line(spark, settings, tmp_path, capsys):
     assert main(["run", "exchange_addresses", *folders, "--format", "csv"]) == 0
     (file,) = data_files(tmp_path / "out/results/exchange_addresses")
     assert file.read_text().splitlines()[1].startswith("k,kraken,1,1,")
+    assert main(["run", "exchange_addresses", *folders, "--exchanges", "squid=^kra.en$", "okx"]) == 0
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/results/exchange_addresses"), "exchange") == [("squid",)]
     assert main(["run", "no_such_query", *folders]) == 1
     assert main(["list"]) == 0
     assert "whale_transfers: " in capsys.readouterr().out
