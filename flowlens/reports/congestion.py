@@ -71,9 +71,9 @@ def fee_bands(blocks: DataFrame, bands: int = 5) -> DataFrame:
 
 def band_totals(flows: DataFrame, banded_blocks: DataFrame, busy_blocks: HotKeys | None = None) -> DataFrame:
     """Number, sum and exact median of the flows in each fee band. Flows in unknown blocks get band 0."""
-    keys = ["fee_band", "direction"]
+    keys, bands = ["fee_band", "direction"], ScratchTable(banded_blocks)
     amounts = (
-        skew_join(flows, banded_blocks, ["block_number"], hot=busy_blocks)
+        skew_join(flows, bands.frame, ["block_number"], size=bands.size, hot=busy_blocks)
         .groupBy(F.zeroifnull("fee_band").alias("fee_band"), "direction", F.zeroifnull("value_wei").alias("wei"))
         .count()
     )

@@ -130,8 +130,8 @@ def redeposits(flows: DataFrame) -> DataFrame:
     )
 
 
-def sweeping_addresses(traces: DataFrame, book: AddressBook, min_percent: int = 90) -> DataFrame:
-    """Outside addresses that pass on nearly all they receive, and only ever to one exchange."""
+def sweeping_addresses(traces: DataFrame, book: AddressBook, kept_one_in: int = 10) -> DataFrame:
+    """Outside addresses that keep at most one part in ``kept_one_in`` and send all else to a single exchange."""
     transfers = book.annotate(one_per_trace(value_transfers(traces), "from_address", "to_address", "value_wei"))
     ends = transfers.selectExpr(
         "value_wei",
@@ -153,7 +153,9 @@ def sweeping_addresses(traces: DataFrame, book: AddressBook, min_percent: int =
             F.expr("sum(wei) FILTER (WHERE NOT is_sent) AS received"),
             F.expr("sum(wei) FILTER (WHERE is_sent) AS sent"),
         )
-        .where(f"destinations = 1 AND exchange != '' AND sent <= received AND sent * 100 >= received * {min_percent}")
+        .where("destinations = 1 AND exchange != '' AND sent <= received")
+        # A product beyond 38 digits is null here, and would be more than was received.
+        .where(f"try_multiply(received - sent, {kept_one_in}) <= received")
         .withColumns({"received_eth": to_eth("received"), "sent_eth": to_eth("sent")})
         .select("address", "exchange", "sweeps", "senders", "received_eth", "sent_eth")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.amounts import to_eth, wei_sum
 from flowlens.functions.dates import HOUR, seconds_between
 from flowlens.operators.exchanges import AddressBook, matching_labels, settled
+from flowlens.operators.ordered import first_row
 from flowlens.operators.prices import read_candles
 from flowlens.sources.candles import FETCH_ORDER
 from flowlens.sources.tables import read_table
@@ -14,11 +15,12 @@ from flowlens.sources.tables import read_table
 def doubtful_flows(traces: DataFrame, labels: DataFrame) -> DataFrame:
     """Per exchange, the ETH in and out through addresses none of whose labels has its name as a word of its own."""
     as_word = F.expr("regexp_like(lower(label_name), concat(r'(?<!\\p{L})\\Q', exchange, r'\\E(?!\\p{L})'))")
-    addresses = matching_labels(labels).groupBy("address")
-    book = AddressBook.of(addresses.agg(F.min("exchange").alias("exchange"), (~F.bool_or(as_word)).alias("doubtful")))
+    # An address goes to its first exchange, which is therefore also the first of each label that contains its name.
+    claims = matching_labels(labels).select("address", "exchange", (~as_word).alias("doubtful"))
+    book = AddressBook.of(first_row(claims, ["address"], ["exchange", "doubtful"]))
     doubtful = F.coalesce("from_doubtful", "to_doubtful")
     return (
-        book.annotate(settled(traces))
+        book.annotate(book.screen(settled(traces)))
         .where("(from_exchange IS NULL) != (to_exchange IS NULL)")
         .groupBy(F.coalesce("from_exchange", "to_exchange").alias("exchange"))
         .agg(

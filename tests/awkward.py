@@ -29,6 +29,7 @@ def _labels() -> list[tuple]:
         label(_EXCHANGES[0], "Binance 14"),
         label(_EXCHANGES[1].upper(), "bitstamp, once kraken", "05-01"),
         label(_EXCHANGES[2], None),
+        label(_EXCHANGES[2], "Kraken 1"),
         label(None, "Coinbase"),
         label(_PRIVATE[0] + " ", "Kucoin"),
         *map(label, _SERVICES, ["Lending pool", "", None, "Ｋｒａｋｅｎ"]),
@@ -72,9 +73,16 @@ def _traces(rng: random.Random) -> list[tuple]:
     return rows
 
 
+def _breakouts(body: str) -> list[str]:
+    """A valid body, followed by text that would close a list or an object around it."""
+    return [body + tail for tail in ('],"x":[1', '],"closed":true} <html>', "]}", ',"x":1', ",null]}", f",{body}]}}")]
+
+
 BAD_BLOCK_BODIES = {
     "malformed": [None, "", "null", "<html></html>", f"[{block_body()}]", block_body()[:-1], block_body() + " x"]
-    + [block_body() * 2, f"{block_body()},{block_body()}", block_body().replace('"', "'")],
+    + [block_body() * 2, f"{block_body()},{block_body()}", block_body().replace('"', "'")]
+    + [*_breakouts(block_body()), block_body(size=_NAN), block_body(size=-_INF)]
+    + [block_body(transactions=[{"value": _INF}])],
     "service_error": ['{"error": {"code": -1}}', '{"error": null, ' + block_body()[1:]],
     "no_result": ["{}", '{"result": null}', '{"result": [1]}', block_body().replace("result", "Result")]
     + [json.dumps({"result": json.dumps({"gasUsed": "0x1", "gasLimit": "0x1"})})],
@@ -108,6 +116,7 @@ def _blocks(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
 def _pages(rng: random.Random) -> list[tuple]:
     symbols = ["ETHUSDT"] * 6 + ["ethusdt", " ETHUSDT ", "", 'A,"B"\\', "TWO\nLINES", "#FLAT", "null"]
     broken = [None, "", "[]", "[[]]", "{}", "<html>", "[[1,", "[1, 2]", "[[1], null]", "[[1], 5]", "[[1]] x", "[['1']]"]
+    broken += [*_breakouts("[[1746057600000,1,1,1,5,1]]"), "[[1746057600000,1,1,1,NaN]]", "[[0,Infinity]]"]
 
     def entry(day: int, symbol: str) -> list:
         close = "5" if symbol == "#FLAT" else rng.choice([f"{rng.uniform(90, 110):.2f}"] * 12 + [100, 1e2, "0"])
@@ -144,6 +153,7 @@ def _envelopes(rng: random.Random) -> list[tuple]:
     broken += [body()[:-1], body()[:-9], body() + "}", body() + " x", f"[{body()}]", "{'result': {'rows': []}}"]
     broken += ["{'result': {'rows': [{'day': str(1)}]}}"]
     broken += ["{'result': {'rows': [{'day': '2025-04-01'}]}, 'x': Nonesuch}"]
+    broken += [*_breakouts(body()), '{"result": {"rows": [{"day": "2025-04-01", "inflow": NaN}]}}']
     fetched = ["04-30 23:59:59.999999", "05-01", "05-01", "04-29 09:00", "03-31"]
     bodies = broken + [body() for _ in range(30)]
     return [(number, rng.randrange(3), at(rng.choice(fetched)), text) for number, text in enumerate(bodies)]
@@ -189,6 +199,12 @@ def _series(rng: random.Random) -> dict[str, list[tuple]]:
     return {"series_flows": flows, "series_prices": prices, "series_network": network}
 
 
+def _openings(rng: random.Random) -> list[tuple]:
+    holders = [*_EXCHANGES, *_PRIVATE[:40], _PRIVATE[0].upper(), _address(999), None]
+    amounts = [None, 0, -ETH, 1, ETH - 1, ETH, 100 * ETH, 10_000 * ETH]
+    return [(number, rng.choice(holders), rng.choice(amounts)) for number in range(90)]
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     rng = random.Random(seed)
@@ -202,4 +218,5 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "result_envelopes": _envelopes(rng),
         "flow_files": _files(rng),
         **_series(rng),
+        "opening_balances": _openings(rng),
     }
