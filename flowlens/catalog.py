@@ -28,41 +28,43 @@ _QUERIES_BY_MODULE = {
     "plans.incremental": ["flows_incremental_refresh", "flow_results_upsert", "price_history_upsert"],
     "plans.ingestion": [
         "flow_results_ingest",
+        "flow_result_extra_columns",
         "flow_files_load",
         "flow_files_validation",
         "blocks_decode",
         "block_response_quarantine",
     ],
+    "plans.label_patterns": ["label_pattern_flows"],
     "plans.refresh": ["warehouse_build", "liquidity_analysis", "exploration_report", "full_refresh_resume"],
     "plans.rollup": ["exchange_flow_rollup"],
     "plans.steps": [
-        "normalized_traces",
+        "normalize_addresses",
         "recent_successful_transfers",
         "exchange_side_transfers",
         "external_side_transfers",
         "daily_outflow",
         "daily_inflow",
-        "merged_daily_flows",
-        "daily_closes",
-        "noon_blocks",
-        "noon_block_details",
-        "flow_fact",
-        "price_fact",
-        "network_fact",
-        "flow_calendar",
-        "flow_feed_checks",
-        "series_netflows",
-        "series_closes",
-        "series_block_metrics",
-        "series_returns",
-        "series_context",
+        "merge_daily_flows",
+        "dedup_daily_prices",
+        "asof_noon_block",
+        "lookup_block_details",
+        "fact_flows",
+        "fact_price",
+        "fact_network",
+        "day_calendar",
+        "validate_table",
+        "netflow",
+        "coerce_numeric",
+        "block_metrics",
+        "rolling_volatility",
+        "join_context",
         "view_row_count",
-        "next_day_returns",
-        "fee_baselines",
-        "outflow_thresholds",
+        "next_day_return",
+        "rolling_fee_mean",
+        "netflow_quantile",
         "netflow_regimes",
-        "numbered_days",
-        "view_preview",
+        "chronological",
+        "preview",
     ],
     "plans.trace_store": ["trace_store_load"],
     "plans.warehouse": ["series_warehouse_build"],
@@ -98,6 +100,7 @@ _QUERIES_BY_MODULE = {
         "flows_usd_daily",
         "peak_outflow_24h",
     ],
+    "reports.holders": ["holder_supply_daily", "deposit_cost_basis"],
     "reports.liquidity": ["health_check", "top_netflow_days", "netflow_correlations", "fee_spike_days"],
     "reports.quality": ["accidental_label_flows", "close_revisions", "chain_stalls"],
     "reports.risk": ["price_risk_profile"],

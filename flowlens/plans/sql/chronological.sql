@@ -1,2 +1,2 @@
--- uses: series_context
-SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY day) AS place FROM series_context
+-- uses: join_context
+SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY day) AS place FROM join_context

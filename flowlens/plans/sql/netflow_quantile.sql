@@ -1,2 +1,2 @@
--- uses: series_netflows
-SELECT series_id, quantile_cont(netflow_eth, 0.2) AS threshold FROM series_netflows GROUP BY series_id
+-- uses: netflow
+SELECT series_id, quantile_cont(netflow_eth, 0.2) AS threshold FROM netflow GROUP BY series_id

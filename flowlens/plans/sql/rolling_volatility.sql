@@ -1,6 +1,6 @@
--- uses: series_closes
+-- uses: coerce_numeric
 WITH filled AS (
-    SELECT *, last_value(price_usd IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY day) AS price FROM series_closes
+    SELECT *, last_value(price_usd IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY day) AS price FROM coerce_numeric
 ), changes AS (
     SELECT * EXCLUDE (price),
            price / nullif(lag(price) OVER (PARTITION BY series_id ORDER BY day), 0) - 1 AS daily_return

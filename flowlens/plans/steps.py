@@ -34,7 +34,7 @@ from flowlens.reports.distributions import OUTFLOW_QUANTILE, first_days, with_pl
 from flowlens.sources.tables import read_table
 
 
-def normalized_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """All traces with their addresses spelled as they are matched against labels."""
     return with_plain_addresses(read_table(spark, data_dir, "traces"), "from_address", "to_address")
 
@@ -71,44 +71,44 @@ def daily_inflow(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS
     return _one_direction(spark, data_dir, as_of, inside="to", outside="from").toDF("day", "eth_inflow")
 
 
-def merged_daily_flows(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def merge_daily_flows(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """The two directions, computed apart and put side by side: a cross-check of the single-scan daily flows."""
     both = daily_inflow(spark, data_dir, as_of).join(daily_outflow(spark, data_dir, as_of), "day", "full")
     return with_netflow(both.fillna(0.0))
 
 
-def daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedup_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's close per day, with the page and the place in it that the close was taken from."""
     return first_closes(read_candles(spark, data_dir))
 
 
-def noon_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+def asof_noon_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block that samples each day of the chain, and how old it was at noon."""
     index = read_table(spark, data_dir, "block_index")
     return sample_blocks(index, chain_days(index))
 
 
-def noon_block_details(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_block_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's noon block with the response that its figures come from, or the reason why it has none."""
     index = read_table(spark, data_dir, "block_index")
     return network_sample(index, read_table(spark, data_dir, "block_responses"), chain_days(index))
 
 
-def flow_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def fact_flows(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
     """Redo the flow feed and its fact table alone, and return the fact."""
     settings = report_settings(spark, data_dir, output_dir, **options)
     export_flows(spark, settings)
     return open_warehouse(spark, settings).replace_fact(FLOW_FACT, read_feed_csv(spark, settings, FLOW_CSV))
 
 
-def price_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def fact_price(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
     """Redo the price feed and its fact table alone, and return the fact."""
-    settings = report_settings(spark, data_dir, output_dir, **options)
+    settings = report_settings(spark, data_dir, output_dir, all_symbols=False, **options)
     export_prices(spark, settings)
     return open_warehouse(spark, settings).replace_fact(PRICE_FACT, read_symbol_prices(spark, settings))
 
 
-def network_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+def fact_network(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
     """Redo the network sample, the flow feed that gives it its days, and its fact table; return the fact."""
     settings = report_settings(spark, data_dir, output_dir, **options)
     export_flows(spark, settings)
@@ -116,40 +116,40 @@ def network_fact(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return open_warehouse(spark, settings).replace_fact(NETWORK_FACT, read_feed_csv(spark, settings, NETWORK_CSV))
 
 
-def flow_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which any series has flows, and for which network samples are therefore needed."""
     return distinct_days(read_table(spark, data_dir, "series_flows"))
 
 
-def flow_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the flow feed of the tracked series is fit to be loaded, check by check."""
     return table_checks(read_table(spark, data_dir, "series_flows"), SERIES)
 
 
-def series_netflows(spark: SparkSession, data_dir: str) -> DataFrame:
+def netflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' cleaned inflow and outflow, and the netflow between them."""
     return read_feed(spark, data_dir, "flows")
 
 
-def series_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' prices, with null for whatever is no finite number."""
     return read_feed(spark, data_dir, "prices")
 
 
-def series_block_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def block_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' cleaned network samples, with how full each block was."""
     return read_feed(spark, data_dir, "network")
 
 
-def series_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series' return and seven-day volatility over its whole price history."""
-    return with_returns(series_closes(spark, data_dir), SERIES)
+    return with_returns(coerce_numeric(spark, data_dir), SERIES)
 
 
-def series_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse view of all series, computed from the feeds without storing anything."""
-    flows, network = series_netflows(spark, data_dir), series_block_metrics(spark, data_dir)
-    return with_context(flows, network, series_returns(spark, data_dir), SERIES)
+    flows, network = netflow(spark, data_dir), block_metrics(spark, data_dir)
+    return with_context(flows, network, rolling_volatility(spark, data_dir), SERIES)
 
 
 def view_row_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,34 +157,34 @@ def view_row_count(spark: SparkSession, data_dir: str, output_dir: str | None =
     return series_warehouse_build(spark, data_dir, output_dir).agg(F.count("*").alias("n"))
 
 
-def next_day_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow day's return beside that of the series' next flow day."""
     view = with_next_day_return(read_series_view(spark, data_dir, "prices"), SERIES)
     return view.select(*SERIES, "day", "daily_return", "next_day_return")
 
 
-def fee_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_fee_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flow day's base fee, the mean it is measured against, and whether that makes it a spike."""
     view = with_fee_spikes(read_series_view(spark, data_dir, "network"), SERIES)
     return view.select(*SERIES, "day", "block_base_fee_gwei", "fee_mean_7d", "fee_spike")
 
 
-def outflow_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def netflow_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The netflow at or below which a day counts among a series' heaviest outflow days."""
     threshold = F.percentile("netflow_eth", OUTFLOW_QUANTILE).alias("threshold")
-    return series_netflows(spark, data_dir).groupBy(*SERIES).agg(threshold)
+    return netflow(spark, data_dir).groupBy(*SERIES).agg(threshold)
 
 
 def netflow_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow day marked as a heavy outflow day or a normal one."""
-    return with_regimes(series_netflows(spark, data_dir), SERIES).drop("eth_inflow", "eth_outflow")
+    return with_regimes(netflow(spark, data_dir), SERIES).drop("eth_inflow", "eth_outflow")
 
 
-def numbered_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronological(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined view with each series' days numbered in date order."""
     return with_places(read_series_view(spark, data_dir, "prices", "network"), SERIES)
 
 
-def view_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five days of each series in the joined view."""
     return first_days(read_series_view(spark, data_dir, "prices", "network"), SERIES)

@@ -1,9 +1,10 @@
 """The plans that make jobs scale: pruned scans, few shuffles, and no pairing of rows or detour through Python."""
 
 import re
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from flowlens.catalog import ready_made_queries
 from flowlens.operators.flows import REPORT_AS_OF, daily_flows
@@ -33,6 +34,36 @@ def _scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
+def _all_plans(name: str, spark: SparkSession, data_dir: str) -> list[str]:
+    """The plans of every Parquet table that a query writes on its way, and of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", recorded):
+        result = QUERIES[name](spark, data_dir)
+    return [*plans, plan_of(result)]
+
+
+@pytest.mark.parametrize("name", ["exploration_report", "fact_price", "liquidity_analysis", "warehouse_build"])
+def test_jobs_on_one_market_read_only_its_pages(session, tiny_dir, name):
+    (scan,) = _scans("".join(_all_plans(name, session, tiny_dir)), "candle_pages")
+    assert "EqualTo(symbol" in scan
+
+
+def test_heavy_addresses_take_two_scans(session, tiny_dir):
+    plans = "".join(_all_plans("approx_heavy_addresses", session, tiny_dir))
+    assert len(_scans(plans, "traces")) == 2 and "Coalesce" not in plans
+
+
+def test_the_trace_store_reads_whole_rows_once_and_shuffles_them_once(session, tiny_dir):
+    count, *loads, result = _all_plans("trace_store_load", session, tiny_dir)
+    assert "struct<block_time:timestamp>" in count and tiny_dir not in result
+    assert len(_scans("".join(loads), "traces")) == "".join(loads).count("Exchange hashpartitioning") == 1
+
+
 def test_daily_flows_take_one_pruned_scan_and_shuffle_only_partial_sums(session, sample_dir):
     traces, labels = (read_table(session, sample_dir, name) for name in ("traces", "address_labels"))
     plan = _executed(daily_flows(traces, labels, REPORT_AS_OF))
@@ -89,5 +120,5 @@ def test_each_body_is_parsed_once_and_only_if_needed(session, tiny_dir):
     assert _executed(read_blocks(session, tiny_dir)).count("from_json") == 1
     prices = _executed(daily_prices(read_candles(session, tiny_dir, ETH_SYMBOL)))
     assert prices.count("from_json") == 1 and "EqualTo(symbol" in _scans(prices, "candle_pages")[0]
-    (scan,) = _scans(_executed(QUERIES["noon_block_details"](session, tiny_dir)), "block_responses")
+    (scan,) = _scans(_executed(QUERIES["lookup_block_details"](session, tiny_dir)), "block_responses")
     assert "In(block_number" in scan
