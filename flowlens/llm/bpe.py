@@ -41,7 +41,7 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The two parts that merging by rank joins last to make the token, or more if it never gets that far."""
     parts = [bytes([byte]) for byte in token]
     while len(parts) > 2:
-        merges = [(ranks[left + right], at) for at, (left, right) in enumerate(pairwise(parts)) if left + right in ranks]
+        merges = [(ranks[pair], at) for at, pair in enumerate(map(b"".join, pairwise(parts))) if pair in ranks]
         if not merges:
             break
         _, at = min(merges)

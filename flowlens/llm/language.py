@@ -126,15 +126,18 @@ def _count_columns(batch: pa.RecordBatch) -> Columns:
     return dict(zip(("features", "counts"), zip(*_ngram_counts(batch["text"]))))
 
 
-def _sample(labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, max_examples: int) -> list[Example]:
+def _sample(
+    labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, max_examples: int, max_features: int
+) -> list[Example]:
     """About equally many examples of each language, drawn and ordered by a hash of their text."""
     rates = F.create_map(*(F.lit(part) for lang, size in sizes.items() for part in (lang, max_examples / size)))
     draw = F.pmod(F.xxhash64("text", "lang"), 2**53) / 2**53 / rates[F.col("lang")]
     drawn = labelled.withColumn("draw", draw).where(F.col("draw") < 1 / len(sizes))
-    counted = map_texts(drawn, _count_columns, "features array<int>, counts array<int>", ["draw", "lang"])
-    with stored(counted) as table:
-        cutoff = table.frame.select("draw").orderBy("draw").limit(max_examples).agg(F.max("draw")).first()[0]
-        rows = table.frame.where(F.col("draw") <= cutoff).dropDuplicates(["draw"]).toArrow().sort_by("draw")
+    with stored(map_texts(drawn, _count_columns, "features array<int>, counts array<int>", ["draw", "lang"])) as table:
+        firsts = table.frame.select("draw", F.size("features")).distinct().orderBy("draw").take(max_examples)
+        fitting = firsts[: np.searchsorted(np.cumsum([size for _, size in firsts]), max_features, "right")]
+        chosen = table.frame.where(F.col("draw") <= (fitting[-1].draw if fitting else -1))
+        rows = chosen.dropDuplicates(["draw"]).toArrow().sort_by("draw")
     numbers = {lang: number for number, lang in enumerate(sizes)}
     return [
         (features.values.to_numpy(), _tf_idf(counts.values.to_numpy(), idf[features.values]), numbers[lang.as_py()])
@@ -142,18 +145,20 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, max_exa
     ]
 
 
-def fit_language_model(docs: DataFrame, max_examples: int = 5000, optimizer: Ftrl = Ftrl()) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, max_examples: int = 5000, max_features: int = 10**7, optimizer: Ftrl = Ftrl()
+) -> LanguageModel:
     """Learn ``lang`` from ``text``, and from no other column.
 
-    The weights and the temperature see at most ``max_examples`` documents, a fifth of them for the temperature, and
-    repeated rows only once. Rows with a null ``lang`` or without a letter teach nothing. If no row is left, the model
-    knows no language.
+    The weights and the temperature see a sample of at most ``max_examples`` whole documents, with at most
+    ``max_features`` non-zero features together. A fifth of it is for the temperature, and repeated rows count once.
+    Rows with a null ``lang`` or without a letter teach nothing. If no row is left, the model knows no language.
     """
     labelled = docs.select(whole_text(), F.col("lang").cast("string")).where(F.isnotnull("lang"))
     labelled = labelled.where(F.col("text").rlike(_LETTER))
     sizes = dict(sorted(labelled.groupBy("lang").count().collect()))
     idf = _inverse_frequencies(labelled, sum(sizes.values()))
-    examples = _sample(labelled, sizes, idf, max_examples) if sizes else []
+    examples = _sample(labelled, sizes, idf, max_examples, max_features) if sizes else []
     set_aside = examples[_CALIBRATION_STEP - 1 :: _CALIBRATION_STEP]
     del examples[_CALIBRATION_STEP - 1 :: _CALIBRATION_STEP]
     model = LanguageModel(tuple(sizes), idf, optimizer.fit(examples, len(sizes)))

@@ -71,7 +71,8 @@ class _Search:
     def __init__(self, notices: Sequence[Notice]):
         self._notices = notices
         self._patterns = [
-            regex.compile(f"(?b)(?<= )(?:{regex.escape(notice.phrase)}){{e<={notice.edits}}}(?= )") for notice in notices
+            regex.compile(f"(?b)(?<= )(?:{regex.escape(notice.phrase)}){{e<={notice.edits}}}(?= )")
+            for notice in notices
         ]
         self._seeds = ahocorasick.Automaton()
         for number, notice in enumerate(notices):
@@ -121,8 +122,8 @@ def find_license_notices(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -
     """For every row its ``doc_id``, ``n_words``, and the ``notices`` found in it, in order of their place.
 
     Words are runs of ASCII letters, digits and characters beyond ASCII; case and what lies between words don't count.
-    Each notice has its ``label`` and ``phrase``, its first ``word`` from 0, its ``start`` and exclusive ``stop`` in code
-    points of the original text, and its number of ``edits``.
+    Each notice has its ``label`` and ``phrase``, its first ``word`` from 0, its ``start`` and exclusive ``stop`` in
+    code points of the original text, and its number of ``edits``.
 
     A null or empty text has no words and no notices. Repeated rows agree, other columns are ignored, and no rows give
     no rows.

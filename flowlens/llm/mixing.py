@@ -110,5 +110,6 @@ class Mixer:
 
     def mix(self, share: float = 1.0) -> DataFrame:
         """The rows of the mix with all their columns, each as often as it is taken."""
-        decided = self._with_copies(self._docs.select(_source_key(), self._draw, F.struct("*").alias("document")), share)
+        rows = self._docs.select(_source_key(), self._draw, F.struct("*").alias("document"))
+        decided = self._with_copies(rows, share)
         return decided.select("document", F.explode(F.array_repeat("copies", "copies"))).select("document.*")

@@ -35,7 +35,7 @@ PRIOR = Crf(np.array(list(_PRIOR_WEIGHTS.values())), transitions=np.eye(2))
 
 # The kinds of bytes that are counted per line. The last are the bytes that continue a character in UTF-8.
 _BYTE_KINDS = (b"#*$%&|<>", bytes(range(65, 91)), b"0123456789", b"!", bytes(range(128, 192)))
-_KIND_OF_BYTE = bytes(next((kind for kind, ones in enumerate(_BYTE_KINDS, 1) if byte in ones), 0) for byte in range(256))
+_KIND_OF_BYTE = bytes(sum(kind for kind, ones in enumerate(_BYTE_KINDS, 1) if byte in ones) for byte in range(256))
 _SENTENCE_ENDS = list(".?\"'”»)。？")
 _PAGE_FURNITURE = (
     "(?i)cookie|privacy policy|terms of (use|service)|all rights reserved|©|javascript|sign (in|up)|log ?in|subscribe"
@@ -88,7 +88,7 @@ def _read_lines(column: pa.Array) -> _Lines:
     words = arrays.split_words(texts)
     kinds = np.frombuffer(texts.data.tobytes().translate(_KIND_OF_BYTE), np.uint8)
     symbols, capitals, digits, exclamations, continuations = (
-        np.diff(np.searchsorted(np.flatnonzero(kinds == kind), texts.offsets)) for kind in range(1, len(_BYTE_KINDS) + 1)
+        np.diff(np.searchsorted(np.flatnonzero(kinds == kind + 1), texts.offsets)) for kind in range(len(_BYTE_KINDS))
     )
     n_words, chars = np.diff(words.offsets), _sums(words.stops - words.starts, words.offsets) - continuations
     repeats = _sums(_in_repeated_phrase(arrays.hash_words(texts, words), words.offsets[offsets]), words.offsets)

@@ -1,7 +1,7 @@
 """Ready-made reports: each applies one operator to the whole ``documents`` table of a data folder.
 
-They return one row per document. Long outputs, such as what is left of a text, are given as SHA-256 digests, which makes
-the results of two runs cheap to compare.
+They return one row per document. Long outputs, such as what is left of a text, are given as SHA-256 digests, which
+makes the results of two runs cheap to compare.
 """
 
 import os

@@ -41,4 +41,5 @@ def test_a_text_in_a_third_of_all_rows_is_counted_whole(strained_spark, tmp_path
     docs = strained_spark.range(30_000, numPartitions=6).selectExpr("id AS doc_id", "string(sign(id % 3) * id) AS text")
     verdicts = DigestIndex(strained_spark, str(tmp_path)).add(docs, "all")
     assert "Python" not in plan_of(verdicts)
-    assert rows_of(verdicts.groupBy("group_size", "kept").count()) == [(1, 1, 20_000), (10_000, 0, 9999), (10_000, 1, 1)]
+    counts = rows_of(verdicts.groupBy("group_size", "kept").count())
+    assert counts == [(1, True, 20_000), (10_000, False, 9999), (10_000, True, 1)]

@@ -20,7 +20,8 @@ def test_every_text_with_a_letter_gets_a_learned_language(corpus):
     docs, result = read_corpus(corpus[1], "doc_id", "text", "lang"), document_languages(*corpus)
     expected = [(doc_id, _held_out(doc_id), not any(map(str.isalpha, text or ""))) for doc_id, text, _ in docs]
     assert_rows(result.selectExpr("doc_id", "held_out", "lang_pred = 'und'"), expected)
-    assert all(row.lang_pred in {"und", *(lang for *_, lang in docs)} and 0 <= row.score <= 1 for row in result.collect())
+    languages = {"und", *(lang for *_, lang in docs if lang)}
+    assert all(row.lang_pred in languages and 0 <= row.score <= 1 for row in result.collect())
 
 
 def test_held_out_documents_are_predicted_well_without_their_labels(spark, sample_dir, tmp_path):

@@ -67,12 +67,15 @@ def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
 
 def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tiny_dir, tmp_path):
     tokens = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
-    good, distinct, dissimilar, mixed, _ = (spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES)
+    outputs = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES]
+    good, distinct, dissimilar, mixed, _ = outputs
     assert _ids(good) == _ids(document_quality(spark, sample_dir).where("kept"))
     assert _ids(distinct) == _first_of_equal_texts(rows_of(good, "doc_id", "text"))
-    assert _ids(dissimilar) == Counter({row[2] for row in jaccard_components(rows_of(distinct, "doc_id", "text"), 5, 80)})
+    groups = jaccard_components(rows_of(distinct, "doc_id", "text"), 5, 80)
+    assert _ids(dissimilar) == Counter({component for *_, component in groups})
     assert set(_ids(mixed)) < set(_ids(dissimilar)) < set(_ids(distinct)) < set(_ids(good))
-    assert rows_of(decode_documents(tokens, multilingual_vocabulary()), "doc_id", "text") == rows_of(mixed, "doc_id", "text")
+    decoded = decode_documents(tokens, multilingual_vocabulary())
+    assert rows_of(decoded, "doc_id", "text") == rows_of(mixed, "doc_id", "text")
 
     written = sorted(tmp_path.rglob("*.parquet"))
     assert _ids(corpus_pipeline.run(spark, sample_dir, str(tmp_path))) == _ids(tokens)
