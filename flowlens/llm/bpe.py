@@ -6,7 +6,7 @@ all tokens before reading them as UTF-8.
 """
 
 import base64
-from dataclasses import dataclass
+import os
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from flowlens.llm import arrays
 from flowlens.llm.arrays import SPANS, Texts
 from flowlens.llm.documents import Columns, map_texts
 
+# Each match is encoded on its own. The library's byte-level pre-tokenizer has this pattern built in.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _UNPRINTABLE = [byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173]
@@ -30,7 +31,8 @@ _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.
 _MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
 
 _SLICE_BYTES = 2**22
-_PHRASES_PER_CALL = 2**11
+_PHRASES_PER_CALL = 128
+_REMEMBERED_BYTES = 2**24
 
 
 def _printable(token: bytes) -> str:
@@ -58,12 +60,14 @@ def _phrase_starts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
-@dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer, and the bytes that each id stands for."""
+    """A byte-level ``tokenizer``, and the bytes of its ``tokens`` by id."""
 
-    tokenizer: Tokenizer
-    tokens: pa.Array
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        printed = (tokenizer.id_to_token(number) or "" for number in range(max(tokenizer.get_vocab().values()) + 1))
+        self.tokens = pa.array([token.translate(_BYTE_OF_CHARACTER).encode("latin-1") for token in printed])
+        self._remembered = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     @classmethod
     def from_ranks(cls, path: str) -> "Vocabulary":
@@ -74,27 +78,34 @@ class Vocabulary:
         merges = [tuple(map(_printable, parts)) for parts in splits if len(parts) == 2]
         ids = {_printable(token): rank for token, rank in ranks.items()}
         tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
-        byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"), byte_level]
-        )
-        printed = (tokenizer.id_to_token(token_id) or "" for token_id in range(max(ranks.values()) + 1))
-        return cls(tokenizer, pa.array([token.translate(_BYTE_OF_CHARACTER).encode("latin-1") for token in printed]))
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+        return cls(tokenizer)
 
     def _byte_offsets(self, ids: np.ndarray) -> np.ndarray:
         return arrays.offsets_of(np.diff(Texts.of(self.tokens).offsets)[ids])
 
-    def encode(self, texts: Texts) -> pa.ListArray:
-        """The ids of each text. Texts are cut into phrases at spaces, and each distinct phrase is encoded once."""
-        starts = _phrase_starts(texts)
-        phrases = Texts(texts.data, starts).to_arrow().dictionary_encode()
-        distinct, ids = phrases.dictionary.view(pa.string()).to_pylist(), []
-        for first in range(0, len(distinct), _PHRASES_PER_CALL):
-            some = distinct[first : first + _PHRASES_PER_CALL]
-            ids += self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+    def _encode_phrases(self, phrases: Texts) -> pa.ListArray:
+        """The ids of each phrase. Neighbours that the pattern would keep apart anyway are passed as one string."""
+        apart = np.isin(phrases.offsets, _phrase_starts(Texts(phrases.data, phrases.offsets[:1])), assume_unique=True)
+        apart[::_PHRASES_PER_CALL] = apart[-1] = False
+        ids = []
+        for joined in Texts(phrases.data, phrases.offsets[~apart]).to_arrow().view(pa.string()).to_pylist():
+            ids += self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids
         ids = np.array(ids, np.int32)
-        phrase_bounds = np.searchsorted(self._byte_offsets(ids), Texts.of(phrases.dictionary).offsets)
-        by_phrase = pa.ListArray.from_arrays(phrase_bounds, ids).take(phrases.indices)
+        return pa.ListArray.from_arrays(np.searchsorted(self._byte_offsets(ids), phrases.offsets), ids)
+
+    def encode(self, texts: Texts) -> pa.ListArray:
+        """The ids of each text.
+
+        Texts are cut into phrases at spaces, and each distinct phrase is encoded once. The first 16 MB of results,
+        which soon include all common phrases, are remembered for later calls.
+        """
+        starts, (known, known_ids) = _phrase_starts(texts), self._remembered
+        phrases = pa.concat_arrays([known, Texts(texts.data, starts).to_arrow()]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_phrases(Texts.of(phrases.dictionary[len(known) :]))])
+        if ids.nbytes + phrases.dictionary.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = phrases.dictionary, ids
+        by_phrase = ids.take(phrases.indices[len(known) :])
         text_bounds = by_phrase.offsets.take(np.searchsorted(starts, texts.offsets))
         return pa.ListArray.from_arrays(text_bounds, by_phrase.values)
 
@@ -123,6 +134,8 @@ def encode_documents(
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Columns:
+        # Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         texts = Texts.of(batch["text"])
         ids = shared.value.encode(texts)
         return {
