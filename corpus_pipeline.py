@@ -5,6 +5,10 @@ rows of their input unchanged, whatever its columns are called. An empty input g
 texts of any length are processed whole.
 """
 
+import argparse
+import tempfile
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.llm.bpe import encode_documents
@@ -13,8 +17,9 @@ from flowlens.llm.exact import DigestIndex
 from flowlens.llm.jaccard import NearDuplicates
 from flowlens.llm.mixing import Mixer, cycled_weights
 from flowlens.llm.queries import SOURCE_WEIGHTS, multilingual_vocabulary, quality_rules
+from flowlens.session import create_session
 from flowlens.sources.files import Files
-from flowlens.sources.scratch import new_folder
+from flowlens.sources.scratch import new_folder, use_when_local
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -78,3 +83,18 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
                 stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or with spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder for the result of every stage")
+    arguments = parser.parse_args(argv)
+    use_when_local(tempfile.gettempdir())
+    tokens = run(create_session(), arguments.input, arguments.output)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
