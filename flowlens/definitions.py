@@ -1,7 +1,7 @@
 """Plain SQL definitions of what the queries return, in DuckDB's dialect, against which the Spark jobs are tested.
 
 Each lies in the ``sql`` folder beside its query's code and reads the input tables by name. A line such as
-``-- uses: all_flows`` names other definitions that it builds on.
+``-- uses: all_flows`` names other definitions that it builds on. No job reads them, and they aren't installed.
 """
 
 import re
