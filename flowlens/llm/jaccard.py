@@ -8,7 +8,8 @@
 4. A tile returns a spanning forest instead of its pairs, and connected components join the forests up.
 
 A bucket of several tiles is first compared within tiles only, which already unites a large group of near copies. All
-remaining pairs across its tiles are compared afterwards, except those that are then known to be in one group.
+remaining pairs across its tiles are compared afterwards, except those that are then known to be in one group, or to
+have too much text of their own to be similar, as the pages of one template do.
 """
 
 from collections.abc import Iterable, Iterator
@@ -30,6 +31,7 @@ from flowlens.llm.documents import (
     first_rows,
     id_order,
     map_groups,
+    map_texts,
     stored,
     stored_steps,
     text_digest,
@@ -43,6 +45,8 @@ from flowlens.sources.scratch import ScratchTable
 _PROFILE = "n_shingles bigint, bitmap binary, signatures array<bigint>"
 _TILE_SHINGLES = 2**21
 _SKETCH_SLICE = 2**10
+# The circle of texts that can't link with each other. All other circles are groups, whose numbers aren't negative.
+_DISTINCTIVE = -1
 
 
 def _crowding(docs: DataFrame, similarity: Similarity, cells: int) -> np.ndarray:
@@ -158,25 +162,72 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     return cuts.withColumn("tile", F.expr("xxhash64(bucket, cut, pmod(xxhash64(text_no, bucket, cut), blocks))"))
 
 
-def _tiles_across_blocks(members: DataFrame, tile_texts: int) -> DataFrame:
-    """A tile for every two blocks of a bucket, unless both hold only members of the bucket's largest group."""
-    groups = members.groupBy("bucket", "band", "group").count()
-    layout = groups.groupBy("bucket", "band").agg(
-        F.max(F.struct("count", "group"))["group"].alias("largest"),
-        _blocks(F.max("count"), tile_texts).alias("settled"),
-        _blocks(F.sum("count") - F.max("count"), tile_texts).alias("loose"),
+def _layout(members: DataFrame, tile_texts: int) -> DataFrame:
+    """Each bucket's ``largest`` circle, with its number of ``settled`` blocks and the ``loose`` ones of all others.
+
+    Members that have one of their ``circles`` in common needn't be compared.
+    """
+    circles = members.withColumn("circle", F.explode("circles"))
+    sizes = circles.groupBy("bucket", "band", "circle").agg(F.count("*").alias("texts"))
+    all_texts = F.expr(f"sum(if(circle = {_DISTINCTIVE}, 0, texts))")
+    return sizes.groupBy("bucket", "band").agg(
+        F.max(F.struct("texts", "circle"))["circle"].alias("largest"),
+        _blocks(F.max("texts"), tile_texts).alias("settled"),
+        _blocks(all_texts - F.max("texts"), tile_texts).alias("loose"),
     )
+
+
+def _tiles_across_blocks(members: DataFrame, tile_texts: int) -> DataFrame:
+    """A tile for every two blocks of a bucket, unless both are settled."""
     return (
         HotKeys(members.select("bucket"))
-        .join(members, layout.where("loose > 0").drop("band"), ["bucket"], "inner")
-        .withColumn("draw", F.xxhash64("text_no"))
-        .withColumn("block", F.expr("if(group = largest, loose + pmod(draw, settled), pmod(draw, loose))"))
-        .withColumn("other", F.explode(F.expr("sequence(0, loose + if(group = largest, 0, settled) - 1)")))
+        .join(members, _layout(members, tile_texts).where("loose > 0").drop("band"), ["bucket"], "inner")
+        .withColumns({"draw": F.xxhash64("text_no"), "is_settled": F.array_contains("circles", F.col("largest"))})
+        .withColumn("block", F.expr("if(is_settled, loose + pmod(draw, settled), pmod(draw, loose))"))
+        .withColumn("other", F.explode(F.expr("sequence(0, loose + if(is_settled, 0, settled) - 1)")))
         .withColumn("tile", F.expr("xxhash64(bucket, least(block, other), greatest(block, other))"))
         .select("tile", "band", "group", "text_no")
     )
 
 
+def _shingle_lists(batch: pa.RecordBatch, words: int) -> Columns:
+    return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], words)]}
+
+
+def _set_apart(corpus: Corpus, members: DataFrame, similarity: Similarity) -> ScratchTable:
+    """Count each member's shingles that no other member has, and draw two conclusions from their share of its set.
+
+    Above 1 - t, for the threshold t, it links with none of them and leaves. Above (1 - t) / (1 + t), it can't link with
+    another such member, so it joins the circle ``_DISTINCTIVE``.
+    """
+    compute = partial(_shingle_lists, words=similarity.words)
+    with corpus.store(corpus.classes.join(members, "text_no", "left_semi")) as wanted:
+        sets = stored(map_texts(corpus.with_texts(wanted), compute, "shingles array<bigint>", ["text_no"]))
+    with sets:
+        own = (
+            sets.frame.selectExpr("text_no", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
+            .groupBy("shingle")
+            .agg(F.count("*").alias("texts"), F.min("text_no").alias("text_no"), F.min("size").alias("size"))
+            .where("texts = 1")
+            .groupBy("text_no", "size")
+            .agg(F.count("*").alias("own"))
+        )
+        part, whole = similarity.threshold.as_integer_ratio()
+        allowed = F.col("size") * (whole - part)
+        circles = F.when(F.col("own") * (whole + part) > allowed, F.array_append("circles", _DISTINCTIVE))
+        linkable = members.join(own, "text_no", "left").where(F.isnull("own") | (F.col("own") * whole <= allowed))
+        return corpus.store(linkable.withColumn("circles", F.coalesce(circles, "circles")).select(members.columns))
+
+
+def _remaining_tiles(corpus: Corpus, crowded: DataFrame, similarity: Similarity, tile_texts: int) -> ScratchTable:
+    """The tiles across the blocks of large buckets. Where those would multiply the rows, texts are first set apart."""
+    with corpus.store(crowded.withColumn("circles", F.array("group"))) as members:
+        if _layout(members.frame, tile_texts).where("loose > 1").count() == 0:
+            return corpus.store(_tiles_across_blocks(members.frame, tile_texts))
+        with _set_apart(corpus, members.frame, similarity) as fewer:
+            return corpus.store(_tiles_across_blocks(fewer.frame, tile_texts))
+
+
 def _grouped_texts(corpus: Corpus, similarity: Similarity, tile_texts: int) -> ScratchTable:
     """The ``digest`` and smallest ``doc_id`` of each distinct text, with a number for its ``group``."""
     with corpus.store(_buckets(corpus)) as buckets:
@@ -187,8 +238,7 @@ def _grouped_texts(corpus: Corpus, similarity: Similarity, tile_texts: int) -> S
         texts = corpus.store(_regrouped(corpus.classes.selectExpr("digest", "doc_id", "text_no AS group"), leaders))
         if members.figures["most_blocks"] in (None, 1):
             return texts
-        with corpus.store(_regrouped(members.frame.where("blocks > 1"), leaders)) as crowded:
-            tiles = corpus.store(_tiles_across_blocks(crowded.frame, tile_texts))
+        tiles = _remaining_tiles(corpus, _regrouped(members.frame.where("blocks > 1"), leaders), similarity, tile_texts)
     with tiles:
         if not tiles.rows:
             return texts

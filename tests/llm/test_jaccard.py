@@ -2,12 +2,14 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from flowlens.llm import jaccard
 from flowlens.llm.jaccard import NearDuplicates
 from flowlens.llm.queries import near_duplicate_groups
 from flowlens.llm.shingles import Similarity, folded, own_bitmap
@@ -42,6 +44,15 @@ def test_the_threshold_itself_links_and_links_chain(spark):
     assert_rows(result, [(0, 81, 0), (1, 90, 0), (2, 100, 0), (3, 89, 3), (4, 100, 4)])
 
 
+def test_pages_of_one_template_and_a_crowd_of_near_copies_need_no_tiles_across_blocks(spark):
+    pages = [f"{prose('template', 100)} {' '.join(f'own{page}-{n}' for n in range(15))}" for page in range(600)]
+    copies = [edited(prose("original", 150), copy, 1) for copy in range(600)]
+    with patch.object(jaccard, "_linked_groups", wraps=jaccard._linked_groups) as passes:
+        result = NearDuplicates(documents(spark, pages + copies), tile_texts=64).components()
+    assert_rows(result.drop("n_shingles"), [(doc_id, min(doc_id, 600)) for doc_id in range(1200)])
+    assert passes.call_count == 1
+
+
 @pytest.mark.parametrize("tile_texts", [4, 512])
 def test_a_crowd_near_the_threshold_loses_no_link_between_tiles(strained_spark, tile_texts):
     rng, vocabulary = random.Random(0), [f"w{number}" for number in range(20)]
