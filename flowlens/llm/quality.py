@@ -4,6 +4,7 @@ Two plain rules come first: a document fails if it is too short, or if most of i
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -44,6 +45,7 @@ _PAGE_FURNITURE = (
 
 _RUN_LINES = 6
 _SEQUENCE_LINES = 20
+_MIN_RUNS_PER_LABEL = 20
 
 
 class _Lines(NamedTuple):
@@ -116,32 +118,38 @@ def _read_lines(column: pa.Array) -> _Lines:
     return _Lines(np.array(offsets), np.array(numbers, np.int32), counts, stacked)
 
 
-def _line_runs(batch: pa.RecordBatch) -> Columns:
-    lines = _read_lines(batch["text"])
-    texts = np.split(lines.features, lines.offsets[1:-1])
-    return {"runs": [[text[at : at + _RUN_LINES].ravel() for at in range(0, len(text), _RUN_LINES)] for text in texts]}
+def _line_runs(batch: pa.RecordBatch, most: int) -> Columns:
+    """The features of up to ``most`` runs of lines of each text, spread evenly over it."""
+    lines, runs = _read_lines(batch["text"]), []
+    for text in np.split(lines.features, lines.offsets[1:-1]):
+        starts = range(0, len(text), max(_RUN_LINES, -(-len(text) // most)))
+        runs.append([text[start : start + _RUN_LINES].ravel() for start in starts])
+    return {"runs": runs}
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 5000, max_runs: int = 5000) -> Crf:
+def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 3000, runs_per_document: int = 3) -> Crf:
     """Train the line labeller on documents that ``labels`` rates by ``doc_id`` with a ``quality`` of 1 or 0.
 
-    At most ``max_documents`` are drawn by hash. As each is rated whole, none shows a change of label. Training pages
-    are therefore put together from at most ``max_runs`` runs of consecutive lines, each labelled like its document.
-    Null and conflicting ratings are left out. With too few rated lines for one page, the result is ``PRIOR``.
+    The sample is at most ``max_documents``, drawn by hash, and ``runs_per_document`` runs of six lines of each. As a
+    document is rated whole, none shows a change of label, so training pages are put together from the runs of several.
+    Null and conflicting ratings are left out. With fewer than twenty runs of either rating, the result is ``PRIOR``.
     """
     ratings = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("double")).alias("content"))
     drawn = ratings.where("content IN (0, 1)").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     rated = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     runs = (
-        map_texts(rated, _line_runs, "runs array<array<double>>", ["content"])
+        map_texts(rated, partial(_line_runs, most=runs_per_document), "runs array<array<double>>", ["content"])
         .select("content", F.explode("runs").alias("run"))
         .orderBy(F.xxhash64("run", "content"))
-        .take(max_runs)
+        .take(max_documents * runs_per_document)
     )
-    features = np.array([value for _, run in runs for value in run]).reshape(-1, len(_PRIOR_WEIGHTS))
-    content = np.repeat([int(label) for label, _ in runs], [len(run) // len(_PRIOR_WEIGHTS) for _, run in runs])
+    run_labels = [int(label) for label, _ in runs]
+    if min(map(run_labels.count, (0, 1))) < _MIN_RUNS_PER_LABEL:
+        return PRIOR
+    features = np.concatenate([run for _, run in runs]).reshape(-1, len(_PRIOR_WEIGHTS))
+    content = np.repeat(run_labels, [len(run) // len(_PRIOR_WEIGHTS) for _, run in runs])
     pages = np.arange(len(content) - len(content) % _SEQUENCE_LINES).reshape(-1, _SEQUENCE_LINES)
-    return PRIOR.refit(features[pages], content[pages]) if len(pages) else PRIOR
+    return PRIOR.refit(features[pages], content[pages])
 
 
 @dataclass(frozen=True)

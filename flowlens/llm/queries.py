@@ -34,10 +34,12 @@ _BASE_PHRASES = ("under the mit license", "apache license version 2", "cc by nc"
 _REMOVED = "aggregate(removed, 0L, (total, span) -> total + span.stop - span.start) AS n_removed"
 
 
-def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityRules:
-    """Quality rules trained on the folder's ``labels`` table, or with the prior weights if it has none."""
-    path = table_path(data_dir, "labels")
-    return QualityRules(fit_line_model(docs, spark.read.parquet(path))) if Files(spark).exists(path) else QualityRules()
+def quality_rules(spark: SparkSession, data_dir: str) -> QualityRules:
+    """Quality rules trained on the folder's ``documents`` and ``labels``, or with the prior weights if it lacks one."""
+    paths = [table_path(data_dir, name) for name in ("documents", "labels")]
+    if not all(map(Files(spark).exists, paths)):
+        return QualityRules()
+    return QualityRules(fit_line_model(*map(spark.read.parquet, paths)))
 
 
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -74,8 +76,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality figures, its share of content lines, and whether it is kept."""
-    docs = read_documents(spark, data_dir)
-    return quality_rules(spark, docs, data_dir).assess(docs).drop("boilerplate_lines")
+    return quality_rules(spark, data_dir).assess(read_documents(spark, data_dir)).drop("boilerplate_lines")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
     assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.isEmpty()
 
 
-def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tiny_dir, tmp_path):
+def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tiny_dir, tmp_path, capsys):
     tokens = corpus_pipeline.run(spark, sample_dir, str(tmp_path))
     outputs = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES]
     good, distinct, dissimilar, mixed, _ = outputs
@@ -78,7 +78,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, tiny_dir,
     assert rows_of(decoded, "doc_id", "text") == rows_of(mixed, "doc_id", "text")
 
     written = sorted(tmp_path.rglob("*.parquet"))
-    assert _ids(corpus_pipeline.run(spark, sample_dir, str(tmp_path))) == _ids(tokens)
+    corpus_pipeline.main(["--input", sample_dir, "--output", str(tmp_path)])
+    assert f" {mixed.count()}|" in capsys.readouterr().out
     assert sorted(tmp_path.rglob("*.parquet")) == written
     with pytest.raises(InputError):
         corpus_pipeline.run(spark, tiny_dir, str(tmp_path))

@@ -9,7 +9,7 @@ import pytest
 
 from flowlens.llm.crf import Crf
 from flowlens.llm.documents import read_documents
-from flowlens.llm.quality import QualityRules, fit_line_model
+from flowlens.llm.quality import PRIOR, QualityRules, fit_line_model
 from flowlens.llm.queries import document_quality
 from tests.compare import assert_rows, rows_of
 from tests.llm.brute_force import windows_of, words_of
@@ -56,10 +56,11 @@ def test_training_recovers_the_field_that_drew_the_labels():
 
 def test_verdicts_agree_with_ratings_that_training_never_saw(spark, sample_dir):
     docs, labels = read_documents(spark, sample_dir), spark.read.parquet(f"{sample_dir}/labels.parquet")
-    verdicts = QualityRules(fit_line_model(docs, labels.where("doc_id % 2 = 0"))).assess(docs).where("NOT base_failed")
-    unseen = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
+    assert model is not PRIOR and fit_line_model(docs, labels.where("quality = 0")) is PRIOR
+    unseen = QualityRules(model).assess(docs).where("NOT base_failed").join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept_share = dict(rows_of(unseen.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
-    assert kept_share[1] >= 0.98 and kept_share[0] <= 0.5
+    assert kept_share[1] >= 0.99 and kept_share[0] <= 0.1
 
 
 def test_boilerplate_lines_are_marked_and_their_share_decides(spark):
