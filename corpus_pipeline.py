@@ -24,7 +24,7 @@ from flowlens.sources.scratch import new_folder, use_when_local
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts among it. Repeated rows share one verdict."""
-    return quality_rules(spark, docs, sf_dir).keep_good(docs)
+    return quality_rules(spark, sf_dir).keep_good(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
