@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from flowlens.llm import arrays
 from flowlens.llm.arrays import SPANS, Texts
-from flowlens.llm.documents import Columns, map_texts
+from flowlens.llm.documents import Columns, broadcast_model, map_texts
 
 # Each match is encoded on its own. The library's byte-level pre-tokenizer has this pattern built in.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -131,7 +131,7 @@ def encode_documents(
     same pass, as ``decoded_bytes``. A null or empty text has no tokens. Repeated rows agree, other columns are ignored,
     and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(docs.sparkSession, vocabulary)
 
     def encode(batch: pa.RecordBatch) -> Columns:
         # Spark already runs a task on every core.
@@ -154,7 +154,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Ids that were cut out of a longer list may begin or end within a character. The bytes keep what there is of it, and
     the text has U+FFFD. Null ids decode to nothing, and an id that the vocabulary lacks fails the job.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast_model(encoded.sparkSession, vocabulary)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:

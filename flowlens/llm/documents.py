@@ -1,5 +1,6 @@
 """Reading documents, running code over Arrow batches of their texts, and storing the steps in between."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -7,6 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -71,6 +73,21 @@ def stored(rows: DataFrame, **aggregates: Column) -> ScratchTable:
         return ScratchTable(rows, **aggregates)
 
 
+class _WithCode:
+    """Unpickles to a value together with its class. A broadcast uses plain pickle, which would only name the class."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Send a model, whose size doesn't depend on the corpus, to each executor once."""
+    return spark.sparkContext.broadcast(_WithCode(model))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``slice_bytes`` in their ``text`` column, and at least one row."""
     for batch in batches:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.arrays import changes
-from flowlens.llm.documents import Columns, map_texts, stored, text_slices, whole_text
+from flowlens.llm.documents import Columns, broadcast_model, map_texts, stored, text_slices, whole_text
 
 UNDETERMINED = "und"
 
@@ -186,5 +186,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0, as do all if the model knows no language. Of languages that
     tie, the first by name wins. Repeated rows get equal results, other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_model(docs.sparkSession, model)
     return map_texts(docs, partial(_predict, shared=shared), "lang_pred string, score double")
