@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm import arrays
 from flowlens.llm.arrays import SPANS, Texts
-from flowlens.llm.corpus import Corpus
+from flowlens.llm.corpus import Corpus, with_group_totals
 from flowlens.llm.documents import Columns, map_groups, map_texts, stored
 from flowlens.llm.seeds import PROFILE, seed_profile, suspect_stretches
 from flowlens.llm.suffix_array import common_prefixes, shared_entries, suffix_array
@@ -83,6 +83,18 @@ def _merge_runs(batch: pa.RecordBatch, length: int) -> Columns:
     return {"places": pa.ListArray.from_arrays([0, len(places)], places)}
 
 
+def _across_shards(runs: DataFrame, length: int) -> DataFrame:
+    """The places of the windows that lie in more than one run.
+
+    The more shards a seed has, the shorter their runs, until a frequent window is a run of its own in most of them.
+    Equal runs are therefore counted first and merged only once, which keeps a meeting small at any size.
+    """
+    runs = runs.withColumn("content", F.unhex(F.sha2("run", 256)))
+    equal = with_group_totals(runs.select("content", "places"), "content", runs=F.count("*")).where("runs > 1")
+    merged = map_groups(runs.dropDuplicates(["content"]), "meeting", partial(_merge_runs, length=length), _PLACES)
+    return merged.union(equal.select("places"))
+
+
 def _cut(batch: pa.RecordBatch) -> Columns:
     data, offsets = Texts.of(batch["text"])
     removed = arrays.covered(batch["spans"], offsets)
@@ -118,8 +130,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, stretches_per_shar
         search = partial(_search_shard, length=length)
         with stored(map_groups(stretches, "shard", search, f"meeting bigint, run binary, {_PLACES}")) as searched:
             within = searched.frame.where("meeting IS NULL").select("places")
-            runs = searched.frame.where("meeting IS NOT NULL")
-            across = map_groups(runs, "meeting", partial(_merge_runs, length=length), _PLACES)
+            across = _across_shards(searched.frame.where("meeting IS NOT NULL"), length)
             copied = corpus.profiles("length").where(f"copies > 1 AND length >= {length}")
             cuts = stored(
                 within.union(across)
