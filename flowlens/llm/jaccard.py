@@ -19,34 +19,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.graph.clusters import connected_components
-from flowlens.llm import arrays
 from flowlens.llm.corpus import Corpus, with_group_totals
-from flowlens.llm.documents import (
-    WORD,
-    Columns,
-    first_rows,
-    id_order,
-    map_groups,
-    map_texts,
-    stored,
-    stored_steps,
-    text_digest,
-    text_slices,
-    whole_text,
-)
-from flowlens.llm.shingles import BAND_MASK, Similarity, bitmap_of, folded, own_bitmap, shingle_sets
+from flowlens.llm.documents import WORD, Columns, first_rows, id_order, text_digest, text_slices, whole_text
+from flowlens.llm.shingles import BAND_MASK, Similarity, own_bitmap, shingle_sets
+from flowlens.llm.tiles import block_count, linked_groups, remaining_tiles, tiles_within_blocks
 from flowlens.operators.joins import HotKeys
 from flowlens.sources.scratch import ScratchTable
 
 _PROFILE = "n_shingles bigint, bitmap binary, signatures array<bigint>"
-_TILE_SHINGLES = 2**21
 _SKETCH_SLICE = 2**10
-# The circle of texts that can't link with each other. All other circles are groups, whose numbers aren't negative.
-_DISTINCTIVE = -1
 
 
 def _crowding(docs: DataFrame, similarity: Similarity, cells: int) -> np.ndarray:
@@ -98,52 +82,6 @@ def _buckets(corpus: Corpus) -> DataFrame:
     return shared.select(F.xxhash64("first", band).alias("bucket"), band.alias("band"), "text_no").distinct()
 
 
-def _screen(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """The members of each tile whose bitmap allows a link with a member of another group."""
-    sizes, groups, bands = (tiles[name].to_numpy() for name in ("n_shingles", "group", "band"))
-    stored_bitmaps, wanted = tiles["bitmap"].to_pylist(), np.zeros(len(tiles), bool)
-    for tile in arrays.equal_runs(tiles["tile"].to_numpy()):
-        band = int(bands[tile].min())
-        bitmaps = np.stack([folded(np.frombuffer(bitmap, np.uint64), band) for bitmap in stored_bitmaps[tile]])
-        for member in range(1, len(bitmaps)):
-            partners = similarity.possible_partners(member, bitmaps, sizes[tile], groups[tile])
-            wanted[tile.start + partners] = True
-            wanted[tile.start + member] = len(partners) > 0
-    return {name: tiles[name].filter(wanted) for name in ("tile", "group", "digest")}
-
-
-def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
-    """Links between the groups of each tile: enough of them to connect whatever all of its similar pairs would."""
-    all_sets, links = shingle_sets(tiles["text"], similarity.words), []
-    for tile in arrays.equal_runs(tiles["tile"].to_numpy()):
-        sets, groups = all_sets[tile], tiles["group"][tile].to_numpy().copy()
-        sizes = np.array([len(shingles) for shingles in sets])
-        # These bitmaps don't travel, so they can be wider and give a tighter bound.
-        bitmaps = np.stack([bitmap_of(shingles, 64 * (int(sizes.max()) // 4 + 1)) for shingles in sets])
-        for member in range(1, len(sets)):
-            partners = similarity.possible_partners(member, bitmaps, sizes, groups)
-            while len(partners):
-                partner, partners = partners[0], partners[1:]
-                if similarity.links(sets[member], sets[partner]):
-                    links.append((groups[member], groups[partner]))
-                    groups[groups == groups[member]] = groups[partner]
-                    partners = partners[groups[partners] != groups[member]]
-    return dict(zip(("one", "other"), np.array(links, np.int64).reshape(-1, 2).T))
-
-
-def _linked_groups(corpus: Corpus, tiles: DataFrame, similarity: Similarity) -> ScratchTable:
-    """Compare within each ``tile``, and give every ``group`` that gets a link, as ``node``, its new ``leader``."""
-    members = tiles.join(corpus.profiles("n_shingles", "bitmap"), "text_no")
-    members = members.select("tile", "band", "group", "digest", "n_shingles", "bitmap")
-    screen, verify = partial(_screen, similarity=similarity), partial(_verify, similarity=similarity)
-    with (
-        stored(map_groups(members, "tile", screen, "tile bigint, group bigint, digest binary")) as wanted,
-        stored(map_groups(corpus.with_texts(wanted), "tile", verify, "one bigint, other bigint")) as links,
-        stored_steps(tiles.sparkSession),
-    ):
-        return connected_components(links.frame)
-
-
 def _regrouped(rows: DataFrame, leaders: ScratchTable, hot: HotKeys | None = None) -> DataFrame:
     """Move each row from its ``group`` to that group's leader."""
     moves = leaders.frame.toDF("group", "leader")
@@ -151,98 +89,21 @@ def _regrouped(rows: DataFrame, leaders: ScratchTable, hot: HotKeys | None = Non
     return joined.withColumn("group", F.coalesce("leader", "group")).drop("leader")
 
 
-def _blocks(texts: Column, tile_texts: int) -> Column:
-    """Into how many blocks so many texts of a ``band`` are cut, to keep a block's shingles within bounds."""
-    return F.ceil(texts / F.least(F.lit(tile_texts), F.greatest(F.lit(2), _TILE_SHINGLES / F.pow(2, "band"))))
-
-
-def _tiles_within_blocks(members: DataFrame) -> DataFrame:
-    """A tile per block. A bucket of several blocks is cut in two different ways, so that links can chain them up."""
-    cuts = members.withColumn("cut", F.explode(F.expr("sequence(1, least(blocks, 2))")))
-    return cuts.withColumn("tile", F.expr("xxhash64(bucket, cut, pmod(xxhash64(text_no, bucket, cut), blocks))"))
-
-
-def _layout(members: DataFrame, tile_texts: int) -> DataFrame:
-    """Each bucket's ``largest`` circle, with its number of ``settled`` blocks and the ``loose`` ones of all others.
-
-    Members that have one of their ``circles`` in common needn't be compared.
-    """
-    circles = members.withColumn("circle", F.explode("circles"))
-    sizes = circles.groupBy("bucket", "band", "circle").agg(F.count("*").alias("texts"))
-    all_texts = F.expr(f"sum(if(circle = {_DISTINCTIVE}, 0, texts))")
-    return sizes.groupBy("bucket", "band").agg(
-        F.max(F.struct("texts", "circle"))["circle"].alias("largest"),
-        _blocks(F.max("texts"), tile_texts).alias("settled"),
-        _blocks(all_texts - F.max("texts"), tile_texts).alias("loose"),
-    )
-
-
-def _tiles_across_blocks(members: DataFrame, tile_texts: int) -> DataFrame:
-    """A tile for every two blocks of a bucket, unless both are settled."""
-    return (
-        HotKeys(members.select("bucket"))
-        .join(members, _layout(members, tile_texts).where("loose > 0").drop("band"), ["bucket"], "inner")
-        .withColumns({"draw": F.xxhash64("text_no"), "is_settled": F.array_contains("circles", F.col("largest"))})
-        .withColumn("block", F.expr("if(is_settled, loose + pmod(draw, settled), pmod(draw, loose))"))
-        .withColumn("other", F.explode(F.expr("sequence(0, loose + if(is_settled, 0, settled) - 1)")))
-        .withColumn("tile", F.expr("xxhash64(bucket, least(block, other), greatest(block, other))"))
-        .select("tile", "band", "group", "text_no")
-    )
-
-
-def _shingle_lists(batch: pa.RecordBatch, words: int) -> Columns:
-    return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], words)]}
-
-
-def _set_apart(corpus: Corpus, members: DataFrame, similarity: Similarity) -> ScratchTable:
-    """Count each member's shingles that no other member has, and draw two conclusions from their share of its set.
-
-    Above 1 - t, for the threshold t, it links with none of them and leaves. Above (1 - t) / (1 + t), it can't link with
-    another such member, so it joins the circle ``_DISTINCTIVE``.
-    """
-    compute = partial(_shingle_lists, words=similarity.words)
-    with corpus.store(corpus.classes.join(members, "text_no", "left_semi")) as wanted:
-        sets = stored(map_texts(corpus.with_texts(wanted), compute, "shingles array<bigint>", ["text_no"]))
-    with sets:
-        own = (
-            sets.frame.selectExpr("text_no", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-            .groupBy("shingle")
-            .agg(F.count("*").alias("texts"), F.min("text_no").alias("text_no"), F.min("size").alias("size"))
-            .where("texts = 1")
-            .groupBy("text_no", "size")
-            .agg(F.count("*").alias("own"))
-        )
-        part, whole = similarity.threshold.as_integer_ratio()
-        allowed = F.col("size") * (whole - part)
-        circles = F.when(F.col("own") * (whole + part) > allowed, F.array_append("circles", _DISTINCTIVE))
-        linkable = members.join(own, "text_no", "left").where(F.isnull("own") | (F.col("own") * whole <= allowed))
-        return corpus.store(linkable.withColumn("circles", F.coalesce(circles, "circles")).select(members.columns))
-
-
-def _remaining_tiles(corpus: Corpus, crowded: DataFrame, similarity: Similarity, tile_texts: int) -> ScratchTable:
-    """The tiles across the blocks of large buckets. Where those would multiply the rows, texts are first set apart."""
-    with corpus.store(crowded.withColumn("circles", F.array("group"))) as members:
-        if _layout(members.frame, tile_texts).where("loose > 1").count() == 0:
-            return corpus.store(_tiles_across_blocks(members.frame, tile_texts))
-        with _set_apart(corpus, members.frame, similarity) as fewer:
-            return corpus.store(_tiles_across_blocks(fewer.frame, tile_texts))
-
-
 def _grouped_texts(corpus: Corpus, similarity: Similarity, tile_texts: int) -> ScratchTable:
     """The ``digest`` and smallest ``doc_id`` of each distinct text, with a number for its ``group``."""
     with corpus.store(_buckets(corpus)) as buckets:
         counted = with_group_totals(buckets.frame, "bucket", texts=F.count("*"))
-        layout = {"blocks": _blocks(F.col("texts"), tile_texts), "group": F.col("text_no")}
+        layout = {"blocks": block_count(F.col("texts"), tile_texts), "group": F.col("text_no")}
         members = corpus.store(counted.withColumns(layout), most_blocks=F.max("blocks"))
-    with members, _linked_groups(corpus, _tiles_within_blocks(members.frame), similarity) as leaders:
+    with members, linked_groups(corpus, tiles_within_blocks(members.frame), similarity) as leaders:
         texts = corpus.store(_regrouped(corpus.classes.selectExpr("digest", "doc_id", "text_no AS group"), leaders))
         if members.figures["most_blocks"] in (None, 1):
             return texts
-        tiles = _remaining_tiles(corpus, _regrouped(members.frame.where("blocks > 1"), leaders), similarity, tile_texts)
+        tiles = remaining_tiles(corpus, _regrouped(members.frame.where("blocks > 1"), leaders), similarity, tile_texts)
     with tiles:
         if not tiles.rows:
             return texts
-        with texts, _linked_groups(corpus, tiles.frame, similarity) as leaders:
+        with texts, linked_groups(corpus, tiles.frame, similarity) as leaders:
             return corpus.store(_regrouped(texts.frame, leaders, HotKeys(texts.frame.select("group"))))
 
 

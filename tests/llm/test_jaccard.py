@@ -47,7 +47,7 @@ def test_the_threshold_itself_links_and_links_chain(spark):
 def test_pages_of_one_template_and_a_crowd_of_near_copies_need_no_tiles_across_blocks(spark):
     pages = [f"{prose('template', 100)} {' '.join(f'own{page}-{n}' for n in range(15))}" for page in range(600)]
     copies = [edited(prose("original", 150), copy, 1) for copy in range(600)]
-    with patch.object(jaccard, "_linked_groups", wraps=jaccard._linked_groups) as passes:
+    with patch.object(jaccard, "linked_groups", wraps=jaccard.linked_groups) as passes:
         result = NearDuplicates(documents(spark, pages + copies), tile_texts=64).components()
     assert_rows(result.drop("n_shingles"), [(doc_id, min(doc_id, 600)) for doc_id in range(1200)])
     assert passes.call_count == 1
