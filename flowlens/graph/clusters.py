@@ -43,14 +43,15 @@ def _contracted(links: DataFrame, leaders: ScratchTable) -> DataFrame:
     return _undirected(links, "a_leader", "b_leader")
 
 
-def connected_components(links: DataFrame) -> ScratchTable:
+def connected_components(links: DataFrame, rows: int | None = None) -> ScratchTable:
     """For each ``node`` of a two-column table of links, a ``leader`` that it shares with just its own component.
 
     This is Borůvka's contraction with random weights. Every level merges nodes with their neighbours and so removes
     most of them. The number of levels is logarithmic even for a long chain, a hub and its spokes merge in one, and no
-    level gathers a component or a neighbourhood in one place.
+    level gathers a component or a neighbourhood in one place. Pass the number of ``rows`` if it is known.
     """
-    remaining = ScratchTable(_undirected(links, *links.columns))
+    distinct = _undirected(links, *links.columns)
+    remaining = ScratchTable(distinct if rows is None else in_full_files(distinct, rows))
     levels = []
     while remaining.rows or not levels:
         with remaining as current:
