@@ -5,7 +5,7 @@ Writing a result out cuts its lineage, outlives any executor, and tells the next
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -20,7 +20,7 @@ _BYTES_PER_FIELD = 24
 _NARROW_ROWS_PER_FILE = 1_000_000
 
 _local_folder: str | None = None
-_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+_scope: ContextVar[set["ScratchTable"] | None] = ContextVar("scope", default=None)
 
 
 def use_when_local(folder: str) -> None:
@@ -91,8 +91,13 @@ class ScratchTable:
         self.rows: int = self.figures.pop("_rows")
         self.size: int = self.figures.pop("_size")
         self.frame = spark.read.schema(self.schema).parquet(self.path)
-        if not under and (scope := _scope.get()):
-            scope.enter_context(self)
+        self._scope = set() if under or _scope.get() is None else _scope.get()
+        self._scope.add(self)
+
+    def kept(self) -> DataFrame:
+        """The ``frame``, which now outlasts the ``scratch_scope`` that the table was made in."""
+        self._scope.discard(self)
+        return self.frame
 
     def discard(self) -> None:
         """Remove the folder that this table made. Nothing that still reads ``frame`` may run afterwards."""
@@ -109,9 +114,14 @@ class ScratchTable:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard, at the end of the block, the tables that this thread made in the shared folder during it."""
-    with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
+    tables: set[ScratchTable] = set()
+    token = _scope.set(tables)
+    try:
         yield
+    finally:
+        _scope.reset(token)
+        for table in tables:
+            table.discard()
 
 
 def read_together(tables: Sequence[ScratchTable]) -> DataFrame:
