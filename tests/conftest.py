@@ -8,9 +8,14 @@ from pyspark.sql import SparkSession
 
 from flowlens.session import create_session
 from tests.awkward import awkward_tables
+from tests.parallel import ProcessPool
 from tests.tables import data_folder
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    config.pluginmanager.register(ProcessPool(config))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
