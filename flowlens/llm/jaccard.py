@@ -23,13 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowlens.llm.corpus import Corpus, with_group_totals
-from flowlens.llm.documents import WORD, Columns, first_rows, id_order, text_digest, text_slices, whole_text
-from flowlens.llm.shingles import BAND_MASK, Similarity, own_bitmap, shingle_sets
-from flowlens.llm.tiles import block_count, linked_groups, remaining_tiles, tiles_within_blocks
+from flowlens.llm.documents import WORD, Columns, first_rows, id_order, stored, text_digest, text_slices, whole_text
+from flowlens.llm.shingles import BAND_MASK, Similarity, shingle_sets
+from flowlens.llm.tiles import (
+    BITMAPS,
+    bitmap_columns,
+    block_count,
+    linked_groups,
+    remaining_tiles,
+    screened,
+    tiles_within_blocks,
+    with_bitmaps,
+)
 from flowlens.operators.joins import HotKeys
-from flowlens.sources.scratch import ScratchTable
+from flowlens.sources.scratch import ScratchTable, scratch_scope
 
-_PROFILE = "n_shingles bigint, bitmap binary, signatures array<bigint>"
+_PROFILE = f"{BITMAPS}, signatures array<bigint>"
 _SKETCH_SLICE = 2**10
 
 
@@ -67,8 +76,7 @@ def _crowding(docs: DataFrame, similarity: Similarity, cells: int) -> np.ndarray
 def _profile(batch: pa.RecordBatch, similarity: Similarity, crowding: Broadcast) -> Columns:
     sets = shingle_sets(batch["text"], similarity.words)
     return {
-        "n_shingles": [len(shingles) for shingles in sets],
-        "bitmap": [own_bitmap(shingles).tobytes() for shingles in sets],
+        **bitmap_columns(sets),
         "signatures": [similarity.rarest_signatures(shingles, crowding.value).view(np.int64) for shingles in sets],
     }
 
@@ -89,22 +97,30 @@ def _regrouped(rows: DataFrame, leaders: ScratchTable, hot: HotKeys | None = Non
     return joined.withColumn("group", F.coalesce("leader", "group")).drop("leader")
 
 
-def _grouped_texts(corpus: Corpus, similarity: Similarity, tile_texts: int) -> ScratchTable:
-    """The ``digest`` and smallest ``doc_id`` of each distinct text, with a number for its ``group``."""
-    with corpus.store(_buckets(corpus)) as buckets:
-        counted = with_group_totals(buckets.frame, "bucket", texts=F.count("*"))
-        layout = {"blocks": block_count(F.col("texts"), tile_texts), "group": F.col("text_no")}
-        members = corpus.store(counted.withColumns(layout), most_blocks=F.max("blocks"))
-    with members, linked_groups(corpus, tiles_within_blocks(members.frame), similarity) as leaders:
-        texts = corpus.store(_regrouped(corpus.classes.selectExpr("digest", "doc_id", "text_no AS group"), leaders))
-        if members.figures["most_blocks"] in (None, 1):
-            return texts
-        tiles = remaining_tiles(corpus, _regrouped(members.frame.where("blocks > 1"), leaders), similarity, tile_texts)
-    with tiles:
-        if not tiles.rows:
-            return texts
-        with texts, linked_groups(corpus, tiles.frame, similarity) as leaders:
-            return corpus.store(_regrouped(texts.frame, leaders, HotKeys(texts.frame.select("group"))))
+def _grouped_texts(corpus: Corpus, similarity: Similarity, tile_texts: int) -> DataFrame:
+    """The ``digest`` and smallest ``doc_id`` of each distinct text, with a number for its ``group``.
+
+    The texts that either pass may need are fetched together, so that the corpus is shuffled only once.
+    """
+    counted = with_group_totals(corpus.store(_buckets(corpus)).frame, "bucket", texts=F.count("*"))
+    layout = {"blocks": block_count(F.col("texts"), tile_texts), "group": F.col("text_no")}
+    members = corpus.store(counted.withColumns(layout), crowded=F.count_if(F.col("blocks") > 1))
+    crowded = members.frame.where("blocks > 1")
+    wanted = screened(tiles_within_blocks(members.frame), corpus.rows, similarity)
+    wanted = wanted.join(crowded.selectExpr("text_no", "true AS is_crowded").distinct(), "text_no", "full")
+    fetched = stored(corpus.with_texts(corpus.store(wanted.join(corpus.classes, "text_no")))).frame
+
+    leaders = linked_groups(corpus, fetched, similarity)
+    texts = corpus.store(_regrouped(corpus.classes.selectExpr("digest", "doc_id", "text_no AS group"), leaders)).frame
+    if not members.figures["crowded"]:
+        return texts
+    crowd = fetched.where("is_crowded").select("text_no", "text")
+    tiles = remaining_tiles(corpus, _regrouped(crowded, leaders), crowd, similarity, tile_texts)
+    if not tiles.rows:
+        return texts
+    wanted = screened(tiles.frame, with_bitmaps(crowd, similarity), similarity).join(crowd, "text_no")
+    leaders = linked_groups(corpus, wanted, similarity)
+    return corpus.store(_regrouped(texts, leaders, HotKeys(texts.select("group")))).frame if leaders.rows else texts
 
 
 class NearDuplicates:
@@ -123,14 +139,13 @@ class NearDuplicates:
     ):
         similarity = Similarity(words, Fraction(str(threshold)))
         crowding = docs.sparkSession.sparkContext.broadcast(_crowding(docs, similarity, sketch_cells))
-        with (
-            Corpus(docs, partial(_profile, similarity=similarity, crowding=crowding), _PROFILE) as corpus,
-            _grouped_texts(corpus, similarity, tile_texts) as texts,
-        ):
-            led = with_group_totals(texts.frame, "group", first=F.min(F.struct(*id_order(), "digest")))
+        with scratch_scope():
+            corpus = Corpus(docs, partial(_profile, similarity=similarity, crowding=crowding), _PROFILE)
+            texts = _grouped_texts(corpus, similarity, tile_texts)
+            led = with_group_totals(texts, "group", first=F.min(F.struct(*id_order(), "digest")))
             findings = led.selectExpr("digest", "first.doc_id AS first_id", "digest = first.digest AS leads")
             rows = corpus.rows.select("doc_id", "digest", "n_shingles")
-            self._rows = corpus.store(corpus.attach(findings, rows)).frame
+            self._rows = corpus.store(corpus.attach(findings, rows)).kept()
         crowding.destroy()
         self._docs = docs
 

@@ -14,16 +14,33 @@ from pyspark.sql import functions as F
 from flowlens.graph.clusters import connected_components
 from flowlens.llm import arrays
 from flowlens.llm.corpus import Corpus
-from flowlens.llm.documents import Columns, map_groups, map_texts, stored, stored_steps
-from flowlens.llm.shingles import Similarity, bitmap_of, folded, shingle_sets
+from flowlens.llm.documents import Columns, map_groups, map_texts, stored_steps
+from flowlens.llm.shingles import Similarity, bitmap_of, folded, own_bitmap, shingle_sets
 from flowlens.operators.joins import HotKeys
 from flowlens.sources.scratch import ScratchTable
 
+BITMAPS = "n_shingles bigint, bitmap binary"
+
 _TILE_SHINGLES = 2**21
 # The circle of texts that can't link with each other. All other circles are groups, whose numbers aren't negative.
 _DISTINCTIVE = -1
 
 
+def bitmap_columns(sets: list[np.ndarray]) -> Columns:
+    """The ``BITMAPS`` of some sets: all that a tile needs to rule pairs out."""
+    return {"n_shingles": list(map(len, sets)), "bitmap": [own_bitmap(shingles).tobytes() for shingles in sets]}
+
+
+def _sets(batch: pa.RecordBatch, words: int) -> Columns:
+    sets = shingle_sets(batch["text"], words)
+    return {**bitmap_columns(sets), "shingles": [shingles.view(np.int64) for shingles in sets]}
+
+
+def with_bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``text_no`` with the ``BITMAPS`` of its ``text``."""
+    return map_texts(texts, partial(_sets, words=similarity.words), BITMAPS, ["text_no"])
+
+
 def _screen(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
     """The members of each tile whose bitmap allows a link with a member of another group."""
     sizes, groups, bands = (tiles[name].to_numpy() for name in ("n_shingles", "group", "band"))
@@ -35,7 +52,7 @@ def _screen(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
             partners = similarity.possible_partners(member, bitmaps, sizes[tile], groups[tile])
             wanted[tile.start + partners] = True
             wanted[tile.start + member] = len(partners) > 0
-    return {name: tiles[name].filter(wanted) for name in ("tile", "group", "digest")}
+    return {name: tiles[name].filter(wanted) for name in ("tile", "group", "text_no")}
 
 
 def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
@@ -57,17 +74,22 @@ def _verify(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
     return dict(zip(("one", "other"), np.array(links, np.int64).reshape(-1, 2).T))
 
 
-def linked_groups(corpus: Corpus, tiles: DataFrame, similarity: Similarity) -> ScratchTable:
-    """Compare within each ``tile``, and give every ``group`` that gets a link, as ``node``, its new ``leader``."""
-    members = tiles.join(corpus.profiles("n_shingles", "bitmap"), "text_no")
-    members = members.select("tile", "band", "group", "digest", "n_shingles", "bitmap")
-    screen, verify = partial(_screen, similarity=similarity), partial(_verify, similarity=similarity)
+def screened(tiles: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``text_no`` that ``bitmaps`` allow a link, with the list of the ``tiles`` in which they do."""
+    members = tiles.join(bitmaps, "text_no").select("tile", "band", "group", "text_no", "n_shingles", "bitmap")
+    screen = partial(_screen, similarity=similarity)
+    wanted = map_groups(members, "tile", screen, "tile bigint, group bigint, text_no bigint")
+    return wanted.groupBy("text_no").agg(F.collect_list(F.struct("tile", "group")).alias("tiles"))
+
+
+def linked_groups(corpus: Corpus, wanted: DataFrame, similarity: Similarity) -> ScratchTable:
+    """Compare each ``text`` in its ``tiles``, and give every group that gets a link, as ``node``, its ``leader``."""
+    members, verify = wanted.select("text", F.inline("tiles")), partial(_verify, similarity=similarity)
     with (
-        stored(map_groups(members, "tile", screen, "tile bigint, group bigint, digest binary")) as wanted,
-        stored(map_groups(corpus.with_texts(wanted), "tile", verify, "one bigint, other bigint")) as links,
-        stored_steps(tiles.sparkSession),
+        corpus.store(map_groups(members, "tile", verify, "one bigint, other bigint").distinct()) as links,
+        stored_steps(wanted.sparkSession),
     ):
-        return connected_components(links.frame)
+        return connected_components(links.frame, links.rows)
 
 
 def block_count(texts: Column, tile_texts: int) -> Column:
@@ -109,39 +131,38 @@ def _tiles_across_blocks(members: DataFrame, tile_texts: int) -> DataFrame:
     )
 
 
-def _shingle_lists(batch: pa.RecordBatch, words: int) -> Columns:
-    return {"shingles": [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], words)]}
-
-
-def _set_apart(corpus: Corpus, members: DataFrame, similarity: Similarity) -> ScratchTable:
+def _set_apart(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Count each member's shingles that no other member has, and draw two conclusions from their share of its set.
 
     Above 1 - t, for the threshold t, it links with none of them and leaves. Above (1 - t) / (1 + t), it can't link with
     another such member, so it joins the circle ``_DISTINCTIVE``.
     """
-    compute = partial(_shingle_lists, words=similarity.words)
-    with corpus.store(corpus.classes.join(members, "text_no", "left_semi")) as wanted:
-        sets = stored(map_texts(corpus.with_texts(wanted), compute, "shingles array<bigint>", ["text_no"]))
-    with sets:
-        own = (
-            sets.frame.selectExpr("text_no", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-            .groupBy("shingle")
-            .agg(F.count("*").alias("texts"), F.min("text_no").alias("text_no"), F.min("size").alias("size"))
-            .where("texts = 1")
-            .groupBy("text_no", "size")
-            .agg(F.count("*").alias("own"))
-        )
-        part, whole = similarity.threshold.as_integer_ratio()
-        allowed = F.col("size") * (whole - part)
-        circles = F.when(F.col("own") * (whole + part) > allowed, F.array_append("circles", _DISTINCTIVE))
-        linkable = members.join(own, "text_no", "left").where(F.isnull("own") | (F.col("own") * whole <= allowed))
-        return corpus.store(linkable.withColumn("circles", F.coalesce(circles, "circles")).select(members.columns))
-
-
-def remaining_tiles(corpus: Corpus, crowded: DataFrame, similarity: Similarity, tile_texts: int) -> ScratchTable:
-    """The tiles across the blocks of large buckets. Where those would multiply the rows, texts are first set apart."""
+    schema = "n_shingles bigint, shingles array<bigint>"
+    own = (
+        map_texts(texts, partial(_sets, words=similarity.words), schema, ["text_no"])
+        .withColumn("shingle", F.explode("shingles"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("texts"), F.min("text_no").alias("text_no"), F.min("n_shingles").alias("n_shingles"))
+        .where("texts = 1")
+        .groupBy("text_no", "n_shingles")
+        .agg(F.count("*").alias("own"))
+    )
+    part, whole = similarity.threshold.as_integer_ratio()
+    allowed = F.col("n_shingles") * (whole - part)
+    circles = F.when(F.col("own") * (whole + part) > allowed, F.array_append("circles", _DISTINCTIVE))
+    linkable = members.join(own, "text_no", "left").where(F.isnull("own") | (F.col("own") * whole <= allowed))
+    return linkable.withColumn("circles", F.coalesce(circles, "circles")).select(members.columns)
+
+
+def remaining_tiles(
+    corpus: Corpus, crowded: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int
+) -> ScratchTable:
+    """The tiles across the blocks of large buckets, whose members are ``crowded`` and have these ``texts``.
+
+    Where such tiles would multiply the rows, members are first set apart by what is their own.
+    """
     with corpus.store(crowded.withColumn("circles", F.array("group"))) as members:
         if _layout(members.frame, tile_texts).where("loose > 1").count() == 0:
             return corpus.store(_tiles_across_blocks(members.frame, tile_texts))
-        with _set_apart(corpus, members.frame, similarity) as fewer:
+        with corpus.store(_set_apart(members.frame, texts, similarity)) as fewer:
             return corpus.store(_tiles_across_blocks(fewer.frame, tile_texts))
