@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.documents import first_rows, id_order, stored, whole_text
 from flowlens.operators.joins import HotKeys
 from flowlens.sources.files import Files
+from flowlens.sources.scratch import ScratchTable
 
 
 def normalized_digest() -> Column:
@@ -48,8 +49,11 @@ class DigestIndex:
         """The rows of ``texts``, one per ``digest``, that the index lacks."""
         return texts.repartition(self._buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
-    def _append(self, texts: DataFrame, batch: str) -> None:
-        self.unseen(texts).select("digest", "doc_id", F.lit(batch)).write.insertInto(self._table)
+    def _enter(self, groups: DataFrame, batch: str) -> ScratchTable:
+        """Append the unseen groups. They are stored first, or Spark might join before it has reduced the copies."""
+        texts = stored(groups)
+        self.unseen(texts.frame).select("digest", "doc_id", F.lit(batch)).write.insertInto(self._table)
+        return texts
 
     def add(self, docs: DataFrame, batch: str) -> DataFrame:
         """Enter a batch, and return a verdict on each of its rows.
@@ -63,8 +67,8 @@ class DigestIndex:
         groups = rows.groupBy("digest").agg(
             first["doc_id"].alias("doc_id"), first["row_no"].alias("first_row"), F.count("*").alias("group_size")
         )
-        self._append(groups, batch)
-        known = stored(groups.drop("doc_id").join(self.entries().hint("merge"), "digest")).frame
+        with self._enter(groups, batch) as texts:
+            known = stored(texts.frame.drop("doc_id").join(self.entries().hint("merge"), "digest")).frame
         kept = (F.col("batch") == batch) & F.expr("row_no = first_row AND doc_id <=> keep_id")
         verdicts = HotKeys(rows.select("digest")).join(rows, known, ["digest"], "inner")
         return verdicts.select(
@@ -73,5 +77,6 @@ class DigestIndex:
 
     def keep_new(self, docs: DataFrame, batch: str) -> DataFrame:
         """Enter a batch, and return the rows of it that stay, with all their columns."""
-        self._append(docs.groupBy(normalized_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id")), batch)
+        groups = docs.groupBy(normalized_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id"))
+        self._enter(groups, batch).discard()
         return first_rows(docs, normalized_digest(), self.entries().where(F.col("batch") == batch))
