@@ -115,6 +115,8 @@ def map_texts(
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, slice_bytes):
             yield pa.RecordBatch.from_pydict(compute(part), added).add_column(0, "_kept", part["_kept"])
+        # The worker lives on to serve other stages.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, StructType([rows.schema["_kept"], *fields])).select("_kept.*", *fields.names)
 
