@@ -71,8 +71,9 @@ def jaccard_components(docs: Docs, width: int, percent: int) -> list[tuple]:
     sets = [set(windows_of(words, min(width, len(words)))) if words else set() for words in sequences]
     groups = list(range(len(docs)))
     for one, other in combinations(range(len(docs)), 2):
-        common = len(sets[one] & sets[other]) if groups[one] != groups[other] else 0
-        if common and 100 * common >= percent * (len(sets[one]) + len(sets[other]) - common):
+        smaller, larger = sorted((len(sets[one]), len(sets[other])))
+        common = len(sets[one] & sets[other]) if 100 * smaller >= percent * larger else 0
+        if common and 100 * common >= percent * (smaller + larger - common):
             groups = [groups[one] if group == groups[other] else group for group in groups]
     ids = defaultdict(list)
     for group, (doc_id, _) in zip(groups, docs):
