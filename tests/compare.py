@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame
 from flowlens.definitions import sql_definition
 from flowlens.sources.tables import SCHEMAS, table_path
 
+# All threads share one standard output.
+_PRINTING = Lock()
+
 
 def _plain(value: object) -> object:
     return value.astimezone(UTC) if isinstance(value, datetime) else value
@@ -65,6 +69,6 @@ def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
+    with _PRINTING, redirect_stdout(StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
