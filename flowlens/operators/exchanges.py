@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions.parsing import once, sql_text
-from flowlens.operators.joins import HotKeys, broadcast_limit, fits_broadcast, skew_join
+from flowlens.operators.joins import BloomFilter, HotKeys, fits_broadcast, skew_join
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import read_table
 
@@ -36,9 +36,8 @@ EXCHANGES_SETTING = "spark.flowlens.exchanges"
 Exchanges = Sequence[str] | Mapping[str, str]
 
 _ENDS = ("from", "to")
-# The filter of a large book takes a word, broadcast as a row of 48 bytes, for about four of its entries.
-_FILTER_ROW_BYTES = 48
-_BOOK_BYTES_PER_WORD = 400
+# About what an address and its exchange add to the size of a book.
+_BYTES_PER_ENTRY = 100
 
 
 def with_plain_addresses(rows: DataFrame, *columns: str) -> DataFrame:
@@ -97,13 +96,6 @@ def label_summary(labels: DataFrame, names: Exchanges | None = None) -> DataFram
     )
 
 
-def _filter_place(address: str, words: int) -> tuple[Column, Column]:
-    """The word of a blocked Bloom filter that stands for an address, and the four bits that it sets there."""
-    hashed = f"xxhash64({address})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in range(0, 24, 6))
-    return F.expr(f"shiftrightunsigned({hashed}, 24) % {words}"), F.expr(bits)
-
-
 def flow_direction(from_inside: Column, to_inside: Column) -> Column:
     """The word "inflow" if only the receiver is an exchange address, "outflow" if only the sender is, else null."""
     return F.when(to_inside & ~from_inside, "inflow").when(from_inside & ~to_inside, "outflow")
@@ -152,19 +144,13 @@ class AddressBook:
 
         That spares them its shuffles. They are told by a Bloom filter, which is sized to fit the broadcast limit.
         """
-        spark = traces.sparkSession
-        words = min(self.size // _BOOK_BYTES_PER_WORD, broadcast_limit(spark) // _FILTER_ROW_BYTES)
-        if fits_broadcast(spark, self.size) or words < 1:
+        if fits_broadcast(traces.sparkSession, self.size):
             return traces
-        word, bits = _filter_place("address", words)
-        bloom = self.entries.groupBy(word).agg(F.bit_or(bits))
-        probed, hits = with_plain_addresses(traces, "from_address", "to_address"), F.lit(False)
+        listed = BloomFilter(self.entries.select("address"), self.size // _BYTES_PER_ENTRY)
+        probed = with_plain_addresses(traces, "from_address", "to_address")
         for end in _ENDS:
-            word, bits = _filter_place(f"{end}_address", words)
-            listed = F.broadcast(bloom.toDF(f"_{end}_word", f"_{end}_bits"))
-            probed = probed.withColumn(f"_{end}_word", word).join(listed, f"_{end}_word", "left")
-            hits |= F.col(f"_{end}_bits").bitwiseAND(bits) == bits
-        return probed.where(hits).select(traces.columns)
+            probed = listed.mark(probed, f"{end}_address", f"_{end}_listed")
+        return probed.where("_from_listed OR _to_listed").select(traces.columns)
 
     def annotate(self, traces: DataFrame, typical: DataFrame | None = None) -> DataFrame:
         """Lower-case both addresses, and add each fact as ``from_<fact>`` and ``to_<fact>``, null if unknown.

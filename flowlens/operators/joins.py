@@ -18,6 +18,12 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _SAMPLE_FRACTION = 0.01
 _HOT_KEYS_PER_TASK = 4
 
+# A Bloom filter is broadcast as one row per 64-bit word. With too many keys in a word, nearly all its bits are set.
+_FILTER_ROW_BYTES = 48
+_BITS_PER_KEY = 4
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
+
 
 def measure(table: DataFrame) -> int:
     """The bytes that a table takes in memory, found by scanning it."""
@@ -36,6 +42,34 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= broadcast_limit(spark)
 
 
+class BloomFilter:
+    """Tells, without a shuffle, which rows certainly hold none of about ``count`` ``keys``, given as one column.
+
+    The filter never exceeds the broadcast limit. If that leaves it too little room, it suspects more rows or all, so
+    it only decides how many rows an exact join still has to see.
+    """
+
+    def __init__(self, keys: DataFrame, count: int):
+        self._keys = keys
+        self._words = min(count // _KEYS_PER_WORD + 1, broadcast_limit(keys.sparkSession) // _FILTER_ROW_BYTES)
+        self._is_selective = count < self._words * _MOST_KEYS_PER_WORD
+
+    def _place(self, key: str) -> tuple[Column, Column]:
+        """The word of the filter that a key falls into, and the bits that it sets there."""
+        bits = " | ".join(f"shiftleft(1L, hash({number}, {key}) & 63)" for number in range(_BITS_PER_KEY))
+        return F.pmod(F.xxhash64(key), F.lit(self._words)).alias("_word"), F.expr(bits)
+
+    def mark(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
+        """Add the column ``flag``, which is true wherever ``key`` is one of the keys, and seldom elsewhere."""
+        if not self._is_selective:
+            return rows.withColumn(flag, F.lit(True))
+        word, bits = self._place(self._keys.columns[0])
+        words = F.broadcast(self._keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+        word, bits = self._place(key)
+        probed = rows.select("*", word).join(words, "_word", "left")
+        return probed.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
 class HotKeys:
     """The rows of ``keys`` that would each fill a quarter of a task, looked for only when a join has to be salted.
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.operators.joins import BROADCAST_SETTING, HotKeys, RepeatedJoin, measure, skew_join
+from flowlens.operators.joins import BROADCAST_SETTING, BloomFilter, HotKeys, RepeatedJoin, measure, skew_join
 from flowlens.operators.ordered import carry_forward, ranked_median, with_ranks
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.tables import frame
@@ -87,3 +87,14 @@ def test_values_are_carried_across_slices_but_not_across_keys(strained_spark):
         expected.append((key, place, latest[key]))
     table = frame(strained_spark, "key string, place int, x int", rows)
     assert_rows(carry_forward(table, "key", ["place"], "x"), expected)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_strangers"), [(2**20, 200), (3000, 4000), (0, 19_000)])
+def test_a_bloom_filter_misses_no_key_however_little_room_it_has(spark, broadcast_bytes, most_strangers):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    rows = session.range(20_000).selectExpr("string(id) AS key", "id % 20 = 0 AS listed")
+    marked = BloomFilter(rows.where("listed").select("key"), 1000).mark(rows, "key", "suspect")
+    suspects = dict(rows_of(marked.where("suspect").groupBy("listed").count()))
+    assert marked.columns == ["key", "listed", "suspect"]
+    assert suspects[True] == 1000 and suspects.get(False, 0) <= most_strangers
