@@ -42,7 +42,9 @@ def forecast_inflows(
     """Forecast ``horizon`` days from ``start`` using earlier days only, beside the actual and the last known inflow."""
     stored = ScratchTable(_usable_history(flows, keys, start, min_days)).frame
     # The pattern of all series is a geometric mean per weekday, which needs no sort, and comes to seven numbers.
-    pooled = dict(stored.groupBy("weekday").agg(F.expr("exp(round(avg(ln(relative)), 6))")).dropna().collect())
+    # Decimals add up to the same total in any order.
+    geometric_mean = F.exp(F.avg(F.ln("relative").try_cast("decimal(20,12)")))
+    pooled = dict(stored.groupBy("weekday").agg(geometric_mean).dropna().collect())
     history = stored.repartition(*keys)
     whole = Window.partitionBy(*keys)
 
