@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.documents import Columns, map_texts, stored, text_digest, whole_text
-from flowlens.operators.joins import HotKeys
+from flowlens.operators.joins import BloomFilter, HotKeys
 from flowlens.sources.scratch import ScratchTable, in_full_files
 
 
@@ -43,7 +43,8 @@ class Corpus:
         self._classes = self.store(
             self.rows.groupBy("digest").agg(
                 F.min("text_no").alias("text_no"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
-            )
+            ),
+            copied=F.count_if(F.col("copies") > 1),
         )
         self.classes = self._classes.frame
         self._copied = HotKeys(self.rows.select("digest"))
@@ -53,12 +54,16 @@ class Corpus:
         return stored(in_full_files(rows, self._rows.rows), **aggregates)
 
     def profiles(self, *columns: str) -> DataFrame:
-        """``classes`` with these columns of the profile."""
-        return self.classes.join(self.rows.select("text_no", *columns), "text_no")
+        """``classes`` with these columns of the profile. A row that certainly has no copy needs no join for that."""
+        copied = BloomFilter(self.classes.where("copies > 1").select("digest"), self._classes.figures["copied"])
+        rows = copied.mark(self.rows, "digest", "suspect")
+        alone = rows.where("NOT suspect").selectExpr("text_no", "digest", "doc_id", "1L AS copies", *columns)
+        return alone.unionByName(self.classes.join(rows.where("suspect").select("text_no", *columns), "text_no"))
 
     def with_texts(self, wanted: ScratchTable) -> DataFrame:
-        """Add the ``text`` to rows that have a ``digest``. Copies are reduced before the texts are shuffled."""
-        documents = self._documents.where(F.lit(wanted.rows > 0))
+        """Add the ``text`` to rows with a ``digest``. Copies and most other texts are dropped before the shuffle."""
+        asked_for = BloomFilter(wanted.frame.select("digest"), wanted.rows)
+        documents = asked_for.mark(self._documents.where(F.lit(wanted.rows > 0)), "digest", "wanted").where("wanted")
         return documents.groupBy("digest").agg(F.first("text").alias("text")).join(wanted.frame, "digest")
 
     def attach(self, findings: DataFrame, rows: DataFrame | None = None) -> DataFrame:
