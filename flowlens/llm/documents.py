@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowlens.llm.arrays import equal_runs
+from flowlens.operators.joins import BloomFilter
 from flowlens.sources.scratch import ScratchTable
 from flowlens.sources.tables import table_path
 
@@ -150,12 +151,17 @@ def map_groups(rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Co
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
 
 
-def first_rows(docs: DataFrame, digest: Column, wanted: DataFrame) -> DataFrame:
-    """For each ``digest`` in ``wanted``, the one row of ``docs`` with that digest and the smallest ``doc_id``.
+def first_rows(docs: DataFrame, digest: Column, texts: DataFrame) -> DataFrame:
+    """For each text that stays, the one row of ``docs`` with the smallest ``doc_id``; other columns break a tie.
 
-    Copies are reduced before the shuffle, however many there are. Rows that tie are told apart by their other columns.
+    ``texts`` has a row for every ``digest``, with its number of ``copies`` and whether it ``stays``. Most texts stay
+    and have no copy, and a Bloom filter of the others lets their rows pass without a shuffle. Copies are reduced
+    before theirs, however many there are.
     """
+    contested = stored(texts.where("copies > 1 OR NOT stays").select("digest", "stays"))
     rows = docs.select(digest.alias("digest"), "doc_id", F.struct("*").alias("document"))
+    rows = BloomFilter(contested.frame.select("digest"), contested.rows).mark(rows, "digest", "suspect")
     order = F.struct(*id_order(), F.xxhash64(F.col("document").cast("string")))
-    firsts = rows.groupBy("digest").agg(F.min_by("document", order).alias("document"))
-    return firsts.join(wanted, "digest", "left_semi").select("document.*")
+    firsts = rows.where("suspect").groupBy("digest").agg(F.min_by("document", order).alias("document"))
+    staying = firsts.join(contested.frame, "digest", "left").where("stays IS NOT FALSE")
+    return rows.where("NOT suspect").select("document.*").union(staying.select("document.*"))

@@ -77,6 +77,7 @@ class DigestIndex:
 
     def keep_new(self, docs: DataFrame, batch: str) -> DataFrame:
         """Enter a batch, and return the rows of it that stay, with all their columns."""
-        groups = docs.groupBy(normalized_digest().alias("digest")).agg(F.min("doc_id").alias("doc_id"))
-        self._enter(groups, batch).discard()
-        return first_rows(docs, normalized_digest(), self.entries().where(F.col("batch") == batch))
+        by_text = docs.groupBy(normalized_digest().alias("digest"))
+        with self._enter(by_text.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), batch) as texts:
+            known = texts.frame.join(self.entries().hint("merge"), "digest")
+            return first_rows(docs, normalized_digest(), known.withColumn("stays", F.col("batch") == batch))

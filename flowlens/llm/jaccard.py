@@ -155,5 +155,6 @@ class NearDuplicates:
 
     def representatives(self) -> DataFrame:
         """One row of each group, that with the smallest ``doc_id``, with all its columns. Wordless rows all stay."""
-        leading = self._rows.where("leads AND n_shingles > 0").select("digest").distinct()
-        return first_rows(self._docs, text_digest(), leading).union(self._docs.where(~whole_text().rlike(WORD)))
+        by_text, has_words = self._rows.where("n_shingles > 0").groupBy("digest"), whole_text().rlike(WORD)
+        texts = by_text.agg(F.count("*").alias("copies"), F.bool_and("leads").alias("stays"))
+        return first_rows(self._docs.where(has_words), text_digest(), texts).union(self._docs.where(~has_words))

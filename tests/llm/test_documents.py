@@ -5,11 +5,13 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from flowlens.llm.corpus import with_group_totals
 from flowlens.llm.crf import Crf
-from flowlens.llm.documents import broadcast_model, map_groups, map_texts, stored
+from flowlens.llm.documents import broadcast_model, first_rows, map_groups, map_texts, stored, text_digest
+from flowlens.operators.joins import BROADCAST_SETTING
 from tests.compare import rows_of
 from tests.llm.corpora import documents
 
@@ -56,6 +58,15 @@ def test_the_rows_of_a_hot_key_get_their_totals_without_meeting(strained_spark):
     ]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 1000, 0])
+def test_the_same_rows_stay_with_a_roomy_a_crowded_and_no_filter(spark, broadcast_bytes):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, broadcast_bytes)
+    docs = session.range(2000, numPartitions=3).selectExpr("id AS doc_id", "string(id % 1800) AS text", "0 AS suspect")
+    texts = docs.groupBy(text_digest()).agg(F.count("*").alias("copies"), F.expr("min(doc_id) % 7 != 0 AS stays"))
+    assert rows_of(first_rows(docs, text_digest(), texts)) == [(n, str(n), 0) for n in range(1800) if n % 7]
+
+
 def test_storing_a_step_leaves_the_session_settings_as_they_were(spark):
     keys = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "spark.sql.parquet.compression.codec"
     before = list(map(spark.conf.get, keys))
