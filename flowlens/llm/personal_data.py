@@ -1,7 +1,7 @@
 """Finding personal data by anchor expansion.
 
-One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, URL schemes and words that announce an
-identifier. A small deterministic parser then grows each anchor to the boundaries of its item and validates it.
+One Aho-Corasick pass finds the anchors: at-signs, plus signs, digits, URL schemes, words for a street and words that
+announce an identifier. A small deterministic parser then grows each anchor to its item's boundaries and validates it.
 """
 
 import ipaddress
@@ -27,10 +27,20 @@ _IPV6 = _DIGIT | set("abcdef:")
 _URL = _ALPHANUMERIC | set("-._~:/?#[]@!$&'()*+,;=%")
 _SECRET = _ALPHANUMERIC | set("-_+/=.~!@#$%^&*")
 _AFTER_CUE = frozenset(" \t:=#.\"'")
+_NAME = frozenset(ascii_lowercase + "'-") | set(filter(str.isalpha, map(chr, range(0xC0, 0x180))))
+_STREET_WORD = _NAME | _DIGIT
+_LOCALITY = _NAME | set(", \n")
 
 _SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://")
 _SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key", "secret_key")
 _ACCOUNT_CUES = ("account", "account no", "account number", "acct", "routing number", "ssn", "social security number")
+# Words that end a street's name: where the house number comes first, and where it comes last.
+_STREET_CUES = (" street", " st", " avenue", " ave", " road", " rd", " lane", " drive", " boulevard", " blvd")
+_STREET_ENDINGS = ("straße ", "strasse ", "str. ", "gasse ", "allee ")
+# Words that show a number and a street cue to be part of a sentence.
+_NO_STREET_NAMES = frozenset(
+    "a an and at by down for from in of on or the to up with minute minutes hour hours mile miles km wheel".split()
+)
 
 
 class _Item(NamedTuple):
@@ -142,25 +152,71 @@ def _secret(text: str, _: int, after: int, __: int) -> _Item | None:
     return _Item(start, start + len(value), len(value) >= 8 and not value.isalpha())
 
 
-_PARSERS: dict[str, tuple[Parser, tuple[str, ...]]] = {
-    "email": (_email, ("@",)),
-    "ip": (_ip, tuple(digits)),
-    "card": (_card, tuple(digits)),
-    "phone": (_phone, ("+",)),
-    "ipv6": (_ipv6, (":",)),
-    "url": (_url, _SCHEMES),
-    "iban": (_iban, ("iban",)),
-    "account": (_account, _ACCOUNT_CUES),
-    "secret": (_secret, _SECRET_CUES),
-}
-KINDS = tuple(_PARSERS)
+def _is_house_number(word: str) -> bool:
+    """Up to five digits, and perhaps a letter."""
+    number = word[:-1] if word[-1:].isalpha() else word
+    return number.isdigit() and len(number) <= 5
+
+
+def _after_town_and_postcode(text: str, at: int) -> int:
+    """The end of something like ``, town, region 12345-6789`` if it starts ``at`` this place, else the place itself."""
+    postcode = _skip(text, at, _LOCALITY)
+    groups, stop = _groups(text, postcode, _DIGIT, "-", most=2)
+    is_locality = text.startswith((",", "\n"), at) and len(text[at + 1 : postcode].split()) <= 5
+    return stop if is_locality and list(map(len, groups)) in ([5], [5, 4]) else at
+
+
+def _number_and_street(text: str, anchor: int, after: int, floor: int) -> _Item | None:
+    """A house number and a name of up to three words before the cue, and any town and postcode after it."""
+    if text[after : after + 1] in _STREET_WORD:
+        return None
+    stop = anchor
+    for name_words in range(4):
+        start = _skip_back(text, stop, _STREET_WORD, floor)
+        word = text[start:stop]
+        if _is_house_number(word):
+            ends_longer_number = start > 1 and text[start - 2] in _DIGIT and text[start - 1] in " .,"
+            stop = _after_town_and_postcode(text, after + text.startswith(".,", after))
+            return _Item(start, stop, name_words > 0 and not ends_longer_number)
+        if not word or word in _NO_STREET_NAMES or start == floor or text[start - 1] != " ":
+            return None
+        stop = start - 1
+    return None
+
+
+def _street_and_number(text: str, anchor: int, after: int, floor: int) -> _Item | None:
+    """A word that ends in the cue, a house number, and any postcode and one-word town after a comma."""
+    start, stop = _skip_back(text, anchor, _NAME, floor), _skip(text, after, _ALPHANUMERIC)
+    if start == anchor or not _is_house_number(text[after:stop]):
+        return None
+    if text.startswith(", ", stop):
+        words, end = _groups(text, stop + 2, _STREET_WORD, " ", most=2)
+        if len(words) == 2 and words[0].isdigit() and len(words[0]) in (4, 5) and words[1][0].isalpha():
+            return _Item(start, end)
+    return _Item(start, stop)
+
+
+_RULES: tuple[tuple[str, Parser, tuple[str, ...]], ...] = (
+    ("email", _email, ("@",)),
+    ("ip", _ip, tuple(digits)),
+    ("card", _card, tuple(digits)),
+    ("phone", _phone, ("+",)),
+    ("ipv6", _ipv6, (":",)),
+    ("url", _url, _SCHEMES),
+    ("iban", _iban, ("iban",)),
+    ("account", _account, _ACCOUNT_CUES),
+    ("secret", _secret, _SECRET_CUES),
+    ("address", _number_and_street, _STREET_CUES),
+    ("address", _street_and_number, _STREET_ENDINGS),
+)
+KINDS = tuple(dict.fromkeys(kind for kind, *_ in _RULES))
 
 
 def _anchor_automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for kind, (_, anchors) in _PARSERS.items():
+    for rule, (*_, anchors) in enumerate(_RULES):
         for anchor in anchors:
-            automaton.add_word(anchor, [*automaton.get(anchor, []), (kind, len(anchor))])
+            automaton.add_word(anchor, [*automaton.get(anchor, []), (rule, len(anchor))])
     automaton.make_automaton()
     return automaton
 
@@ -168,9 +224,9 @@ def _anchor_automaton() -> ahocorasick.Automaton:
 def _spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
     floors, spans = dict.fromkeys(KINDS, 0), []
     for last, uses in automaton.iter(text):
-        for kind, length in uses:
-            anchor = last + 1 - length
-            if anchor >= floors[kind] and (item := _PARSERS[kind][0](text, anchor, last + 1, floors[kind])):
+        for rule, length in uses:
+            (kind, parse, _), anchor = _RULES[rule], last + 1 - length
+            if anchor >= floors[kind] and (item := parse(text, anchor, last + 1, floors[kind])):
                 floors[kind] = item.stop
                 if item.valid:
                     spans.append((kind, item.start, item.stop))

@@ -70,3 +70,20 @@ def test_cues_and_schemes_lead_to_further_kinds(spark):
     ]
     cases |= dict(zip(harmless, harmless))
     assert rows_of(redact_personal_data(documents(spark, list(cases)))) == list(enumerate(cases.values()))
+
+
+def test_postal_addresses_grow_from_the_word_for_their_street(spark):
+    cases = {
+        "12B Example Street": "[ADDRESS]",
+        "Write to 742 West 5th Ave., Sample Town, ZZ 00000-0000, today.": "Write to [ADDRESS], today.",
+        "From 1 Made-Up Rd to 2 O'Nobody Lane, in 100000 steps": "From [ADDRESS] to [ADDRESS], in 100000 steps",
+        "Wir wohnen Überallstraße 7a, 00000 Musterstadt, im Hof.": "Wir wohnen [ADDRESS], im Hof.",
+        "Beispielstr. 12, hinten": "[ADDRESS], hinten",
+    }
+    harmless = [
+        "We walked 5 miles down the road, a 20 minute drive, past 3 old streets and 12 street lamps.",
+        "In 1999, Example Street was paved, with 1,200 new street lamps and a 2.5 inch drive.",
+        "Die Straße 7 und die Musterstraße sind gesperrt.",
+    ]
+    cases |= dict(zip(harmless, harmless))
+    assert rows_of(redact_personal_data(documents(spark, list(cases)))) == list(enumerate(cases.values()))
