@@ -49,6 +49,16 @@ class DigestIndex:
         """The rows of ``texts``, one per ``digest``, that the index lacks."""
         return texts.repartition(self._buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy at a new ``path`` with one sorted file per bucket, and with more ``buckets`` if it has outgrown them.
+
+        Every batch adds a file to each bucket, so move on to such a copy now and then. This index stays as it is, and
+        a copy that was cut short is completed by asking for it again.
+        """
+        copy = DigestIndex(self._spark, path, buckets or self._buckets)
+        copy.unseen(self.entries()).write.insertInto(copy._table)
+        return copy
+
     def _enter(self, groups: DataFrame, batch: str) -> ScratchTable:
         """Append the unseen groups. They are stored first, or Spark might join before it has reduced the copies."""
         texts = stored(groups)

@@ -29,6 +29,18 @@ def test_a_later_batch_meets_the_reopened_index_and_may_be_added_twice(spark, tm
         DigestIndex(spark, str(tmp_path), buckets=5)
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_a_file_per_bucket_and_knows_the_same_texts(spark, tmp_path, buckets):
+    index = DigestIndex(spark, f"{tmp_path}/old", buckets=2)
+    for first in (0, 40):
+        index.add(spark.range(first, first + 50).selectExpr("id AS doc_id", "string(id) AS text"), f"from {first}")
+    for _ in range(2):
+        compact = index.compacted(f"{tmp_path}/new", buckets)
+        assert rows_of(compact.entries()) == rows_of(index.entries())
+        assert len(list(tmp_path.glob("new/*.parquet"))) == (buckets or 2)
+    assert rows_of(compact.keep_new(documents(spark, ["7", "89", "90"]), "later")) == [(2, "90")]
+
+
 def test_only_the_batch_is_shuffled_for_the_anti_join(spark, tmp_path):
     index, docs = DigestIndex(spark, str(tmp_path), buckets=4), documents(spark, ["a", "b"])
     index.add(docs, "first")
