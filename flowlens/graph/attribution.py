@@ -10,19 +10,24 @@ one after its turn joins the next day's pool. So ETH can't circle for ever, and
 
 Most ETH comes to rest within a few hops. What doesn't is in a peel chain, where each wallet hands nearly everything on
 in one main payment. Those payments are composed by doubling, so that a chain of any length is crossed in a single step.
+
+Addresses stay packed until the end, and the wallets stay where they were put together: only moving ETH is sent to them.
 """
 
+import math
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.addresses import unpacked
 from flowlens.functions.amounts import WEI_PER_ETH, to_eth, wei_sum
-from flowlens.operators.exchanges import AddressBook, value_transfers
-from flowlens.operators.flows import flow_day, one_per_trace
-from flowlens.operators.joins import RepeatedJoin, skew_join
+from flowlens.operators.exchanges import AddressBook
+from flowlens.operators.flows import flow_day
+from flowlens.operators.joins import RepeatedJoin, skew_join, task_count
 from flowlens.operators.ordered import last_row
 from flowlens.operators.series import in_day_order
+from flowlens.operators.transfers import Transfers
 from flowlens.sources.scratch import ScratchTable, read_together
 from flowlens.sources.tables import read_table
 
@@ -30,6 +35,7 @@ from flowlens.sources.tables import read_table
 _USES = ("held", "redeposited", "passed_on", "spent")
 _PAYMENT = ("from_address", "from_exchange", "from_private", "to_address", "use", "day")
 _ARRIVAL = ("address", "exchange", "day")
+_BETWEEN_WALLETS = "from_private AND use = 'passed_on'"
 _PLAIN_HOPS = 12
 
 # Walks through a wallet's days, giving the fraction of each day's pool that stems from the arrivals.
@@ -52,47 +58,55 @@ _MAIN_SHARE = """
 """
 
 
-def _daily_payments(traces: DataFrame, book: AddressBook) -> DataFrame:
-    """The wei paid per day from or to a private wallet, with its ``use`` and the ``first`` of those payments."""
+def _daily_payments(transfers: Transfers) -> DataFrame:
+    """The wei paid per day from or to a private wallet, with its ``use``.
+
+    Payments between private wallets have their sender's ``turn``. For a busy sender it covers only one task's share.
+    """
     use = "CASE WHEN to_exchange IS NOT NULL THEN 'redeposited' WHEN to_labelled THEN 'spent' ELSE 'passed_on' END"
+    paid = transfers.distinct().selectExpr("from_address", "to_address", "block_time", "value_wei", f"{use} AS use")
+    is_private = F.expr(_BETWEEN_WALLETS)
+    turn = F.min(F.when(is_private, F.col("first"))).over(Window.partitionBy("from_address", "_salt", "day"))
     return (
-        book.annotate(value_transfers(traces))
-        .where("from_labelled IS NULL OR to_labelled IS NULL")
-        .withColumns({"day": flow_day(), "use": F.expr(use), "from_private": F.col("from_labelled").isNull()})
-        .transform(one_per_trace, *_PAYMENT, "block_time", "value_wei")
-        .groupBy(*_PAYMENT)
+        transfers.gathered_at(paid.withColumn("day", flow_day()), "from", ["to_address", "day"])
+        .withColumn("from_private", F.col("from_labelled").isNull())
+        .where("from_private OR use = 'passed_on'")
+        .groupBy(*_PAYMENT, "_salt")
         .agg(F.sum("value_wei").alias("value_wei"), F.min("block_time").alias("first"))
+        .select(*_PAYMENT, "value_wei", F.when(is_private, turn).alias("turn"))
     )
 
 
-def _with_arrival_days(daily_payments: DataFrame) -> ScratchTable:
+def _with_arrival_days(private: DataFrame, from_busy: Column) -> ScratchTable:
     """Add ``arrival_day``: the day of the payment, or the next if the receiver has already had its turn."""
-    is_private = F.expr("from_private AND use = 'passed_on'")
-    is_late = F.expr("to_turn IS NOT NULL AND (to_turn, to_address) < (from_turn, from_address)")
-    with ScratchTable(daily_payments) as payments:
-        private = payments.frame.where(is_private)
-        with ScratchTable(private.groupBy("from_address", "day").agg(F.min("first").alias("turn"))) as turns:
-            for end in ("from", "to"):
-                on = [f"{end}_address", "day"]
-                private = skew_join(private, turns.frame.toDF(*on, f"{end}_turn"), on, size=turns.size)
-            dated = private.select(*payments.schema.names, F.date_add("day", is_late.cast("int")).alias("arrival_day"))
-            return ScratchTable(dated.union(payments.frame.where(~is_private).withColumn("arrival_day", F.col("day"))))
-
-
-def _wallet_days(payments: DataFrame) -> DataFrame:
-    """Each private wallet with the list of its active ``days``: one entry a day, however many payments it made."""
-    entries = payments.selectExpr(
-        "value_wei",
-        """stack(2,
-                 from_address, from_private, day, use,
-                 to_address, use = 'passed_on', arrival_day, 'received') AS (address, is_private, day, entry)""",
-    )
+    sender, receiver = ["from_address", "day"], ["to_address", "day"]
+    to_turn, from_turn = F.col("to_turn"), F.coalesce("from_turn", "turn")
+    is_late = (to_turn < from_turn) | (to_turn == from_turn) & (unpacked("to_address") < unpacked("from_address"))
+    with ScratchTable(private.groupBy(sender).agg(F.min("turn").alias("from_turn"))) as turns:
+        timed = skew_join(private, turns.frame.toDF(*receiver, "to_turn"), receiver, size=turns.size)
+        timed = skew_join(timed, turns.frame.where(from_busy), sender)
+        arrival_day = F.date_add("day", F.when(is_late, 1).otherwise(0))
+        return ScratchTable(timed.select(*_PAYMENT, "value_wei", arrival_day.alias("arrival_day")))
+
+
+def _wallet_days(payments: DataFrame, is_busy: Column, tasks: int) -> DataFrame:
+    """Each private wallet with the list of its active ``days``: one entry a day, however many payments it made.
+
+    The payments of a busy wallet are added up by day before they are sent to its task.
+    """
+    sides = """stack(2,
+                     from_address, from_private, day, use,
+                     to_address, use = 'passed_on', arrival_day, 'received') AS (address, is_private, day, entry)"""
+    entries = payments.selectExpr(sides, "value_wei").where("is_private").drop("is_private")
+    busy = entries.where(is_busy).groupBy("address", "day", "entry").agg(F.sum("value_wei").alias("value_wei"))
     so_far = in_day_order(["address"]).rowsBetween(Window.unboundedPreceding, 0)
     sent = F.expr("redeposited + passed_on + spent")
     sums = [wei_sum("value_wei", F.col("entry") == name).alias(name) for name in ("received", *_USES[1:])]
     figures = F.struct("day", *(to_eth(name).alias(name) for name in ("pool", "balance", *_USES)))
     return (
-        entries.where("is_private")
+        entries.where(~is_busy)
+        .unionByName(busy)
+        .repartition(tasks, "address")
         .groupBy("address", "day")
         .agg(*sums)
         .withColumn("net", F.sum(F.col("received") - sent).over(so_far))
@@ -101,25 +115,24 @@ def _wallet_days(payments: DataFrame) -> DataFrame:
         .withColumn("held", F.when(F.lead("day").over(in_day_order(["address"])).isNull(), F.col("balance")))
         .groupBy("address")
         .agg(F.sort_array(F.collect_list(figures)).alias("days"))
+        .sortWithinPartitions("address")
     )
 
 
-def _mixed_in(arrivals: DataFrame, wallets_of: RepeatedJoin) -> ScratchTable:
-    """Follow newly arrived ETH through the later days of the wallets that received it."""
-    by_wallet = (
-        arrivals.groupBy("address", "exchange", "day")
+def _mixed_in(arrivals: DataFrame, wallets: DataFrame, tasks: int) -> ScratchTable:
+    """Follow newly arrived ETH through the later days of the wallets, which lie by address in ``tasks`` partitions."""
+    days = (
+        arrivals.groupBy(*_ARRIVAL)
         .agg(F.sum("eth").alias("eth"))
+        .repartition(tasks, "address")
         .groupBy("address", "exchange")
         .agg(F.expr("map_from_entries(collect_list(struct(day, eth))) AS arrivals"))
+        .join(wallets.hint("merge"), "address")
+        .selectExpr("address", "exchange", f"inline(arrays_zip(days, {_POOL_FRACTIONS})) AS (d, fraction)")
+        .where("fraction > 0")
+        .selectExpr("address", "exchange", "d.day", "fraction", *(f"fraction * d.{use} AS {use}" for use in _USES))
     )
-    with ScratchTable(by_wallet) as arrived:
-        days = (
-            wallets_of(arrived.frame, arrived.size)
-            .selectExpr("address", "exchange", f"inline(arrays_zip(days, {_POOL_FRACTIONS})) AS (d, fraction)")
-            .where("fraction > 0")
-            .selectExpr("address", "exchange", "d.day", "fraction", *(f"fraction * d.{use} AS {use}" for use in _USES))
-        )
-        return ScratchTable(days, moving=F.expr("coalesce(sum(passed_on), 0)"))
+    return ScratchTable(days, moving=F.expr("coalesce(sum(passed_on), 0)"))
 
 
 def _is_moving(hop: ScratchTable) -> bool:
@@ -158,24 +171,34 @@ def _along_main_payments(arrivals: DataFrame, levels: list[ScratchTable]) -> Dat
     return arrivals
 
 
-def _follow_chains(arrivals: DataFrame, wallets: DataFrame, onward: DataFrame) -> list[ScratchTable]:
-    """Follow ETH to its end, each step along whole chains, among the wallets and payments that it can still reach."""
+def _within_reach(frontier: ScratchTable, onward: DataFrame, scope: ExitStack) -> DataFrame:
+    """Drop payments that the frontier's ETH can't reach, as nothing that is left arrives at their sender in time.
+
+    That is repeated as long as it halves them, so all passes together cost a small multiple of the first.
+    """
+    later, count = onward.where(F.col("day") >= frontier.figures["first_day"]), math.inf
+    while True:
+        arrivals = frontier.frame.select("address", "day").union(later.select("to_address", "arrival_day"))
+        with ScratchTable(arrivals.groupBy("address").agg(F.min("day").alias("since"))) as reached:
+            funded = skew_join(later, reached.frame, ["address"], "inner", reached.size)
+            kept = scope.enter_context(ScratchTable(funded.where("day >= since").drop("since")))
+        if 2 * kept.rows >= count:
+            return kept.frame
+        later, count = kept.frame, kept.rows
+
+
+def _follow_chains(arrivals: DataFrame, wallets: DataFrame, tasks: int, onward: DataFrame) -> list[ScratchTable]:
+    """Follow ETH to its end, each step along whole chains, among the payments that it can still reach."""
     with ExitStack() as scope:
         frontier = scope.enter_context(ScratchTable(arrivals, first_day=F.min("day")))
-        later = onward.where(F.col("day") >= frontier.figures["first_day"])
-        reachable = frontier.frame.select("address").union(later.select("to_address")).distinct()
-        wallets, later = (
-            scope.enter_context(ScratchTable(rows.join(reachable, "address", "left_semi"))) for rows in (wallets, later)
-        )
-        main = scope.enter_context(ScratchTable(last_row(later.frame, ["address"], ["eth"]))).frame
-        levels = _leaps(wallets.frame, main, scope)
-        lesser = later.frame.join(main, ["address", "day", "to_address"], "left_anti")
-        others = scope.enter_context(ScratchTable(lesser))
-        wallets_of = scope.enter_context(RepeatedJoin(wallets.frame, ["address"]))
+        later = _within_reach(frontier, onward, scope)
+        main = scope.enter_context(ScratchTable(last_row(later, ["address"], ["eth"]))).frame
+        levels = _leaps(wallets, main, scope)
+        others = scope.enter_context(ScratchTable(later.join(main, ["address", "day", "to_address"], "left_anti")))
         others_of = scope.enter_context(RepeatedJoin(others.frame, ["address", "day"]))
-        steps = [_mixed_in(_along_main_payments(frontier.frame, levels), wallets_of)]
+        steps = [_mixed_in(_along_main_payments(frontier.frame, levels), wallets, tasks)]
         while _is_moving(steps[-1]):
-            steps.append(_mixed_in(_along_main_payments(_paid_on(steps[-1], others_of), levels), wallets_of))
+            steps.append(_mixed_in(_along_main_payments(_paid_on(steps[-1], others_of), levels), wallets, tasks))
     return steps
 
 
@@ -184,28 +207,34 @@ def attribute_withdrawals(traces: DataFrame, book: AddressBook) -> DataFrame:
 
     ``book`` lists all labelled addresses. The ETH is followed until less than one wei in all is still on the move.
     """
-    with _with_arrival_days(_daily_payments(traces, book)) as stored:
-        payments = stored.frame.withColumn("eth", to_eth("value_wei"))
-        withdrawn = payments.where("from_exchange IS NOT NULL").selectExpr(
-            "to_address AS address", "from_exchange AS exchange", "day", "eth"
-        )
-        onward = payments.where("from_private AND use = 'passed_on'").selectExpr(
+    transfers = Transfers(traces, book)
+    with ExitStack() as scope:
+        daily = scope.enter_context(ScratchTable(_daily_payments(transfers)))
+        dated = _with_arrival_days(daily.frame.where(_BETWEEN_WALLETS), transfers.is_busy("from_address"))
+        private = scope.enter_context(dated).frame
+        others = daily.frame.where(~F.expr(_BETWEEN_WALLETS)).selectExpr(*_PAYMENT, "value_wei", "day AS arrival_day")
+        eth = to_eth("value_wei")
+        withdrawn = others.where("from_exchange IS NOT NULL").select("to_address", "from_exchange", "day", eth)
+        onward = private.withColumn("eth", eth).selectExpr(
             "from_address AS address", "day", "to_address", "arrival_day", "eth"
         )
-        with (
-            ScratchTable(_wallet_days(payments)) as wallets,
-            RepeatedJoin(wallets.frame, ["address"]) as wallets_of,
-            RepeatedJoin(onward, ["address", "day"]) as payments_of,
-        ):
-            hops = [_mixed_in(withdrawn, wallets_of)]
-            while _is_moving(hops[-1]) and len(hops) < _PLAIN_HOPS:
-                hops.append(_mixed_in(_paid_on(hops[-1], payments_of), wallets_of))
-            if _is_moving(hops[-1]):
-                hops += _follow_chains(_paid_on(hops[-1], payments_of), wallets.frame, onward)
-    totals = read_together(hops).groupBy("address", "exchange")
+        tasks = task_count(traces.sparkSession, daily.rows)
+        wallets = _wallet_days(private.union(others), transfers.is_busy("address"), tasks).cache()
+        scope.callback(wallets.unpersist)
+        payments_of = scope.enter_context(RepeatedJoin(onward, ["address", "day"]))
+        hops = [_mixed_in(withdrawn.toDF(*_ARRIVAL, "eth"), wallets, tasks)]
+        while _is_moving(hops[-1]) and len(hops) < _PLAIN_HOPS:
+            hops.append(_mixed_in(_paid_on(hops[-1], payments_of), wallets, tasks))
+        if _is_moving(hops[-1]):
+            hops += _follow_chains(_paid_on(hops[-1], payments_of), wallets, tasks, onward)
+    sums = (F.expr(f"coalesce(sum({use}), 0) AS {use}_eth") for use in _USES)
     uses = [f"{use}_eth" for use in _USES]
-    return totals.agg(*(F.expr(f"coalesce(sum({use}), 0) AS {use}_eth") for use in _USES)).selectExpr(
-        "address", "exchange", f"{' + '.join(uses)} AS received_eth", *uses
+    return (
+        read_together(hops)
+        .groupBy("address", "exchange")
+        .agg(*sums)
+        .withColumn("address", unpacked("address"))
+        .selectExpr("address", "exchange", f"{' + '.join(uses)} AS received_eth", *uses)
     )
 
 

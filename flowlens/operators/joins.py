@@ -15,6 +15,7 @@ from flowlens.sources.scratch import total_bytes
 BROADCAST_SETTING = "spark.flowlens.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
+_ROWS_PER_TASK = 250_000
 _SAMPLE_FRACTION = 0.01
 _HOT_KEYS_PER_TASK = 4
 
@@ -42,6 +43,11 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= broadcast_limit(spark)
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks keep all cores busy and can each sort or group their share of so many narrow rows in memory."""
+    return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK + 1)
+
+
 class BloomFilter:
     """Tells, without a shuffle, which rows certainly hold none of about ``count`` ``keys``, given as one column.
 
@@ -103,6 +109,11 @@ class HotKeys:
         """Salt hot rows by the partition they come from, which spreads even equal rows and is the same on a retry."""
         return rows.withColumn("_salt", F.when(self.is_hot(on), F.spark_partition_id() % self._salts).otherwise(0))
 
+    def gather(self, rows: DataFrame, on: Sequence[str], together: Sequence[str], tasks: int) -> DataFrame:
+        """Shuffle rows by key and salt. Hot rows are salted by the columns ``together``, so equal ones still meet."""
+        salts = F.when(self.is_hot(on), self._salts).otherwise(1)
+        return rows.withColumn("_salt", F.pmod(F.hash(*together), salts)).repartition(tasks, *on, "_salt")
+
     def copy(self, table: DataFrame, on: Sequence[str]) -> DataFrame:
         """Repeat the table rows of hot keys once for every salt."""
         last_salt = F.when(self.is_hot(on), self._salts - 1).otherwise(0)
@@ -147,7 +158,8 @@ class RepeatedJoin:
     def __call__(self, table: DataFrame, size: int) -> DataFrame:
         if fits_broadcast(table.sparkSession, size):
             return self._rows.join(F.broadcast(table), self._on)
-        keys = [*self._on, "_salt"]
+        # Without hot keys the salt is a constant, and Spark doesn't recognize rows that are partitioned by one.
+        keys = [*self._on, "_salt"] if self._hot.hashes else self._on
         if self._arranged is None:
             self._arranged = self._hot.deal(self._rows, self._on).repartition(*keys).sortWithinPartitions(*keys).cache()
         return self._arranged.join(self._hot.copy(table, self._on), keys).drop("_salt")

@@ -9,12 +9,14 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
+from flowlens.functions.addresses import unpacked
 from flowlens.graph import attribution, search
 from flowlens.graph.attribution import withdrawn_value_attribution
 from flowlens.graph.clusters import connected_components, counterparty_clusters
 from flowlens.graph.funding import funding_origin
 from flowlens.graph.rank import address_flow_rank
 from flowlens.graph.reach import exchange_hop_distance, withdrawal_trails
+from flowlens.operators.ordered import last_row
 from tests.brute_force import Chain, Transfer
 from tests.compare import assert_rows, rows_of
 from tests.tables import ETH, at, data_folder, frame, label, trace
@@ -135,6 +137,17 @@ def test_attribution_mixes_origins_and_respects_time(spark, tmp_path):
     )
 
 
+def test_attribution_is_exact_around_a_busy_private_wallet(strained_spark, tmp_path):
+    hub, wallets = "0x" + "8" * 40, [f"0x{n:x}{'0' * 39}" for n in range(16)] + ["0", "w"]
+    traces = [trace("k", wallet, 50 * ETH, "04-30") for wallet in wallets]
+    for n in range(1500):
+        time = at("05-01") + timedelta(hours=n // 20)
+        traces += [trace(hub, wallets[n % 18], ETH + n, time), trace(wallets[n % 17], hub, ETH, time)]
+    folder = data_folder(tmp_path, traces=traces + traces[::7], address_labels=LABELS)
+    expected = [(*key, uses.sum(), *uses) for key, uses in _attributed_turn_by_turn(Chain(folder)).items()]
+    assert_rows(withdrawn_value_attribution(strained_spark, folder), [row for row in expected if row[2]])
+
+
 def test_a_longer_but_earlier_trail_opens_further_payments(spark, tmp_path):
     traces = [
         trace("k", "x", time="05-09"),
@@ -187,6 +200,22 @@ def test_attribution_crosses_a_peel_chain_of_a_thousand_in_few_steps(spark, tmp_
     assert tables_written.call_count < 100
 
 
+def test_attribution_composes_no_payments_that_lie_apart_from_a_long_chain(spark, tmp_path):
+    chain = [f"w{n:02}" for n in range(16)]
+    traces = [trace(*pair) for pair in pairwise(["k", *chain])]
+    traces += [trace(f"{sender}{n}", f"{receiver}{n}") for n in range(50) for sender, receiver in pairwise("xyz")]
+    senders = set()
+
+    def main_payments(payments, *order):
+        senders.update(row[0] for row in payments.select(unpacked("address")).collect())
+        return last_row(payments, *order)
+
+    with patch.object(attribution, "last_row", main_payments):
+        attributed = withdrawn_value_attribution(spark, data_folder(tmp_path, traces=traces, address_labels=LABELS))
+    assert rows_of(attributed.where("held_eth > 0"), "address", "held_eth") == [("w15", 1.0)]
+    assert {"w12", "w13", "w14"} <= senders <= set(chain)
+
+
 def test_a_funding_chain_of_a_thousand_is_followed_to_its_root(spark, tmp_path):
     path = ["k", *(f"w{n}" for n in range(1000))]
     folder = data_folder(tmp_path, traces=[trace(*pair) for pair in pairwise([*path, "k"])], address_labels=LABELS)

@@ -68,6 +68,14 @@ def test_a_repeated_join_serves_one_table_after_another(strained_spark):
             assert rows_of(join(part, measure(part))) == rows_of(rows.join(part, "key"))
 
 
+@pytest.mark.parametrize("hot_key", ["0", "id"])
+def test_a_repeated_join_shuffles_only_the_new_table_with_or_without_a_hot_key(strained_spark, hot_key):
+    rows, table = _skewed(strained_spark, hot_key)
+    with RepeatedJoin(rows, ["key"]) as join:
+        assert rows_of(join(table, measure(table))) == rows_of(rows.join(table, "key"))
+        assert plan_of(join(table, measure(table))).count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_medians_are_exact_across_slices(strained_spark):
     rng = random.Random(0)
     groups = {"large": [rng.randrange(500) for _ in range(2000)], "tied": [1] * 700 + [2] * 700, "single": [9]}
