@@ -1,6 +1,6 @@
 """The published summary of flows by week, month and quarter."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.dates import utc_period
@@ -12,25 +12,35 @@ GRAINS = ("week", "month", "quarter")
 ALL_EXCHANGES = "all"
 
 
+def _opens_period(grain: str, *keys: str) -> Column:
+    """Whether a row is the first of its period among those with the same ``keys``."""
+    period = F.struct(grain)
+    return ~F.lag(period).over(Window.partitionBy(*keys).orderBy(*GRAINS)).eqNullSafe(period)
+
+
 def period_totals(flows: DataFrame) -> DataFrame:
     """Flows and exact distinct counterparties per period, for each exchange and for all together.
 
-    Flows are first reduced to one row per counterparty, exchange and week. Those few rows of a counterparty are
-    brought together before they fan out to the six summaries, so the fanned-out rows are never shuffled.
+    Flows are first reduced to one row per counterparty, exchange and week. Those few rows of a counterparty are put in
+    order, and it counts on the first of each period. So no task keeps a set of counterparties for each summary, and
+    only weekly totals fan out to the six summaries.
     """
-    periods = ", ".join(f"'{grain}', {grain}" for grain in GRAINS)
-    summary = ("grain", "period_start", "exchange")
-    sums = [F.sum(name).alias(name) for name in ("inflow_wei", "outflow_wei")]
+    scopes = {"own": ("counterparty", "exchange"), "all": ("counterparty",)}
+    firsts = {f"{scope}_{grain}": _opens_period(grain, *keys) for scope, keys in scopes.items() for grain in GRAINS}
+    names = {"own": "exchange", "all": f"'{ALL_EXCHANGES}'"}
+    rows = ", ".join(f"'{grain}', {grain}, {names[scope]}, {scope}_{grain}" for scope in scopes for grain in GRAINS)
+    summary, sides = ("grain", "period_start", "exchange"), ("inflow_wei", "outflow_wei")
+    sums = [F.sum(name).alias(name) for name in sides]
     return (
         flows.groupBy("exchange", "counterparty", *(utc_period("block_time", grain).alias(grain) for grain in GRAINS))
         .agg(*side_sums())
         .repartition("counterparty")
-        .selectExpr("*", f"stack({len(GRAINS)}, {periods}) AS (grain, period_start)")
-        .withColumn("exchange", F.explode(F.array("exchange", F.lit(ALL_EXCHANGES))))
-        .groupBy(*summary, "counterparty")
-        .agg(*sums)
+        .withColumns(firsts)
+        .groupBy("exchange", *GRAINS)
+        .agg(*sums, *(F.count_if(name).alias(name) for name in firsts))
+        .selectExpr(*sides, f"stack({len(firsts)}, {rows}) AS ({', '.join(summary)}, counterparties)")
         .groupBy(*summary)
-        .agg(*sums, F.count("*").alias("counterparties"))
+        .agg(*sums, F.sum("counterparties").alias("counterparties"))
         .select(*summary, *eth_flows(), "counterparties")
     )
 
