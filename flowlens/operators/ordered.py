@@ -2,6 +2,9 @@
 
 A window or an exact percentile sends a whole group to a single task. The operators here either reduce each group
 before the shuffle, or cut it into sorted slices of even size and pass one summary row from slice to slice.
+
+Slices cost two shuffles and a stored copy per operator. With ``small_groups``, the caller vouches that each group fits
+a task, and it is left in one piece. Any number of operators on the same keys then share a single shuffle.
 """
 
 from collections.abc import Sequence
@@ -42,13 +45,18 @@ def _sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return ScratchTable(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())).frame
 
 
-def with_running_sums(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str], small_groups: bool = False
+) -> DataFrame:
     """Add ``<column>_so_far``, the group's sum through each row, and ``<column>_total``, its sum in all.
 
     No two rows of a group may be equal in ``order``.
     """
-    sliced, slice_key = _sorted_slices(rows, [*keys, order]), [*keys, "_slice"]
     group = Window.partitionBy(*keys)
+    if small_groups:
+        spans = {"so_far": group.orderBy(order).rowsBetween(Window.unboundedPreceding, 0), "total": group}
+        return rows.withColumns({f"{name}_{kind}": F.sum(name).over(spans[kind]) for kind in spans for name in columns})
+    sliced, slice_key = _sorted_slices(rows, [*keys, order]), [*keys, "_slice"]
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy(slice_key).agg(
         *(F.sum(F.sum(name)).over(earlier_slices).alias(f"{name}_so_far") for name in columns),
@@ -59,9 +67,15 @@ def with_running_sums(rows: DataFrame, keys: Sequence[str], order: str, columns:
     return sliced.join(offsets, slice_key).withColumns(sums).drop("_slice")
 
 
-def with_earlier_maximum(rows: DataFrame, keys: Sequence[str], order: str, column: str) -> DataFrame:
+def with_earlier_maximum(
+    rows: DataFrame, keys: Sequence[str], order: str, column: str, small_groups: bool = False
+) -> DataFrame:
     """Add ``<column>_before``, the greatest value on the group's earlier rows. No two may be equal in ``order``."""
-    sliced, slice_key, name = _sorted_slices(rows, [*keys, order]), [*keys, "_slice"], f"{column}_before"
+    name = f"{column}_before"
+    if small_groups:
+        earlier_rows = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumn(name, F.max(column).over(earlier_rows))
+    sliced, slice_key = _sorted_slices(rows, [*keys, order]), [*keys, "_slice"]
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     handed_over = sliced.groupBy(slice_key).agg(F.max(F.max(column)).over(earlier_slices).alias(name))
     in_slice = Window.partitionBy(slice_key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
@@ -87,8 +101,13 @@ def ranked_median(value: Column) -> Column:
     return (value_at("(total - 1) div 2") + value_at("total div 2")) / 2
 
 
-def carry_forward(rows: DataFrame, key: str, order: Sequence[str], *columns: str) -> DataFrame:
+def carry_forward(
+    rows: DataFrame, key: str, order: Sequence[str], *columns: str, small_groups: bool = False
+) -> DataFrame:
     """Fill each null in ``columns`` with the latest earlier value of the same ``key``: the core of an as-of join."""
+    if small_groups:
+        in_group = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return rows.withColumns({column: F.last(column, ignorenulls=True).over(in_group) for column in columns})
     sliced = _sorted_slices(rows, [key, *order])
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -5,13 +5,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowlens.functions.addresses import packed
 from flowlens.functions.amounts import WEI, to_eth
 from flowlens.functions.dates import HOUR, each_day, seconds_between, utc_day
 from flowlens.operators.exchanges import AddressBook, read_exchange_book, value_transfers, with_plain_addresses
 from flowlens.operators.flows import flow_day, one_per_trace
+from flowlens.operators.joins import HotKeys, task_count
 from flowlens.operators.ordered import carry_forward, with_earlier_maximum, with_running_sums
 from flowlens.operators.prices import ETH_SYMBOL, first_closes, read_candles
 from flowlens.operators.series import in_day_order
+from flowlens.operators.transfers import Transfers
 from flowlens.sources.scratch import ScratchTable, new_folder
 from flowlens.sources.tables import read_table, replace_table
 
@@ -77,53 +80,82 @@ def supply_by_holder(history: DataFrame) -> DataFrame:
     )
 
 
-def _ledger(traces: DataFrame, opening_balances: DataFrame, book: AddressBook) -> DataFrame:
-    """What each outside address ``received`` and ``sent`` at each ``moment``, with the ``exchange`` that it paid."""
+def _ledger(transfers: Transfers, opening_balances: DataFrame) -> DataFrame:
+    """What each address ``received`` and ``sent`` at each ``moment``, with the ``exchange`` that it paid.
+
+    The receipts of exchanges are left out. Their payments are told apart later, once the rows lie by address.
+    """
     none = f"0::{WEI}"
-    transfers = book.annotate(_transfers(traces)).selectExpr(
+    entries = transfers.distinct().selectExpr(
         "struct(block_time, trace_id) AS moment",
         f"""stack(2,
-                  to_address, to_exchange, value_wei, {none}, NULL,
-                  from_address, from_exchange, {none}, value_wei, to_exchange)
-            AS (address, own_exchange, received, sent, exchange)""",
+                  to_address, to_exchange IS NULL, value_wei, {none}, NULL,
+                  from_address, true, {none}, value_wei, to_exchange)
+            AS (address, is_kept, received, sent, exchange)""",
     )
-    openings = _openings(opening_balances).join(book.entries, "address", "left_anti")
+    openings = _openings(opening_balances).withColumn("address", packed("address"))
     opened = openings.selectExpr("address", "wei AS received", f"{none} AS sent")
-    return transfers.where("own_exchange IS NULL").drop("own_exchange").unionByName(opened, allowMissingColumns=True)
+    return entries.where("is_kept").drop("is_kept").unionByName(opened, allowMissingColumns=True)
 
 
-def deposited_pieces(traces: DataFrame, opening_balances: DataFrame, book: AddressBook) -> DataFrame:
-    """Split each deposit, first in first out, into pieces of ``wei`` with their ``sent_at`` and ``received_at``.
+def _outside(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """The rows of addresses without an exchange. An anti join would be moved before their shuffle and add another."""
+    owners = entries.selectExpr("address", "exchange AS own_exchange")
+    return rows.join(owners, "address", "left").where("own_exchange IS NULL").drop("own_exchange")
 
-    An address's receipts lie end to end on an axis of wei, and its payments use that axis up from the start. What it
-    pays beyond its receipts so far moves nothing on the axis and has no date, like an opening balance. A piece is the
-    overlap of a receipt and a deposit. All this follows from running sums, so no address is handled in one task.
-    """
-    with ScratchTable(_ledger(traces, opening_balances, book)) as ledger:
-        summed = with_running_sums(ledger.frame, ["address"], "moment", ["received", "sent"])
+
+def _pieces(ledger: DataFrame, small_groups: bool) -> DataFrame:
+    """The ``deposited_pieces`` of the addresses in a ledger."""
+    summed = with_running_sums(ledger, ["address"], "moment", ["received", "sent"], small_groups)
     excess = summed.withColumn("excess", F.expr("sent_so_far - received_so_far")).drop("received_total", "sent_total")
-    stretches = ScratchTable(
-        with_earlier_maximum(excess, ["address"], "moment", "excess")
+    stretches = (
+        with_earlier_maximum(excess, ["address"], "moment", "excess", small_groups)
         .where("received > 0 OR exchange IS NOT NULL")
         .selectExpr(
             *("address", "exchange", "sent", "moment.block_time AS time", "sent > 0 AS is_deposit"),
             "if(sent > 0, sent_so_far - sent - greatest(excess_before, 0), received_so_far - received) AS start",
             "if(sent > 0, sent_so_far - greatest(excess, excess_before, 0), received_so_far) AS stop",
         )
-    ).frame
-    shortfalls = stretches.where("is_deposit").selectExpr("exchange", "time AS sent_at", "sent - (stop - start) AS wei")
-    starts = stretches.where("stop > start").selectExpr(
-        *("address", "start", "is_deposit"),
-        "if(is_deposit, NULL, struct(stop, time)) AS lot",
-        "if(is_deposit, struct(stop, time, exchange), NULL) AS deposit",
+        .selectExpr(
+            *("address", "start", "is_deposit", "time", "exchange", "stop > start AS has_length"),
+            "if(is_deposit, sent - (stop - start), NULL) AS shortfall",
+            "if(stop > start AND NOT is_deposit, struct(stop, time), NULL) AS lot",
+            "if(stop > start AND is_deposit, struct(stop, time, exchange), NULL) AS deposit",
+        )
     )
-    overlaps = carry_forward(starts, "address", ["start", "is_deposit"], "lot", "deposit").selectExpr(
-        "deposit.exchange",
-        "deposit.time AS sent_at",
-        "least(lot.stop, deposit.stop) - start AS wei",
-        "lot.time AS received_at",
+    along_axis = ["start", "is_deposit", "time"]
+    overlap = "deposit.exchange, deposit.time, if(has_length, least(lot.stop, deposit.stop) - start, NULL), lot.time"
+    return (
+        carry_forward(stretches, "address", along_axis, "lot", "deposit", small_groups=small_groups)
+        .selectExpr(f"stack(2, {overlap}, exchange, time, shortfall, NULL) AS (exchange, sent_at, wei, received_at)")
+        .where("exchange IS NOT NULL AND wei > 0")
     )
-    return overlaps.unionByName(shortfalls, allowMissingColumns=True).where("exchange IS NOT NULL AND wei > 0")
+
+
+def deposited_pieces(traces: DataFrame, opening_balances: DataFrame, book: AddressBook) -> DataFrame:
+    """Split each deposit, first in first out, into pieces of ``wei`` with their ``sent_at`` and ``received_at``.
+
+    An address's receipts lie end to end on an axis of wei, and its payments use that axis up from the start. What it
+    pays beyond its receipts so far moves nothing on the axis and has no date, like an opening balance. A piece is the
+    overlap of a receipt and a deposit. All this follows from running sums, so a depositor that would crowd a task is
+    cut into slices. The rows of all other addresses are shuffled once.
+    """
+    spark, transfers = traces.sparkSession, Transfers(traces, book)
+    ledger = ScratchTable(_ledger(transfers, opening_balances))
+    hot = HotKeys(ledger.frame.select("address"))
+    is_busy = hot.is_hot(["address"])
+    # A join may shuffle rows again if they lie in fewer than the session's number of partitions.
+    tasks = max(task_count(spark, ledger.rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    quiet = _outside(ledger.frame.where(~is_busy).repartition(tasks, "address"), transfers.entries)
+    pieces = _pieces(quiet, small_groups=True)
+    if not hot.hashes:
+        return pieces
+    busy = ledger.frame.where(is_busy)
+    depositing = busy.where("exchange IS NOT NULL").select("address").distinct()
+    with ScratchTable(_outside(depositing, transfers.entries)) as depositors:
+        if not depositors.rows:
+            return pieces
+        return pieces.union(_pieces(busy.join(F.broadcast(depositors.frame), "address"), small_groups=False))
 
 
 def _latest_prices(days: DataFrame, closes: DataFrame) -> DataFrame:

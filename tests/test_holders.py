@@ -2,12 +2,15 @@
 
 from collections import Counter, defaultdict, deque
 from datetime import timedelta
+from unittest.mock import patch
 
+from flowlens.operators import ordered
 from flowlens.plans.feeds import price_history_daily
 from flowlens.reports.holders import balances_on, deposit_cost_basis, holder_supply_daily
+from flowlens.sources.scratch import ScratchTable
 from tests.brute_force import Chain
 from tests.compare import assert_rows, rows_of
-from tests.tables import ETH, data_folder, label, load, on, page, trace
+from tests.tables import ETH, at, data_folder, label, load, on, page, trace
 
 
 def _openings(data_dir: str) -> Counter:
@@ -73,6 +76,36 @@ def test_cost_basis_equals_a_queue_of_lots_per_address(setting):
     assert_rows(deposit_cost_basis(*setting), expected)
 
 
+def test_only_a_busy_depositor_is_cut_into_slices(strained_spark, tmp_path):
+    traces, sliced = [], []
+    for n in range(1000):
+        time = at("05-02") + timedelta(minutes=n)
+        traces += [trace("k", "busy", 3 * ETH, time), trace("busy", f"quiet{n}", ETH, time)]
+        traces += [trace("busy", "k", 4 * ETH, time + timedelta(seconds=36)), trace(f"quiet{n}", "k", ETH, "05-20")]
+    folder = data_folder(
+        tmp_path,
+        traces=traces + traces[::5],
+        address_labels=[label("k", "Kraken")],
+        opening_balances=[(1, "k", ETH)],
+        candle_pages=[page(1, "ETHUSDT", "05-04", {"05-02": 10, "05-03": 20})],
+    )
+
+    def stored(rows):
+        sliced.append(table := ScratchTable(rows))
+        return table
+
+    with patch.object(ordered, "ScratchTable", stored):
+        assert_rows(
+            deposit_cost_basis(strained_spark, folder),
+            [
+                ("kraken", on("05-02"), "day", 2000.0, 0.01, 20_000.0, 20_000.0),
+                ("kraken", on("05-02"), "undated", 2000.0, None, None, 20_000.0),
+                ("kraken", on("05-20"), "month", 1000.0, 18 * 24 - 499.5 / 60, 10_000.0, 20_000.0),
+            ],
+        )
+    assert [table.rows for table in sliced] == [3000, 3000, 2000]
+
+
 def test_a_shortfall_is_undated_and_never_repaid(spark, tmp_path):
     traces = [trace("a", "k", 3 * ETH, "05-01"), trace("x", "a", 4 * ETH, "05-02"), trace("a", "y", ETH, "05-02")]
     traces += [trace("x", "a", 2 * ETH, "05-02 12:00"), trace("a", "k", 4 * ETH, "05-03")]
