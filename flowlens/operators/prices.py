@@ -34,9 +34,12 @@ def daily_prices(candles: DataFrame, window: int = VOLATILITY_ROWS) -> DataFrame
 
 
 def with_first_marks(candles: DataFrame) -> DataFrame:
-    """Add ``is_first``, true for the one candle that stands for its symbol and day. The join key is unique."""
+    """Add ``is_first``, true for the one candle that stands for its symbol and day. The join key is unique.
+
+    Most candles are firsts. They compress so well that Spark would take them for a small table and broadcast them all.
+    """
     firsts = first_closes(candles).selectExpr("page_id", "candle_pos", "true AS is_first")
-    return candles.join(firsts, ["page_id", "candle_pos"], "left").fillna(False, ["is_first"])
+    return candles.join(firsts.hint("merge"), ["page_id", "candle_pos"], "left").fillna(False, ["is_first"])
 
 
 def page_coverage(entries: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from flowlens.catalog import ready_made_queries
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.tables import ETH, at, block_body, candle, data_folder, label, on, page, trace
 
 QUERIES = ready_made_queries()
@@ -250,6 +250,12 @@ def test_the_first_candle_of_a_day_stands_for_it_even_without_a_close(report):
     ]
 
 
+def test_first_candles_are_not_broadcast_however_small_their_files(report):
+    decoded = report("candles_decode", candle_pages=_PAGES)
+    assert sum(row.is_first for row in decoded.collect()) == 2
+    assert "Broadcast" not in plan_of(decoded)
+
+
 def test_a_page_is_credited_only_with_days_that_no_earlier_fetch_had(report):
     assert rows_of(report("candle_page_coverage", candle_pages=_PAGES)) == [
         (1, "A", "ok", 2, on("1970-01-02"), on("1970-01-03"), 86_399_999, 1),
